@@ -1,0 +1,22 @@
+"""Running independent writes side by side, so that one's last tasks do not idle the cluster."""
+
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
+
+from lakewarden.sources.lake import Lake
+from lakewarden.sources.tables import Table
+
+
+def replace_together(lake: Lake, contents: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:
+    """Replace several tables at once and return them as stored, by name. Any failure is raised."""
+    for table in contents:
+        lake.check_writable(table)
+    with ThreadPoolExecutor(len(contents)) as pool:
+        writes = {
+            table.name: pool.submit(inheritable_thread_target(lake.spark)(lake.replace), table, rows)
+            for table, rows in contents.items()
+        }
+    return {name: write.result() for name, write in writes.items()}

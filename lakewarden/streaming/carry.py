@@ -1,0 +1,48 @@
+"""What a `foreachBatch` job hands from one micro-batch to the next."""
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lakewarden.functions.rows import no_rows
+from lakewarden.sources.files import SharedPath
+
+# Frontiers are epoch microseconds; this one lies before any timestamp.
+BEGINNING_OF_TIME = -(2**62)
+
+
+class CarryOver:
+    """Rows and an event-time frontier, kept in the stream's checkpoint folder.
+
+    Even and odd batches write to different folders. A batch that is run again therefore finds its
+    predecessor's output intact, and storage does not grow with the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str, schema: StructType):
+        self._spark = spark
+        self._folder = SharedPath(spark, f"{checkpoint}/carry")
+        self._schema = schema
+
+    def before(self, batch_id: int) -> tuple[DataFrame, int]:
+        """The rows and frontier that the previous batch left."""
+        if batch_id == 0:
+            return no_rows(self._spark, self._schema), BEGINNING_OF_TIME
+        note = self._note(batch_id - 1)
+        if note.get("batch_id") != batch_id - 1:
+            raise RuntimeError(f"{self._folder} lacks the state of batch {batch_id - 1}")
+        return self._spark.read.schema(self._schema).parquet(str(self._slot(batch_id - 1))), note["frontier"]
+
+    def save(self, batch_id: int, rows: DataFrame, frontier: int) -> None:
+        rows.select(*self._schema.names).write.mode("overwrite").parquet(str(self._slot(batch_id)))
+        (self._slot(batch_id) / "_NOTE").write_text(json.dumps({"batch_id": batch_id, "frontier": frontier}))
+
+    def next_batch_id(self) -> int:
+        return 1 + max(self._note(parity).get("batch_id", -1) for parity in (0, 1))
+
+    def _slot(self, batch_id: int) -> SharedPath:
+        return self._folder / ("even", "odd")[batch_id % 2]
+
+    def _note(self, batch_id: int) -> dict:
+        note = self._slot(batch_id) / "_NOTE"
+        return json.loads(note.read_text()) if note.exists() else {}
