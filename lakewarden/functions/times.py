@@ -72,8 +72,7 @@ def utc_date(time: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """`time` as `2025-03-01 08:00:05.25+00`: UTC, without trailing zeros in the fraction."""
-    seconds_of_day = F.pmod(F.unix_micros(time), F.lit(micros(DAY))).cast("decimal(11,0)") / micros(SECOND)
-    wall_clock = utc_date(time).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds_of_day)
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz"))
     return F.concat(wall_clock.cast("string"), F.lit("+00"))
 
 

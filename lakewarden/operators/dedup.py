@@ -46,10 +46,10 @@ def first_messages(valid: DataFrame) -> DataFrame:
 
 
 def without_ids(events: DataFrame, known: DataFrame) -> DataFrame:
-    """The events whose id is not in `known`, which may be far larger than they are.
+    """Of events that were just de-duplicated, those whose id is not in `known`.
 
-    An anti-join alone would shuffle every known id. Narrowing those to the ids on offer first lets
-    Spark broadcast the offered ids when they are few, and shuffle only when they are not.
+    An anti-join would be moved below the de-duplication and meet every copy of a hot id. This outer
+    join stays above it and reuses its shuffle.
     """
-    clashing = known.select("event_id").join(events.select("event_id"), "event_id", "left_semi")
-    return events.join(clashing, "event_id", "left_anti")
+    ids = known.select("event_id").distinct().withColumn("is_known", F.lit(True))
+    return events.join(ids, "event_id", "left").where(F.isnull("is_known")).drop("is_known")

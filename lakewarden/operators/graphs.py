@@ -4,12 +4,16 @@ Every step is written to the shared checkpoint folder. That keeps plans short, s
 executors, and gives Spark a measured size from which to choose between a broadcast and a shuffle.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.rows import union_all
 from lakewarden.sources.scratch import stored
 
+_STEPS_PER_SAVE = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` on an edge between two nodes with a `component`, which is one of its members.
@@ -22,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(_simple(edges), "edges")
     while True:
         both_ways = edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("node", "neighbour"))
-        draws = (F.struct(F.xxhash64(F.lit(len(renamings)), end), F.col(end).alias("name")) for end in both_ways.columns)
+        draws = (F.struct(F.xxhash64(F.lit(len(renamings) // 3), end), F.col(end).alias("name")) for end in both_ways.columns)
         names = stored(both_ways.groupBy("node").agg(F.min(F.least(*draws))["name"].alias("component")), "names")
         renamings.append(names)
         renamed = edges.join(names.toDF("src", "new_src"), "src").join(names.toDF("dst", "new_dst"), "dst")
@@ -70,28 +74,41 @@ def earliest_reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `node` with its `score`, `in_degree` and `out_degree`. Dead ends give their score to all alike.
 
-    A score is a base that all nodes share plus what the node received along edges. Only the second
-    part is iterated, and only over edges from nodes that receive something. In connection logs,
-    where most addresses only ever call, that is a small part of the graph.
+    In every iteration all nodes get the same base amount, from random jumps and dead ends, and each
+    earlier base has travelled one edge further. So the graph is only asked how much of a base
+    reaches a node in 1, 2, ... steps. The bases follow afterwards, from the scores adding up to 1,
+    and no iteration has to wait for a global sum.
     """
     edges = stored(edges.distinct(), "edges")
     ends = F.stack(F.lit(2), "src", F.lit(0), F.lit(1), "dst", F.lit(1), F.lit(0)).alias("node", "ins", "outs")
-    degrees = edges.select(ends).groupBy("node").agg(F.sum("ins").alias("in_degree"), F.sum("outs").alias("out_degree"))
-    nodes = stored(degrees, "nodes")
-    node_count = max(nodes.count(), 1)
-
+    degrees = F.sum("ins").alias("in_degree"), F.sum("outs").alias("out_degree")
+    nodes = stored(edges.select(ends).groupBy("node").agg(*degrees), "nodes")
     links = edges.join(nodes.withColumnRenamed("node", "src"), "src").withColumn("share", damping / F.col("out_degree"))
-    from_base = stored(links.groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("share")), "base-shares")
-    onward = stored(links.where(F.col("in_degree") > 0).select("src", "dst", "share"), "onward-links")
+    walks = _walk_weights(links, iterations)
 
-    base, received = 1 / node_count, from_base.limit(0).withColumnRenamed("share", "amount")
-    for _ in range(iterations):
-        passed_on = onward.join(received.withColumnRenamed("node", "src"), "src")
-        parts = [
-            from_base.select("node", (F.col("share") * base).alias("amount")),
-            passed_on.select(F.col("dst").alias("node"), (F.col("share") * F.col("amount")).alias("amount")),
-        ]
-        received = stored(union_all(parts).groupBy("node").agg(F.sum("amount").alias("amount")), "received")
-        base = (1 - received.agg(F.zeroifnull(F.sum("amount"))).first()[0]) / node_count
-    score = (F.zeroifnull("amount") + base).alias("score")
+    node_count = max(nodes.count(), 1)
+    in_transit = Counter(dict(walks.groupBy("steps").sum("weight").collect()))
+    bases = []  # The newest first, so that a base's index is the number of steps it has travelled.
+    for _ in range(iterations + 1):
+        travelling = sum(base * in_transit[steps] for steps, base in enumerate(bases, start=1))
+        bases.insert(0, (1 - travelling) / node_count)
+
+    received = walks.groupBy("node").agg(F.sum(F.col("weight") * F.lit(bases)[F.col("steps")]).alias("received"))
+    score = (F.zeroifnull("received") + bases[0]).alias("score")
     return nodes.join(received, "node", "left").select("node", score, "in_degree", "out_degree")
+
+
+def _walk_weights(links: DataFrame, longest: int) -> DataFrame:
+    """Per `node` and number of `steps`, the summed `weight` of the walks that end there."""
+    # Most addresses only ever call. Their edges can start a walk but never continue one.
+    onward = stored(links.where(F.col("in_degree") > 0).select("src", "dst", "share"), "onward-links")
+    arriving = links.withColumn("weight", F.lit(1.0))
+    saved, unsaved = [], []
+    for steps in range(1, longest + 1):
+        ending = arriving.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("weight")).alias("weight"))
+        unsaved.append(ending.withColumn("steps", F.lit(steps)))
+        if len(unsaved) == _STEPS_PER_SAVE or steps == longest:
+            saved.append(stored(union_all(unsaved).where(F.isnotnull("node")), "walks"))
+            ending, unsaved = saved[-1].where(F.col("steps") == steps), []
+        arriving = onward.join(ending.withColumnRenamed("node", "src"), "src")
+    return union_all(saved)

@@ -59,11 +59,15 @@ def alert_reputation(feed: DataFrame, changes: DataFrame) -> DataFrame:
     prefix_lengths = F.lit(spans.agg(F.collect_set("best.prefix_length")).first()[0]).cast("array<int>")
 
     moments = attributable(feed).select("src_ip", "detected_at").distinct()
-    lookups = (
-        moments.withColumn("number", ipv4_number(F.col("src_ip")))
+    listed_blocks = (
+        feed.select("src_ip")
+        .distinct()
+        .withColumn("number", ipv4_number(F.col("src_ip")))
         .withColumn("prefix_length", F.explode(prefix_lengths))
-        .withColumns({"block": block_id(F.col("number"), F.col("prefix_length")), "at": _position("detected_at")})
+        .select("src_ip", block_id(F.col("number"), F.col("prefix_length")).alias("block"))
+        .join(spans.select("block").distinct(), "block")
     )
+    lookups = moments.join(stored(listed_blocks, "listed-blocks"), "src_ip").withColumn("at", _position("detected_at"))
     return (
         covering_totals(spans, lookups, "block", {"matches": F.sum, "best": F.max})
         .unionByName(moments, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions import kinds
 from lakewarden.functions.network import is_ipv4, network_name
 from lakewarden.functions.rows import each_of, sorted_set, union_all
-from lakewarden.functions.times import DAY, micros, micros_between, period_index, utc_date
+from lakewarden.functions.times import DAY, micros, micros_between, period_index, shifted, utc_date
 from lakewarden.operators.alerts import Alerts
 from lakewarden.operators.ordered import number_rows, running_totals
 from lakewarden.settings import LOG_SOURCES
@@ -87,19 +87,26 @@ def attack_chains(alerts: Alerts, within: timedelta = DAY) -> DataFrame:
 def alert_context(feed: DataFrame, events: DataFrame, radius: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Per alerting address and time, its events within `radius` by source, and its last successful login.
 
-    The counts are differences of running totals, so alerts and events are never paired.
+    The counts are differences of running totals, so alerts and events are never paired. Only events
+    in a period that some alert of their address reaches into are totalled.
     """
-    moments = stored(attributable(feed).groupBy("src_ip", "detected_at").agg(F.count("*").alias("alert_count")), "moments")
-    activity = events.join(moments, "src_ip", "left_semi").select(
-        "src_ip",
-        F.unix_micros("event_ts").alias("at"),
-        *((F.col("source") == source).cast("long").alias(source) for source in LOG_SOURCES),
-        F.when(kinds.successful_login(), F.col("event_ts")).alias("login_at"),
+    moments = attributable(feed).groupBy("src_ip", "detected_at").agg(F.count("*").alias("alert_count"))
+    moments = stored(moments, "alert-moments")
+    period = 2 * radius
+    reached = F.array(*(period_index(shifted("detected_at", offset), period) for offset in (-radius, radius)))
+    periods = moments.select("src_ip", F.explode(reached).alias("period")).distinct()
+
+    events = events.withColumns({"at": F.unix_micros("event_ts"), "period": period_index("event_ts", period)})
+    nearby = events.join(periods, ["src_ip", "period"], "left_semi").select(
+        "src_ip", "at", *((F.col("source") == source).cast("long").alias(source) for source in LOG_SOURCES)
     )
-    readings = moments.select("*", each_of([(-1, -micros(radius) - 1), (0, 0), (1, micros(radius))], "sign int, delay long"))
+    logins = events.where(kinds.successful_login()).select("src_ip", "at", F.col("event_ts").alias("login_at"))
+
+    # Totals are read just before the range, at the alert, and at the end of the range.
+    readings = each_of([(-1, -micros(radius) - 1), (0, 0), (1, micros(radius))], "sign int, delay long")
     totals = running_totals(
-        facts=activity,
-        probes=readings.withColumn("at", F.unix_micros("detected_at") + F.col("delay")),
+        facts=nearby.unionByName(logins, allowMissingColumns=True),
+        probes=moments.select("*", readings).withColumn("at", F.unix_micros("detected_at") + F.col("delay")),
         keys=["src_ip"],
         totals={**dict.fromkeys(LOG_SOURCES, F.sum), "login_at": F.max},
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lakewarden.operators.dedup import first_arrivals, without_ids
 from lakewarden.operators.parsing import with_event_date
 from lakewarden.sources.lake import Lake
-from lakewarden.sources.scratch import stored
 from lakewarden.sources.tables import EVENTS
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -27,9 +26,8 @@ class MergeResult(NamedTuple):
 
 def insert_new_events(lake: Lake, events: DataFrame) -> None:
     """Append those of the events, one per id, whose id is not yet stored under any date or source."""
-    if lake.exists(EVENTS):
-        events = without_ids(stored(events, "incoming-events"), lake.read(EVENTS))
-    lake.append(EVENTS, with_event_date(events))
+    lake.finish_rewrites(EVENTS)
+    lake.append(EVENTS, with_event_date(without_ids(events, lake.read(EVENTS))))
 
 
 def merge_events(lake: Lake, batch: DataFrame) -> MergeResult:

@@ -53,8 +53,8 @@ def backfill_events(archive: DataFrame, lake: Lake, dates: Collection[date]) ->
     """
     chosen = F.col("event_date").isin(*dates)
     events = with_event_date(first_messages(accepted(parse_messages(archive))))
-    rebuilt = stored(events.where(chosen), "backfill-candidates")
-    rebuilt = stored(without_ids(rebuilt, lake.read(tables.EVENTS).where(~chosen)), "backfill")
+    lake.finish_rewrites(tables.EVENTS)
+    rebuilt = stored(without_ids(events.where(chosen), lake.read(tables.EVENTS).where(~chosen)), "backfill")
     for day in dates:
         lake.replace_partition(tables.EVENTS, day, rebuilt)
 
