@@ -10,12 +10,13 @@ from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lakewarden import schemas
 from lakewarden.functions.times import utc
+from lakewarden.operators.alerts import stage_alerts
 from lakewarden.operators.parsing import encode_messages
-from lakewarden.plans import dashboard, event_table, marts, refresh, replay
+from lakewarden.plans import dashboard, event_table, marts, refresh, replay, reputation_list
 from lakewarden.queries.catalog import all_queries
 from lakewarden.session import build_session
 from lakewarden.settings import Settings
@@ -23,8 +24,10 @@ from lakewarden.sources import tables
 from lakewarden.sources.lake import Lake
 from lakewarden.sources.messages import open_topic
 from lakewarden.streaming.ingest import run_ingest
+from lakewarden.streaming.monitors import MONITORS, run_monitors
 
 _SHOWN_ROWS = 50
+_OUTPUT_HELP = "a new folder for the whole result; otherwise its first rows are printed"
 
 
 def _publish(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
@@ -38,6 +41,11 @@ def _ingest(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
     _show_inventory(lake, tables.INGEST_TABLES)
 
 
+def _monitor(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
+    """Run further streaming jobs beside `ingest`."""
+    run_monitors(lake.spark, replace(settings, trigger_interval=None) if args.once else settings, args.jobs)
+
+
 def _transform(lake: Lake, _: Settings, args: argparse.Namespace) -> int:
     """Build and test the alert marts."""
     return _report(marts.build_and_test(lake, gated=args.gated))
@@ -63,6 +71,24 @@ def _dashboard(lake: Lake, *_: object) -> None:
     _show(panels[dashboard.VOLUME.name].orderBy("minute_start", ascending=False))
 
 
+def _sql(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the ingested tables, staging views and marts, by their names."""
+    lake.expose([*tables.INGEST_TABLES, *tables.MARTS])
+    marts.expose_views(stage_alerts(marts.stored_alerts(lake)))
+    _deliver(lake.spark.sql(args.statement), args.output)
+
+
+def _merge(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
+    """Add the new ids of a Parquet table of typed events to the event table."""
+    _print(event_table.merge_events(lake, lake.spark.read.schema(schemas.EVENT).parquet(args.events)))
+
+
+def _feed(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
+    """Apply a Parquet table of changes to the address reputation list."""
+    reputation_list.apply_feed_changes(lake, lake.spark.read.schema(schemas.FEED_CHANGE).parquet(args.changes))
+    print(f"indicators listed: {reputation_list.listed_indicators(lake).count()}")
+
+
 def _replay(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
     """Rebuild the quarantine, event and alert tables from the raw table, in another lake."""
     target = replace(lake, root=args.target_lake)
@@ -89,10 +115,14 @@ def _compact(lake: Lake, *_: object) -> None:
 
 def _report(results: Sequence[NamedTuple]) -> int:
     for result in results:
-        print(" ".join(f"{name}={value}" for name, value in result._asdict().items() if value is not None))
+        _print(result)
     return int(any(result.status == marts.FAILED for result in results))
 
 
+def _print(result: NamedTuple) -> None:
+    print(" ".join(f"{name}={value}" for name, value in result._asdict().items() if value is not None))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=80)
 
@@ -101,10 +131,9 @@ def _show_inventory(lake: Lake, listed: Iterable[tables.Table]) -> None:
     _show(replay.inventory(lake, listed).orderBy("table_name", "label"))
 
 
-def _run_query(spark: SparkSession, query: Callable[..., DataFrame], args: argparse.Namespace) -> None:
-    result = query(spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         _show(result)
 
@@ -120,9 +149,17 @@ def _parser() -> argparse.ArgumentParser:
 
     job(_publish).add_argument("records", help="path of the records")
     job(_ingest).add_argument("--once", action="store_true", help="stop after the backlog")
+    monitor = job(_monitor)
+    monitor.add_argument("jobs", nargs="+", choices=list(MONITORS))
+    monitor.add_argument("--once", action="store_true", help="stop after the backlog")
     job(_transform).add_argument("--gated", action="store_true", help="skip models that depend on a failed one")
     job(_refresh).add_argument("--as-of", type=utc, help="an ISO 8601 time to use instead of now")
     job(_dashboard)
+    sql = job(_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--output", help=_OUTPUT_HELP)
+    job(_merge).add_argument("events", help="path of the events")
+    job(_feed).add_argument("changes", help="path of the changes")
     job(_replay).add_argument("target_lake", help="path of the lake to write")
     job(_backfill).add_argument("dates", nargs="+", type=date.fromisoformat, help="UTC dates, as YYYY-MM-DD")
     job(_recover)
@@ -132,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run one query on a folder of extracts.")
     query.add_argument("name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder for the whole result; otherwise its first rows are printed")
+    query.add_argument("--output", help=_OUTPUT_HELP)
     return parser
 
 
@@ -146,7 +183,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "query":
         query = all_queries().get(args.name) or parser.error(f"no query named {args.name!r}; see `lakewarden queries`")
-        _run_query(build_session(f"lakewarden {args.name}"), query, args)
+        _deliver(query(build_session(f"lakewarden {args.name}"), args.data_dir), args.output)
         return 0
     try:
         settings = Settings.from_env()

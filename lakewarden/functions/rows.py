@@ -1,4 +1,4 @@
-"""Small helpers for sets, unions and constant rows."""
+"""Small helpers for sets, unions, costly columns and constant rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -24,6 +24,15 @@ def each_of(rows: Iterable[Sequence], columns: str) -> Column:
     return F.inline(constants.cast(f"array<struct<{columns}>>"))
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """`withColumn` for a costly value that later filters test.
+
+    Spark would copy the expression into every such test and evaluate each copy. Filters do not move
+    below a generator, so the value is passed through one.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included."""
     return reduce(DataFrame.unionByName, frames)

@@ -16,7 +16,7 @@ DAY = timedelta(days=1)
 
 _ZONE = r"Z|[+-]\d{2}(?::?\d{2})?"
 _COMPLETE_ISO_TIME = rf"^\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE})\z"
-_ISO_TIME = rf"^(\d{{4}}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?({_ZONE})?)?\z"
+_ISO_TIME = rf"^\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:{_ZONE})?)?\z"
 
 
 def utc(text: str) -> datetime:
@@ -81,12 +81,11 @@ def parse_iso_time(text: Column) -> Column:
 
     The shape is checked first because Spark's cast alone also takes `2024` or `12:30:00`.
     """
-
-    def part(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_TIME, group), F.lit("")), F.lit(default))
-
-    completed = F.concat(F.regexp_extract(text, _ISO_TIME, 1), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(text.rlike(_COMPLETE_ISO_TIME), text).when(text.rlike(_ISO_TIME), completed).try_cast("timestamp_ltz")
+    with_time = F.regexp_replace(text, r"^.{10}\z", "$0T00:00")
+    with_seconds = F.regexp_replace(with_time, r"^.{16}(?!:)", "$0:00")
+    completed = F.regexp_replace(with_seconds, r"^.{19}[.\d]*\z", "$0Z")
+    checked = F.when(text.rlike(_COMPLETE_ISO_TIME), text).when(text.rlike(_ISO_TIME), completed)
+    return checked.try_cast("timestamp_ltz")
 
 
 def parse_epoch_seconds(text: Column) -> Column:

@@ -17,7 +17,16 @@ from lakewarden.settings import DEFAULT_RULES, Rules
 from lakewarden.sources.scratch import stored
 
 _CLUSTER_COUNTS = ("event_count", "failed_logins", "denied", "ports", "web_requests", "web_errors")
-_ANOMALY_COUNTS = ("event_count", "periods_peak", "failed_logins", "accounts", "denied", "ports", "targets", "web_errors")
+_ANOMALY_COUNTS = (
+    "event_count",
+    "periods_peak",
+    "failed_logins",
+    "accounts",
+    "denied",
+    "ports",
+    "targets",
+    "web_errors",
+)
 _DESCRIPTIONS_PER_TASK = 200_000
 
 
@@ -74,20 +83,25 @@ def behaviour_clusters(events: DataFrame, clusters: int = 6, seed: int = 1) -> D
     weighted by their number of addresses.
     """
     point = F.array(*map(F.log1p, _CLUSTER_COUNTS))
-    addresses = stored(behaviour(events).select("src_ip", *_CLUSTER_COUNTS), "address-counts")
+    addresses = stored(_cluster_counts(events), "address-counts")
     descriptions = addresses.groupBy(*_CLUSTER_COUNTS).agg(F.count("*").alias("weight")).withColumn("point", point)
     assigned = _k_means(stored(descriptions, "descriptions"), clusters, seed)
-    # k-means can leave a cluster empty. It then gets the worst-placed description, if there is a spare one.
-    while (unused := set(range(clusters)) - set(means := _cluster_means(assigned))) and means:
-        worst = assigned.withColumn("distance", _distance(means)).orderBy(F.desc("distance"), "point").first()
-        if worst.distance < 1e-8:
-            break
-        moved = F.when(F.col("point") == F.lit(worst.point), min(unused)).otherwise(F.col("cluster_id"))
-        assigned = assigned.withColumn("cluster_id", moved)
+    assigned, means = _fill_empty_clusters(assigned, clusters)
     placed = assigned.withColumn("distance", _distance(means))
     return addresses.join(placed, list(_CLUSTER_COUNTS)).select("src_ip", "event_count", "cluster_id", "distance")
 
 
+def _cluster_counts(events: DataFrame) -> DataFrame:
+    return events.groupBy("src_ip").agg(
+        F.count("*").alias("event_count"),
+        F.count_if(kinds.failed_login()).alias("failed_logins"),
+        F.count_if(kinds.denied_connection()).alias("denied"),
+        F.count_distinct(F.when(kinds.connection(), F.col("dst_port"))).alias("ports"),
+        F.count_if(kinds.web_request()).alias("web_requests"),
+        F.count_if(kinds.web_error()).alias("web_errors"),
+    )
+
+
 def _k_means(descriptions: DataFrame, clusters: int, seed: int) -> DataFrame:
     size = descriptions.count()
     if size == 0:
@@ -99,6 +113,20 @@ def _k_means(descriptions: DataFrame, clusters: int, seed: int) -> DataFrame:
     return model.fit(arranged).transform(vectors).drop("features")
 
 
+def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, list[float]]]:
+    """Give each cluster that k-means left empty the worst-placed description, while there is a spare one."""
+    means = _cluster_means(assigned)
+    while 0 < len(means) < clusters:
+        worst = assigned.withColumn("distance", _distance(means)).orderBy(F.desc("distance"), "point").first()
+        if worst.distance < 1e-8:
+            break
+        empty = min(set(range(clusters)) - set(means))
+        moved = F.when(F.col("point") == F.lit(worst.point), empty).otherwise(F.col("cluster_id"))
+        assigned = assigned.withColumn("cluster_id", moved)
+        means = _cluster_means(assigned)
+    return assigned, means
+
+
 def _cluster_means(assigned: DataFrame) -> dict[int, list[float]]:
     weight = F.col("weight")
     mean = F.array(*(F.round(F.sum(F.log1p(name) * weight) / F.sum(weight), 10) for name in _CLUSTER_COUNTS))

@@ -40,5 +40,6 @@ def forecast_volume(events: DataFrame, train_from: datetime, forecast_from: date
         .withColumn("rhythm", F.median(F.try_divide(known, F.col("usual"))).over(Window.partitionBy("hour_of_day")))
         .withColumn("level", F.coalesce(level.over(Window.partitionBy("source", "weekend")), level.over(by_source)))
         .where(time >= forecast_from)
-        .select("source", "hour_start", "actual", "baseline", F.zeroifnull(F.col("level") * F.col("rhythm")).alias("forecast"))
+        .withColumn("forecast", F.zeroifnull(F.col("level") * F.col("rhythm")))
+        .select("source", "hour_start", "actual", "baseline", "forecast")
     )

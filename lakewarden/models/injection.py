@@ -20,7 +20,8 @@ def with_path_features(rows: DataFrame) -> DataFrame:
     """
     plain = F.regexp_replace(F.lower(url_decode(url_decode(F.col("http_path")))), r"\d+", "0")
     rows = rows.withColumn("tokens", F.regexp_extract_all(plain, F.lit(r"\w+|/\*|\*/|--|\S"), 0))
-    rows = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(rows).withColumn("terms", F.concat("tokens", "pairs"))
+    rows = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(rows)
+    rows = rows.withColumn("terms", F.concat("tokens", "pairs"))
     hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="terms", outputCol="features")
     return hashing.transform(rows).drop("tokens", "pairs", "terms")
 

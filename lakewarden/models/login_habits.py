@@ -29,7 +29,8 @@ def login_anomalies(events: DataFrame, baseline_end: datetime, alarm_bits: float
         "network": F.coalesce(network_name(F.col("src_ip"), 2), F.substring_index("src_ip", ":", 3)),
     }
     logins = events.where(kinds.successful_login() & F.isnotnull("user_name")).select(*_LOGIN).distinct()
-    observed = logins.select("*", F.posexplode(F.array(*traits.values())).alias("trait", "value")).dropna(subset="value")
+    each_trait = F.posexplode(F.array(*traits.values())).alias("trait", "value")
+    observed = logins.select("*", each_trait).where(F.isnotnull("value"))
 
     habit = ["user_name", "trait"]
     seen = observed.where(F.col("event_ts") < baseline_end).groupBy(*habit, "value").agg(F.count("*").alias("uses"))

@@ -7,14 +7,19 @@ from lakewarden.functions import kinds
 from lakewarden.sources.scratch import stored
 
 _VARIABLE = "{name}"
+_WORD = r"[\p{L}\d]++"
+_NUMBER = r"/\d++(?=/|\z)"
+# It needs a digit or a file extension, so that a word such as "facade" is not taken for one.
+_HEX_ID = r"/(?=[a-fA-F-]*+[\d.])[\p{XDigit}-]{6,}+(?=[./]|\z)"
 
 
-def route_templates(events: DataFrame, min_clients: int = 3, min_share: float = 0.02, max_fixed: int = 12) -> DataFrame:
+def route_templates(events: DataFrame, min_clients: int = 3, max_fixed: int = 12, own_share: float = 0.25) -> DataFrame:
     """One row per learned template, with its traffic and whether it is a known route.
 
-    Numbers and long hexadecimal ids are variables by their look. Any other segment is judged
-    against its siblings, the segments at the same place under the same first segment and depth: it
-    is a variable if they take over `max_fixed` values and it has under `min_share` of their clients.
+    Numbers and long hexadecimal ids are variables on sight. Any other segment is judged against its
+    siblings: those of the same build, such as two words with a hyphen, at the same place under the
+    same first segment and depth. If they take over `max_fixed` values they are one variable, except
+    for a value that has `own_share` of their clients.
     Query values are dropped and their names kept.
 
     A template is known once `min_clients` addresses have had an answer other than an error from it.
@@ -31,7 +36,7 @@ def route_templates(events: DataFrame, min_clients: int = 3, min_share: float =
         F.min(path).alias("example_path"),
     )
     visits = stored(visits, "route-visits")
-    routes = _generalise(visits.groupBy("shape").agg(F.count("*").alias("clients")), min_share, max_fixed)
+    routes = _generalise(visits.groupBy("shape").agg(F.count("*").alias("clients")), max_fixed, own_share)
     return (
         visits.join(stored(routes, "routes"), "shape")
         .groupBy(F.concat("route", "query").alias("template"))
@@ -50,8 +55,7 @@ def route_templates(events: DataFrame, min_clients: int = 3, min_share: float =
 def _shape(path: Column) -> Column:
     """The path without its query, and with ids masked. File extensions stay."""
     route = F.substring_index(path, "?", 1)
-    numbered = F.regexp_replace(route, r"(?<=/)\d++(?=/|\z)", "{number}")
-    return F.regexp_replace(numbered, r"(?<=/)(?=[a-fA-F-]*+\d)[\p{XDigit}-]{6,}+(?=[./]|\z)", "{id}")
+    return F.regexp_replace(F.regexp_replace(route, _NUMBER, "/{number}"), _HEX_ID, "/{id}")
 
 
 def _query_names(path: Column) -> Column:
@@ -60,9 +64,9 @@ def _query_names(path: Column) -> Column:
     return F.when(F.size(names) > 0, F.concat(F.lit("?"), F.array_join(names, "&"))).otherwise("")
 
 
-def _generalise(shapes: DataFrame, min_share: float, max_fixed: int) -> DataFrame:
+def _generalise(shapes: DataFrame, max_fixed: int, own_share: float) -> DataFrame:
     """Give each shape its `route`. The first segment always stays, so stray top-level paths stand out."""
-    place = ["root", "depth", "position"]
+    place = ["root", "depth", "position", "build"]
     parts = F.split("shape", "/")
     segments = shapes.select(
         "*",
@@ -70,7 +74,7 @@ def _generalise(shapes: DataFrame, min_share: float, max_fixed: int) -> DataFram
         F.size(parts).alias("depth"),
         F.posexplode(parts).alias("position", "segment"),
     )
-    segments = stored(segments, "route-segments")
+    segments = stored(segments.withColumn("build", F.regexp_replace("segment", _WORD, "w")), "route-segments")
     values = segments.groupBy(*place, "segment").agg(F.sum("clients").alias("clients"))
     crowded = (
         values.groupBy(*place)
@@ -79,7 +83,7 @@ def _generalise(shapes: DataFrame, min_share: float, max_fixed: int) -> DataFram
     )
     variables = (
         values.join(stored(crowded, "crowded-places"), place)
-        .where(F.col("clients") < F.greatest(F.col("all_clients") * min_share, F.lit(2)))
+        .where(F.col("clients") < F.col("all_clients") * own_share)
         .select(*place, "segment", F.lit(_VARIABLE).alias("mask"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", F.coalesce("mask", "segment").alias("text"))))

@@ -67,7 +67,11 @@ def schema_drift(raw: DataFrame) -> DataFrame:
     )
     return (
         members.groupBy(F.substr("key", F.lit(2)).alias("json_key"), json_type.alias("json_type"))
-        .agg(F.count("*").alias("messages"), F.min("kafka_ts").alias("first_seen"), F.max("kafka_ts").alias("last_seen"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("kafka_ts").alias("first_seen"),
+            F.max("kafka_ts").alias("last_seen"),
+        )
         .withColumn("status", status)
     )
 
@@ -79,37 +83,46 @@ def _last_value_per_key(members: Column) -> Column:
     def last_value(key: Column) -> Column:
         return F.element_at(F.filter(F.map_entries(members), lambda entry: entry.key == key), -1).value
 
-    return F.when(F.size(keys) == F.size(members), members).otherwise(F.map_from_arrays(keys, F.transform(keys, last_value)))
+    rebuilt = F.map_from_arrays(keys, F.transform(keys, last_value))
+    return F.when(F.size(keys) == F.size(members), members).otherwise(rebuilt)
 
 
 def offset_findings(raw: DataFrame) -> DataFrame:
-    """Runs of broker offsets that are `missing` or `repeated`, per topic and partition."""
+    """Runs of broker offsets that are `missing` or `repeated`, per topic and partition.
+
+    Only offsets next to an irregularity are put in order. Each repeated offset, and the last offset
+    of each gap, then looks back for the start of its run.
+    """
     log = ["topic", "msg_partition"]
-    offset, here, before = F.col("msg_offset"), F.col("here"), F.col("before")
-    # Each row is counted at its offset and at the next, which compares neighbours without sorting.
-    votes = F.stack(F.lit(2), offset, F.lit(1), F.lit(0), offset + 1, F.lit(0), F.lit(1)).alias("at", "here", "before")
-    irregular = checkpointed(
-        raw.where(offset.isNotNull())
-        .select(*log, votes)
-        .groupBy(*log, "at")
-        .agg(F.sum("here").alias("here"), F.sum("before").alias("before"))
-        .where((here != 1) | (before != 1))
-    )
-    run_starts = irregular.where((here == 0) | ((here > 1) & (before <= 1))).withColumn("first_offset", F.col("at"))
-    in_runs = irregular.where(before != 1).select(*log, (F.col("at") - 1).alias("at"), before.alias("copies"))
-    missing = F.col("copies") == 0
+    at, here, before, copies = F.col("at"), F.col("here"), F.col("before"), F.col("copies")
+    irregular = checkpointed(_neighbouring_counts(raw, log).where((here != 1) | (before != 1)))
+    run_starts = irregular.where((here == 0) | ((here > 1) & (before <= 1))).withColumn("first_offset", at)
+    in_runs = irregular.where(before != 1).select(*log, (at - 1).alias("at"), before.alias("copies"))
+    affected = F.when(copies == 0, at - F.col("first_offset") + 1).otherwise(copies - 1)
     return (
         running_totals(run_starts, in_runs, log, {"first_offset": F.max}, block=_OFFSETS_PER_BLOCK)
         .where(F.isnotnull("first_offset"))
         .groupBy(*log, "first_offset")
         .agg(
-            F.max("at").alias("last_offset"),
-            F.when(F.bool_or(missing), "missing").otherwise("repeated").alias("finding"),
-            F.sum(F.when(missing, F.col("at") - F.col("first_offset") + 1).otherwise(F.col("copies") - 1)).alias("affected"),
+            F.max(at).alias("last_offset"),
+            F.when(F.bool_or(copies == 0), "missing").otherwise("repeated").alias("finding"),
+            F.sum(affected).alias("affected"),
         )
     )
 
 
+def _neighbouring_counts(raw: DataFrame, log: Sequence[str]) -> DataFrame:
+    """For each offset `at`, the rows stored `here` and at the offset `before`, found without sorting."""
+    offset, one, none = F.col("msg_offset"), F.lit(1), F.lit(0)
+    votes = F.stack(F.lit(2), offset, one, none, offset + 1, none, one).alias("at", "here", "before")
+    return (
+        raw.where(offset.isNotNull())
+        .select(*log, votes)
+        .groupBy(*log, "at")
+        .agg(F.sum("here").alias("here"), F.sum("before").alias("before"))
+    )
+
+
 def late_event_shares(events: DataFrame, delays: Sequence[int] = WATERMARK_CANDIDATES) -> DataFrame:
     """Per source and candidate watermark delay in minutes, the rows that it would put at risk.
 
@@ -122,7 +135,6 @@ def late_event_shares(events: DataFrame, delays: Sequence[int] = WATERMARK_CANDI
         probes=instants.select("arrival", F.col("arrival").alias("at")),
         keys=[],
         totals={"newest_before": F.max},
-        block=micros(HOUR),
     )
     lateness = F.greatest(micros_between("event_ts", "newest_before"), F.lit(0))
     per_delay = (
@@ -132,7 +144,11 @@ def late_event_shares(events: DataFrame, delays: Sequence[int] = WATERMARK_CANDI
     return (
         arrivals.join(frontier, "arrival")
         .groupBy("source")
-        .agg(F.count("*").alias("total_rows"), F.max(lateness).alias("max_lateness_us"), F.array(*per_delay).alias("late"))
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.max(lateness).alias("max_lateness_us"),
+            F.array(*per_delay).alias("late"),
+        )
         .select("*", F.inline("late"))
         .withColumn("late_share", F.col("late_rows") / F.col("total_rows"))
         .select("source", "delay_minutes", "total_rows", "late_rows", "late_share", "max_lateness_us")
@@ -144,7 +160,8 @@ def repeated_ids(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     versions = events.groupBy("event_id", "event_ts", *schemas.DETAIL_COLUMNS).agg(
         F.count("*").alias("copies"), F.min("kafka_ts").alias("first"), F.max("kafka_ts").alias("last")
     )
-    spread = F.greatest(micros_between(F.min("first"), F.max("last")), micros_between(F.min("event_ts"), F.max("event_ts")))
+    arrival_spread = micros_between(F.min("first"), F.max("last"))
+    event_spread = micros_between(F.min("event_ts"), F.max("event_ts"))
     return (
         versions.groupBy("event_id")
         .agg(
@@ -152,7 +169,7 @@ def repeated_ids(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.count("*").alias("versions"),
             F.min("first").alias("first_arrival"),
             F.max("last").alias("last_arrival"),
-            (spread > micros(rules.dedup_horizon)).alias("beyond_horizon"),
+            (F.greatest(arrival_spread, event_spread) > micros(rules.dedup_horizon)).alias("beyond_horizon"),
         )
         .where(F.col("copies") > 1)
     )
@@ -183,8 +200,8 @@ def host_silences(events: DataFrame, as_of: datetime | None = None, rules: Rules
 
 def volume_spikes(events: DataFrame, baseline_hours: int = 24, deviations: int = 3) -> DataFrame:
     """Each source's hourly volume against the mean and deviation of the hours before, empty ones included."""
-    hourly = events.groupBy("source", period_index("event_ts", HOUR).alias("hour")).agg(F.count("*").alias("event_count"))
-    hourly = checkpointed(hourly)
+    hours = events.groupBy("source", period_index("event_ts", HOUR).alias("hour"))
+    hourly = checkpointed(hours.agg(F.count("*").alias("event_count")))
     before = Window.partitionBy("source").orderBy("hour").rangeBetween(-baseline_hours, -1)
     count = F.col("event_count").cast("decimal(18,0)")
     total, squares = (F.coalesce(F.sum(term).over(before), F.lit(0)) for term in (count, count * count))

@@ -70,6 +70,11 @@ def detect_sqli(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return alerts.select(*schemas.SQLI_ALERT.names)
 
 
+def detect_all(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Alerts:
+    """Run all detections on valid events."""
+    return Alerts(detect_bruteforce(events, rules), detect_portscan(events, rules), detect_sqli(events, rules))
+
+
 def detect_in_messages(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Alerts:
     """Run all detections on raw messages. Each parses only the messages that could concern it."""
 

@@ -6,12 +6,15 @@ executors, and gives Spark a measured size from which to choose between a broadc
 
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.rows import union_all
 from lakewarden.sources.scratch import stored
 
+# Keeping the hashes for a few steps lets a winning name go on spreading.
+_STEPS_PER_DRAW = 3
+# PageRank steps that share one plan and one write.
 _STEPS_PER_SAVE = 5
 
 
@@ -25,9 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = stored(_simple(edges), "edges")
     while True:
-        both_ways = edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("node", "neighbour"))
-        draws = (F.struct(F.xxhash64(F.lit(len(renamings) // 3), end), F.col(end).alias("name")) for end in both_ways.columns)
-        names = stored(both_ways.groupBy("node").agg(F.min(F.least(*draws))["name"].alias("component")), "names")
+        names = stored(_least_neighbours(edges, seed=len(renamings) // _STEPS_PER_DRAW), "names")
         renamings.append(names)
         renamed = edges.join(names.toDF("src", "new_src"), "src").join(names.toDF("dst", "new_dst"), "dst")
         edges = stored(_simple(renamed.select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))), "edges")
@@ -41,7 +42,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Per `node`, as its `component`, the one with the least hash among itself and its neighbours."""
+
+    def draw(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
+
+    both_ways = edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("node", "neighbour"))
+    winner = F.min(F.least(draw("node"), draw("neighbour")))
+    return both_ways.groupBy("node").agg(winner["name"].alias("component"))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once, without loops."""
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
@@ -103,9 +116,10 @@ def _walk_weights(links: DataFrame, longest: int) -> DataFrame:
     # Most addresses only ever call. Their edges can start a walk but never continue one.
     onward = stored(links.where(F.col("in_degree") > 0).select("src", "dst", "share"), "onward-links")
     arriving = links.withColumn("weight", F.lit(1.0))
+    passed_on = F.sum(F.col("share") * F.col("weight")).alias("weight")
     saved, unsaved = [], []
     for steps in range(1, longest + 1):
-        ending = arriving.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("weight")).alias("weight"))
+        ending = arriving.groupBy(F.col("dst").alias("node")).agg(passed_on)
         unsaved.append(ending.withColumn("steps", F.lit(steps)))
         if len(unsaved) == _STEPS_PER_SAVE or steps == longest:
             saved.append(stored(union_all(unsaved).where(F.isnotnull("node")), "walks"))

@@ -26,7 +26,8 @@ def bursts_with_break_in(
     )
     # Joining on the window too, a success meets only the few bursts that it could belong to.
     watched_windows = F.sequence(period_index("began", rules.window), period_index("deadline", rules.window))
-    tried = failures.select(*burst, "user_name").distinct().join(bursts, burst).withColumn("slot", F.explode(watched_windows))
+    accounts = failures.select(*burst, "user_name").distinct()
+    tried = accounts.join(bursts, burst).withColumn("slot", F.explode(watched_windows))
     successes = events.where(kinds.successful_login()).select("src_ip", "user_name", "event_ts")
     return (
         successes.withColumn("slot", period_index("event_ts", rules.window))

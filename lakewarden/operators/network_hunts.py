@@ -2,12 +2,21 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions import grading, kinds
 from lakewarden.functions.http import matches_signature, url_decode
-from lakewarden.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, period_index, period_start, utc_date
+from lakewarden.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    micros,
+    micros_between,
+    period_index,
+    period_start,
+    utc_date,
+)
 from lakewarden.settings import DEFAULT_RULES, Rules
 
 
@@ -22,6 +31,7 @@ def _addressed(events: DataFrame) -> DataFrame:
 
 def slow_scans(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Addresses that reach the port-scan threshold over a day but in none of its windows."""
+    day = ["event_date", "src_ip"]
     probes = events.where(kinds.connection() & F.isnotnull("dst_port"))
     days = probes.groupBy(utc_date("event_ts").alias("event_date"), "src_ip").agg(
         F.count_distinct("dst_port").alias("distinct_ports"),
@@ -36,8 +46,8 @@ def slow_scans(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
     return (
         days.where(F.col("distinct_ports") >= rules.port_scan_threshold)
-        .join(pace.where(F.col("minute_peak") < rules.port_scan_threshold), ["event_date", "src_ip"])
-        .select("event_date", "src_ip", "distinct_ports", "minute_peak", "active_minutes", "targets", "first_seen", "last_seen")
+        .join(pace.where(F.col("minute_peak") < rules.port_scan_threshold), day)
+        .select(*day, "distinct_ports", "minute_peak", "active_minutes", "targets", "first_seen", "last_seen")
     )
 
 
@@ -61,7 +71,8 @@ def host_sweeps(events: DataFrame, min_targets: int = 20) -> DataFrame:
 
 def exposed_services(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The machines and ports that the firewall let through during a port scan."""
-    scans = _ports_per_window(events.where(kinds.connection()), rules).where(F.col("ports") >= rules.port_scan_threshold)
+    windows = _ports_per_window(events.where(kinds.connection()), rules)
+    scans = windows.where(F.col("ports") >= rules.port_scan_threshold)
     reached = (
         _addressed(events.where(kinds.allowed_connection()))
         .groupBy("src_ip", period_start("event_ts", rules.window).alias("window_start"), "dst_ip", "dst_port")
@@ -86,14 +97,16 @@ def beacons(events: DataFrame, min_connections: int = 10, steadiness: int = 10)
     """
     route = ["src_ip", "dst_ip", "dst_port"]
 
-    def squared_gap(start, end):
+    def squared_gap(start: Column | str, end: str) -> Column:
         gap = F.coalesce(micros_between(start, end), F.lit(0)).cast("decimal(18,0)")
         return gap * gap
 
-    times = _addressed(events).select(*route, "event_ts").distinct().withColumn("minute", period_index("event_ts", MINUTE))
+    times = _addressed(events).select(*route, "event_ts").distinct()
     in_minute = Window.partitionBy(*route, "minute").orderBy("event_ts")
+    across_minutes = Window.partitionBy(*route).orderBy("minute")
     minutes = (
-        times.withColumn("square", squared_gap(F.lag("event_ts").over(in_minute), "event_ts"))
+        times.withColumn("minute", period_index("event_ts", MINUTE))
+        .withColumn("square", squared_gap(F.lag("event_ts").over(in_minute), "event_ts"))
         .groupBy(*route, "minute")
         .agg(
             F.count("*").alias("times"),
@@ -103,7 +116,7 @@ def beacons(events: DataFrame, min_connections: int = 10, steadiness: int = 10)
         )
     )
     routes = (
-        minutes.withColumn("square", squared_gap(F.lag("last").over(Window.partitionBy(*route).orderBy("minute")), "first"))
+        minutes.withColumn("square", squared_gap(F.lag("last").over(across_minutes), "first"))
         .groupBy(*route)
         .agg(
             F.sum("times").alias("connections"),

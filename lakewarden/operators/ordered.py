@@ -89,8 +89,10 @@ def covering_totals(spans: DataFrame, probes: DataFrame, key: str, totals: Total
 
     def placed(rows: DataFrame, position: str) -> DataFrame:
         half = F.call_function("shiftright", F.col(position), F.col("_level"))
-        return rows.withColumns({"_half": half, "at": F.when(half % 2 == 0, F.col(position)).otherwise(-F.col(position))})
+        towards_split = F.when(half % 2 == 0, F.col(position)).otherwise(-F.col(position))
+        return rows.withColumns({"_half": half, "at": towards_split})
 
+    # The highest bit in which its ends differ is where a span is split.
     spans = spans.withColumn("_level", F.length(F.bin(F.col("first").bitwiseXOR(F.col("last")))) - 1)
     ends = spans.withColumn("_end", F.explode(F.array_distinct(F.array("first", "last"))))
     lookups = probes.join(spans.select(key, "_level").distinct(), key)

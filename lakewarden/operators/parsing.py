@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewarden import schemas
+from lakewarden.functions.rows import with_column_once
 from lakewarden.functions.times import clock, parse_epoch_seconds, parse_iso_time, utc_date
 from lakewarden.settings import LOG_SOURCES
 
@@ -31,13 +32,14 @@ def raw_messages(messages: DataFrame, as_of: datetime | None = None) -> DataFram
 def with_json_object(rows: DataFrame, name: str, text: Column, shape: T.StructType | T.MapType) -> DataFrame:
     """Add column `name`: `text` read as exactly one JSON object, or null.
 
-    `from_json` ignores whatever follows the first value. Reading the text as the first of two array
-    elements makes it go on to the end. The result passes through a generator because filters do
-    not move below one; they would otherwise parse the text again for each field that they test.
+    `from_json` ignores whatever follows the first value. The text is therefore read as the first of
+    two array elements. The second holds the text's hash, and finding it proves that all was read.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(shape), _STRICT_JSON)
-    parsed = rows.withColumn(name, F.explode_outer(F.array(elements)))
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    sealed = F.concat(F.lit("["), "_text", F.lit(',{"event_id":"'), "_seal", F.lit('"}]'))
+    rows = rows.withColumn("_text", text).withColumn("_seal", F.xxhash64("_text").cast("string"))
+    rows = with_column_once(rows, name, F.from_json(sealed, T.ArrayType(shape), _STRICT_JSON))
+    read_whole = (F.size(name) == 2) & (F.get(name, 1)["event_id"] == F.col("_seal"))
+    return with_column_once(rows, name, F.when(read_whole, F.get(name, 0))).drop("_text", "_seal")
 
 
 def validation_rules() -> dict[str, Column]:
@@ -63,7 +65,7 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     """
     fields = {name: F.col("payload")[key] for name, key in schemas.JSON_KEYS.items()}
     parsed = with_json_object(raw, "payload", F.col("raw_json"), schemas.PAYLOAD).withColumns(fields).drop("payload")
-    return validate(parsed.withColumn("event_ts", parse_iso_time(F.col("ts"))))
+    return validate(with_column_once(parsed, "event_ts", parse_iso_time(F.col("ts"))))
 
 
 def repair(parsed: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from lakewarden.functions import kinds
 from lakewarden.functions.times import DAY, period_index
 
 
-def describe_addresses(events: DataFrame, period: timedelta, facets: dict[str, Column], sums: dict[str, Column]) -> DataFrame:
+def describe_addresses(
+    events: DataFrame, period: timedelta, facets: dict[str, Column], sums: dict[str, Column]
+) -> DataFrame:
     """One row per address, from a single pass over its events.
 
     Besides `event_count`, `first_seen`, `last_seen` and the given `sums`, each facet `x` gives `x`,
@@ -41,7 +43,8 @@ def describe_addresses(events: DataFrame, period: timedelta, facets: dict[str, C
             F.max(F.when(own, F.col("event_count")).otherwise(0)).alias(f"{name}_peak"),
             F.min(F.when(own, F.struct(-F.col("event_count"), "value"))).value.alias(f"{name}_top"),
         ]
-    return tallies.groupBy("src_ip").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), *columns)
+    seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    return tallies.groupBy("src_ip").agg(*seen, *columns)
 
 
 def target_facets() -> dict[str, Column]:

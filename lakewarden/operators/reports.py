@@ -16,11 +16,15 @@ def event_totals(events: DataFrame) -> DataFrame:
     return events.agg(F.count("*").alias("event_count"), F.count_distinct("src_ip").alias("source_ips"))
 
 
+def row_total(rows: DataFrame, name: str) -> DataFrame:
+    """One row: the number of rows, as column `name`."""
+    return rows.agg(F.count("*").alias(name))
+
+
 def headline_counters(events: DataFrame, feed: DataFrame, quarantine: DataFrame) -> DataFrame:
     """One row: events, source addresses, alerts and quarantined messages."""
-    return event_totals(events).withColumns(
-        {"alert_count": feed.agg(F.count("*")).scalar(), "quarantined": quarantine.agg(F.count("*")).scalar()}
-    )
+    counted = {"alert_count": feed, "quarantined": quarantine}
+    return event_totals(events).withColumns({name: row_total(rows, name).scalar() for name, rows in counted.items()})
 
 
 def alerts_by(feed: DataFrame, column: str) -> DataFrame:

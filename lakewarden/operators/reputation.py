@@ -20,7 +20,8 @@ def listing_spans(changes: DataFrame) -> DataFrame:
     A revision comes into force on delivery unless a higher one has been delivered by then.
     """
     entry = F.struct("revision", "received_at", "withdrawn", "cidr", "category", "confidence")
-    deliveries = changes.groupBy("indicator_id", F.unix_micros("received_at").alias("at")).agg(F.max(entry).alias("new"))
+    delivered_at = F.unix_micros("received_at").alias("at")
+    deliveries = changes.groupBy("indicator_id", delivered_at).agg(F.max(entry).alias("new"))
     known = deliveries.select("indicator_id", (F.col("at") + 1).alias("at"), F.col("new").alias("old"))
     old, new = F.col("old"), F.col("new")
     successions = running_totals(known, deliveries, ["indicator_id"], {"old": F.max}, block=micros(HOUR))
@@ -56,6 +57,7 @@ def alert_reputation(feed: DataFrame, changes: DataFrame) -> DataFrame:
         preference.alias("best"),
     )
     spans = stored(spans.where(F.isnotnull("block")), "listing-spans")
+    # There are 33 prefix lengths at most.
     prefix_lengths = F.lit(spans.agg(F.collect_set("best.prefix_length")).first()[0]).cast("array<int>")
 
     moments = attributable(feed).select("src_ip", "detected_at").distinct()

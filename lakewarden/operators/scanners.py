@@ -21,13 +21,7 @@ def port_sets(events: DataFrame, min_ports: int) -> DataFrame:
 
 def similar_sets(sets: DataFrame, min_jaccard: float) -> DataFrame:
     """Pairs `set_a` < `set_b` of distinct port sets that reach the similarity, with its exact value."""
-    bands = sets.select("set_id", "ports", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))).alias("band"))
-
-    def min_hash(number: int):
-        return F.array_min(F.transform("ports", lambda port: F.xxhash64(F.col("band") * _HASHES_PER_BAND + number, port)))
-
-    buckets = bands.select(F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND))).alias("bucket"), "set_id")
-    buckets = stored(buckets, "port-set-buckets")
+    buckets = stored(_band_buckets(sets), "port-set-buckets")
     matches = _tiled_join(buckets.toDF("bucket", "set_a"), buckets.toDF("bucket", "set_b"), "bucket", "set_b")
     candidates = matches.where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
 
@@ -61,6 +55,18 @@ def similar_scanners(events: DataFrame, min_jaccard: float = 0.7, rules: Rules =
     )
 
 
+def _band_buckets(sets: DataFrame) -> DataFrame:
+    """One `bucket` per set and band: a hash of the band's least port hashes."""
+    ports = sets.select("set_id", F.explode("ports").alias("port"))
+    least = (F.min(F.xxhash64("band", F.lit(number), "port")) for number in range(_HASHES_PER_BAND))
+    return (
+        ports.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .groupBy("set_id", "band")
+        .agg(F.xxhash64(*least).alias("bucket"))
+        .select("bucket", "set_id")
+    )
+
+
 def _tiled_join(left: DataFrame, right: DataFrame, key: str, member: str) -> DataFrame:
     """An equi-join that deals a key's many right rows out in tiles, each joined by a task of its own."""
     tiles = right.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("tiles")).where(F.col("tiles") > 1)

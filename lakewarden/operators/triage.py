@@ -139,7 +139,11 @@ def rolling_risk(fact: DataFrame) -> DataFrame:
     days = (
         attributable(fact)
         .groupBy(utc_date("detected_at").alias("alert_date"), "src_ip")
-        .agg(F.count("*").alias("alerts"), F.sum("severity_rank").alias("ranks"), F.collect_set("alert_type").alias("types"))
+        .agg(
+            F.count("*").alias("alerts"),
+            F.sum("severity_rank").alias("ranks"),
+            F.collect_set("alert_type").alias("types"),
+        )
         .withColumn("day", F.unix_date("alert_date"))
     )
     in_order = Window.partitionBy("src_ip").orderBy("day")

@@ -40,7 +40,9 @@ def panel_totals(events: DataFrame, feed: DataFrame, quarantine: DataFrame) -> D
 
 def publish_dashboard(lake: Lake, events: DataFrame, feed: DataFrame, quarantine: DataFrame) -> dict[str, DataFrame]:
     """Replace the three dashboard tables and return them as stored, by name."""
-    return replace_together(
-        lake,
-        {TOTALS: panel_totals(events, feed, quarantine), LATEST_ALERTS: latest_alerts(feed), VOLUME: volume_pivot(events)},
-    )
+    panels = {
+        TOTALS: panel_totals(events, feed, quarantine),
+        LATEST_ALERTS: latest_alerts(feed),
+        VOLUME: volume_pivot(events),
+    }
+    return replace_together(lake, panels)

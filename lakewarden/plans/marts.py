@@ -69,7 +69,8 @@ def build_and_test(lake: Lake, alerts: Alerts | None = None, gated: bool = False
 
 
 def _examine(models: Mapping[str, DataFrame]) -> list[ModelResult]:
+    """Count and check the models. One row per model and per check is collected."""
     names = union_all(rows.select(F.lit(name).alias("model")) for name, rows in models.items())
-    sizes = dict(names.groupBy("model").count().collect())
+    sizes = Counter(dict(names.groupBy("model").count().collect()))
     failures = Counter(check.model for check in run_checks(models).collect() if not check.passed)
-    return [ModelResult(name, FAILED if failures[name] else PASSED, sizes.get(name, 0), failures[name]) for name in models]
+    return [ModelResult(name, FAILED if failures[name] else PASSED, sizes[name], failures[name]) for name in models]

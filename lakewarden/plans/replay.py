@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.rows import union_all
 from lakewarden.operators.dedup import first_messages, without_ids
-from lakewarden.operators.detections import detect_in_messages
+from lakewarden.operators.detections import detect_all
 from lakewarden.operators.parsing import accepted, parse_messages, rejected, repair, with_event_date
 from lakewarden.plans.concurrent import replace_together
 from lakewarden.plans.event_table import insert_new_events
 from lakewarden.settings import DEFAULT_RULES, Rules
 from lakewarden.sources import tables
 from lakewarden.sources.lake import Lake
-from lakewarden.sources.scratch import stored
+from lakewarden.sources.scratch import cached, stored
 
 # Per table, the column that classes its rows (if any) and the one that dates them.
 _INVENTORY_COLUMNS = {
@@ -31,17 +31,16 @@ _INVENTORY_COLUMNS = {
 def replay_archive(archive: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the lake's quarantine, event and alert tables with what the archive gives.
 
-    Nothing is late in a replay, and no window stays open. Use a lake that no stream writes to.
+    Nothing is late in a replay, and no window stays open. Use a lake that no stream writes to. The
+    archive is read and parsed once, for the quarantine; the other tables reuse that work.
     """
-    parsed = parse_messages(archive)
-    replace_together(
-        lake,
-        {
-            tables.QUARANTINE: rejected(parsed),
-            tables.EVENTS: with_event_date(first_messages(accepted(parsed))),
-            **dict(zip(tables.ALERT_TABLES, detect_in_messages(archive, rules))),
-        },
-    )
+    for table in tables.DERIVED_TABLES:
+        lake.check_writable(table)
+    with cached(parse_messages(archive).drop("kafka_key", "ts")) as parsed:
+        lake.replace(tables.QUARANTINE, rejected(parsed))
+        valid = accepted(parsed)
+        alerts = dict(zip(tables.ALERT_TABLES, detect_all(valid, rules)))
+        replace_together(lake, {tables.EVENTS: with_event_date(first_messages(valid)), **alerts})
 
 
 def backfill_events(archive: DataFrame, lake: Lake, dates: Collection[date]) -> None:

@@ -10,15 +10,18 @@ from lakewarden.plans.concurrent import replace_together
 from lakewarden.plans.dashboard import TOTALS, dashboard_inputs, publish_dashboard
 from lakewarden.queries import inputs
 from lakewarden.sources import tables
-from lakewarden.sources.extracts import read_extract
 from lakewarden.sources.lake import Lake
 from lakewarden.sources.scratch import stored
 
 
+def _quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rejected(parse_messages(inputs.archive(spark, data_dir)))
+
+
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's totals, latest alerts and event volume, and return the totals."""
     events = stored(first_arrivals(inputs.events(spark, data_dir), ["event_ts", "source", "src_ip"]), "unique-events")
-    quarantine = rejected(parse_messages(read_extract(spark, data_dir, "raw_archive")))
+    quarantine = _quarantine(spark, data_dir)
     return publish_dashboard(Lake.scratch(spark), events, alert_feed(spark, data_dir), quarantine)[TOTALS.name]
 
 
@@ -34,7 +37,8 @@ def dashboard_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     readings.append((2, *counters()))
     replace_together(lake, dict(zip(tables.ALERT_TABLES, inputs.alerts(spark, data_dir))))
     readings.append((3, *counters()))
-    return constant_rows(spark, readings, "stage int, event_count long, source_ips long, alert_count long, quarantined long")
+    columns = "stage int, event_count long, source_ips long, alert_count long, quarantined long"
+    return constant_rows(spark, readings, columns)
 
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +61,16 @@ def alerts_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alerts_by(alert_feed(spark, data_dir), "severity")
 
 
+def alert_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of alerts raised."""
+    return reports.row_total(alert_feed(spark, data_dir), "alert_count")
+
+
+def quarantine_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of archived messages that fail validation."""
+    return reports.row_total(_quarantine(spark, data_dir), "quarantined")
+
+
 def event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of de-duplicated events and of their source addresses."""
     return reports.event_totals(first_arrivals(inputs.events(spark, data_dir), ["src_ip"]))

@@ -28,6 +28,11 @@ def detect_sqli(spark: SparkSession, data_dir: str) -> DataFrame:
     return detections.detect_sqli(inputs.events(spark, data_dir))
 
 
+def approx_bruteforce_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of failed logins with an estimated number of accounts, as raised when estimates are switched on."""
+    return detections.detect_bruteforce(inputs.events(spark, data_dir), Rules(estimate_distinct=True))
+
+
 def approx_portscan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Port scans by estimated port counts, which take fixed memory however wide a scan is."""
     return detections.detect_portscan(inputs.events(spark, data_dir), Rules(estimate_distinct=True))

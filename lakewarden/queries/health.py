@@ -22,7 +22,7 @@ def quarantine_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON keys and value types in the archive, showing those that the event schema ignores or nulls."""
-    return audits.schema_drift(read_extract(spark, data_dir, "raw_archive"))
+    return audits.schema_drift(inputs.archive(spark, data_dir))
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from lakewarden.plans.replay import inventory, replay_archive
 from lakewarden.queries import inputs
 from lakewarden.settings import Settings
 from lakewarden.sources import tables
-from lakewarden.sources.extracts import extract_path, read_extract
+from lakewarden.sources.extracts import extract_path, read_extract, read_for_json
 from lakewarden.sources.lake import Lake
 from lakewarden.sources.messages import FolderTopic
-from lakewarden.sources.playback import Inbox, split_at
+from lakewarden.sources.playback import Playback, split_at
 from lakewarden.sources.scratch import new_folder
 from lakewarden.streaming.ingest import run_ingest
 
@@ -42,7 +42,7 @@ def _ingested(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFr
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sensors' records as JSON messages keyed by address, and read them back."""
     topic = FolderTopic(new_folder(spark, "topic"))
-    topic.publish(parsing.encode_messages(read_extract(spark, data_dir, "sensor_records")))
+    topic.publish(parsing.encode_messages(read_for_json(spark, data_dir, "sensor_records")))
     as_text = topic.read(spark).select("topic", F.col("msg_key").cast("string"), F.col("msg_value").cast("string"))
     return as_text.select("*", F.json_tuple("msg_value", "event_id", "ts").alias("event_id", "ts"))
 
@@ -54,7 +54,7 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lake_restart(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """Run the streaming job on the early messages, the rest and nothing new, counting its tables each time."""
-    topic = Inbox(spark, schemas.MESSAGE)
+    topic = Playback(split_at(read_extract(spark, data_dir, "log_messages"), "kafka_ts", [restart_at]))
     settings = _trial_settings(spark, topic.path)
     lake = Lake.of(spark, settings)
 
@@ -63,10 +63,8 @@ def stream_lake_restart(spark: SparkSession, data_dir: str, restart_at: datetime
         return lake.read(table).agg(F.lit(table.name).alias("table_name"), rows.alias("row_count"))
 
     counts = []
-    arrivals = split_at(read_extract(spark, data_dir, "log_messages"), "kafka_ts", [restart_at])
-    for run_no, messages in enumerate([*arrivals, None], start=1):
-        if messages is not None:
-            topic.deliver(messages)
+    for run_no in (1, 2, 3):
+        topic.release()
         run_ingest(spark, settings)
         counts += [(run_no, *row) for row in union_all(map(size, tables.INGEST_TABLES)).collect()]
     return constant_rows(spark, counts, "run_no int, table_name string, row_count long")
@@ -106,16 +104,27 @@ def stream_sqli_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the quarantine, event and alert tables from the raw archive, and take stock of them."""
     lake = Lake.scratch(spark)
-    replay_archive(read_extract(spark, data_dir, "raw_archive"), lake)
+    replay_archive(inputs.archive(spark, data_dir), lake)
     return inventory(lake, tables.DERIVED_TABLES)
 
 
+def landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's key and value as text, with its broker position, without running a stream."""
+    return parsing.raw_messages(read_extract(spark, data_dir, "log_messages")).drop("ingested_at")
+
+
 def parse_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's typed fields and the first validation rule that it breaks."""
     parsed = parsing.parse_messages(inputs.landed_messages(spark, data_dir))
     return parsed.select(*schemas.POSITION_COLUMNS, "event_id", "event_ts", *schemas.DETAIL_COLUMNS, "rejection_reason")
 
 
+def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that fail validation, with their text and the reason, without running a stream."""
+    rejected = parsing.rejected(parsing.parse_messages(inputs.landed_messages(spark, data_dir)))
+    return rejected.select("raw_json", "kafka_ts", "rejection_reason")
+
+
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that pass validation as typed events, redeliveries included: what the detections see."""
     valid = parsing.accepted(parsing.parse_messages(inputs.landed_messages(spark, data_dir)))

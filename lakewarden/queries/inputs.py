@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewarden.functions.times import utc
 from lakewarden.operators.alerts import Alerts
 from lakewarden.operators.parsing import raw_messages
-from lakewarden.sources.extracts import ALERT_EXTRACTS, read_extract
+from lakewarden.sources.extracts import ALERT_EXTRACTS, read_extract, read_for_json
 
 # The moment at which the extracts end, which the queries take as "now".
 AS_OF = utc("2025-03-17 00:00")
@@ -19,8 +19,13 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's messages as raw text."""
-    return raw_messages(read_extract(spark, data_dir, "log_messages"), AS_OF)
+    """The topic's messages as raw text, ready to be parsed."""
+    return raw_messages(read_for_json(spark, data_dir, "log_messages"), AS_OF)
+
+
+def archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier messages as they were stored, ready to be parsed."""
+    return read_for_json(spark, data_dir, "raw_archive")
 
 
 def alerts(spark: SparkSession, data_dir: str) -> Alerts:

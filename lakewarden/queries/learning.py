@@ -43,6 +43,8 @@ def request_path_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_templates(inputs.events(spark, data_dir))
 
 
-def account_login_anomalies(spark: SparkSession, data_dir: str, baseline_end: datetime = inputs.BASELINE_END) -> DataFrame:
+def account_login_anomalies(
+    spark: SparkSession, data_dir: str, baseline_end: datetime = inputs.BASELINE_END
+) -> DataFrame:
     """Logins scored by how far they depart from their account's usual hours, hosts and addresses."""
     return login_anomalies(inputs.events(spark, data_dir), baseline_end)

@@ -1,4 +1,4 @@
-"""The further streaming jobs, fed with stored rows in portions and restarted after each."""
+"""The further streaming jobs, fed with stored rows in portions."""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -10,7 +10,8 @@ from lakewarden.functions import kinds
 from lakewarden.functions.times import utc
 from lakewarden.operators.alerts import Alerts
 from lakewarden.queries import inputs
-from lakewarden.sources.playback import Inbox, lateness_needed, split_at, split_evenly
+from lakewarden.sources.extracts import read_extract
+from lakewarden.sources.playback import NO_PAUSE, Playback, lateness_needed, split_at, split_evenly
 from lakewarden.sources.tables import Table
 from lakewarden.streaming import live_tables
 from lakewarden.streaming.clean_events import drop_redeliveries
@@ -18,30 +19,25 @@ from lakewarden.streaming.in_order import InOrderJob, SequenceRule
 from lakewarden.streaming.latency import measure_alert_latency
 from lakewarden.streaming.outputs import Outputs, await_all
 from lakewarden.streaming.sequence_rules import FailureStreaks, Paging, ProbeThenLogin
-from lakewarden.sources.extracts import read_extract
 
 VOLUME_RESTART_AT = utc("2025-03-10 12:00:30")
 ACTORS_RESTART_AT = utc("2025-03-01")
 
 
-def play(portions: Sequence[DataFrame], start: Callable[[DataFrame, Outputs], StreamingQuery], table: Table) -> DataFrame:
-    """Run a streaming job once per portion, each time from its checkpoint, and return its table."""
-    spark = portions[0].sparkSession
-    inbox, outputs = Inbox(spark, portions[0].schema), Outputs.scratch(spark)
-    for portion in portions:
-        inbox.deliver(portion)
-        await_all(start(inbox.stream(), outputs))
-    return outputs.lake.read(table).drop(*table.partition_by)
+def play(
+    portions: Sequence[DataFrame], start: Callable[[DataFrame, Outputs], StreamingQuery], table: Table
+) -> DataFrame:
+    """Run a streaming job with one micro-batch per portion, and return its table."""
+    playback, outputs = Playback(portions), Outputs.scratch(portions[0].sparkSession, NO_PAUSE)
+    playback.feed(start(playback.stream(), outputs))
+    return outputs.lake.read(table)
 
 
 def play_in_order(portions: Sequence[DataFrame], rule: SequenceRule, time: str) -> DataFrame:
     """Like `play` for a sequence rule, with enough lateness to drop nothing, and settled at the end."""
-    spark = portions[0].sparkSession
-    inbox = Inbox(spark, portions[0].schema)
-    job = InOrderJob(rule, inbox.stream(), Outputs.scratch(spark), lateness_needed(portions, time))
-    for portion in portions:
-        inbox.deliver(portion)
-        await_all(job.start())
+    playback, outputs = Playback(portions), Outputs.scratch(portions[0].sparkSession, NO_PAUSE)
+    job = InOrderJob(rule, playback.stream(), outputs, lateness_needed(portions, time))
+    playback.feed(job.start())
     job.finish()
     return job.results()
 
@@ -66,18 +62,23 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str, batches: int = 3) -
 def stream_volume_upsert(spark: SparkSession, data_dir: str, restart_at: datetime = VOLUME_RESTART_AT) -> DataFrame:
     """Keep a live table of arrivals per minute and source across a restart, revising minutes as late events come."""
     events = inputs.events(spark, data_dir).select("event_ts", "source", "bytes", "kafka_ts")
-    return play(split_at(events, "kafka_ts", [restart_at]), live_tables.start_live_volume, live_tables.LIVE_VOLUME)
+    portions = split_at(events, "kafka_ts", [restart_at])
+    playback, outputs = Playback(portions), Outputs.scratch(spark)
+    for _ in portions:
+        playback.release()
+        await_all(live_tables.start_live_volume(playback.stream(), outputs))
+    return outputs.lake.read(live_tables.LIVE_VOLUME).drop("event_date")
 
 
 def stream_threat_actors(spark: SparkSession, data_dir: str, restart_at: datetime = ACTORS_RESTART_AT) -> DataFrame:
     """Keep the threat actor table current from the three alert streams, across a restart."""
-    history, outputs = inputs.alerts(spark, data_dir), Outputs.scratch(spark)
-    inboxes = [Inbox(spark, alerts.schema) for alerts in history]
-    times = ("window_start", "window_start", "event_ts")
-    for arrivals in zip(*(split_at(alerts, time, [restart_at]) for alerts, time in zip(history, times))):
-        for inbox, alerts in zip(inboxes, arrivals):
-            inbox.deliver(alerts)
-        await_all(live_tables.start_live_threat_actors(Alerts(*(inbox.stream() for inbox in inboxes)), outputs))
+    history = zip(inputs.alerts(spark, data_dir), ("window_start", "window_start", "event_ts"))
+    playbacks = [Playback(split_at(alerts, time, [restart_at])) for alerts, time in history]
+    streams, outputs = Alerts(*(playback.stream() for playback in playbacks)), Outputs.scratch(spark)
+    for _run in ("before the stop", "after it"):
+        for playback in playbacks:
+            playback.release()
+        await_all(live_tables.start_live_threat_actors(streams, outputs))
     return outputs.lake.read(live_tables.LIVE_THREAT_ACTORS).drop("shard")
 
 

@@ -59,7 +59,8 @@ def alert_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The not-null, uniqueness and accepted-value checks on the staging views and marts."""
     staged = _staged(spark, data_dir)
     fact = alerts.fact_of(staged.values())
-    return checks.run_checks({**staged, tables.ALERT_FACT.name: fact, tables.THREAT_ACTORS.name: alerts.threat_actors(fact)})
+    actors = alerts.threat_actors(fact)
+    return checks.run_checks({**staged, tables.ALERT_FACT.name: fact, tables.THREAT_ACTORS.name: actors})
 
 
 def alert_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,3 +15,8 @@ def expand(sql: str) -> str:
 def statement(name: str) -> str:
     """The complete statement in `<name>.sql`."""
     return expand(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def has_statement(name: str) -> bool:
+    """Whether there is a `<name>.sql`."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()

@@ -1,5 +1,5 @@
 WITH signatures(signature, pattern) AS (
-    VALUES ('tautology', '''\s*or\s*''?1''?\s*=\s*''?1'), ('union_select', 'union\s+select'),
+    VALUES ('tautology', '''\s*or\s*''?1''?\s*=\s*''?1'), ('union_select', 'union\s+(?-i:[sS])elect'),
         ('comment', '--'), ('drop_table', ';\s*drop\s+table')
 ), matches AS (
     SELECT *, count(*) OVER (PARTITION BY request_no) AS signatures_matched

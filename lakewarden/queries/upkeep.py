@@ -60,7 +60,7 @@ def incremental_alerts_daily(
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry the archive's rejected messages with the repairing parser, releasing those that now pass."""
-    archive = read_extract(spark, data_dir, "raw_archive")
+    archive = inputs.archive(spark, data_dir)
     quarantined = rejected(parse_messages(archive)).select(*archive.columns, "rejection_reason")
     outcomes = recover_quarantine(quarantined, Lake.scratch(spark))
     return outcomes.select(*schemas.POSITION_COLUMNS, "old_reason", "new_reason", "event_id", "event_ts", "source")

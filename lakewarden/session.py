@@ -12,6 +12,8 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Several streams in one session use more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -27,13 +29,13 @@ def build_session(
 
 
 @contextmanager
-def unless_configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the block, unless it has one. Streams started inside keep the value."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give settings a value for the block, unless they have one. Streams started inside keep the values."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)

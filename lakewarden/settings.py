@@ -1,7 +1,7 @@
 """What can be tuned: the detection rules, and where the jobs read and write."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -65,19 +65,37 @@ class Settings:
     @classmethod
     def from_env(cls, env: Mapping[str, str] = os.environ) -> "Settings":
         """Read each setting from the variable of the same name in upper case."""
-
-        def given(**types: type) -> dict:
-            texts = {name: text for name in types if (text := env.get(name.upper()))}
-            for name, text in texts.items():
-                if types[name] is int and not text.isdecimal():
-                    raise ValueError(f"{name.upper()} must be a whole number, not {text!r}")
-            return {name: types[name](text) for name, text in texts.items()}
-
         missing = [name for name in ("LAKE_PATH", "CHECKPOINT_PATH") if not env.get(name)]
         if missing:
             raise ValueError(f"set {' and '.join(missing)} to storage that the whole cluster shares")
-        return cls(
-            **given(lake_path=str, checkpoint_path=str, table_format=str, trigger_interval=str),
-            **given(message_path=str, kafka_bootstrap=str, kafka_topic=str, max_messages_per_batch=int),
-            rules=Rules(**given(brute_force_threshold=int, port_scan_threshold=int)),
-        )
+        return cls(**_read(env, _DEPLOYMENT_VARIABLES), rules=Rules(**_read(env, _RULE_VARIABLES)))
+
+
+def _flag(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError("expected true or false")
+    return text.lower() == "true"
+
+
+_DEPLOYMENT_VARIABLES = {
+    "lake_path": str,
+    "checkpoint_path": str,
+    "message_path": str,
+    "kafka_bootstrap": str,
+    "kafka_topic": str,
+    "max_messages_per_batch": int,
+    "trigger_interval": str,
+    "table_format": str,
+}
+_RULE_VARIABLES = {"brute_force_threshold": int, "port_scan_threshold": int, "estimate_distinct": _flag}
+
+
+def _read(env: Mapping[str, str], parsers: Mapping[str, Callable[[str], object]]) -> dict[str, object]:
+    values = {}
+    for name, parse in parsers.items():
+        if text := env.get(name.upper()):
+            try:
+                values[name] = parse(text)
+            except ValueError as error:
+                raise ValueError(f"{name.upper()} cannot be {text!r}: {error}") from None
+    return values

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden import schemas
+from lakewarden.sources.files import spread_single_file
 
 EXTRACT_SCHEMAS = {
     "sensor_records": schemas.RECORD,
@@ -20,9 +21,15 @@ ALERT_EXTRACTS = ("bruteforce_history", "portscan_history", "sqli_history")
 
 
 def extract_path(data_dir: str, name: str) -> str:
+    """Where an input lies in a folder of extracts."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input, with its declared schema."""
     return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(data_dir, name))
+
+
+def read_for_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_extract`, for a job that parses or writes JSON for each row and so needs every core."""
+    return spread_single_file(read_extract(spark, data_dir, name), extract_path(data_dir, name))

@@ -1,6 +1,9 @@
-"""Folder listings and marker files, on whatever file system the cluster uses."""
+"""Folder listings, marker files and file sizes, on whatever file system the cluster uses."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 512 * 1024
 
 
 class SharedPath:
@@ -23,6 +26,14 @@ class SharedPath:
     def is_file(self) -> bool:
         return self.exists() and self._file_system.getFileStatus(self._path).isFile()
 
+    def is_mounted(self) -> bool:
+        """Whether the path is on a disk that the operating system has mounted."""
+        return self._file_system.getUri().getScheme() == "file"
+
+    def file_bytes(self) -> int:
+        """The size of a file; 0 for anything else."""
+        return self._file_system.getFileStatus(self._path).getLen() if self.is_file() else 0
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
@@ -52,3 +63,16 @@ class SharedPath:
     def remove(self) -> None:
         """Delete the path and all below it. Only for working folders that the caller just made."""
         self._file_system.delete(self._path, True)
+
+
+def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of one Parquet file that is too small to give every core a row group.
+
+    Spark cannot split a row group, so without this a few tasks would do all the work on the rows.
+    That is worth a shuffle only where the work is costly, as JSON is. Folders and large files are
+    left as they are.
+    """
+    spark = rows.sparkSession
+    size, cores = SharedPath(spark, path).file_bytes(), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows

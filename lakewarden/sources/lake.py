@@ -1,11 +1,12 @@
 """Batch reads and writes of lake tables. Each table is meant to have one writer at a time."""
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lakewarden.functions.rows import no_rows
 from lakewarden.settings import Settings
@@ -13,6 +14,9 @@ from lakewarden.sources.files import SharedPath
 from lakewarden.sources.scratch import new_folder
 from lakewarden.sources.tables import Table
 
+# This format keeps its schema and its list of files in a log of its own. It needs its connector.
+_DELTA = "delta"
+
 
 def one_of(column: str, values: Collection) -> Column:
     """`isin` that also finds nulls, and that Spark can use to prune partitions."""
@@ -22,7 +26,7 @@ def one_of(column: str, values: Collection) -> Column:
 
 @dataclass(frozen=True)
 class Lake:
-    """A folder of tables in one file format."""
+    """A folder of tables in one format: `parquet`, `orc` or `delta`."""
 
     spark: SparkSession
     root: str
@@ -39,9 +43,11 @@ class Lake:
         return cls(spark, new_folder(spark, "lake"))
 
     def path(self, table: Table) -> str:
+        """The table's folder."""
         return f"{self.root}/{table.layer}/{table.name}"
 
     def exists(self, table: Table) -> bool:
+        """Whether anything has written the table yet."""
         return SharedPath(self.spark, self.path(table)).exists()
 
     def read(self, table: Table) -> DataFrame:
@@ -50,8 +56,16 @@ class Lake:
 
     def require(self, table: Table) -> DataFrame:
         """Like `read`, for jobs that would do harm if they took a missing table for an empty one."""
-        rows = self.spark.read.format(self.table_format).schema(table.schema).load(self.path(table))
-        return rows.select(*table.schema.names)
+        return self._load(table, self.spark.read)
+
+    def stream(self, table: Table) -> DataFrame:
+        """An existing append-only table as a stream: what it holds, then what is added."""
+        return self._load(table, self.spark.readStream)
+
+    def expose(self, tables: Iterable[Table]) -> None:
+        """Make the tables, as they are now, available to `spark.sql` under their names."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
 
     def check_writable(self, table: Table) -> None:
         """Refuse a streaming file sink's table. Its readers see only the files in the sink's own log."""
@@ -74,9 +88,13 @@ class Lake:
     def replace_partition(self, table: Table, value: object, rows: DataFrame) -> None:
         """Replace all that lies under one value of the first partition column, even with nothing."""
         first, *others = table.partition_by
-        rows = _balanced(table, rows.where(F.col(first) == value)).select(*table.schema.names).drop(first)
-        writer = rows.write.format(self.table_format).partitionBy(*others).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(f"{self.path(table)}/{first}={value}")
+        rows = _balanced(table, rows.where(F.col(first) == value)).select(*table.schema.names)
+        if self.table_format == _DELTA:
+            writer, path = self._writer(table, rows).option("replaceWhere", f"{first} = '{value}'"), self.path(table)
+        else:
+            writer = rows.drop(first).write.format(self.table_format).partitionBy(*others)
+            path = f"{self.path(table)}/{first}={value}"
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
 
     def rewrite_partitions(
         self, table: Table, rows: DataFrame, layout: Callable[[DataFrame], DataFrame] | None = None
@@ -111,6 +129,10 @@ class Lake:
         elif touched := [row[0] for row in changes.select(partition_column).distinct().collect()]:
             self.rewrite_partitions(table, merge(self.read(table).where(one_of(partition_column, touched)), changes))
 
+    def _load(self, table: Table, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        schema = None if self.table_format == _DELTA else table.schema
+        return reader.load(self.path(table), self.table_format, schema).select(*table.schema.names)
+
     def _rewrites(self, table: Table) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/rewrites/{table.layer}/{table.name}")
 

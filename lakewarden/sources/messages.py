@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewarden import schemas
 from lakewarden.settings import DEFAULT_TOPIC, Settings
-from lakewarden.sources.files import SharedPath
+from lakewarden.sources.files import SharedPath, spread_single_file
 
 # The Kafka connector's column names, and ours.
 _KAFKA_COLUMNS = {
@@ -57,9 +57,11 @@ class KafkaTopic:
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages as a stream, from the oldest on."""
         return from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options()).load())
 
     def publish(self, messages: DataFrame) -> None:
+        """Send keys and values to the broker."""
         rows = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         rows.write.format("kafka").options(**self.write_options()).save()
 
@@ -72,12 +74,14 @@ class FolderTopic:
     name: str = DEFAULT_TOPIC
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that the topic holds now."""
         return spark.read.schema(schemas.MESSAGE).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages as a stream, from the oldest file on."""
         # A file stream takes a folder or a pattern, so a single file is named as a pattern.
         pattern = f"{self.path[:-1]}[{self.path[-1]}]" if SharedPath(spark, self.path).is_file() else self.path
-        return spark.readStream.schema(schemas.MESSAGE).parquet(pattern)
+        return spread_single_file(spark.readStream.schema(schemas.MESSAGE).parquet(pattern), self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Append keys and values. Without a broker they get an arrival time but no position."""

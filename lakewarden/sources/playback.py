@@ -1,11 +1,14 @@
 """Playing stored rows to a job in portions, to try it on history as it would run live."""
 
+import time
+from collections import deque
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakewarden.functions.rows import union_all
@@ -13,30 +16,57 @@ from lakewarden.functions.times import SECOND, utc
 from lakewarden.sources.files import SharedPath
 from lakewarden.sources.scratch import new_folder
 
+# The trigger interval with which a stream takes up each portion at once.
+NO_PAUSE = "0 seconds"
 
-class Inbox:
-    """A new shared folder into which rows are delivered, and from which they are streamed."""
 
-    def __init__(self, spark: SparkSession, schema: StructType):
-        self._spark = spark
-        self._schema = schema
-        self.path = new_folder(spark, "inbox")
-        SharedPath(spark, self.path).make_folder()
+class Playback:
+    """Portions of rows that wait in a new shared folder, and appear to a file stream one at a time."""
 
-    def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+    def __init__(self, portions: Sequence[DataFrame]):
+        self._spark, self._schema = portions[0].sparkSession, portions[0].schema
+        self._folder = SharedPath(self._spark, new_folder(self._spark, "playback"))
+        self._waiting = deque(range(len(portions)))
+        self.path = f"{self._folder}/released/*"
+        (self._folder / "released").make_folder()
+        for number, rows in enumerate(portions):
+            rows.write.parquet(f"{self._folder}/waiting/{number}")
 
     def stream(self) -> DataFrame:
+        """The released portions as a stream."""
         return self._spark.readStream.schema(self._schema).parquet(self.path)
 
+    def release(self) -> None:
+        """Make the next portion appear, all at once. After the last, nothing more does."""
+        if self._waiting:
+            number = self._waiting.popleft()
+            (self._folder / f"waiting/{number}").move_to(self._folder / f"released/{number}")
+
+    def feed(self, *queries: StreamingQuery) -> list[float]:
+        """Release each portion as soon as the running queries are done with the last, then stop them.
+
+        Returns the clock time of each release, in epoch seconds.
+        """
+        released_at = []
+        try:
+            while self._waiting:
+                released_at.append(time.time())
+                self.release()
+                for query in queries:
+                    query.processAllAvailable()
+        finally:
+            for query in queries:
+                query.stop()
+        return released_at
+
 
 def split_at(rows: DataFrame, column: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """The rows before the first cut, between the cuts, and the rest. Null times go with the rest."""
     if not cuts:
         return [rows]
-    time = F.col(column)
-    between = [(time >= start) & (time < end) for start, end in pairwise(cuts)]
-    return [rows.where(part) for part in (time < cuts[0], *between, (time >= cuts[-1]) | time.isNull())]
+    at = F.col(column)
+    between = [(at >= start) & (at < end) for start, end in pairwise(cuts)]
+    return [rows.where(part) for part in (at < cuts[0], *between, (at >= cuts[-1]) | at.isNull())]
 
 
 def split_evenly(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
@@ -50,7 +80,8 @@ def split_evenly(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
 
 def lateness_needed(portions: Sequence[DataFrame], column: str) -> timedelta:
     """An allowed lateness with which no row is dropped when the portions are played in order."""
-    numbered = (rows.select(F.lit(no).alias("no"), F.unix_micros(column).alias("at")) for no, rows in enumerate(portions))
+    at = F.unix_micros(column).alias("at")
+    numbered = (rows.select(F.lit(no).alias("no"), at) for no, rows in enumerate(portions))
     ranges = sorted(union_all(numbered).groupBy("no").agg(F.min("at"), F.max("at")).collect())
     newest_so_far = accumulate((newest for _, _, newest in ranges), max)
     overlaps = (newest - oldest for newest, (_, oldest, _) in zip(newest_so_far, ranges[1:]))

@@ -1,8 +1,10 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Keeping intermediate results, in ways that survive the loss of any executor."""
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,3 +40,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the several actions of a block. Lost ones are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

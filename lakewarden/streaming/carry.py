@@ -33,11 +33,19 @@ class CarryOver:
             raise RuntimeError(f"{self._folder} lacks the state of batch {batch_id - 1}")
         return self._spark.read.schema(self._schema).parquet(str(self._slot(batch_id - 1))), note["frontier"]
 
+    def hold(self, batch: DataFrame) -> DataFrame:
+        """The current batch, read from its source once into a folder that the next batch reuses."""
+        folder = str(self._folder / "current")
+        batch.write.mode("overwrite").parquet(folder)
+        return self._spark.read.schema(batch.schema).parquet(folder)
+
     def save(self, batch_id: int, rows: DataFrame, frontier: int) -> None:
+        """Leave rows and a frontier for the next batch."""
         rows.select(*self._schema.names).write.mode("overwrite").parquet(str(self._slot(batch_id)))
         (self._slot(batch_id) / "_NOTE").write_text(json.dumps({"batch_id": batch_id, "frontier": frontier}))
 
     def next_batch_id(self) -> int:
+        """The id that follows the last batch that saved."""
         return 1 + max(self._note(parity).get("batch_id", -1) for parity in (0, 1))
 
     def _slot(self, batch_id: int) -> SharedPath:

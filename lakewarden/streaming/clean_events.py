@@ -1,7 +1,10 @@
 """De-duplicating a stream of events while remembering ids only for a while."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +14,28 @@ from lakewarden.operators.parsing import with_event_date
 from lakewarden.schemas import LONG, STRING, struct
 from lakewarden.settings import DEFAULT_RULES
 from lakewarden.sources.files import SharedPath
+from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import EVENTS
 from lakewarden.streaming.carry import CarryOver
-from lakewarden.streaming.outputs import Outputs, cached
+from lakewarden.streaming.outputs import Outputs
 
 
 def drop_redeliveries(events: DataFrame, horizon: timedelta = DEFAULT_RULES.dedup_horizon) -> DataFrame:
-    """Pass on one copy of each id within the horizon. Of copies in one batch, any may be the one."""
-    return events.withWatermark("event_ts", interval(horizon)).dropDuplicatesWithinWatermark(["event_id"])
+    """Pass on one copy of each id within the horizon. Of copies in one batch, any may be the one.
+
+    Spark's operator shuffles every copy to its id's task. So that a flood of one id cannot stall
+    that task, copies that are read together are first cut down to the newest, which is never the
+    only one to be late.
+    """
+
+    def newest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            newest_first = batch.sort_by([("event_ts", "descending")])
+            ids = newest_first["event_id"]
+            yield newest_first.take(pc.index_in(ids.unique(), ids))
+
+    thinned = events.mapInArrow(newest_copies, events.schema)
+    return thinned.withWatermark("event_ts", interval(horizon)).dropDuplicatesWithinWatermark(["event_id"])
 
 
 class EventTableWriter:

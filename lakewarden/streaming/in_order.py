@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewarden.functions.times import micros
 from lakewarden.sources.tables import Table
 from lakewarden.streaming.carry import CarryOver
-from lakewarden.streaming.outputs import Outputs, cached
+from lakewarden.streaming.outputs import Outputs
 
 
 class SequenceRule(Protocol):
@@ -27,13 +27,10 @@ class SequenceRule(Protocol):
     def relevant(self, rows: DataFrame) -> DataFrame:
         """The input that the rule looks at, with event time in epoch microseconds as `at`."""
 
-    def digest(self, settled: DataFrame) -> DataFrame:
-        """The work on settled rows that `findings` and `memory` share."""
-
-    def findings(self, digest: DataFrame) -> DataFrame:
+    def findings(self, settled: DataFrame) -> DataFrame:
         """The rows for the table, dated by the column that `found_at` names."""
 
-    def memory(self, digest: DataFrame, frontier: int) -> DataFrame:
+    def memory(self, settled: DataFrame, frontier: int) -> DataFrame:
         """A few rows, shaped like `relevant`, that stand for all settled ones from now on."""
 
 
@@ -62,7 +59,7 @@ class InOrderJob:
         """
         batch_id = self._carry.next_batch_id()
         carried, settled_until = self._carry.before(batch_id)
-        self._publish(self._rule.digest(carried), settled_until, batch_id)
+        self._publish(carried, settled_until, batch_id)
 
     def results(self) -> DataFrame:
         """All findings so far, as stored."""
@@ -70,14 +67,13 @@ class InOrderJob:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         carried, settled_until = self._carry.before(batch_id)
-        with cached(batch):
-            frontier = batch.agg(F.greatest(F.max("at") - self._lateness, F.lit(settled_until))).first()[0]
-            rows = batch.where(F.col("at") > settled_until).unionByName(carried)
-            held_back = rows.where(F.col("at") > frontier)
-            with cached(self._rule.digest(rows.where(F.col("at") <= frontier))) as digest:
-                self._publish(digest, settled_until, batch_id)
-                self._carry.save(batch_id, held_back.unionByName(self._rule.memory(digest, frontier)), frontier)
-
-    def _publish(self, digest: DataFrame, settled_until: int, batch_id: int) -> None:
-        new = self._rule.findings(digest).where(F.unix_micros(self._rule.found_at) > settled_until)
+        arrived = self._carry.hold(batch.where(F.col("at") > settled_until))
+        frontier = arrived.agg(F.greatest(F.max("at") - self._lateness, F.lit(settled_until))).first()[0]
+        rows = arrived.unionByName(carried)
+        settled, held_back = rows.where(F.col("at") <= frontier), rows.where(F.col("at") > frontier)
+        self._publish(settled, settled_until, batch_id)
+        self._carry.save(batch_id, held_back.unionByName(self._rule.memory(settled, frontier)), frontier)
+
+    def _publish(self, settled: DataFrame, settled_until: int, batch_id: int) -> None:
+        new = self._rule.findings(settled).where(F.unix_micros(self._rule.found_at) > settled_until)
         self._outputs.lake.replace_partition(self._rule.table, batch_id, new.withColumn("batch_id", F.lit(batch_id)))

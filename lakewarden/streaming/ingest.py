@@ -1,7 +1,7 @@
 """The main streaming job: one message stream into the raw, quarantine, event and three alert tables."""
 
 from collections.abc import Iterable
-from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +13,7 @@ from lakewarden.settings import DEFAULT_RULES, Rules, Settings
 from lakewarden.sources.messages import open_topic
 from lakewarden.sources.tables import ALERT_TABLES, EVENTS, INGEST_TABLES, QUARANTINE, RAW_EVENTS, Table
 from lakewarden.streaming.clean_events import EventTableWriter
-from lakewarden.streaming.outputs import Outputs, await_all
+from lakewarden.streaming.outputs import Outputs, await_all, start_all
 
 
 def start_ingest(
@@ -22,7 +22,8 @@ def start_ingest(
     """Start one query per table. Each reads the topic itself, so a slow one delays no other."""
     raw = raw_messages(messages)
     parsed = parse_messages(raw)
-    appended = {RAW_EVENTS: raw, QUARANTINE: rejected(parsed), **dict(zip(ALERT_TABLES, detect_in_messages(raw, rules)))}
+    alerts = dict(zip(ALERT_TABLES, detect_in_messages(raw, rules)))
+    appended = {RAW_EVENTS: raw, QUARANTINE: rejected(parsed), **alerts}
 
     def start(table: Table) -> StreamingQuery:
         if table == EVENTS:
@@ -30,13 +31,7 @@ def start_ingest(
             return outputs.each_batch(EVENTS, valid, EventTableWriter(outputs, rules.dedup_horizon))
         return outputs.append(table, appended[table])
 
-    queries = []
-    with ExitStack() as on_failure:
-        for table in tables:
-            queries.append(start(table))
-            on_failure.callback(queries[-1].stop)
-        on_failure.pop_all()
-    return queries
+    return start_all(partial(start, table) for table in tables)
 
 
 def run_ingest(spark: SparkSession, settings: Settings, tables: Iterable[Table] = INGEST_TABLES) -> None:

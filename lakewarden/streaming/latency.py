@@ -12,16 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewarden import schemas
 from lakewarden.functions import grading, kinds
 from lakewarden.functions.rows import union_all
 from lakewarden.functions.times import SECOND, micros, micros_between, period_start, shifted, utc
 from lakewarden.operators.ordered import running_totals
 from lakewarden.operators.parsing import accepted, parse_messages, raw_messages
 from lakewarden.settings import DEFAULT_RULES, Rules
-from lakewarden.sources.files import SharedPath
-from lakewarden.sources.playback import split_evenly
-from lakewarden.sources.scratch import new_folder, stored
+from lakewarden.sources.playback import NO_PAUSE, Playback, split_evenly
+from lakewarden.sources.scratch import stored
 from lakewarden.sources.tables import ALERT_TABLES, INGEST_TABLES
 from lakewarden.streaming.ingest import start_ingest
 from lakewarden.streaming.outputs import Outputs
@@ -29,28 +27,14 @@ from lakewarden.streaming.outputs import Outputs
 
 def measure_alert_latency(messages: DataFrame, portions: int = 3, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Play messages through the job in a scratch lake, and summarise the delays per alert type in seconds."""
-    spark = messages.sparkSession
-    folder = SharedPath(spark, new_folder(spark, "load-test"))
-    (folder / "topic").make_folder()
-    for number, portion in enumerate(split_evenly(messages, "kafka_ts", portions)):
-        portion.write.parquet(f"{folder}/waiting/{number}")
+    playback = Playback(split_evenly(messages, "kafka_ts", portions))
+    outputs = Outputs.scratch(messages.sparkSession, NO_PAUSE)
+    queries = dict(zip(INGEST_TABLES, start_ingest(playback.stream(), outputs, rules)))
+    handed_over = playback.feed(*queries.values())
+    elapsed = time.time() - handed_over[0]
 
-    outputs = Outputs.scratch(spark, trigger_interval="100 milliseconds")
-    stream = spark.readStream.schema(schemas.MESSAGE).parquet(f"{folder}/topic/*")
-    queries = dict(zip(INGEST_TABLES, start_ingest(stream, outputs, rules)))
-    handed_over = []
-    try:
-        for number in range(portions):
-            handed_over.append(time.time())
-            (folder / f"waiting/{number}").move_to(folder / f"topic/{number}")
-            for query in queries.values():
-                query.processAllAvailable()
-        elapsed = time.time() - handed_over[0]
-    finally:
-        for query in queries.values():
-            query.stop()
-
-    alerts = union_all(_processing_times(outputs.lake.read(table), queries[table], handed_over) for table in ALERT_TABLES)
+    lake = outputs.lake
+    alerts = union_all(_processing_times(lake.read(table), queries[table], handed_over) for table in ALERT_TABLES)
     timed = _with_window_waits(alerts, accepted(parse_messages(raw_messages(messages))), rules)
     latency = F.col("window_wait") + F.col("processing")
     return timed.groupBy("alert_type").agg(
@@ -78,7 +62,8 @@ def _processing_times(alerts: DataFrame, query: StreamingQuery, handed_over: Seq
 def _with_window_waits(alerts: DataFrame, events: DataFrame, rules: Rules) -> DataFrame:
     """Add the time from the first arrival in an alert's window to the first arrival that could close it."""
     alert_type = F.when(kinds.failed_login(), grading.BRUTE_FORCE).when(kinds.connection(), grading.PORT_SCAN)
-    watched = stored(events.select(alert_type.alias("alert_type"), "src_ip", "event_ts", "kafka_ts").dropna(), "watched")
+    typed = events.select(alert_type.alias("alert_type"), "src_ip", "event_ts", "kafka_ts")
+    watched = stored(typed.where(F.isnotnull("alert_type")), "watched-events")
     key = ["alert_type", "src_ip", "window_start"]
     windows = (
         watched.groupBy("alert_type", "src_ip", period_start("event_ts", rules.window).alias("window_start"))

@@ -88,6 +88,6 @@ def start_sessions(
         )
     )
     # Merged before the shuffle, a busy address arrives as a few pieces of session and not as all its rows.
-    merge_early = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-    with unless_configured(events.sparkSession, merge_early, "true"):
+    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    with unless_configured(events.sparkSession, merge_early):
         return outputs.append(SESSIONS, sessions)

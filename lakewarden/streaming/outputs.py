@@ -1,8 +1,8 @@
 """Starting streaming writes into the lake, and waiting for them."""
 
 import zlib
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakewarden.session import unless_configured
 from lakewarden.settings import Settings
+from lakewarden.sources.files import SharedPath
 from lakewarden.sources.lake import Lake
-from lakewarden.sources.scratch import new_folder
+from lakewarden.sources.scratch import cached, new_folder
 from lakewarden.sources.tables import Table
 
 _POLL_SECONDS = 0.05
+_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @dataclass(frozen=True)
@@ -66,10 +68,28 @@ class Outputs:
     def _start(self, table: Table, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
         name = f"{table.layer}.{table.name}@{zlib.crc32(self.checkpoint_root.encode()):08x}"
+        with unless_configured(self.lake.spark, self._stream_defaults()):
+            return writer.trigger(**trigger).start(queryName=name, checkpointLocation=self.checkpoint(table))
+
+    def _stream_defaults(self) -> dict[str, str]:
         spark = self.lake.spark
         # A stream keeps its first number of state partitions for good, so fit it to the cluster.
-        with unless_configured(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
-            return writer.trigger(**trigger).start(queryName=name, checkpointLocation=self.checkpoint(table))
+        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        if SharedPath(spark, self.checkpoint_root).is_mounted():
+            # On a mounted disk, Spark's default starts several processes for each file that it renames.
+            defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_FILES
+        return defaults
+
+
+def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
+    """Start several queries. If one cannot start, stop those that did and raise its error."""
+    queries = []
+    with ExitStack() as on_failure:
+        for start in starters:
+            queries.append(start())
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -81,12 +101,3 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several actions of one micro-batch. Lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from lakewarden.functions import kinds
 from lakewarden.functions.times import HOUR, floor_div, micros
@@ -12,8 +13,10 @@ from lakewarden.operators.ordered import running_totals
 from lakewarden.schemas import LONG, STRING, TIMESTAMP, struct
 from lakewarden.sources.tables import Table
 
+_LOGIN_KEY = ["src_ip", "user_name"]
 
-def _findings_table(name: str, **columns) -> Table:
+
+def _findings_table(name: str, **columns: DataType) -> Table:
     return Table("gold", name, struct(**columns, batch_id=LONG), partition_by=("batch_id",))
 
 
@@ -39,31 +42,31 @@ class FailureStreaks:
         failures = kinds.failed_login().cast("long").alias("failures")
         return attempts.select("src_ip", "user_name", F.unix_micros("event_ts").alias("at"), failures)
 
-    def digest(self, settled: DataFrame) -> DataFrame:
-        """One row per streak: the failures that share their next success, which is null while it is open."""
-        key = ["src_ip", "user_name"]
-        ahead = settled.withColumns({"time": F.col("at"), "at": -F.col("at")})
-        successes = ahead.where(F.col("failures") == 0).withColumnRenamed("time", "next_success")
-        failures = ahead.where(F.col("failures") > 0).groupBy(*key, "at", "time").agg(F.sum("failures").alias("failures"))
+    def findings(self, settled: DataFrame) -> DataFrame:
+        """A streak is the failures that share their next success, which each looks ahead for."""
+        ahead = settled.withColumns({"time": F.timestamp_micros("at"), "at": -F.col("at")})
+        successes = ahead.where(F.col("failures") == 0).withColumnRenamed("time", "success_at")
+        moments = ahead.where(F.col("failures") > 0).groupBy(*_LOGIN_KEY, "at", "time")
+        failures = moments.agg(F.sum("failures").alias("failures"))
         return (
-            running_totals(successes, failures, key, {"next_success": F.min})
-            .groupBy(*key, "next_success")
-            .agg(F.min("time").alias("at"), F.sum("failures").alias("failures"))
+            running_totals(successes, failures, _LOGIN_KEY, {"success_at": F.min})
+            .where(F.isnotnull("success_at"))
+            .groupBy(*_LOGIN_KEY, "success_at")
+            .agg(F.sum("failures").alias("failed_attempts"), F.min("time").alias("first_failure_at"))
+            .where(F.col("failed_attempts") >= self.min_failures)
         )
 
-    def findings(self, digest: DataFrame) -> DataFrame:
-        return digest.where(F.isnotnull("next_success") & (F.col("failures") >= self.min_failures)).select(
-            "src_ip",
-            "user_name",
-            F.timestamp_micros("next_success").alias("success_at"),
-            F.col("failures").alias("failed_attempts"),
-            F.timestamp_micros("at").alias("first_failure_at"),
+    def memory(self, settled: DataFrame, frontier: int) -> DataFrame:
+        """Each open streak as one row, dated at its first failure."""
+        last_successes = settled.where(F.col("failures") == 0).groupBy(*_LOGIN_KEY).agg(F.max("at").alias("ended"))
+        return (
+            settled.where(F.col("failures") > 0)
+            .join(last_successes, _LOGIN_KEY, "left")
+            .where(F.isnull("ended") | (F.col("at") > F.col("ended")))
+            .groupBy(*_LOGIN_KEY)
+            .agg(F.min("at").alias("at"), F.sum("failures").alias("failures"))
         )
 
-    def memory(self, digest: DataFrame, frontier: int) -> DataFrame:
-        """Each open streak as one row."""
-        return digest.where(F.isnull("next_success")).drop("next_success")
-
 
 @dataclass(frozen=True)
 class ProbeThenLogin:
@@ -83,6 +86,7 @@ class ProbeThenLogin:
     )
 
     def relevant(self, rows: DataFrame) -> DataFrame:
+        """Successful logins and denied connections."""
         return rows.where(kinds.successful_login() | kinds.denied_connection()).select(
             "src_ip",
             "event_id",
@@ -91,20 +95,17 @@ class ProbeThenLogin:
             F.when(kinds.connection(), F.col("dst_port")).alias("port"),
         )
 
-    def digest(self, settled: DataFrame) -> DataFrame:
-        return settled.distinct()
-
-    def findings(self, digest: DataFrame) -> DataFrame:
+    def findings(self, settled: DataFrame) -> DataFrame:
         """Count by running sums, since a join would pair each login of a busy address with each denial."""
-        logins = digest.where("is_login").select("event_id", "src_ip", "at")
-        changes = self._count_changes(digest.where(~F.col("is_login")))
+        logins = settled.where("is_login").select("event_id", "src_ip", "at").distinct()
+        changes = self._count_changes(settled.where(~F.col("is_login")))
         totals = {"denials": F.sum, "denied_ports": F.sum, "last_denied_at": F.max}
         matched = running_totals(changes, logins, ["src_ip"], totals).where(F.col("denials") > 0)
         return matched.withColumn("login_at", F.timestamp_micros("at"))
 
-    def memory(self, digest: DataFrame, frontier: int) -> DataFrame:
+    def memory(self, settled: DataFrame, frontier: int) -> DataFrame:
         """The denials that a login after the frontier can still see."""
-        return digest.where(~F.col("is_login") & (F.col("at") > frontier - micros(self.lookback)))
+        return settled.where(~F.col("is_login") & (F.col("at") > frontier - micros(self.lookback)))
 
     def _count_changes(self, denials: DataFrame) -> DataFrame:
         """A +1 where an event id or port comes into the look-back and a -1 where it leaves.
@@ -139,19 +140,39 @@ class Paging:
     quiet_time: timedelta = HOUR
 
     found_at = "paged_at"
-    table = _findings_table("page_outbox", src_ip=STRING, paged_at=TIMESTAMP, failed_attempts=LONG, suppressed_before=LONG)
+    table = _findings_table(
+        "page_outbox",
+        src_ip=STRING,
+        paged_at=TIMESTAMP,
+        failed_attempts=LONG,
+        suppressed_before=LONG,
+    )
 
     def relevant(self, rows: DataFrame) -> DataFrame:
+        """Critical alerts with an address and a time. `alerts` is how many the row stands for."""
         critical = rows.where(F.col("severity") == "critical").dropna(subset=["src_ip", "window_start"])
         one = F.lit(1).cast("long").alias("alerts")
         return critical.select("src_ip", F.unix_micros("window_start").alias("at"), one, "failed_attempts")
 
-    def digest(self, settled: DataFrame) -> DataFrame:
+    def findings(self, settled: DataFrame) -> DataFrame:
+        """One row per page."""
+        return self._pages(settled).select("src_ip", F.inline("pages")).withColumn("paged_at", F.timestamp_micros("at"))
+
+    def memory(self, settled: DataFrame, frontier: int) -> DataFrame:
+        """The last page, while it is quiet or owed a count, and what it suppressed as one alert just after it."""
+        paged, suppressed = F.element_at("pages", -1).at, F.col("suppressed")
+        waiting = self._pages(settled).where((suppressed > 0) | (paged > frontier - micros(self.quiet_time)))
+        stand_ins = F.stack(F.lit(2), paged, F.lit(1).cast("long"), paged + 1, suppressed).alias("at", "alerts")
+        return waiting.select("src_ip", stand_ins, F.lit(None).alias("failed_attempts")).where(F.col("alerts") > 0)
+
+    def _pages(self, settled: DataFrame) -> DataFrame:
         """Per address, its `pages` and the alerts `suppressed` since the last one.
 
         Each page depends on the one before, so an address's windows are folded in order. Alerts are
         first summed per window: the list has one entry per minute of the batch at most, whatever the volume.
         """
+        page_type = "struct<at long, failed_attempts long, suppressed_before long>"
+        state_type = f"struct<pages array<{page_type}>, suppressed long>"
 
         def visit(state: Column, window: Column) -> Column:
             last_page = F.try_element_at(state.pages, F.lit(-1))
@@ -160,21 +181,9 @@ class Paging:
             paged = F.struct(F.array_append(state.pages, page), F.lit(0)).cast(state_type)
             return F.when(window.at - last_page.at < micros(self.quiet_time), quiet).otherwise(paged)
 
-        page_type = "struct<at long, failed_attempts long, suppressed_before long>"
-        state_type = f"struct<pages array<{page_type}>, suppressed long>"
         windows = settled.groupBy("src_ip", "at").agg(
             F.sum("alerts").alias("alerts"), F.max("failed_attempts").alias("failed_attempts")
         )
         in_order = F.sort_array(F.collect_list(F.struct("at", "alerts", "failed_attempts")))
         folded = F.aggregate(in_order, F.struct(F.array(), F.lit(0)).cast(state_type), visit)
         return windows.groupBy("src_ip").agg(folded.alias("state")).select("src_ip", "state.*")
-
-    def findings(self, digest: DataFrame) -> DataFrame:
-        return digest.select("src_ip", F.inline("pages")).withColumn("paged_at", F.timestamp_micros("at"))
-
-    def memory(self, digest: DataFrame, frontier: int) -> DataFrame:
-        """The last page, while it is quiet or owed a count, and what it suppressed as one alert just after it."""
-        paged, suppressed = F.element_at("pages", -1).at, F.col("suppressed")
-        waiting = digest.where((suppressed > 0) | (paged > frontier - micros(self.quiet_time)))
-        stand_ins = F.stack(F.lit(2), paged, F.lit(1).cast("long"), paged + 1, suppressed).alias("at", "alerts")
-        return waiting.select("src_ip", stand_ins, F.lit(None).alias("failed_attempts")).where(F.col("alerts") > 0)
