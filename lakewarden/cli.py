@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from lakewarden import schemas
 from lakewarden.functions.times import utc
 from lakewarden.operators.alerts import stage_alerts
-from lakewarden.operators.parsing import encode_messages
+from lakewarden.operators.audits import unstored_events
+from lakewarden.operators.parsing import accepted, encode_messages, parse_messages
 from lakewarden.plans import dashboard, event_table, marts, refresh, replay, reputation_list
 from lakewarden.queries.catalog import all_queries
 from lakewarden.session import build_session
@@ -23,6 +24,7 @@ from lakewarden.settings import Settings
 from lakewarden.sources import tables
 from lakewarden.sources.lake import Lake
 from lakewarden.sources.messages import open_topic
+from lakewarden.sources.scratch import cached
 from lakewarden.streaming.ingest import run_ingest
 from lakewarden.streaming.monitors import MONITORS, run_monitors
 
@@ -96,6 +98,14 @@ def _replay(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
     _show_inventory(target, tables.DERIVED_TABLES)
 
 
+def _reconcile(lake: Lake, *_: object) -> int:
+    """List the dates on which the event table lacks events that the raw table has."""
+    valid = accepted(parse_messages(lake.require(tables.RAW_EVENTS)))
+    with cached(unstored_events(valid, lake.read(tables.EVENTS)).where("missing_ids > 0")) as incomplete:
+        _show(incomplete.orderBy("event_date", "source"))
+        return int(not incomplete.isEmpty())
+
+
 def _backfill(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
     """Rebuild dates of the event table from the raw table, restoring late events. Follow with `recover`."""
     replay.backfill_events(lake.require(tables.RAW_EVENTS), lake, args.dates)
@@ -161,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     job(_merge).add_argument("events", help="path of the events")
     job(_feed).add_argument("changes", help="path of the changes")
     job(_replay).add_argument("target_lake", help="path of the lake to write")
+    job(_reconcile)
     job(_backfill).add_argument("dates", nargs="+", type=date.fromisoformat, help="UTC dates, as YYYY-MM-DD")
     job(_recover)
     job(_compact)

@@ -40,7 +40,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

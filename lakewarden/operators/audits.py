@@ -18,11 +18,12 @@ from lakewarden.functions.times import (
     micros_between,
     period_index,
     period_start,
+    utc_date,
 )
 from lakewarden.operators.ordered import running_totals
 from lakewarden.operators.parsing import validation_rules, with_json_object
 from lakewarden.settings import DEFAULT_RULES, Rules
-from lakewarden.sources.scratch import checkpointed, stored
+from lakewarden.sources.scratch import checkpointed
 
 WATERMARK_CANDIDATES = (1, 2, 5, 10, 30, 60)
 
@@ -175,6 +176,21 @@ def repeated_ids(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def unstored_events(valid: DataFrame, events: DataFrame) -> DataFrame:
+    """Per date and source, the ids that arrived and how many of them the event table lacks.
+
+    An id counts under its earliest event, and as stored if the table has it under any date.
+    """
+    earliest = F.min(F.struct("event_ts", "source")).alias("earliest")
+    arrived = valid.groupBy("event_id").agg(earliest).select("event_id", "earliest.*")
+    stored_ids = events.select("event_id").distinct().withColumn("is_stored", F.lit(True))
+    return (
+        arrived.join(stored_ids, "event_id", "left")
+        .groupBy(utc_date("event_ts").alias("event_date"), "source")
+        .agg(F.count("*").alias("arrived_ids"), F.count_if(F.isnull("is_stored")).alias("missing_ids"))
+    )
+
+
 def host_silences(events: DataFrame, as_of: datetime | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each stretch up to `as_of` in which a host logged nothing for longer than the freshness limit.
 

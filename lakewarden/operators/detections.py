@@ -75,17 +75,28 @@ def detect_all(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Alerts:
     return Alerts(detect_bruteforce(events, rules), detect_portscan(events, rules), detect_sqli(events, rules))
 
 
+def bruteforce_in_messages(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`detect_bruteforce` on raw messages, parsing only those that could be failed logins."""
+    return detect_bruteforce(_events_with_word(raw, "failure"), rules)
+
+
+def portscan_in_messages(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`detect_portscan` on raw messages, parsing only those that could be from the firewall."""
+    return detect_portscan(_events_with_word(raw, "firewall"), rules)
+
+
+def sqli_in_messages(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`detect_sqli` on raw messages, parsing only those that could be web requests."""
+    return detect_sqli(_events_with_word(raw, "web"), rules)
+
+
 def detect_in_messages(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Alerts:
-    """Run all detections on raw messages. Each parses only the messages that could concern it."""
+    """Run all detections on raw messages. Between them they parse a message about once at most."""
+    return Alerts(bruteforce_in_messages(raw, rules), portscan_in_messages(raw, rules), sqli_in_messages(raw, rules))
 
-    def events_with(word: str) -> DataFrame:
-        return accepted(parse_messages(may_hold_word(raw, word)))
 
-    return Alerts(
-        bruteforce=detect_bruteforce(events_with("failure"), rules),
-        portscan=detect_portscan(events_with("firewall"), rules),
-        sqli=detect_sqli(events_with("web"), rules),
-    )
+def _events_with_word(raw: DataFrame, word: str) -> DataFrame:
+    return accepted(parse_messages(may_hold_word(raw, word)))
 
 
 def _distinct(column: str, rules: Rules) -> Column:

@@ -63,8 +63,11 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 
     No input raises: broken JSON gives null fields, and a wrongly typed number nulls only itself.
     """
-    fields = {name: F.col("payload")[key] for name, key in schemas.JSON_KEYS.items()}
-    parsed = with_json_object(raw, "payload", F.col("raw_json"), schemas.PAYLOAD).withColumns(fields).drop("payload")
+    parsed = (
+        with_json_object(raw, "payload", F.col("raw_json"), schemas.PAYLOAD)
+        .select(*raw.columns, "payload.*")
+        .withColumnsRenamed({key: name for name, key in schemas.JSON_KEYS.items() if key != name})
+    )
     return validate(with_column_once(parsed, "event_ts", parse_iso_time(F.col("ts"))))
 
 

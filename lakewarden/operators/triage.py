@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions import kinds
 from lakewarden.functions.network import is_ipv4, network_name
-from lakewarden.functions.rows import each_of, sorted_set, union_all
+from lakewarden.functions.rows import each_of, union_all
 from lakewarden.functions.times import DAY, micros, micros_between, period_index, shifted, utc_date
 from lakewarden.operators.alerts import Alerts
 from lakewarden.operators.ordered import number_rows, running_totals

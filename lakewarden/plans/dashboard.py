@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lakewarden.functions.rows import union_all
 from lakewarden.operators.alerts import alert_feed
 from lakewarden.operators.reports import alerts_by, headline_counters, latest_alerts, volume_pivot
-from lakewarden.plans.concurrent import replace_together
 from lakewarden.plans.marts import stored_alerts
 from lakewarden.schemas import INT, LONG, STRING, TIMESTAMP, struct
 from lakewarden.settings import LOG_SOURCES
@@ -45,4 +44,4 @@ def publish_dashboard(lake: Lake, events: DataFrame, feed: DataFrame, quarantine
         LATEST_ALERTS: latest_alerts(feed),
         VOLUME: volume_pivot(events),
     }
-    return replace_together(lake, panels)
+    return lake.replace_all(panels)

@@ -1,7 +1,7 @@
 """The transform: staging views, then the alert fact, then the two marts on top of it."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lakewarden.functions.rows import union_all
 from lakewarden.operators.alerts import Alerts, daily_alerts, fact_of, stage_alerts, threat_ranking
 from lakewarden.operators.checks import run_checks
-from lakewarden.plans.concurrent import replace_together
 from lakewarden.sources import tables
 from lakewarden.sources.lake import Lake
 
@@ -42,9 +41,9 @@ def build_fact(lake: Lake, staged: Mapping[str, DataFrame]) -> DataFrame:
     return lake.replace(tables.ALERT_FACT, fact_of(staged.values()))
 
 
-def build_summaries(lake: Lake, fact: DataFrame) -> dict[str, DataFrame]:
-    """Replace the daily and threat actor marts and return them as stored, by name."""
-    return replace_together(lake, {tables.DAILY_ALERTS: daily_alerts(fact), tables.THREAT_ACTORS: threat_ranking(fact)})
+def build_all(lake: Lake, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Expose the staging views and replace the three marts. Returns all six by name, the marts as stored."""
+    return {name: rows for layer in _layers(lake, staged) for name, rows in layer.items()}
 
 
 def build_and_test(lake: Lake, alerts: Alerts | None = None, gated: bool = False) -> list[ModelResult]:
@@ -53,21 +52,27 @@ def build_and_test(lake: Lake, alerts: Alerts | None = None, gated: bool = False
     With `gated`, a model is built only if all it depends on passed; otherwise it keeps its contents.
     """
     staged = stage_alerts(alerts or stored_alerts(lake))
-    expose_views(staged)
-    results = _examine(staged)
-
-    def may_go_on() -> bool:
-        return not gated or all(result.status == PASSED for result in results)
-
-    if may_go_on():
-        fact = build_fact(lake, staged)
-        results += _examine({tables.ALERT_FACT.name: fact})
-        if may_go_on():
-            results += _examine(build_summaries(lake, fact))
+    if not gated:
+        return _examine(build_all(lake, staged))
+
+    results = []
+    for layer in _layers(lake, staged):
+        results += _examine(layer)
+        if any(result.status == FAILED for result in results):
+            break
     built = {result.model for result in results}
     return results + [ModelResult(mart.name, SKIPPED) for mart in tables.MARTS if mart.name not in built]
 
 
+def _layers(lake: Lake, staged: Mapping[str, DataFrame]) -> Iterator[Mapping[str, DataFrame]]:
+    """The models by name, layer by layer. A layer is built only when it is asked for."""
+    expose_views(staged)
+    yield staged
+    fact = build_fact(lake, staged)
+    yield {tables.ALERT_FACT.name: fact}
+    yield lake.replace_all({tables.DAILY_ALERTS: daily_alerts(fact), tables.THREAT_ACTORS: threat_ranking(fact)})
+
+
 def _examine(models: Mapping[str, DataFrame]) -> list[ModelResult]:
     """Count and check the models. One row per model and per check is collected."""
     names = union_all(rows.select(F.lit(name).alias("model")) for name, rows in models.items())

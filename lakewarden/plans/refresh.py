@@ -11,7 +11,7 @@ from lakewarden.functions.times import DAY, utc_date
 from lakewarden.operators.alerts import stage_alerts
 from lakewarden.operators.checks import freshness, run_checks
 from lakewarden.operators.reports import critical_report
-from lakewarden.plans.marts import FAILED, PASSED, SKIPPED, build_fact, build_summaries, expose_views, stored_alerts
+from lakewarden.plans.marts import FAILED, PASSED, SKIPPED, build_all, stored_alerts
 from lakewarden.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct
 from lakewarden.settings import DEFAULT_RULES, Rules
 from lakewarden.sources.lake import Lake
@@ -66,9 +66,8 @@ def _steps(
         state = freshness(events, [as_of], rules).first()
     yield StepResult("freshness", FAILED if state.is_stale else PASSED, state.lag_minutes)
 
-    expose_views(staged)
-    fact = build_fact(lake, staged)
-    models = {**staged, ALERT_FACT.name: fact, **build_summaries(lake, fact)}
+    models = build_all(lake, staged)
+    fact = models[ALERT_FACT.name]
     yield StepResult("build", PASSED, fact.count())
 
     failed = sum(not check.passed for check in lake.replace(CHECK_RESULTS, run_checks(models)).collect())

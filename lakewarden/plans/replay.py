@@ -10,7 +10,6 @@ from lakewarden.functions.rows import union_all
 from lakewarden.operators.dedup import first_messages, without_ids
 from lakewarden.operators.detections import detect_all
 from lakewarden.operators.parsing import accepted, parse_messages, rejected, repair, with_event_date
-from lakewarden.plans.concurrent import replace_together
 from lakewarden.plans.event_table import insert_new_events
 from lakewarden.settings import DEFAULT_RULES, Rules
 from lakewarden.sources import tables
@@ -40,7 +39,7 @@ def replay_archive(archive: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES)
         lake.replace(tables.QUARANTINE, rejected(parsed))
         valid = accepted(parsed)
         alerts = dict(zip(tables.ALERT_TABLES, detect_all(valid, rules)))
-        replace_together(lake, {tables.EVENTS: with_event_date(first_messages(valid)), **alerts})
+        lake.replace_all({tables.EVENTS: with_event_date(first_messages(valid)), **alerts})
 
 
 def backfill_events(archive: DataFrame, lake: Lake, dates: Collection[date]) -> None:

@@ -6,7 +6,6 @@ from lakewarden.functions.rows import constant_rows
 from lakewarden.operators import alerts, reports
 from lakewarden.operators.dedup import first_arrivals
 from lakewarden.operators.parsing import parse_messages, rejected, with_event_date
-from lakewarden.plans.concurrent import replace_together
 from lakewarden.plans.dashboard import TOTALS, dashboard_inputs, publish_dashboard
 from lakewarden.queries import inputs
 from lakewarden.sources import tables
@@ -35,7 +34,7 @@ def dashboard_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = [(1, *counters())]
     lake.replace(tables.EVENTS, with_event_date(first_arrivals(inputs.events(spark, data_dir))))
     readings.append((2, *counters()))
-    replace_together(lake, dict(zip(tables.ALERT_TABLES, inputs.alerts(spark, data_dir))))
+    lake.replace_all(dict(zip(tables.ALERT_TABLES, inputs.alerts(spark, data_dir))))
     readings.append((3, *counters()))
     columns = "stage int, event_count long, source_ips long, alert_count long, quarantined long"
     return constant_rows(spark, readings, columns)

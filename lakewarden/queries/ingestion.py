@@ -9,6 +9,7 @@ from lakewarden import schemas
 from lakewarden.functions.rows import constant_rows, union_all
 from lakewarden.functions.times import utc
 from lakewarden.operators import parsing
+from lakewarden.operators.audits import unstored_events
 from lakewarden.operators.dedup import first_arrivals
 from lakewarden.plans.replay import inventory, replay_archive
 from lakewarden.queries import inputs
@@ -29,6 +30,10 @@ def _trial_settings(spark: SparkSession, message_path: str) -> Settings:
     return Settings(f"{folder}/lake", f"{folder}/checkpoints", message_path=message_path, trigger_interval=None)
 
 
+def _in_two_portions(spark: SparkSession, data_dir: str, cut: datetime) -> Playback:
+    return Playback(split_at(read_extract(spark, data_dir, "log_messages"), "kafka_ts", [cut]))
+
+
 def _ingest(spark: SparkSession, data_dir: str, *outputs: tables.Table) -> Lake:
     settings = _trial_settings(spark, extract_path(data_dir, "log_messages"))
     run_ingest(spark, settings, outputs)
@@ -54,7 +59,7 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lake_restart(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """Run the streaming job on the early messages, the rest and nothing new, counting its tables each time."""
-    topic = Playback(split_at(read_extract(spark, data_dir, "log_messages"), "kafka_ts", [restart_at]))
+    topic = _in_two_portions(spark, data_dir, restart_at)
     settings = _trial_settings(spark, topic.path)
     lake = Lake.of(spark, settings)
 
@@ -70,6 +75,16 @@ def stream_lake_restart(spark: SparkSession, data_dir: str, restart_at: datetime
     return constant_rows(spark, counts, "run_no int, table_name string, row_count long")
 
 
+def stream_loss_audit(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
+    """Stream the events in two runs, then count by date what was dropped as late and needs a backfill."""
+    topic = _in_two_portions(spark, data_dir, restart_at)
+    settings = _trial_settings(spark, topic.path)
+    for _ in range(2):
+        topic.release()
+        run_ingest(spark, settings, [tables.EVENTS])
+    return unstored_events(valid_events(spark, data_dir), Lake.of(spark, settings).read(tables.EVENTS))
+
+
 def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every message untouched, with its broker position."""
     return _ingested(spark, data_dir, tables.RAW_EVENTS)

@@ -1,8 +1,10 @@
-"""A Spark session configured for the jobs of this library."""
+"""A Spark session configured for the jobs of this library, and helpers for running work in one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on these; they only make the jobs cheaper to run.
@@ -39,3 +41,13 @@ def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions side by side, so that one's last tasks do not idle the cluster.
+
+    Returns their results in order. If any fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [run.result() for run in runs]

@@ -1,14 +1,16 @@
 """Batch reads and writes of lake tables. Each table is meant to have one writer at a time."""
 
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lakewarden.functions.rows import no_rows
+from lakewarden.session import run_together, unless_configured
 from lakewarden.settings import Settings
 from lakewarden.sources.files import SharedPath
 from lakewarden.sources.scratch import new_folder
@@ -16,6 +18,8 @@ from lakewarden.sources.tables import Table
 
 # This format keeps its schema and its list of files in a log of its own. It needs its connector.
 _DELTA = "delta"
+# Opening a file is slow on any shared storage, so many small partitions must not be left to one task.
+_PARALLEL_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def one_of(column: str, values: Collection) -> Column:
@@ -74,27 +78,31 @@ class Lake:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._writer(table, _balanced(table, rows)).mode("append").save(self.path(table))
+        self._save(table, _balanced(table, rows), "append")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table in full and return it as stored."""
         self._overwrite(table, _balanced(table, rows), "static")
         return self.read(table)
 
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables side by side and return them as stored, by name."""
+        written = run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in contents.items()))
+        return {table.name: rows for table, rows in zip(contents, written)}
+
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall. The rows must not be read from this table."""
         self._overwrite(table, _balanced(table, rows), "dynamic")
 
     def replace_partition(self, table: Table, value: object, rows: DataFrame) -> None:
         """Replace all that lies under one value of the first partition column, even with nothing."""
-        first, *others = table.partition_by
-        rows = _balanced(table, rows.where(F.col(first) == value)).select(*table.schema.names)
+        first = table.partition_by[0]
+        rows = _balanced(table, rows.where(F.col(first) == value))
         if self.table_format == _DELTA:
-            writer, path = self._writer(table, rows).option("replaceWhere", f"{first} = '{value}'"), self.path(table)
+            self._save(table, rows, "overwrite", replaceWhere=f"{first} = '{value}'")
         else:
-            writer = rows.drop(first).write.format(self.table_format).partitionBy(*others)
-            path = f"{self.path(table)}/{first}={value}"
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+            self.check_writable(table)
+            self._overwrite(table.partition(value), rows, "static")
 
     def rewrite_partitions(
         self, table: Table, rows: DataFrame, layout: Callable[[DataFrame], DataFrame] | None = None
@@ -143,11 +151,13 @@ class Lake:
         (copy / "_APPLIED").write_text("")
 
     def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
-        self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", scope).save(self.path(table))
+        self._save(table, rows, "overwrite", partitionOverwriteMode=scope)
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+    def _save(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
         self.check_writable(table)
-        return rows.select(*table.schema.names).write.format(self.table_format).partitionBy(*table.partition_by)
+        writer = rows.select(*table.schema.names).write.partitionBy(*table.partition_by)
+        with unless_configured(rows.sparkSession, _PARALLEL_SMALL_WRITES if table.partition_by else {}):
+            writer.save(self.path(table), self.table_format, mode, **options)
 
 
 def _balanced(table: Table, rows: DataFrame) -> DataFrame:

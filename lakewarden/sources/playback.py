@@ -4,15 +4,16 @@ import time
 from collections import deque
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from lakewarden.functions.rows import union_all
 from lakewarden.functions.times import SECOND, utc
+from lakewarden.session import run_together
 from lakewarden.sources.files import SharedPath
 from lakewarden.sources.scratch import new_folder
 
@@ -29,8 +30,8 @@ class Playback:
         self._waiting = deque(range(len(portions)))
         self.path = f"{self._folder}/released/*"
         (self._folder / "released").make_folder()
-        for number, rows in enumerate(portions):
-            rows.write.parquet(f"{self._folder}/waiting/{number}")
+        writes = (partial(rows.write.parquet, f"{self._folder}/waiting/{no}") for no, rows in enumerate(portions))
+        run_together(self._spark, *writes)
 
     def stream(self) -> DataFrame:
         """The released portions as a stream."""

@@ -21,6 +21,12 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
 
+    def partition(self, value: object) -> "Table":
+        """The folder of one date or number in the first partition column, as a table of its own."""
+        first, *others = self.partition_by
+        schema = StructType([field for field in self.schema if field.name != first])
+        return Table(self.layer, f"{self.name}/{first}={value}", schema, tuple(others))
+
 
 def sharded_table(layer: str, name: str, schema: StructType) -> Table:
     """A table of keyed rows, partitioned by `with_shard` so that an upsert rewrites only the shards it touches."""

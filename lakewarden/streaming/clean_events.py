@@ -61,7 +61,8 @@ class EventTableWriter:
             fresh = firsts.join(seen, "event_id", "left_anti")
             self._append(with_event_date(fresh), batch_id)
 
-            moved = F.unix_micros(F.max("newest_copy_ts")) - self._horizon
+            # Like a watermark, the frontier moves in whole milliseconds.
+            moved = F.unix_millis(F.max("newest_copy_ts")) * 1000 - self._horizon
             frontier = firsts.agg(F.greatest(moved, F.lit(frontier))).first()[0]
             added = fresh.select("event_id", (F.unix_micros("event_ts") + self._horizon).alias("expires_at"))
             self._seen_ids.save(batch_id, added.unionByName(seen).where(F.col("expires_at") > frontier), frontier)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.functions.times import micros
+from lakewarden.session import run_together
 from lakewarden.sources.tables import Table
 from lakewarden.streaming.carry import CarryOver
 from lakewarden.streaming.outputs import Outputs
@@ -71,8 +72,12 @@ class InOrderJob:
         frontier = arrived.agg(F.greatest(F.max("at") - self._lateness, F.lit(settled_until))).first()[0]
         rows = arrived.unionByName(carried)
         settled, held_back = rows.where(F.col("at") <= frontier), rows.where(F.col("at") > frontier)
-        self._publish(settled, settled_until, batch_id)
-        self._carry.save(batch_id, held_back.unionByName(self._rule.memory(settled, frontier)), frontier)
+        for_later = held_back.unionByName(self._rule.memory(settled, frontier))
+        run_together(
+            self._outputs.lake.spark,
+            lambda: self._publish(settled, settled_until, batch_id),
+            lambda: self._carry.save(batch_id, for_later, frontier),
+        )
 
     def _publish(self, settled: DataFrame, settled_until: int, batch_id: int) -> None:
         new = self._rule.findings(settled).where(F.unix_micros(self._rule.found_at) > settled_until)

@@ -7,29 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden import schemas
-from lakewarden.operators.detections import detect_in_messages
+from lakewarden.operators.detections import bruteforce_in_messages, portscan_in_messages, sqli_in_messages
 from lakewarden.operators.parsing import accepted, parse_messages, raw_messages, rejected
 from lakewarden.settings import DEFAULT_RULES, Rules, Settings
 from lakewarden.sources.messages import open_topic
-from lakewarden.sources.tables import ALERT_TABLES, EVENTS, INGEST_TABLES, QUARANTINE, RAW_EVENTS, Table
+from lakewarden.sources.tables import (
+    BRUTEFORCE_ALERTS,
+    EVENTS,
+    INGEST_TABLES,
+    PORTSCAN_ALERTS,
+    QUARANTINE,
+    RAW_EVENTS,
+    SQLI_ALERTS,
+    Table,
+)
 from lakewarden.streaming.clean_events import EventTableWriter
 from lakewarden.streaming.outputs import Outputs, await_all, start_all
 
+_DETECTIONS = {
+    BRUTEFORCE_ALERTS: bruteforce_in_messages,
+    PORTSCAN_ALERTS: portscan_in_messages,
+    SQLI_ALERTS: sqli_in_messages,
+}
+
 
 def start_ingest(
     messages: DataFrame, outputs: Outputs, rules: Rules = DEFAULT_RULES, tables: Iterable[Table] = INGEST_TABLES
 ) -> list[StreamingQuery]:
     """Start one query per table. Each reads the topic itself, so a slow one delays no other."""
     raw = raw_messages(messages)
-    parsed = parse_messages(raw)
-    alerts = dict(zip(ALERT_TABLES, detect_in_messages(raw, rules)))
-    appended = {RAW_EVENTS: raw, QUARANTINE: rejected(parsed), **alerts}
 
     def start(table: Table) -> StreamingQuery:
+        if table == RAW_EVENTS:
+            return outputs.append(table, raw)
+        if table == QUARANTINE:
+            return outputs.append(table, rejected(parse_messages(raw)))
         if table == EVENTS:
-            valid = accepted(parsed).select(*schemas.EVENT.names, *schemas.POSITION_COLUMNS)
-            return outputs.each_batch(EVENTS, valid, EventTableWriter(outputs, rules.dedup_horizon))
-        return outputs.append(table, appended[table])
+            valid = accepted(parse_messages(raw)).select(*schemas.EVENT.names, *schemas.POSITION_COLUMNS)
+            return outputs.each_batch(table, valid, EventTableWriter(outputs, rules.dedup_horizon))
+        return outputs.append(table, _DETECTIONS[table](raw, rules))
 
     return start_all(partial(start, table) for table in tables)
 

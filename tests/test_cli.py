@@ -7,7 +7,7 @@ from lakewarden.sources import tables
 from lakewarden.streaming.live_tables import FAILED_LOGINS, LIVE_THREAT_ACTORS, LIVE_VOLUME, SESSIONS
 from lakewarden.streaming.monitors import MONITORS
 from lakewarden.streaming.sequence_rules import FailureStreaks, Paging, ProbeThenLogin
-from tests.samples import ATTACKER, START, at, drop_file, event, failure, probe, success
+from tests.samples import ATTACKER, START, at, drop_file, event, failure, message, probe, success
 
 PATHS = {"LAKE_PATH": "lake", "CHECKPOINT_PATH": "state"}
 
@@ -45,11 +45,18 @@ def test_an_attack_is_followed_from_the_sensor_to_the_report(run, lake, tmp_path
         assert [row.src_ip for row in lake.read(table).collect()] == [ATTACKER], table.name
     assert lake.read(LIVE_VOLUME).groupBy().sum("event_count").first()[0] == len(sent) - 1
 
+
+def test_events_that_the_stream_left_out_are_found_and_restored(run, lake, tmp_path):
+    drop_file(lake.path(tables.RAW_EVENTS), [message(event())], schemas.RAW_MESSAGE)
+    drop_file(lake.path(tables.QUARANTINE), [message(event(source="WEB"))], schemas.QUARANTINED)
+
+    assert str(START.date()) in run("reconcile", status=1)
     run("backfill", str(START.date()))
+    run("reconcile")
     run("recover")
     assert "slices compacted: 1" in run("compact")
-    assert lake.read(tables.EVENTS).count() == len(sent)
-    assert "alerts_portscan" in run("replay", f"{tmp_path}/rebuilt")
+    assert lake.read(tables.EVENTS).count() == 2
+    assert "events" in run("replay", f"{tmp_path}/rebuilt")
 
 
 def test_batches_of_events_and_reputation_changes_are_applied(run, tmp_path):

@@ -72,6 +72,11 @@ def test_ids_are_remembered_for_the_horizon_and_no_longer(ingest):
     assert ids(ingest(EVENTS, sent("a", 42), sent("b", 40), sent("c", 31), sent("x", 30))) == "aabc"
 
 
+def test_lateness_is_judged_against_the_newest_whole_millisecond(ingest):
+    ingest(EVENTS, event(at(10, 0.000900), event_id="a"))
+    assert ids(ingest(EVENTS, event(at(0, 0.000001), event_id="b"), event(at(0), event_id="x"))) == "ab"
+
+
 def test_a_batch_that_fails_after_writing_events_does_not_double_them(ingest, monkeypatch):
     ingest(EVENTS, event(event_id="a"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
