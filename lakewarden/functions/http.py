@@ -18,3 +18,13 @@ def url_decode(path: Column) -> Column:
     decoding off. Stray percent signs are therefore escaped first.
     """
     return F.url_decode(F.regexp_replace(F.make_valid_utf8(path), r"%(?!\p{XDigit}{2})", "%25"))
+
+
+def may_be_encoded(path: Column) -> Column:
+    """Whether decoding could change `path`, which is far cheaper to ask than to try."""
+    return path.contains("%") | path.contains("+")
+
+
+def decoded_twice(path: Column) -> Column:
+    """`path` without the two layers of URL encoding behind which injections are commonly hidden."""
+    return F.when(may_be_encoded(path), url_decode(url_decode(path))).otherwise(path)

@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions import kinds
-from lakewarden.functions.http import matches_signature, url_decode
+from lakewarden.functions.http import decoded_twice, matches_signature
 from lakewarden.functions.times import MINUTE
 from lakewarden.models.logistic import review_subset, with_scores
 from lakewarden.operators.ordered import number_rows
@@ -27,6 +27,7 @@ _ANOMALY_COUNTS = (
     "targets",
     "web_errors",
 )
+_CLASSIFIER_COUNTS = (*_ANOMALY_COUNTS, "periods", "logins", "allowed", "web_requests", "injections")
 _DESCRIPTIONS_PER_TASK = 200_000
 
 
@@ -47,18 +48,19 @@ def classify_addresses(
     events: DataFrame, verdicts: DataFrame, train_before: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Score every address with a logistic regression on the verdicts reviewed before `train_before`."""
-    injection = matches_signature(url_decode(url_decode(F.col("http_path"))), rules.signatures.values())
-    counts = [*_ANOMALY_COUNTS, "periods", "logins", "allowed", "web_requests", "injections"]
-    shares = (F.col(name) / F.col("event_count") for name in counts if name != "event_count")
-    features = F.array(*map(F.log1p, counts), *shares)
-    addresses = (
-        behaviour(events, injections=kinds.web_request() & injection)
-        .join(verdicts, "src_ip", "left")
-        .select("src_ip", features.alias("features"), review_subset(F.col("reviewed_at"), train_before), "malicious")
-    )
-    addresses = stored(addresses, "address-features").withColumn("features", array_to_vector("features"))
+    injection = matches_signature(decoded_twice(F.col("http_path")), rules.signatures.values())
+    judged = behaviour(events, injections=kinds.web_request() & injection).join(verdicts, "src_ip", "left")
+    subset = review_subset(F.col("reviewed_at"), train_before)
+    addresses = stored(judged.select("src_ip", *_CLASSIFIER_COUNTS, subset, "malicious"), "address-counts")
     training = addresses.where(F.col("subset") == "train").withColumnRenamed("malicious", "label")
-    return with_scores(addresses, training, regularisation=0.01).select("src_ip", "subset", "score", "predicted")
+    scored = with_scores(addresses, training, _with_count_features, regularisation=0.01)
+    return scored.select("src_ip", "subset", "score", "predicted")
+
+
+def _with_count_features(addresses: DataFrame) -> DataFrame:
+    """Each count on a log scale, and as a share of the address's events."""
+    shares = (F.col(name) / F.col("event_count") for name in _CLASSIFIER_COUNTS if name != "event_count")
+    return addresses.withColumn("features", array_to_vector(F.array(*map(F.log1p, _CLASSIFIER_COUNTS), *shares)))
 
 
 def anomaly_scores(events: DataFrame) -> DataFrame:
@@ -104,8 +106,8 @@ def _cluster_counts(events: DataFrame) -> DataFrame:
 
 def _k_means(descriptions: DataFrame, clusters: int, seed: int) -> DataFrame:
     size = descriptions.count()
-    if size == 0:
-        return descriptions.withColumn("cluster_id", F.lit(0))
+    if size <= clusters:
+        return descriptions.withColumn("cluster_id", F.row_number().over(Window.orderBy("point")) - 1)
     vectors = descriptions.withColumn("features", array_to_vector("point"))
     # The start is sampled per partition, so partitions and their order must follow from the data alone.
     arranged = vectors.repartition(size // _DESCRIPTIONS_PER_TASK + 1, "point").sortWithinPartitions("point")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions import kinds
-from lakewarden.functions.http import url_decode
+from lakewarden.functions.http import decoded_twice
 from lakewarden.models.logistic import review_subset, with_scores
 
 _FEATURES = 2**14
@@ -18,7 +18,7 @@ def with_path_features(rows: DataFrame) -> DataFrame:
 
     Disguises are removed first: two layers of URL encoding, letter case and the values of numbers.
     """
-    plain = F.regexp_replace(F.lower(url_decode(url_decode(F.col("http_path")))), r"\d+", "0")
+    plain = F.regexp_replace(F.lower(decoded_twice(F.col("http_path"))), r"\d+", "0")
     rows = rows.withColumn("tokens", F.regexp_extract_all(plain, F.lit(r"\w+|/\*|\*/|--|\S"), 0))
     rows = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(rows)
     rows = rows.withColumn("terms", F.concat("tokens", "pairs"))
@@ -35,5 +35,5 @@ def classify_paths(events: DataFrame, reviews: DataFrame, train_before: datetime
         .agg(review_subset(F.min("reviewed_at"), train_before), F.count_if(F.isnull("reviewed_at")).alias("requests"))
     )
     training = reviews.where(F.col("reviewed_at") < train_before).withColumnRenamed("injection", "label")
-    scored = with_scores(with_path_features(paths), with_path_features(training), regularisation=0.05)
+    scored = with_scores(paths, training, with_path_features, regularisation=0.05)
     return scored.select("http_path", "subset", "requests", "score", "predicted")

@@ -1,5 +1,6 @@
 """What the two classifiers share: the split by review time, and repeatable scoring."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -7,6 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.sources.scratch import cached
+
+_ITERATIONS = 25
+# Every iteration is a job, so a small training set is kept in few tasks.
+_LEAST_EXAMPLES_PER_TASK = 20_000
+
 
 def review_subset(first_review: Column, train_before: datetime) -> Column:
     """`train`, `test` or `unlabelled`. Splitting by time tests a model on what was judged after it was trained."""
@@ -14,15 +21,20 @@ def review_subset(first_review: Column, train_before: datetime) -> Column:
     return subset.otherwise("unlabelled").alias("subset")
 
 
-def with_scores(rows: DataFrame, training: DataFrame, regularisation: float, iterations: int = 25) -> DataFrame:
-    """Fit `label` to `features` on the training rows, and add `score` and `predicted` to `rows`.
+def with_scores(
+    rows: DataFrame, training: DataFrame, with_features: Callable[[DataFrame], DataFrame], regularisation: float
+) -> DataFrame:
+    """Fit a logistic regression to the `label` of the training rows, and add `score` and `predicted` to `rows`.
 
-    Without examples of both labels there is nothing to learn, and all rows get the smoothed base rate.
+    `with_features` adds the vector column `features` to either frame. Without examples of both labels
+    there is nothing to learn, and all rows get the smoothed base rate.
     """
     examples, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < positives < examples:
-        model = LogisticRegression(family="binomial", regParam=regularisation, maxIter=iterations, tol=1e-4)
-        rows = model.fit(training.select("features", "label")).transform(rows)
+        tasks = min(examples // _LEAST_EXAMPLES_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        regression = LogisticRegression(family="binomial", regParam=regularisation, maxIter=_ITERATIONS, tol=1e-4)
+        with cached(with_features(training.repartition(tasks)).select("features", "label")) as prepared:
+            rows = regression.fit(prepared).transform(with_features(rows))
         # Rounded, so that the order in which partitions are summed does not show.
         score = F.round(vector_to_array("probability")[1], 6)
     else:

@@ -1,11 +1,10 @@
-"""Audits of the log supply: what was rejected, changed shape, got lost, came late or came twice."""
+"""Audits of the log supply: what was rejected, got lost, came late or came twice."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakewarden import schemas
 from lakewarden.functions.times import (
@@ -21,14 +20,13 @@ from lakewarden.functions.times import (
     utc_date,
 )
 from lakewarden.operators.ordered import running_totals
-from lakewarden.operators.parsing import validation_rules, with_json_object
+from lakewarden.operators.parsing import validation_rules
 from lakewarden.settings import DEFAULT_RULES, Rules
 from lakewarden.sources.scratch import checkpointed
 
 WATERMARK_CANDIDATES = (1, 2, 5, 10, 30, 60)
 
 _OFFSETS_PER_BLOCK = 1_000_000
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def quarantine_rates(parsed: DataFrame) -> DataFrame:
@@ -42,52 +40,6 @@ def quarantine_rates(parsed: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(raw: DataFrame) -> DataFrame:
-    """Each top-level JSON key and value type that occurs, and whether the event schema expects it."""
-    # A map of strings would not tell "22" from 22, so every JSON string first gets a leading "s".
-    tagged = F.regexp_replace("raw_json", _JSON_STRING, '"s$1"')
-    objects = with_json_object(raw, "members", tagged, T.MapType(schemas.STRING, schemas.STRING))
-    members = objects.select("kafka_ts", F.explode(_last_value_per_key(F.col("members"))).alias("key", "value"))
-
-    value = F.col("value")
-    json_type = (
-        F.when(value.isNull(), "null")
-        .when(value.startswith("s"), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"^-?\d+\z"), "integer")
-        .otherwise("decimal")
-    )
-    number_keys = [field.name for field in schemas.PAYLOAD if field.dataType != schemas.STRING]
-    declared_type = F.when(F.col("json_key").isin(number_keys), "integer").otherwise("string")
-    status = (
-        F.when(~F.col("json_key").isin(schemas.PAYLOAD.names), "unknown_key")
-        .when(F.col("json_type").isin("null", declared_type), "expected")
-        .otherwise("wrong_type")
-    )
-    return (
-        members.groupBy(F.substr("key", F.lit(2)).alias("json_key"), json_type.alias("json_type"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("kafka_ts").alias("first_seen"),
-            F.max("kafka_ts").alias("last_seen"),
-        )
-        .withColumn("status", status)
-    )
-
-
-def _last_value_per_key(members: Column) -> Column:
-    """A parsed JSON object can hold a key twice; JSON readers take the last."""
-    keys = F.array_distinct(F.map_keys(members))
-
-    def last_value(key: Column) -> Column:
-        return F.element_at(F.filter(F.map_entries(members), lambda entry: entry.key == key), -1).value
-
-    rebuilt = F.map_from_arrays(keys, F.transform(keys, last_value))
-    return F.when(F.size(keys) == F.size(members), members).otherwise(rebuilt)
-
-
 def offset_findings(raw: DataFrame) -> DataFrame:
     """Runs of broker offsets that are `missing` or `repeated`, per topic and partition.
 

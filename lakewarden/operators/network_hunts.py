@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions import grading, kinds
-from lakewarden.functions.http import matches_signature, url_decode
+from lakewarden.functions.http import matches_signature, may_be_encoded, url_decode
 from lakewarden.functions.times import (
     HOUR,
     MINUTE,
@@ -146,7 +146,7 @@ def encoded_injections(events: DataFrame, max_layers: int = 2, rules: Rules = DE
     first_match = F.coalesce(
         *(F.when(matches_signature(text, rules.signatures.values()), depth) for depth, text in enumerate(layers))
     )
-    return events.where(kinds.web_request() & (path.contains("%") | path.contains("+")) & (first_match > 0)).select(
+    return events.where(kinds.web_request() & may_be_encoded(path) & (first_match > 0)).select(
         "event_id",
         "event_ts",
         "src_ip",

@@ -4,15 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakewarden import schemas
+from lakewarden.functions.json_text import read_json_object
 from lakewarden.functions.rows import with_column_once
 from lakewarden.functions.times import clock, parse_epoch_seconds, parse_iso_time, utc_date
 from lakewarden.settings import LOG_SOURCES
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def encode_messages(records: DataFrame) -> DataFrame:
     """Serialise records as JSON with every key present, keyed by address to keep its order."""
@@ -29,19 +27,6 @@ def raw_messages(messages: DataFrame, as_of: datetime | None = None) -> DataFram
     return messages.withColumns({**decoded, "ingested_at": clock(as_of)}).select(*schemas.RAW_MESSAGE.names)
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, shape: T.StructType | T.MapType) -> DataFrame:
-    """Add column `name`: `text` read as exactly one JSON object, or null.
-
-    `from_json` ignores whatever follows the first value. The text is therefore read as the first of
-    two array elements. The second holds the text's hash, and finding it proves that all was read.
-    """
-    sealed = F.concat(F.lit("["), "_text", F.lit(',{"event_id":"'), "_seal", F.lit('"}]'))
-    rows = rows.withColumn("_text", text).withColumn("_seal", F.xxhash64("_text").cast("string"))
-    rows = with_column_once(rows, name, F.from_json(sealed, T.ArrayType(shape), _STRICT_JSON))
-    read_whole = (F.size(name) == 2) & (F.get(name, 1)["event_id"] == F.col("_seal"))
-    return with_column_once(rows, name, F.when(read_whole, F.get(name, 0))).drop("_text", "_seal")
-
-
 def validation_rules() -> dict[str, Column]:
     """Each reason to reject a parsed message and the condition for it, in order of precedence."""
     return {
@@ -63,11 +48,9 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 
     No input raises: broken JSON gives null fields, and a wrongly typed number nulls only itself.
     """
-    parsed = (
-        with_json_object(raw, "payload", F.col("raw_json"), schemas.PAYLOAD)
-        .select(*raw.columns, "payload.*")
-        .withColumnsRenamed({key: name for name, key in schemas.JSON_KEYS.items() if key != name})
-    )
+    fields = (f"payload.{key}" for key in schemas.PAYLOAD.names)
+    parsed = raw.withColumn("payload", read_json_object(F.col("raw_json"), schemas.PAYLOAD))
+    parsed = parsed.select(*raw.columns, *fields).toDF(*raw.columns, *schemas.RECORD.names)
     return validate(with_column_once(parsed, "event_ts", parse_iso_time(F.col("ts"))))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.functions.times import DAY
 from lakewarden.models.forecast import forecast_volume
-from lakewarden.operators import audits, sketches
+from lakewarden.operators import audits, drift, sketches
 from lakewarden.operators.dedup import first_arrivals
 from lakewarden.operators.parsing import parse_messages
 from lakewarden.queries import inputs
@@ -22,7 +22,7 @@ def quarantine_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON keys and value types in the archive, showing those that the event schema ignores or nulls."""
-    return audits.schema_drift(inputs.archive(spark, data_dir))
+    return drift.schema_drift(inputs.archive(spark, data_dir))
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Folder listings, marker files and file sizes, on whatever file system the cluster uses."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 512 * 1024
 
 
@@ -34,6 +35,13 @@ class SharedPath:
         """The size of a file; 0 for anything else."""
         return self._file_system.getFileStatus(self._path).getLen() if self.is_file() else 0
 
+    def row_groups(self) -> int:
+        """The number of row groups of a Parquet file."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._file_system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
@@ -43,18 +51,14 @@ class SharedPath:
         return [self / entry.getPath().getName() for entry in entries]
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._path)
-        try:
+        """The contents of a small file."""
+        with closing(self._file_system.open(self._path)) as stream:
             return stream.readAllBytes().decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
-        stream = self._file_system.create(self._path, True)
-        try:
+        """Create or replace a small file."""
+        with closing(self._file_system.create(self._path, True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def move_to(self, target: "SharedPath") -> None:
         if not self._file_system.rename(self._path, target._path):
@@ -66,13 +70,12 @@ class SharedPath:
 
 
 def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of one Parquet file that is too small to give every core a row group.
+    """Deal out the rows of one Parquet file whose few row groups would leave most cores idle.
 
-    Spark cannot split a row group, so without this a few tasks would do all the work on the rows.
-    That is worth a shuffle only where the work is costly, as JSON is. Folders and large files are
-    left as they are.
+    Spark cannot split a row group. The shuffle pays only where the work per row is costly, as JSON
+    is. Folders, and files with enough row groups, are left as they are.
     """
     spark = rows.sparkSession
-    size, cores = SharedPath(spark, path).file_bytes(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    file = SharedPath(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, file.file_bytes() // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and 2 * file.row_groups() < tasks else rows

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewarden.session import unless_configured
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -45,7 +47,9 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the several actions of a block. Lost ones are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    # Compression would double the cost of keeping rows that are read only a few times.
+    with unless_configured(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewarden.functions.times import DAY
-from lakewarden.models.addresses import classify_addresses
+from lakewarden.models.addresses import behaviour_clusters, classify_addresses
 from lakewarden.models.forecast import forecast_volume
 from lakewarden.models.injection import classify_paths
 from lakewarden.models.login_habits import login_anomalies
@@ -92,6 +92,13 @@ def test_clusters_are_tight_and_their_distances_true(spark, data_dir):
     assert (own**2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_with_few_kinds_of_address_each_is_a_cluster(spark, kinds):
+    events = [event(src_ip=f"{twin}{size}") for twin in "ab" for size in range(1, kinds + 1) for _ in range(size)]
+    placed = behaviour_clusters(frame(spark, events)).drop("src_ip").distinct()
+    assert sorted(map(tuple, placed.collect())) == [(no + 1, no, pytest.approx(0, abs=1e-9)) for no in range(kinds)]
+
+
 def test_the_forecast_beats_a_flat_line_without_seeing_the_future(spark, large_dir):
     forecast = health.volume_forecast(spark, large_dir)
     rows = records(forecast)

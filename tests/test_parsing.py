@@ -2,14 +2,15 @@
 
 import json
 from collections import Counter
+from random import Random
 
 import pytest
 
 from lakewarden import schemas
 from lakewarden.functions.times import utc
 from lakewarden.operators import parsing
-from lakewarden.operators.audits import schema_drift
 from lakewarden.operators.detections import detect_in_messages
+from lakewarden.operators.drift import schema_drift
 from lakewarden.queries.ingestion import publish_messages
 from tests.comparison import run_sql
 from tests.samples import START, event, frame, message, payload, records
@@ -103,3 +104,44 @@ def test_drift_tells_types_apart_and_takes_a_repeated_key_once(raw):
         ("dst_port", "integer", "expected", 1),
         ("", "object", "unknown_key", 1),
     }
+
+
+def mangled_texts() -> list[str]:
+    """Small objects with a few characters inserted, replaced or removed. Some stay well-formed."""
+    random = Random(11)
+    originals = [
+        r'{"host": "a\":", "bytes": 120, "user": ":", "x": [":", "b"], "dst_port": -10}',
+        r'{"bytes":10.5,"host":"hé\\","x":{"host":"c"},"user":null,"outcome":true}',
+        r'{"host":"a","user":[1,{"b":2}],"dst_port":[3]}',
+    ]
+
+    def mangle(text: str) -> str:
+        for _ in range(random.randint(1, 2)):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(["", *'"\\,:{}[]0e-. \t']) + text[place + random.randrange(2) :]
+        return text
+
+    return sorted({mangle(random.choice(originals)) for _ in range(12_000)})
+
+
+def strict_object(text: str) -> dict:
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return {}
+    return value if isinstance(value, dict) else {}
+
+
+def test_parsing_agrees_with_a_strict_parser_on_mangled_text(raw):
+    for row in records(parsing.parse_messages(raw(*mangled_texts()))):
+        members = strict_object(row["raw_json"])
+        host, size = members.get("host"), members.get("bytes")
+        assert (row["host"], row["bytes"]) == (host, size if type(size) is int else None), row["raw_json"]
+
+
+def test_drift_agrees_with_a_strict_parser_on_mangled_text(raw):
+    names = {str: "string", int: "integer", float: "decimal", bool: "boolean", dict: "object", list: "array"}
+    texts = mangled_texts()
+    members = (member for text in texts for member in strict_object(text).items())
+    expected = Counter((key, names.get(type(value), "null")) for key, value in members)
+    assert {(row.json_key, row.json_type): row.messages for row in schema_drift(raw(*texts)).collect()} == expected

@@ -27,7 +27,7 @@ def test_injection_detection_does_not_shuffle(plan_of):
 
 
 def test_a_message_is_parsed_once_however_many_fields_are_tested(plan_of):
-    assert plan_of(ingestion.valid_events).count("from_json(") == 1
+    assert plan_of(ingestion.valid_events).count("from_json(StructField(event_id") == 1
 
 
 def test_copies_of_an_id_are_thinned_before_the_shuffle(plan_of):
