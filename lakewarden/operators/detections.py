@@ -11,6 +11,7 @@ from lakewarden.functions.times import interval
 from lakewarden.operators.alerts import Alerts
 from lakewarden.operators.parsing import accepted, may_hold_word, parse_messages
 from lakewarden.settings import DEFAULT_RULES, Rules
+from lakewarden.sources.scratch import stored
 
 
 def per_address_window(events: DataFrame, rules: Rules, **measures: Column) -> DataFrame:
@@ -65,7 +66,7 @@ def detect_portscan(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def detect_sqli(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One alert per web request whose path, as sent, shows an injection signature."""
-    probes = events.where(kinds.web_request() & matches_signature(F.col("http_path"), rules.signatures.values()))
+    probes = events.where(_injection(rules))
     alerts = _graded(probes, grading.SQL_INJECTION, grading.sqli_severity(F.col("http_status")))
     return alerts.select(*schemas.SQLI_ALERT.names)
 
@@ -91,8 +92,16 @@ def sqli_in_messages(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def detect_in_messages(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Alerts:
-    """Run all detections on raw messages. Between them they parse a message about once at most."""
-    return Alerts(bruteforce_in_messages(raw, rules), portscan_in_messages(raw, rules), sqli_in_messages(raw, rules))
+    """Run all detections on a batch of raw messages, which is read and parsed once.
+
+    Only the events that some detection looks at are kept for them, a small part of the raw text.
+    """
+    watched = accepted(parse_messages(raw)).where(kinds.failed_login() | kinds.connection() | _injection(rules))
+    return detect_all(stored(watched.select("event_ts", *schemas.DETAIL_COLUMNS), "watched-events"), rules)
+
+
+def _injection(rules: Rules) -> Column:
+    return kinds.web_request() & matches_signature(F.col("http_path"), rules.signatures.values())
 
 
 def _events_with_word(raw: DataFrame, word: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Firewall and web activity that the per-minute scan rule and the plain signatures miss."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,16 +8,8 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions import grading, kinds
 from lakewarden.functions.http import matches_signature, may_be_encoded, url_decode
-from lakewarden.functions.times import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    micros,
-    micros_between,
-    period_index,
-    period_start,
-    utc_date,
-)
+from lakewarden.functions.times import HOUR, SECOND, floor_div, micros, micros_between, period_start, utc_date
+from lakewarden.operators.ordered import TIME_BLOCK
 from lakewarden.settings import DEFAULT_RULES, Rules
 
 
@@ -91,32 +84,41 @@ def exposed_services(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def beacons(events: DataFrame, min_connections: int = 10, steadiness: int = 10) -> DataFrame:
-    """Connections that recur so evenly that the mean gap is at least `steadiness` standard deviations.
-
-    Gaps are taken within each minute and then between minutes, so a busy route is never sorted whole.
-    """
+    """Connections that recur so evenly that the mean gap is at least `steadiness` standard deviations."""
     route = ["src_ip", "dst_ip", "dst_port"]
+    routes = _gap_sums(_addressed(events).select(*route, "event_ts").distinct(), route)
+    # Scaled by the squared number of gaps, the variance and the squared mean are exact integers.
+    gaps, squared_mean = F.col("connections") - 1, _squared_gap("first_seen", "last_seen")
+    variance = F.try_multiply("squares", gaps) - squared_mean
+    steady = F.try_multiply(variance, F.lit(steadiness**2)) <= squared_mean
+    return routes.where((F.col("connections") >= min_connections) & steady).select(
+        *route,
+        "connections",
+        "first_seen",
+        "last_seen",
+        (micros_between("first_seen", "last_seen") / gaps / micros(SECOND)).alias("mean_gap_s"),
+        (F.sqrt(variance) / gaps / micros(SECOND)).alias("sd_gap_s"),
+    )
+
 
-    def squared_gap(start: Column | str, end: str) -> Column:
-        gap = F.coalesce(micros_between(start, end), F.lit(0)).cast("decimal(18,0)")
-        return gap * gap
-
-    times = _addressed(events).select(*route, "event_ts").distinct()
-    in_minute = Window.partitionBy(*route, "minute").orderBy("event_ts")
-    across_minutes = Window.partitionBy(*route).orderBy("minute")
-    minutes = (
-        times.withColumn("minute", period_index("event_ts", MINUTE))
-        .withColumn("square", squared_gap(F.lag("event_ts").over(in_minute), "event_ts"))
-        .groupBy(*route, "minute")
+def _gap_sums(times: DataFrame, route: Sequence[str]) -> DataFrame:
+    """Per route, its number of times, the first and last, and the summed `squares` of the gaps between them.
+
+    Gaps are taken within short blocks of time and then between blocks, so a busy route is never sorted whole.
+    """
+    in_block = Window.partitionBy(*route, "block").orderBy("event_ts")
+    across_blocks = Window.partitionBy(*route).orderBy("block")
+    return (
+        times.withColumn("block", floor_div(F.unix_micros("event_ts"), TIME_BLOCK))
+        .withColumn("square", _squared_gap(F.lag("event_ts").over(in_block), "event_ts"))
+        .groupBy(*route, "block")
         .agg(
             F.count("*").alias("times"),
             F.min("event_ts").alias("first"),
             F.max("event_ts").alias("last"),
             F.sum("square").alias("inner_squares"),
         )
-    )
-    routes = (
-        minutes.withColumn("square", squared_gap(F.lag("last").over(across_minutes), "first"))
+        .withColumn("square", _squared_gap(F.lag("last").over(across_blocks), "first"))
         .groupBy(*route)
         .agg(
             F.sum("times").alias("connections"),
@@ -125,18 +127,11 @@ def beacons(events: DataFrame, min_connections: int = 10, steadiness: int = 10)
             F.sum(F.col("inner_squares") + F.col("square")).alias("squares"),
         )
     )
-    # Scaled by the squared number of gaps, the variance and the squared mean are exact integers.
-    gaps, squared_mean = F.col("connections") - 1, squared_gap("first_seen", "last_seen")
-    variance = F.try_multiply("squares", gaps) - squared_mean
-    steady = F.try_multiply(variance, F.lit(steadiness**2)) <= squared_mean
-    return routes.where((F.col("connections") >= min_connections) & steady).select(
-        *route,
-        "connections",
-        "first_seen",
-        "last_seen",
-        (micros_between("first_seen", "last_seen") / gaps / micros(SECOND)).alias("mean_gap_s"),
-        (F.sqrt(variance) / gaps / micros(SECOND)).alias("sd_gap_s"),
-    )
+
+
+def _squared_gap(start: Column | str, end: str) -> Column:
+    gap = F.coalesce(micros_between(start, end), F.lit(0)).cast("decimal(18,0)")
+    return gap * gap
 
 
 def encoded_injections(events: DataFrame, max_layers: int = 2, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -9,13 +9,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewarden.functions.times import MINUTE, floor_div, micros
+from lakewarden.functions.times import SECOND, floor_div, micros
 from lakewarden.sources.scratch import checkpointed
 
 # Column names, each with an aggregate that can be applied to its own results: sum, min or max.
 Totals = Mapping[str, Callable[[str], Column]]
 
-_MINUTE_US = micros(MINUTE)
+# In microseconds. One task sorts a key's instants within a block, ten million at most, and one puts
+# that key's blocks in order, under ten thousand per day. Neither bound grows with the traffic.
+TIME_BLOCK = micros(10 * SECOND)
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column], per: str | None = None) -> DataFrame:
@@ -38,7 +40,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column], per: str |
 
 
 def running_totals(
-    facts: DataFrame, probes: DataFrame, keys: Sequence[str], totals: Totals, block: int = _MINUTE_US
+    facts: DataFrame, probes: DataFrame, keys: Sequence[str], totals: Totals, block: int = TIME_BLOCK
 ) -> DataFrame:
     """Add to each probe the `totals` of the facts with its keys and a position at or before its own.
 
@@ -46,7 +48,7 @@ def running_totals(
     probe without such facts gets nulls. This serves as a running sum, an as-of join and, by
     subtracting two probes, a range join.
 
-    Positions are cut into blocks, by default minutes of epoch microseconds. Rows are sorted only
+    Facts are first combined per position, and positions are cut into blocks. Rows are sorted only
     within a key and block. What earlier blocks add comes from a window over one row per block.
     """
     combined = [combine(name).alias(name) for name, combine in totals.items()]

@@ -100,9 +100,12 @@ class Lake:
         rows = _balanced(table, rows.where(F.col(first) == value))
         if self.table_format == _DELTA:
             self._save(table, rows, "overwrite", replaceWhere=f"{first} = '{value}'")
-        else:
+        elif self.exists(table.partition(value)):
             self.check_writable(table)
             self._overwrite(table.partition(value), rows, "static")
+        else:
+            # Unlike an overwrite, this leaves no folder behind when there are no rows.
+            self._save(table, rows, "append")
 
     def rewrite_partitions(
         self, table: Table, rows: DataFrame, layout: Callable[[DataFrame], DataFrame] | None = None

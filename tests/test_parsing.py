@@ -9,7 +9,7 @@ import pytest
 from lakewarden import schemas
 from lakewarden.functions.times import utc
 from lakewarden.operators import parsing
-from lakewarden.operators.detections import detect_in_messages
+from lakewarden.operators.detections import sqli_in_messages
 from lakewarden.operators.drift import schema_drift
 from lakewarden.queries.ingestion import publish_messages
 from tests.comparison import run_sql
@@ -84,7 +84,8 @@ def test_bytes_that_are_no_text_are_quarantined(spark):
 
 
 def test_escaping_a_word_does_not_hide_a_message_from_detection(raw):
-    assert detect_in_messages(raw(changed().replace('"web"', r'"web"'))).sqli.count() == 1
+    escaped = "".join(f"\\u{ord(letter):04x}" for letter in "web")
+    assert sqli_in_messages(raw(changed().replace("web", escaped))).count() == 1
 
 
 def test_repair_mends_only_the_two_known_faults(raw):
