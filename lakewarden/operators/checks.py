@@ -63,31 +63,35 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check] = ALERT_
     Each model is read once for all its checks, and all models share one plan.
     """
     checks = [check for check in checks if check.model in models]
+    if not checks:
+        raise ValueError(f"no check applies to any of {sorted(models)}")
     spark = next(iter(models.values())).sparkSession
-    no_findings = constant_rows(
-        spark,
-        [(check.model, check.column_name, check.check_name, None, 0) for check in checks],
-        "model string, column_name string, check_name string, value string, copies long",
-    )
-    suspects = [
-        _suspect_values(rows, own) for name, rows in models.items() if (own := [c for c in checks if c.model == name])
-    ]
-    values = union_all([no_findings, *suspects]).groupBy(*_CHECK_KEY, "value").agg(F.sum("copies").alias("copies"))
+    # These rows count nowhere, but give a line to checks that find nothing.
+    blanks = constant_rows(spark, [(no, 0) for no in range(len(checks))], "check_no int, copies long")
+    suspects = (_suspect_values(models[name], name, checks) for name in dict.fromkeys(check.model for check in checks))
+    labels = {name: F.lit([getattr(check, name) for check in checks])[F.col("check_no")] for name in _CHECK_KEY}
     return (
-        values.where((F.col("check_name") != "unique") | (F.col("copies") != 1))
-        .groupBy(*_CHECK_KEY)
+        union_all(suspects)
+        .unionByName(blanks, allowMissingColumns=True)
+        .groupBy("check_no", "value")
+        .agg(F.sum("copies").alias("copies"))
+        .where((labels["check_name"] != "unique") | (F.col("copies") != 1))
+        .groupBy("check_no")
         .agg(F.sum("copies").alias("failing_rows"), F.count("value").alias("bad_values"))
-        .withColumn("passed", F.col("failing_rows") == 0)
+        .withColumns({**labels, "passed": F.col("failing_rows") == 0})
+        .select(*_CHECK_KEY, "failing_rows", "bad_values", "passed")
     )
 
 
-def _suspect_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    def finding(check: Check) -> Column:
-        key = (F.lit(getattr(check, name)).alias(name) for name in _CHECK_KEY)
-        return F.when(check.suspect(), F.struct(*key, F.col(check.column_name).cast("string").alias("value")))
+def _suspect_values(rows: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
+    """One row per check on this model and row that it suspects, with the check's number and the value."""
+
+    def finding(number: int, check: Check) -> Column:
+        value = F.col(check.column_name).cast("string")
+        return F.when(check.suspect(), F.struct(F.lit(number).alias("check_no"), value.alias("value")))
 
-    findings = rows.select(F.inline(F.array(*map(finding, checks))))
-    return findings.where(F.isnotnull("model")).withColumn("copies", F.lit(1))
+    findings = F.array(*(finding(number, check) for number, check in enumerate(checks) if check.model == model))
+    return rows.select(F.inline(findings)).where(F.isnotnull("check_no")).withColumn("copies", F.lit(1))
 
 
 def with_problems(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -3,12 +3,13 @@
 from collections import Counter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.operators.dedup import first_arrivals, without_ids
 from lakewarden.operators.parsing import with_event_date
 from lakewarden.sources.lake import Lake
+from lakewarden.sources.scratch import checkpointed
 from lakewarden.sources.tables import EVENTS
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -60,13 +61,23 @@ def compact_events(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> int:
     if not lake.exists(EVENTS):
         return 0
     slice_name = F.concat_ws("/", *EVENTS.partition_by)
-    files_needed = F.ceil(F.col("file_bytes") / target_bytes)
-    # One entry per date and source.
-    plan = dict(slice_files(lake).where(F.col("files") > files_needed).select(slice_name, files_needed).collect())
-    if not plan:
+    # The plan has one row per date and source, so it can be sorted, collected and broadcast.
+    plan = checkpointed(
+        slice_files(lake)
+        .withColumns({"slice": slice_name, "tasks": F.ceil(F.col("file_bytes") / target_bytes)})
+        .where(F.col("files") > F.col("tasks"))
+        .select("slice", "tasks", (F.sum("tasks").over(Window.orderBy("slice")) - F.col("tasks")).alias("first_task"))
+    )
+    tasks = dict(plan.select("slice", "tasks").collect())
+    if not tasks:
         return 0
-    files_of_slice = F.map_from_arrays(F.lit(list(plan)), F.lit(list(plan.values())))[slice_name]
-    input_piece = F.xxhash64("_metadata.file_name", "_metadata.file_block_start")
-    rows = lake.read(EVENTS).where(slice_name.isin(*plan)).withColumn("file_no", F.pmod(input_piece, files_of_slice))
-    lake.rewrite_partitions(EVENTS, rows, lambda saved: saved.repartition(sum(plan.values()), slice_name, "file_no"))
-    return len(plan)
+    turn = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
+    rows = (
+        lake.read(EVENTS)
+        .where(slice_name.isin(*tasks))
+        .withColumns({"slice": slice_name, "turn": turn})
+        .join(F.broadcast(plan), "slice")
+        .select(*EVENTS.schema.names, (F.col("first_task") + F.pmod("turn", "tasks")).cast("int").alias("task"))
+    )
+    lake.rewrite_partitions(EVENTS, rows, lambda saved: saved.repartitionById(sum(tasks.values()), "task"))
+    return len(tasks)

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, detected_at > lag(detected_at) OVER (PARTITION BY src_ip ORDER BY detected_at) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+        detected_at > lag(detected_at) OVER (PARTITION BY src_ip ORDER BY detected_at) + INTERVAL 30 MINUTE AS opens
     FROM {{attributable_alerts}}
 )
 SELECT src_ip, min(detected_at) AS started_at, max(detected_at) AS ended_at, count(*) AS alert_count,

@@ -5,4 +5,6 @@ WITH RECURSIVE links AS (
     SELECT src_ip, src_ip FROM links GROUP BY src_ip HAVING src_ip = min(other)
     UNION SELECT other, label FROM labels JOIN links USING (src_ip) WHERE label < other
 )
-SELECT src_ip, min(label) AS campaign, count(*) OVER (PARTITION BY campaign) AS campaign_size FROM labels GROUP BY src_ip
+SELECT src_ip, min(label) AS campaign, count(*) OVER (PARTITION BY campaign) AS campaign_size
+FROM labels
+GROUP BY src_ip

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY src_ip, dst_ip, dst_port ORDER BY event_ts) AS gap
+    SELECT *, epoch_us(event_ts)
+        - lag(epoch_us(event_ts)) OVER (PARTITION BY src_ip, dst_ip, dst_port ORDER BY event_ts) AS gap
     FROM (SELECT DISTINCT src_ip, dst_ip, dst_port, event_ts FROM {{addressed_connections}})
 )
 SELECT src_ip, dst_ip, dst_port, count(*) AS connections, min(event_ts) AS first_seen, max(event_ts) AS last_seen,

@@ -1,7 +1,9 @@
 WITH RECURSIVE edges AS (
-    SELECT DISTINCT src_ip, dst_ip FROM security_events WHERE source = 'firewall' AND outcome = 'allow' AND src_ip <> dst_ip
+    SELECT DISTINCT src_ip, dst_ip FROM security_events
+    WHERE source = 'firewall' AND outcome = 'allow' AND src_ip <> dst_ip
 ), nodes AS (
-    SELECT address, count(*) FILTER (NOT calls) AS in_degree, count(*) FILTER (calls) AS out_degree, count(*) OVER () AS n
+    SELECT address, count(*) FILTER (NOT calls) AS in_degree, count(*) FILTER (calls) AS out_degree,
+        count(*) OVER () AS n
     FROM (SELECT unnest([src_ip, dst_ip]) AS address, unnest([true, false]) AS calls FROM edges)
     GROUP BY address
 ), scores(step, address, score, out_degree) AS (

@@ -1,6 +1,7 @@
 -- The rows of a relation `raw` with their raw_json parsed and validated.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(raw_json) AND regexp_matches(raw_json, '^\s*\{') THEN raw_json END::JSON AS j FROM raw
+    SELECT *, CASE WHEN json_valid(raw_json) AND regexp_matches(raw_json, '^\s*\{') THEN raw_json END::JSON AS j
+    FROM raw
 ), fields AS (
     SELECT * EXCLUDE (j),
         j ->> 'event_id' AS event_id,

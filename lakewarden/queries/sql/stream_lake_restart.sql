@@ -29,7 +29,8 @@ WITH messages AS (
     SELECT run_no, 'alerts_sqli' FROM valid WHERE source = 'web' AND regexp_matches(http_path, {{injection_pattern}})
 ), listed AS (
     SELECT run_no::INT AS run_no,
-        unnest(['raw_events', 'quarantine', 'events', 'alerts_bruteforce', 'alerts_portscan', 'alerts_sqli']) AS table_name
+        unnest(['raw_events', 'quarantine', 'events', 'alerts_bruteforce', 'alerts_portscan', 'alerts_sqli'])
+            AS table_name
     FROM range(1, 4) AS runs(run_no)
 )
 SELECT run_no, table_name, count(written.run_no) AS row_count

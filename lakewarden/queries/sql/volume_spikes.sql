@@ -1,5 +1,7 @@
 WITH hourly AS (
-    SELECT source, date_trunc('hour', event_ts) AS hour_start, count(*) AS event_count FROM {{dedup_events}} GROUP BY ALL
+    SELECT source, date_trunc('hour', event_ts) AS hour_start, count(*) AS event_count
+    FROM {{dedup_events}}
+    GROUP BY ALL
 ), history AS (
     SELECT own.* EXCLUDE (back), coalesce(past.event_count, 0) AS earlier
     FROM (SELECT *, unnest(range(1, 25)) AS back FROM hourly) AS own

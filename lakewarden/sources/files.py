@@ -22,9 +22,11 @@ class SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._file_system.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file at the path."""
         return self.exists() and self._file_system.getFileStatus(self._path).isFile()
 
     def is_mounted(self) -> bool:
@@ -43,6 +45,7 @@ class SharedPath:
             return reader.getRowGroups().size()
 
     def make_folder(self) -> None:
+        """Create the folder and any missing parents."""
         self._file_system.mkdirs(self._path)
 
     def children(self) -> list["SharedPath"]:
@@ -61,6 +64,7 @@ class SharedPath:
             stream.write(text.encode())
 
     def move_to(self, target: "SharedPath") -> None:
+        """Give the file or folder a new path."""
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 

@@ -9,6 +9,7 @@ from lakewarden import schemas
 from lakewarden.settings import DEFAULT_TOPIC, Settings
 from lakewarden.sources.files import SharedPath, spread_single_file
 
+_KAFKA_FORMAT = "kafka"
 # The Kafka connector's column names, and ours.
 _KAFKA_COLUMNS = {
     "key": "msg_key",
@@ -19,11 +20,6 @@ _KAFKA_COLUMNS = {
 }
 
 
-def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """Rows of the Kafka connector as messages."""
-    return rows.withColumnsRenamed(_KAFKA_COLUMNS).select(*schemas.MESSAGE.names)
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector on the class path."""
@@ -58,12 +54,13 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the oldest on."""
-        return from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options()).load())
+        rows = spark.readStream.format(_KAFKA_FORMAT).options(**self.read_options()).load()
+        return rows.withColumnsRenamed(_KAFKA_COLUMNS).select(*schemas.MESSAGE.names)
 
     def publish(self, messages: DataFrame) -> None:
         """Send keys and values to the broker."""
         rows = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        rows.write.format("kafka").options(**self.write_options()).save()
+        rows.write.format(_KAFKA_FORMAT).options(**self.write_options()).save()
 
 
 @dataclass(frozen=True)

@@ -24,8 +24,8 @@ def drop_redeliveries(events: DataFrame, horizon: timedelta = DEFAULT_RULES.dedu
     """Pass on one copy of each id within the horizon. Of copies in one batch, any may be the one.
 
     Spark's operator shuffles every copy to its id's task. So that a flood of one id cannot stall
-    that task, copies that are read together are first cut down to the newest, which is never the
-    only one to be late.
+    that task, copies that are read together are first cut down to the newest. If that one is too late
+    to be kept, so were the others.
     """
 
     def newest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,11 +41,12 @@ def drop_redeliveries(events: DataFrame, horizon: timedelta = DEFAULT_RULES.dedu
 class EventTableWriter:
     """Appends each id's first arrival to the event table, one micro-batch at a time.
 
-    It keeps the time rules of `drop_redeliveries`: the frontier trails the newest event time by the
-    horizon, rows at or behind it are dropped, and an id is forgotten once the frontier is a horizon
-    past its event. That operator cannot serve here, because it keeps whichever copy leaves the
-    shuffle first, and the table must hold the same row that a replay would. Plain batch appends
-    also leave the table open to merges, backfills and compaction, which a file sink's log would hide.
+    A frontier trails the newest event time by the horizon. Rows at or behind it are dropped, and an
+    id is forgotten once the frontier is a horizon past its newest copy.
+
+    `drop_redeliveries` cannot serve here, because it keeps whichever copy leaves the shuffle first,
+    and the table must hold the same row that a replay would. Plain batch appends also leave the table
+    open to merges, backfills and compaction, which a file sink's log would hide.
     """
 
     def __init__(self, outputs: Outputs, horizon: timedelta):
@@ -58,13 +59,12 @@ class EventTableWriter:
     def __call__(self, valid: DataFrame, batch_id: int) -> None:
         seen, frontier = self._seen_ids.before(batch_id)
         with cached(first_messages(valid.where(F.unix_micros("event_ts") > frontier))) as firsts:
-            fresh = firsts.join(seen, "event_id", "left_anti")
-            self._append(with_event_date(fresh), batch_id)
+            self._append(with_event_date(firsts.join(seen, "event_id", "left_anti")), batch_id)
 
             # Like a watermark, the frontier moves in whole milliseconds.
             moved = F.unix_millis(F.max("newest_copy_ts")) * 1000 - self._horizon
             frontier = firsts.agg(F.greatest(moved, F.lit(frontier))).first()[0]
-            added = fresh.select("event_id", (F.unix_micros("event_ts") + self._horizon).alias("expires_at"))
+            added = firsts.select("event_id", (F.unix_micros("newest_copy_ts") + self._horizon).alias("expires_at"))
             self._seen_ids.save(batch_id, added.unionByName(seen).where(F.col("expires_at") > frontier), frontier)
 
     def _append(self, events: DataFrame, batch_id: int) -> None:

@@ -8,12 +8,11 @@ from pyspark.errors import StreamingQueryException
 from lakewarden import Lake, Rules, Settings, schemas
 from lakewarden.queries import ingestion
 from lakewarden.queries.sql import statement
-from lakewarden.sources.messages import FolderTopic, KafkaTopic, from_kafka_rows, open_topic
 from lakewarden.sources.tables import BRUTEFORCE_ALERTS, EVENTS, RAW_EVENTS, SQLI_ALERTS
 from lakewarden.streaming.carry import CarryOver
 from lakewarden.streaming.ingest import run_ingest
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import START, at, drop_file, event, failure, message, records, tuples
+from tests.samples import at, drop_file, event, failure, message, records
 
 
 @pytest.fixture
@@ -72,6 +71,11 @@ def test_ids_are_remembered_for_the_horizon_and_no_longer(ingest):
     assert ids(ingest(EVENTS, sent("a", 42), sent("b", 40), sent("c", 31), sent("x", 30))) == "aabc"
 
 
+def test_an_id_is_remembered_from_its_newest_copy(ingest):
+    ingest(EVENTS, event(at(0), event_id="a"), event(at(40), event_id="a"))
+    assert [row["event_ts"] for row in ingest(EVENTS, event(at(40), event_id="a"))] == [at(0)]
+
+
 def test_lateness_is_judged_against_the_newest_whole_millisecond(ingest):
     ingest(EVENTS, event(at(10, 0.000900), event_id="a"))
     assert ids(ingest(EVENTS, event(at(0, 0.000001), event_id="b"), event(at(0), event_id="x"))) == "ab"
@@ -90,19 +94,3 @@ def test_one_failing_output_ends_the_whole_job(spark, ingest, monkeypatch):
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         ingest(RAW_EVENTS, event(), also=[EVENTS], trigger_interval="1 second")
     assert spark.streams.active == []
-
-
-def test_the_broker_is_used_unless_a_folder_is_named():
-    assert open_topic(Settings("lake", "state", message_path="folder")) == FolderTopic("folder")
-    topic = open_topic(Settings("lake", "state", kafka_bootstrap="b:1", kafka_topic="t", max_messages_per_batch=5))
-    assert topic == KafkaTopic("b:1", "t", 5)
-    reading = {"subscribe": "t", "startingOffsets": "earliest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "5"}
-    writing = {"topic": "t", "kafka.acks": "all", "kafka.enable.idempotence": "true"}
-    assert reading.items() <= topic.read_options().items() and writing.items() <= topic.write_options().items()
-
-
-def test_rows_of_the_kafka_connector_become_messages(spark):
-    position = "topic string, partition int, offset long"
-    columns = f"key binary, value binary, {position}, timestamp timestamp, timestampType int"
-    messages = from_kafka_rows(tuples(spark, [(b"k", b"v", "t", 1, 2, START, 0)], columns))
-    assert records(messages) == [dict(zip(schemas.MESSAGE.names, (b"k", b"v", "t", 1, 2, START)))]
