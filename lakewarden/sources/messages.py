@@ -60,7 +60,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send keys and values to the broker."""
         rows = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        rows.write.format(_KAFKA_FORMAT).options(**self.write_options()).save()
+        rows.write.format(_KAFKA_FORMAT).options(**self.write_options()).mode("append").save()
 
 
 @dataclass(frozen=True)
