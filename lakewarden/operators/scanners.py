@@ -57,7 +57,9 @@ def similar_scanners(events: DataFrame, min_jaccard: float = 0.7, rules: Rules =
 
 def _band_buckets(sets: DataFrame) -> DataFrame:
     """One `bucket` per set and band: a hash of the band's least port hashes."""
-    ports = sets.select("set_id", F.explode("ports").alias("port"))
+    # The sets are small on disk, but every port is hashed some hundred times.
+    spread = sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "set_id")
+    ports = spread.select("set_id", F.explode("ports").alias("port"))
     least = (F.min(F.xxhash64("band", F.lit(number), "port")) for number in range(_HASHES_PER_BAND))
     return (
         ports.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))

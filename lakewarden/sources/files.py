@@ -74,7 +74,7 @@ class SharedPath:
 
 
 def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of one Parquet file whose few row groups would leave most cores idle.
+    """Deal out the rows of one Parquet file whose few row groups would leave half the cores or more idle.
 
     Spark cannot split a row group. The shuffle pays only where the work per row is costly, as JSON
     is. Folders, and files with enough row groups, are left as they are.
@@ -82,4 +82,4 @@ def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     file = SharedPath(spark, path)
     tasks = min(spark.sparkContext.defaultParallelism, file.file_bytes() // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and 2 * file.row_groups() < tasks else rows
+    return rows.repartition(tasks) if tasks > 1 and 2 * file.row_groups() <= tasks else rows

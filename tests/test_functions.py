@@ -1,4 +1,4 @@
-"""Column expressions, against known answers and Python's standard library."""
+"""Column expressions, against known answers and Python's standard library. The attack paths are made up."""
 
 import ipaddress
 from itertools import product

@@ -1,18 +1,20 @@
 """The main streaming job: late rows, open windows, restarts and failures."""
 
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakewarden import Lake, Rules, Settings, schemas
+from lakewarden.operators.drift import schema_drift
 from lakewarden.queries import ingestion
 from lakewarden.queries.sql import statement
-from lakewarden.sources.tables import BRUTEFORCE_ALERTS, EVENTS, RAW_EVENTS, SQLI_ALERTS
+from lakewarden.sources.tables import BRUTEFORCE_ALERTS, EVENTS, QUARANTINE, RAW_EVENTS, SQLI_ALERTS
 from lakewarden.streaming.carry import CarryOver
 from lakewarden.streaming.ingest import run_ingest
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import at, drop_file, event, failure, message, records
+from tests.samples import at, drop_file, event, failure, message, payload, records
 
 
 @pytest.fixture
@@ -57,6 +59,24 @@ def test_a_window_counts_on_across_restarts_and_is_written_once_when_it_closes(i
     assert alerts_after(*[failure()] * 4) == [5]
 
 
+def test_no_hostile_message_stops_the_job(spark, tmp_path):
+    # Made up for the test: extreme times, sizes and nesting, and bytes that are no text.
+    good = payload(failure())
+    times = ["0000-01-01", "1582-10-10", "9999-12-31T23:59:59-18:00"]
+    passing = [json.dumps(good | {"event_id": time, "ts": time}) for time in times]
+    passing.append(json.dumps(good | {"source": "web", "http_path": '\\"\ud800' * 200_000 + "--"}))
+    failing = ['{"host":' + "[" * 50_000, '{"bytes":' + "9" * 50_000 + "}"]
+    failing.append(json.dumps(good | {"ts": "2025-01-01T00:00+99"}))
+    messages = [*map(message, passing + failing), message(None) | {"msg_value": b'{"\xff":"\xc3'}]
+    topic = drop_file(tmp_path / "topic", messages, schemas.MESSAGE)
+    settings = Settings(f"{tmp_path}/lake", f"{tmp_path}/state", topic, trigger_interval=None)
+
+    run_ingest(spark, settings)
+    lake = Lake.of(spark, settings)
+    assert [lake.read(table).count() for table in (RAW_EVENTS, EVENTS, QUARANTINE, SQLI_ALERTS)] == [8, 4, 4, 1]
+    assert schema_drift(lake.read(RAW_EVENTS)).where("json_key = 'ts'").first().messages == 5
+
+
 def test_injections_are_reported_however_late(ingest):
     assert len(ingest(SQLI_ALERTS, event(http_path="/a--"))) == 1
     assert len(ingest(SQLI_ALERTS, event(at(-10_000), http_path="/a--"))) == 2

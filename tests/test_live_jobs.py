@@ -14,10 +14,11 @@ from lakewarden.queries.sql import statement
 from lakewarden.streaming import live_tables
 from lakewarden.streaming.carry import CarryOver
 from lakewarden.streaming.in_order import InOrderJob
+from lakewarden.streaming.latency import measure_alert_latency
 from lakewarden.streaming.outputs import Outputs, await_all
 from lakewarden.streaming.sequence_rules import FailureStreaks
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import at, drop_file, event, failure, keyed, records, success
+from tests.samples import at, drop_file, event, failure, frame, keyed, message, records, success
 
 
 def arrivals(data_dir: str, delay: timedelta) -> list[dict]:
@@ -122,3 +123,11 @@ def test_latency_is_measured_for_every_alert_type(spark, small_dir):
     for row in measured.values():
         assert 0 < row["processing_p50_s"] <= row["latency_p50_s"] <= row["latency_p95_s"] <= row["latency_max_s"]
         assert row["messages_per_second"] > 0
+
+
+def test_a_window_waits_from_its_first_arrival_to_the_arrival_that_closes_it(spark):
+    burst = [failure(at(seconds=5), kafka_ts=at(seconds=7 + no)) for no in range(10)]
+    cannot_close = [failure(at(2, 59)), event(at(4)), "not a message", None]
+    messages = frame(spark, map(message, [*burst, *cannot_close, failure(at(3), kafka_ts=at(5))]), schemas.MESSAGE)
+    (row,) = records(measure_alert_latency(messages, portions=2))
+    assert (row["alert_type"], row["alerts"], row["window_wait_p50_s"]) == ("brute_force", 1, 5 * 60 - 7)
