@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.rows import union_all
-from lakewarden.sources.scratch import stored
+from lakewarden.sources.scratch import new_folder, stored
 
 # Keeping the hashes for a few steps lets a winning name go on spreading.
 _STEPS_PER_DRAW = 3
@@ -63,25 +63,28 @@ def earliest_reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Follow edges in order of their `time` from origins (`node`, `reached_at`), as far as they lead.
 
     Returns each node's earliest `reached_at` and fewest `hops`. A step follows only the nodes whose
-    time the previous step improved, and the search ends when there are none.
+    time the previous step improved, and the search ends when there are none. Each step stores just
+    those nodes, so once they are few Spark broadcasts them and the edges need no shuffle.
     """
-    reach = stored(origins.select("node", "reached_at", F.lit(0).alias("hops"), F.lit(0).alias("improved_in")), "reach")
+    spark, origins = edges.sparkSession, origins.select("node", "reached_at")
+    folder = new_folder(spark, "reach")
+
+    def record(improved: DataFrame, hops: int) -> DataFrame:
+        improved.write.parquet(f"{folder}/hops={hops}")
+        return spark.read.schema(origins.schema).parquet(f"{folder}/hops={hops}")
+
+    def recorded() -> DataFrame:
+        return spark.read.schema(f"{origins.schema.toDDL()}, hops int").parquet(folder)
+
     edges = stored(edges.distinct(), "timed-edges")
-    step = 0
-    while not (frontier := reach.where(F.col("improved_in") == step)).isEmpty():
-        step += 1
+    hops, frontier = 0, record(origins, 0)
+    while not frontier.isEmpty():
+        hops += 1
         followed = edges.join(frontier, (F.col("src") == F.col("node")) & (F.col("time") >= F.col("reached_at")))
-        offers = followed.select("dst", "time", F.lit(step), F.lit(step)).toDF(*reach.columns)
-        best = reach.unionByName(offers).groupBy("node")
-        reach = stored(
-            best.agg(
-                F.min("reached_at").alias("reached_at"),
-                F.min("hops").alias("hops"),
-                F.min(F.struct("reached_at", "improved_in")).improved_in.alias("improved_in"),
-            ),
-            "reach",
-        )
-    return reach.drop("improved_in")
+        offers = followed.select("dst", "time", F.lit(hops)).toDF("node", "reached_at", "hops")
+        best = recorded().unionByName(offers).groupBy("node").agg(F.min(F.struct("reached_at", "hops")).alias("best"))
+        frontier = record(best.where(F.col("best.hops") == hops).select("node", "best.reached_at"), hops)
+    return recorded().groupBy("node").agg(F.min("reached_at").alias("reached_at"), F.min("hops").alias("hops"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
