@@ -59,9 +59,13 @@ class SharedPath:
             return stream.readAllBytes().decode()
 
     def write_text(self, text: str) -> None:
+        """Create or replace a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or replace a small file."""
         with closing(self._file_system.create(self._path, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def move_to(self, target: "SharedPath") -> None:
         """Give the file or folder a new path."""
