@@ -31,10 +31,8 @@ def pack(
     Every row is placed once, repeated ones too, with its other columns; `sequence_id` and `offset` are replaced.
     Equal lengths are placed in the order of storage, and null counts as 0. A longer piece than `capacity` is an error.
     """
-    columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    length = F.zeroifnull("length").cast("long").alias("length")
-    numbered = pieces.select(F.monotonically_increasing_id().alias("item"), length, F.struct(*columns).alias("row"))
-    numbered = stored(numbered, "pieces")
+    item, length = F.monotonically_increasing_id().alias("item"), F.zeroifnull("length").cast("long").alias("length")
+    numbered = stored(pieces.drop("sequence_id", "offset").select(item, length, F.struct("*").alias("row")), "pieces")
 
     levels, items = [], numbered.select("item", "length")
     tasks = max(-(-numbered.count() // items_per_task), 1)

@@ -117,9 +117,11 @@ def _shared_tokens(sets: Ragged, is_right: np.ndarray | None) -> Ragged:
 
 
 def _leaves(shared: Ragged, sizes: np.ndarray) -> Level:
-    bits = min(shared.values.max(initial=0) + 1, _BITS_PER_TOKEN * shared.lengths.max())
+    tokens = shared.values.max(initial=0) + 1
+    bits = min(tokens, _BITS_PER_TOKEN * shared.lengths.max())
     words = max(min(-(-bits // 64), _MOST_BITMAP_WORDS // len(sizes)), 1)
-    bit = shared.values % (64 * words)
+    # A set's tokens have neighbouring numbers, which are shuffled so that unrelated sets do not fold onto each other.
+    bit = np.random.default_rng(0).permutation(tokens)[shared.values] % (64 * words)
     bitmap = np.zeros(len(sizes) * words, np.uint64)
     np.bitwise_or.at(bitmap, owners(shared.lengths) * words + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
     bitmap = bitmap.reshape(-1, words)

@@ -18,10 +18,10 @@ FROM normalised WINDOW copies AS (PARTITION BY text)
 
 NEAR_DUPLICATE_COMPONENTS_SQL = f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]
-    ) AS shingle
-    FROM ({_WORDS}) WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM ({_WORDS}))
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place < greatest(n - 4, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
