@@ -1,42 +1,38 @@
 """The exact self-join of documents on the Jaccard similarity of their word shingles, by signature trees.
 
 Documents with equal sets are one vertex from the start. The sets that can link at all are divided into blocks (see
-`prefix_blocks`). A block's sets form one signature tree, or, if they are too many for a task, several trees of bounded
-size. Spark pairs the trees whose size ranges allow a link, and each pair is traversed in its own task (see
-`signature_tree`). A task returns a count and a spanning forest of its links, never the links themselves.
+`prefix_blocks`). A block's sets form one or more trees, and each pair of trees that can hold a link is traversed in a
+task of its own (see `tree_pairs` and `signature_tree`). The links end as connected components.
 """
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.llm.corpus import broadcast_if_small, one_per_group, text_hash, whole_text
 from lakewarden.llm.prefix_blocks import SIGHTINGS, common_shingles, prefix_blocks, sight_common_shingles
-from lakewarden.llm.ragged import Ragged
 from lakewarden.llm.shingles import Likeness, shingle_sets
-from lakewarden.llm.signature_tree import SetJoin, overlaps
 from lakewarden.llm.tasks import map_slices
+from lakewarden.llm.tree_pairs import Traversal, link_forests
 from lakewarden.operators.graphs import connected_components
 from lakewarden.sources.scratch import stored
 
-# Each set weighs this much more than its shingles, which also bounds the number of small sets in a tree.
-_LOAD_PER_SET = 400
-
 
 def jaccard_join(
-    documents: DataFrame, likeness: Likeness = Likeness(), tree_load: int = 500_000, most_common: int = 1_000_000
+    documents: DataFrame,
+    likeness: Likeness = Likeness(),
+    count_links: bool = True,
+    tree_load: int = 500_000,
+    most_common: int = 1_000_000,
 ) -> DataFrame:
     """Per input row: `doc_id`, `n_shingles`, `component_id`, `n_links`, `text_hash`, and a `group` (null if alone).
 
     `component_id` is the least id that links lead to, and `n_links` counts the other rows that link with this one.
-    No link is lost: `tree_load`, the shingles per tree, and `most_common`, the length of the list of common shingles,
-    only divide the work. Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
+    Counting must decide every pair in a crowd of near copies. Without `count_links` there is no such column, and the
+    pairs of a crowd that is already connected are skipped. No link is lost: `tree_load`, the shingles per tree, and
+    `most_common`, the length of the list of common shingles, only divide the work. Shingles are compared by 64-bit
+    hashes and whole sets by 128-bit ones.
 
     Texts are compared whole, and a similarity equal to the threshold links. Null and wordless texts link with
     nothing. Repeated rows link with each other. A null id loses to every other. No rows give no rows.
@@ -46,13 +42,10 @@ def jaccard_join(
     sets = stored(_distinct_sets(profiles), "sets")
     blocks = prefix_blocks(texts.drop("doc_id"), common_shingles(profiles, most_common), likeness)
     members = stored(sets.join(blocks, "text_hash"), "block-members")
+    forests = link_forests(members, _member_texts(texts, members), Traversal(likeness, count_links), tree_load)
 
-    seats = _seats(members, likeness, tree_load).join(_member_texts(texts, members), "set")
-    traversed = seats.groupBy("block", "left", "right").applyInArrow(
-        _traversal(likeness), "set long, root long, links long"
-    )
-    classes = stored(_classes(sets, stored(traversed, "forests")), "classes")
-    return profiles.join(broadcast_if_small(classes), "digest", "left").select(
+    classes = stored(_classes(sets, forests), "classes")
+    joined = profiles.join(broadcast_if_small(classes), "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -60,11 +53,12 @@ def jaccard_join(
         "text_hash",
         "group",
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Keep one row, with all its columns, of each component of `jaccard_join`: the one with the least id, once."""
-    joined = jaccard_join(documents, likeness)
+    joined = jaccard_join(documents, likeness, count_links=False)
     return one_per_group(documents, joined.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
@@ -97,71 +91,6 @@ def _member_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     return fetched.select("set", "text").dropDuplicates(["set"]).join(members.select("set", "copies", "blocks"), "set")
 
 
-def _trees(members: DataFrame, likeness: Likeness, tree_load: int) -> DataFrame:
-    """The `tree` of each set in each `block`. A heavy block is split into bands of size, and a heavy band by hash."""
-    band = F.floor(F.log("n_shingles") / math.log(max(100 / likeness.percent, 1.1))).alias("band")
-    placed = members.select("set", "n_shingles", band, F.explode("blocks").alias("block"))
-    load = F.sum(F.col("n_shingles") + _LOAD_PER_SET).alias("load")
-    whole = Window.partitionBy("block")
-    bands = placed.groupBy("block", "band").agg(load, F.count("*").alias("sets")).select(
-        "block",
-        "band",
-        F.when(F.sum("load").over(whole) > tree_load, F.ceil(F.col("load") / tree_load)).alias("parts"),
-        F.sum("sets").over(whole).alias("sets"),
-    )
-    bands = stored(bands.where(F.col("sets") > 1), "bands")
-    tree = F.zeroifnull(F.shiftleft("band", 32) + F.pmod(F.xxhash64("set"), "parts")).alias("tree")
-    banded = placed.join(broadcast_if_small(bands), ["block", "band"])
-    return stored(banded.select("set", "n_shingles", "block", tree), "trees")
-
-
-def _seats(members: DataFrame, likeness: Likeness, tree_load: int) -> DataFrame:
-    """Each `set` with the pairs of trees (`block`, `left`, `right`) that it takes part in, and if it `is_right`."""
-    trees = _trees(members, likeness, tree_load)
-    roots = stored(trees.groupBy("block", "tree").agg(F.min("n_shingles"), F.max("n_shingles")), "roots")
-    pairs = roots.toDF("block", "left", "left_least", "left_most").join(
-        broadcast_if_small(roots).toDF("block", "right", "right_least", "right_most"), "block"
-    )
-    sizes_fit = 100 * F.least("left_most", "right_most") >= likeness.percent * F.greatest("left_least", "right_least")
-    pairs = pairs.where((F.col("left") <= F.col("right")) & sizes_fit).select("block", "left", "right")
-    visits = pairs.withColumn("tree", F.explode(F.array_distinct(F.array("left", "right"))))
-    is_right = (F.col("tree") != F.col("left")).alias("is_right")
-    return trees.join(visits, ["block", "tree"]).select("set", "block", "left", "right", is_right)
-
-
-def _traversal(likeness: Likeness) -> Callable[[pa.Table], pa.Table]:
-    def traverse(seated: pa.Table) -> pa.Table:
-        """For each linked `set` of a pair of trees, the `root` of its component there and the rows that it `links`."""
-        seated = pa.record_batch([column.combine_chunks() for column in seated.columns], seated.column_names)
-        is_right = seated["is_right"].to_numpy(zero_copy_only=False)
-        join = SetJoin(shingle_sets(seated["text"], likeness.words), is_right, likeness)
-        blocks = Ragged.from_arrow(seated["blocks"])
-        earlier = Ragged(pd.factorize(blocks.values)[0], blocks.lengths).where(blocks.values < seated["block"][0].as_py())
-
-        names, copies = seated["set"].to_numpy(), seated["copies"].to_numpy()
-        roots, links = np.arange(len(names)), np.zeros(len(names), np.int64)
-        for left, right in join.candidates():
-            # Two sets may meet in several blocks. Their link belongs to the first of those.
-            is_first = overlaps(earlier, left, right) == 0
-            left, right = join.verified(left[is_first], right[is_first])
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            roots = _united(roots, left, right)
-        return pa.table({"set": names, "root": names[roots], "links": links}).filter(links > 0)
-
-    return traverse
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each vertex's root after adding edges to a forest in which every vertex points at its root."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != (above := roots[roots])).any():
-            roots = above
-    return roots
-
-
 def _classes(sets: DataFrame, forests: DataFrame) -> DataFrame:
     """For the `digest` of each set that has copies or links: its `group`, `component_id` and `n_links`."""
     components = connected_components(forests.select("set", "root").toDF("src", "dst")).toDF("set", "group")

@@ -15,6 +15,7 @@ from lakewarden.llm.ragged import Ragged
 from lakewarden.llm.shingles import Likeness
 from lakewarden.llm.signature_tree import SetJoin
 from lakewarden.llm.statements import NEAR_DUPLICATE_COMPONENTS_SQL
+from lakewarden.llm.tree_pairs import Traversal
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, ids, prose, query, stored_table
 
@@ -46,12 +47,23 @@ def test_the_stored_documents_are_joined_as_by_brute_force(spark, small_dir):
     assert_same_rows(near_duplicate_components(spark, small_dir), expected)
 
 
-@pytest.mark.parametrize("division", [{"tree_load": 9000}, {"most_common": 0}])
+@pytest.mark.parametrize(
+    "division", [{"tree_load": 9000}, {"tree_load": 9000, "count_links": False}, {"most_common": 0}]
+)
 def test_how_the_work_is_divided_changes_no_link(spark, no_broadcasts, division):
     long_one = prose(7, 60_000)
     rows = documents(spark, [*ODD_TEXTS * 2, *hard_texts(), "X", " ".join(long_one), " ".join(long_one[9000:])])
     expected = query(NEAR_DUPLICATE_COMPONENTS_SQL, documents=rows.toArrow())
-    assert_same_rows(jaccard_join(rows, **division).drop("text_hash", "group"), expected)
+    joined = jaccard_join(rows, **division).drop("text_hash", "group")
+    assert_same_rows(joined, expected if division.get("count_links", True) else expected.drop_columns("n_links"))
+
+
+def test_a_crowd_of_near_copies_is_connected_at_linear_cost(spark, monkeypatch):
+    seated, over = [], Traversal.over
+    monkeypatch.setattr(Traversal, "over", lambda *given: seated.append(given[1].count()) or over(*given))
+    crowd = documents(spark, [" ".join([*prose(1, 100), str(number)]) for number in range(2000)])
+    assert jaccard_join(crowd, count_links=False, tree_load=25_000).where("component_id = 0").count() == 2000
+    assert sum(seated) <= 2 * 2000
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
