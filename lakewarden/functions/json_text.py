@@ -1,7 +1,8 @@
 """Strict reading of JSON text.
 
 Left to itself, `from_json` ignores whatever follows the first value, and takes a syntax error inside
-a field for a value of the wrong type. A corrupted message could then pass as an event.
+a field for a value of the wrong type. A corrupted message could then pass as an event. It also reads
+a number in a text field through a double, which can turn two ids into one.
 """
 
 from pyspark.sql import Column
@@ -11,6 +12,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FAULT = "_fault"
 
+# A value that is a number which the parser would not write back as it stands.
+_FRAGILE_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+|-0)(?=\s*+[,}\]])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def is_json_object(text: Column) -> Column:
     """Whether `text` is exactly one well-formed JSON object.
@@ -18,10 +23,13 @@ def is_json_object(text: Column) -> Column:
     The text is skimmed as the first of two array elements. The second holds the text's hash, and
     finding it proves that the parser got through to the end.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
-    expected = F.array(F.struct(F.lit(None).cast("long").alias("_seal")), F.struct(seal.alias("_seal")))
-    return F.from_json(sealed, "array<struct<_seal long>>", _STRICT).eqNullSafe(expected)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+
+    def is_sealed_pair(elements: Column) -> Column:
+        return F.isnotnull(F.get(elements, 0)) & (F.size(elements) == 2) & F.get(elements, 1)["_seal"].eqNullSafe(seal)
+
+    return F.exists(F.array(F.from_json(sealed, "array<struct<_seal string>>", _STRICT)), is_sealed_pair)
 
 
 def read_json_object(text: Column, schema: StructType) -> Column:
@@ -30,12 +38,39 @@ def read_json_object(text: Column, schema: StructType) -> Column:
     A wrongly typed field is null by itself. A text that parses without any fault, and whose only closing
     brace is its last character, needs no second look. Being a generator keeps filters from moving
     below the parser, where each would run it again.
+
+    In the rare text that has fragile numbers, these pass through the parser as strings, behind a mark.
     """
     with_fault = StructType([*schema, StructField(_FAULT, StringType())])
-    parsed = F.from_json(text, with_fault, {**_STRICT, "columnNameOfCorruptRecord": _FAULT})
+    mark = F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#"))
+
+    def parse(is_fragile: Column) -> Column:
+        source = F.when(is_fragile, _with_marked_numbers(text, mark, schema)).otherwise(text)
+        parsed = F.array(F.from_json(source, with_fault, {**_STRICT, "columnNameOfCorruptRecord": _FAULT}))
+        return F.transform(parsed, lambda row: F.when(is_fragile, _unmarked(row, mark, with_fault)).otherwise(row))[0]
 
     def well_formed(fields: Column) -> Column:
         closes_last = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
         return (fields[_FAULT].isNull() & closes_last) | is_json_object(text)
 
-    return F.explode_outer(F.filter(F.array(parsed), well_formed))
+    parsed = F.transform(F.array(text.rlike(rf"[:,\[]\s*+{_FRAGILE_NUMBER}")), parse)
+    return F.explode_outer(F.filter(parsed, well_formed))
+
+
+def _with_marked_numbers(text: Column, mark: Column, schema: StructType) -> Column:
+    """Each match starts where the last ended and skips whole strings, so no digits inside one are touched."""
+    number_keys = "|".join(field.name for field in schema if field.dataType != StringType())
+    zero_in_number_field = rf'"(?:{number_keys})"\s*+:\s*+-0(?![.eE])'
+    skipped = rf'(?:{zero_in_number_field}|{_STRING}|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+'
+    quoted = F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+    return F.regexp_replace(text, F.lit(rf"\G({skipped})({_FRAGILE_NUMBER})"), quoted)
+
+
+def _unmarked(row: Column, mark: Column, schema: StructType) -> Column:
+    marked_number = F.concat(F.lit('"?'), mark, F.lit(r'([-+.\deE]+)"?'))
+
+    def restored(field: StructField) -> Column:
+        value = row[field.name]
+        return F.regexp_replace(value, marked_number, F.lit("$1")) if field.dataType == StringType() else value
+
+    return F.struct(*(restored(field).alias(field.name) for field in schema))

@@ -75,6 +75,23 @@ def test_other_values_in_text_fields_become_their_json_text(raw):
     assert (row["event_id"], row["user_name"], row["host"], row["outcome"]) == ("7", "true", '["a"]', "1.5")
 
 
+def test_numbers_in_text_fields_keep_their_digits(raw):
+    numbers = ["1.10", "1e3", "-0", "-0.0E+07", "12345678901234567890.5", "12345678901234567891.5", "9" * 30]
+    rest = r'"user": "a\", 1.50]", "bytes": -0, "dst_port": 2.0, "http_status": 200'
+    texts = [f'{{"event_id" : {number} , "host": [{number},{{"a":{number}}}], {rest}}}' for number in numbers]
+    for number, row in zip(numbers, records(parsing.parse_messages(raw(*texts)))):
+        assert (row["event_id"], row["host"]) == (number, f'[{number},{{"a":{number}}}]')
+        assert (row["user_name"], row["bytes"], row["dst_port"], row["http_status"]) == ('a", 1.50]', 0, None, 200)
+
+
+def test_keys_that_the_parser_uses_itself_are_unknown_keys_like_any_other(raw):
+    values = {"string": "1", "integer": 1, "decimal": 1.5, "boolean": True, "null": None, "object": {}, "array": [1]}
+    texts = [changed(**{key: value}, extra={}) + "\n" for key in ("_seal", "_fault") for value in values.values()]
+    assert {row["rejection_reason"] for row in records(parsing.parse_messages(raw(*texts)))} == {None}
+    found = {(row.json_key, row.json_type) for row in schema_drift(raw(*texts)).where("messages = 1").collect()}
+    assert found == {(key, kind) for key in ("_seal", "_fault") for kind in values}
+
+
 def test_bytes_that_are_no_text_are_quarantined(spark):
     messages = frame(spark, [message(None) | {"msg_value": b"\xff\xfe\x00{"}], schemas.MESSAGE)
     parsed = parsing.parse_messages(parsing.raw_messages(messages, as_of=START))
