@@ -1,8 +1,8 @@
 """Judging source addresses by their behaviour. An address's own text is never a feature."""
 
+import math
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ _ANOMALY_COUNTS = (
     "web_errors",
 )
 _CLASSIFIER_COUNTS = (*_ANOMALY_COUNTS, "periods", "logins", "allowed", "web_requests", "injections")
-_DESCRIPTIONS_PER_TASK = 200_000
+# K-means stops when no mean moves further than this, or after so many steps.
+_MEANS_TOLERANCE, _MOST_STEPS = 0.005, 50
 
 
 def behaviour(events: DataFrame, **more_sums: Column) -> DataFrame:
@@ -105,14 +106,39 @@ def _cluster_counts(events: DataFrame) -> DataFrame:
 
 
 def _k_means(descriptions: DataFrame, clusters: int, seed: int) -> DataFrame:
-    size = descriptions.count()
-    if size <= clusters:
+    """Lloyd's algorithm. A step is one aggregation, of which only the means are fetched."""
+    if descriptions.count() <= clusters:
         return descriptions.withColumn("cluster_id", F.row_number().over(Window.orderBy("point")) - 1)
-    vectors = descriptions.withColumn("features", array_to_vector("point"))
-    # The start is sampled per partition, so partitions and their order must follow from the data alone.
-    arranged = vectors.repartition(size // _DESCRIPTIONS_PER_TASK + 1, "point").sortWithinPartitions("point")
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, weightCol="weight", predictionCol="cluster_id")
-    return model.fit(arranged).transform(vectors).drop("features")
+    means = _first_means(descriptions, clusters, seed)
+    for _ in range(_MOST_STEPS):
+        assigned = descriptions.withColumn("cluster_id", _nearest(means)["cluster_id"])
+        before, means = means, _cluster_means(assigned)
+        if max(math.dist(mean, before[cluster]) for cluster, mean in means.items()) <= _MEANS_TOLERANCE:
+            break
+    return assigned
+
+
+def _first_means(descriptions: DataFrame, clusters: int, seed: int) -> dict[int, list[float]]:
+    """K-means++, with each draw decided by hashes of the points, so that partitioning has no say in it.
+
+    Every point gets an exponential waiting time at a rate of its weight times its squared distance; the first wins.
+    """
+    means: dict[int, list[float]] = {}
+    for cluster in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(cluster), "point"), 12) + 0.5) / 2**52
+        rate = F.col("weight") * (_nearest(means)["square"] if means else 1)
+        means[cluster] = descriptions.orderBy(rate / F.log(uniform), "point").first().point
+    return means
+
+
+def _nearest(means: dict[int, list[float]]) -> Column:
+    """The `square` of a point's distance to the nearest mean, and that mean's `cluster_id`."""
+
+    def offer(cluster: int, mean: list[float]) -> str:
+        square = " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(mean))
+        return f"struct({square} AS square, {cluster} AS cluster_id)"
+
+    return F.expr(f"array_min(array({', '.join(offer(*entry) for entry in means.items())}))")
 
 
 def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, list[float]]]:

@@ -1,5 +1,6 @@
 """What the two classifiers share: the split by review time, and repeatable scoring."""
 
+import warnings
 from collections.abc import Callable
 from datetime import datetime
 
@@ -27,7 +28,7 @@ def with_scores(
     """Fit a logistic regression to the `label` of the training rows, and add `score` and `predicted` to `rows`.
 
     `with_features` adds the vector column `features` to either frame. Without examples of both labels
-    there is nothing to learn, and all rows get the smoothed base rate.
+    there is nothing to learn, so it warns and gives all rows the smoothed base rate.
     """
     examples, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < positives < examples:
@@ -38,5 +39,6 @@ def with_scores(
         # Rounded, so that the order in which partitions are summed does not show.
         score = F.round(vector_to_array("probability")[1], 6)
     else:
+        warnings.warn(f"{positives} of {examples} training labels are positive; every row gets one score", stacklevel=2)
         score = F.lit((positives + 1) / (examples + 3))
     return rows.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

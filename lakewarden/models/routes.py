@@ -7,23 +7,27 @@ from lakewarden.functions import kinds
 from lakewarden.sources.scratch import stored
 
 _VARIABLE = "{name}"
+_PLACE = ["root", "depth", "position", "build"]
 _WORD = r"[\p{L}\d]++"
 _NUMBER = r"/\d++(?=/|\z)"
 # It needs a digit or a file extension, so that a word such as "facade" is not taken for one.
 _HEX_ID = r"/(?=[a-fA-F-]*+[\d.])[\p{XDigit}-]{6,}+(?=[./]|\z)"
 
 
-def route_templates(events: DataFrame, min_clients: int = 3, max_fixed: int = 12, own_share: float = 0.25) -> DataFrame:
+def route_templates(
+    events: DataFrame, min_clients: int = 3, minor_share: float = 0.1, own_share: float = 0.25
+) -> DataFrame:
     """One row per learned template, with its traffic and whether it is a known route.
 
     Numbers and long hexadecimal ids are variables on sight. Any other segment is judged against its
     siblings: those of the same build, such as two words with a hyphen, at the same place under the
-    same first segment and depth. If they take over `max_fixed` values they are one variable, except
-    for a value that has `own_share` of their clients.
-    Query values are dropped and their names kept.
+    same first segment and depth. Only requests that were served teach, and each client has one vote per
+    place, shared among the values that it asked for. A place with `min_clients` voters is a variable if
+    half the votes go to values with under `minor_share` each, except for a value that has `own_share`.
+    All requests, served or not, are then matched to what was learned. Query values are dropped and their names kept.
 
     A template is known once `min_clients` addresses have had an answer other than an error from it.
-    Counting addresses, not requests, keeps one persistent scanner from establishing a route.
+    Counting addresses, not requests, keeps one persistent scanner from establishing or dissolving a route.
     """
     path = F.col("http_path")
     requests = events.where(kinds.web_request() & path.isNotNull())
@@ -36,7 +40,8 @@ def route_templates(events: DataFrame, min_clients: int = 3, max_fixed: int = 12
         F.min(path).alias("example_path"),
     )
     visits = stored(visits, "route-visits")
-    routes = _generalise(visits.groupBy("shape").agg(F.count("*").alias("clients")), max_fixed, own_share)
+    served = visits.where("served").select("shape", "src_ip")
+    routes = _routes(visits.select("shape").distinct(), _variable_places(served, min_clients, minor_share, own_share))
     return (
         visits.join(stored(routes, "routes"), "shape")
         .groupBy(F.concat("route", "query").alias("template"))
@@ -64,28 +69,40 @@ def _query_names(path: Column) -> Column:
     return F.when(F.size(names) > 0, F.concat(F.lit("?"), F.array_join(names, "&"))).otherwise("")
 
 
-def _generalise(shapes: DataFrame, max_fixed: int, own_share: float) -> DataFrame:
-    """Give each shape its `route`. The first segment always stays, so stray top-level paths stand out."""
-    place = ["root", "depth", "position", "build"]
+def _segments(rows: DataFrame) -> DataFrame:
+    """Each `segment` of each row's `shape`, with its place."""
     parts = F.split("shape", "/")
-    segments = shapes.select(
-        "*",
-        F.substring_index("shape", "/", 2).alias("root"),
-        F.size(parts).alias("depth"),
-        F.posexplode(parts).alias("position", "segment"),
-    )
-    segments = stored(segments.withColumn("build", F.regexp_replace("segment", _WORD, "w")), "route-segments")
-    values = segments.groupBy(*place, "segment").agg(F.sum("clients").alias("clients"))
-    crowded = (
-        values.groupBy(*place)
-        .agg(F.count("*").alias("siblings"), F.sum("clients").alias("all_clients"))
-        .where((F.col("siblings") > max_fixed) & (F.col("position") > 1))
-    )
-    variables = (
-        values.join(stored(crowded, "crowded-places"), place)
-        .where(F.col("clients") < F.col("all_clients") * own_share)
-        .select(*place, "segment", F.lit(_VARIABLE).alias("mask"))
+    root, depth = F.substring_index("shape", "/", 2).alias("root"), F.size(parts).alias("depth")
+    segments = rows.select("*", root, depth, F.posexplode(parts).alias("position", "segment"))
+    return segments.withColumn("build", F.regexp_replace("segment", _WORD, "w"))
+
+
+def _variable_places(served: DataFrame, min_clients: int, minor_share: float, own_share: float) -> DataFrame:
+    """The places that hold a variable, each with the few values that stay `fixed` there.
+
+    The first segment never does, so stray top-level paths stand out.
+    """
+    asked = _segments(served).where(F.col("position") > 1).select(*_PLACE, "segment", "src_ip").distinct()
+    asked = stored(asked, "route-segments")
+    voters = stored(asked.groupBy(*_PLACE, "src_ip").agg((1 / F.count("*")).alias("vote")), "route-voters")
+    places = voters.groupBy(*_PLACE).agg(F.count("*").alias("voters")).where(F.col("voters") >= min_clients)
+    votes = asked.join(voters, [*_PLACE, "src_ip"]).groupBy(*_PLACE, "segment").agg(F.sum("vote").alias("votes"))
+    # Rounded, so that the order in which votes are added does not decide a share that lies on a limit.
+    share = F.round(F.col("votes") / F.col("voters"), 9)
+    return (
+        votes.join(stored(places, "route-places"), _PLACE)
+        .groupBy(*_PLACE)
+        .agg(
+            F.sum(F.when(share < minor_share, F.col("votes") / F.col("voters"))).alias("minor"),
+            F.collect_list(F.when(share >= own_share, F.col("segment"))).alias("fixed"),
+        )
+        .where(F.round("minor", 9) >= 0.5)
     )
-    in_order = F.sort_array(F.collect_list(F.struct("position", F.coalesce("mask", "segment").alias("text"))))
-    masked = segments.join(stored(variables, "route-variables"), [*place, "segment"], "left")
+
+
+def _routes(shapes: DataFrame, variable_places: DataFrame) -> DataFrame:
+    """Give each shape its `route`."""
+    text = F.when(~F.array_contains("fixed", F.col("segment")), _VARIABLE).otherwise(F.col("segment"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", text.alias("text"))))
+    masked = _segments(shapes).join(stored(variable_places, "route-variables"), _PLACE, "left")
     return masked.groupBy("shape").agg(F.array_join(in_order.text, "/").alias("route"))

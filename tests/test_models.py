@@ -136,6 +136,16 @@ def test_routes_are_learned_and_a_lone_scanner_establishes_none(spark):
     }
 
 
+@pytest.mark.parametrize(("probes", "status"), [(8, 404), (1000, 404), (1000, 200)])
+def test_a_scanner_neither_dissolves_endpoints_nor_hides_among_them(spark, probes, status):
+    endpoints = [f"/api/{name}" for name in ("users", "orders", "items", "search", "login")]
+    probed = [f"/api/try{number}" for number in range(probes)]
+    visits = [event(http_path=path, http_status=200, src_ip=f"c{client}") for path in endpoints for client in range(50)]
+    templates = route_templates(frame(spark, visits + [event(http_path=path, http_status=status) for path in probed]))
+    known = {row.template: row.is_known for row in templates.collect()}
+    assert known == dict.fromkeys(endpoints, True) | dict.fromkeys(probed, False)
+
+
 def test_every_request_falls_under_exactly_one_template(spark, data_dir):
     templates = keyed(learning.request_path_templates(spark, data_dir), "template")
     requests = run_sql("FROM security_events WHERE source = 'web' AND http_path IS NOT NULL", data_dir)
