@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.rows import union_all
-from lakewarden.sources.scratch import new_folder, stored
+from lakewarden.sources.scratch import stored
 
 # Keeping the hashes for a few steps lets a winning name go on spreading.
 _STEPS_PER_DRAW = 3
 # PageRank steps that share one plan and one write.
 _STEPS_PER_SAVE = 5
+# Hops of the reachability search that do.
+_HOPS_PER_SAVE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,29 +64,24 @@ def _simple(edges: DataFrame) -> DataFrame:
 def earliest_reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Follow edges in order of their `time` from origins (`node`, `reached_at`), as far as they lead.
 
-    Returns each node's earliest `reached_at` and fewest `hops`. A step follows only the nodes whose
-    time the previous step improved, and the search ends when there are none. Each step stores just
-    those nodes, so once they are few Spark broadcasts them and the edges need no shuffle.
+    Returns each node's earliest `reached_at` and fewest `hops`. Several hops share one write. After it, every
+    edge is dropped whose end has been reached by the edge's time, since it can improve nothing; that includes all
+    edges just followed. So no hop looks at earlier ones, the edges only shrink, and the search ends without a cap.
     """
-    spark, origins = edges.sparkSession, origins.select("node", "reached_at")
-    folder = new_folder(spark, "reach")
-
-    def record(improved: DataFrame, hops: int) -> DataFrame:
-        improved.write.parquet(f"{folder}/hops={hops}")
-        return spark.read.schema(origins.schema).parquet(f"{folder}/hops={hops}")
-
-    def recorded() -> DataFrame:
-        return spark.read.schema(f"{origins.schema.toDDL()}, hops int").parquet(folder)
-
-    edges = stored(edges.distinct(), "timed-edges")
-    hops, frontier = 0, record(origins, 0)
+    frontier = stored(origins.select("node", "reached_at"), "origins")
+    edges, hops, saved = edges.select("src", "dst", "time"), 0, [frontier.withColumn("hops", F.lit(0))]
     while not frontier.isEmpty():
-        hops += 1
-        followed = edges.join(frontier, (F.col("src") == F.col("node")) & (F.col("time") >= F.col("reached_at")))
-        offers = followed.select("dst", "time", F.lit(hops)).toDF("node", "reached_at", "hops")
-        best = recorded().unionByName(offers).groupBy("node").agg(F.min(F.struct("reached_at", "hops")).alias("best"))
-        frontier = record(best.where(F.col("best.hops") == hops).select("node", "best.reached_at"), hops)
-    return recorded().groupBy("node").agg(F.min("reached_at").alias("reached_at"), F.min("hops").alias("hops"))
+        reached = saved[-1].groupBy(F.col("node").alias("end")).agg(F.min("reached_at").alias("by"))
+        spent = (F.col("dst") == F.col("end")) & (F.col("time") >= F.col("by"))
+        edges, steps = stored(edges.join(stored(reached, "reached"), spent, "left_anti"), "timed-edges"), []
+        for hops in range(hops + 1, hops + 1 + _HOPS_PER_SAVE):
+            usable = (F.col("src") == F.col("node")) & (F.col("time") >= F.col("reached_at"))
+            followed = edges.join(frontier, usable, "left_semi").where(F.isnotnull("dst"))
+            frontier = followed.groupBy(F.col("dst").alias("node")).agg(F.min("time").alias("reached_at"))
+            steps.append(frontier.withColumn("hops", F.lit(hops)))
+        saved.append(stored(union_all(steps), "reach"))
+        frontier = saved[-1].where(F.col("hops") == hops).drop("hops")
+    return union_all(saved).groupBy("node").agg(F.min("reached_at").alias("reached_at"), F.min("hops").alias("hops"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

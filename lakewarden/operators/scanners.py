@@ -21,9 +21,17 @@ def port_sets(events: DataFrame, min_ports: int) -> DataFrame:
 
 def similar_sets(sets: DataFrame, min_jaccard: float) -> DataFrame:
     """Pairs `set_a` < `set_b` of distinct port sets that reach the similarity, with its exact value."""
-    buckets = stored(_band_buckets(sets), "port-set-buckets")
-    matches = _tiled_join(buckets.toDF("bucket", "set_a"), buckets.toDF("bucket", "set_b"), "bucket", "set_b")
-    candidates = matches.where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+    signatures = stored(_signatures(sets), "port-set-signatures")
+    buckets = signatures.select("set_id", "signature", F.posexplode("signature").alias("band", "value")).select(
+        F.struct("band", "value").alias("bucket"), "set_id", F.slice("signature", 1, F.col("band")).alias("earlier")
+    )
+    shared_buckets = stored(buckets.groupBy("bucket").count().where(F.col("count") > 1), "shared-buckets")
+    buckets = stored(buckets.join(shared_buckets, "bucket", "left_semi"), "port-set-buckets")
+    sides = buckets.toDF("bucket", "set_a", "earlier_a"), buckets.toDF("bucket", "set_b", "earlier_b")
+    # A pair is taken only in the first band in which it agrees, so it comes once.
+    agreed_before = F.array_contains(F.zip_with("earlier_a", "earlier_b", lambda one, other: one == other), True)
+    matches = _tiled_join(*sides, "bucket").where((F.col("set_a") < F.col("set_b")) & ~agreed_before)
+    candidates = matches.select("set_a", "set_b")
 
     shared = F.col("shared_ports")
     return (
@@ -45,18 +53,18 @@ def similar_scanners(events: DataFrame, min_jaccard: float = 0.7, rules: Rules =
     scanners = stored(port_sets(events, rules.port_scan_threshold), "scanners")
     sets = stored(scanners.drop("src_ip").dropDuplicates(["set_id"]), "port-sets")
     equal = sets.select("set_id", "set_id", F.size("ports").cast("long"), F.lit(1.0))
-    set_pairs = similar_sets(sets, min_jaccard).union(equal)
+    set_pairs = stored(similar_sets(sets, min_jaccard).union(equal), "set-pairs")
 
     members = scanners.select("set_id", "src_ip")
-    pairs = _tiled_join(set_pairs, members.toDF("set_a", "one"), "set_a", "one")
-    pairs = _tiled_join(pairs, members.toDF("set_b", "other"), "set_b", "other")
+    pairs = stored(_tiled_join(set_pairs, members.toDF("set_a", "one"), "set_a"), "half-pairs")
+    pairs = _tiled_join(pairs, members.toDF("set_b", "other"), "set_b")
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("ip_a"), F.greatest("one", "other").alias("ip_b"), "shared_ports", "jaccard"
     )
 
 
-def _band_buckets(sets: DataFrame) -> DataFrame:
-    """One `bucket` per set and band: a hash of the band's least port hashes."""
+def _signatures(sets: DataFrame) -> DataFrame:
+    """Each set's `signature`: for every band in order, a hash of the band's least port hashes."""
     # The sets are small on disk, but every port is hashed some hundred times.
     spread = sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "set_id")
     ports = spread.select("set_id", F.explode("ports").alias("port"))
@@ -64,15 +72,29 @@ def _band_buckets(sets: DataFrame) -> DataFrame:
     return (
         ports.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
         .groupBy("set_id", "band")
-        .agg(F.xxhash64(*least).alias("bucket"))
-        .select("bucket", "set_id")
+        .agg(F.xxhash64(*least).alias("value"))
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list(F.struct("band", "value")))["value"].alias("signature"))
     )
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, key: str, member: str) -> DataFrame:
-    """An equi-join that deals a key's many right rows out in tiles, each joined by a task of its own."""
-    tiles = right.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("tiles")).where(F.col("tiles") > 1)
-    count = F.coalesce("tiles", F.lit(1))
-    left = left.join(tiles, key, "left").withColumn("tile", F.explode(F.sequence(F.lit(0), count - 1))).drop("tiles")
-    right = right.join(tiles, key, "left").withColumn("tile", F.pmod(F.xxhash64(member), count)).drop("tiles")
-    return left.join(right, [key, "tile"]).drop("tile")
+def _tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An equi-join of stored rows that cuts a crowded key's pairs into square tiles, and spreads those over all tasks.
+
+    The number of tasks is fixed, because Spark would judge it by the few rows that go in and not by the pairs.
+    """
+
+    def tile_counts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias(name))
+
+    grids = tile_counts(left, "rows").join(tile_counts(right, "columns"), key)
+    grids = stored(grids.where(F.col("rows") * F.col("columns") > 1), "crowded-keys")
+    tile, tasks = [key, "row", "column"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = side.join(grids, key, "left").fillna(1, ["rows", "columns"])
+        across = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        placed = sized.select(*side.columns, F.pmod(F.xxhash64(*side.columns), f"{own}s").alias(own), across)
+        return placed.repartition(tasks, *tile).hint("merge")
+
+    return tiled(left, "row", "column").join(tiled(right, "column", "row"), tile).drop("row", "column")

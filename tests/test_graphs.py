@@ -5,6 +5,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewarden.operators import scanners
 from lakewarden.operators.graphs import connected_components, earliest_reach, page_rank
@@ -33,6 +34,13 @@ def test_the_earliest_chain_and_the_shortest_may_differ(spark):
     assert sorted(map(tuple, reach.collect())) == [("a", 10, 1), ("b", 10, 1), ("c", 20, 3), ("o", 10, 0)]
 
 
+def test_a_long_chain_with_cycles_is_followed_to_its_end(spark):
+    edges = [(node, node + step, 10 + node // 3) for node in range(21) for step in (1, 0, -1) if node + step >= 0]
+    origins = tuples(spark, [(0, 10)], "node long, reached_at long")
+    reach = earliest_reach(origins, tuples(spark, edges, "src long, dst long, time long"))
+    assert sorted(map(tuple, reach.collect())) == [(node, 10 + max(node - 1, 0) // 3, node) for node in range(22)]
+
+
 def test_page_rank_equals_plain_power_iteration(spark):
     random = Random(3)
     edges = sorted({(random.randrange(12), random.randrange(4, 16)) for _ in range(35)})
@@ -64,3 +72,9 @@ def test_a_crowd_of_scanners_is_paired_whole_when_split_into_tiles(spark, monkey
     port_sets = crowd | {"unlike": range(25, 65), "too few": range(19)}
     events = frame(spark, [probe(port, src_ip=address) for address, ports in port_sets.items() for port in ports])
     assert set(keyed(scanners.similar_scanners(events), "ip_a", "ip_b")) == set(combinations(crowd, 2))
+
+
+def test_the_pairs_of_thousands_of_equal_scanners_are_made_in_many_tasks(spark):
+    events = frame(spark, [probe(port, src_ip=f"s{number}") for number in range(3000) for port in range(20)])
+    per_task = dict(scanners.similar_scanners(events).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == math.comb(3000, 2) and max(per_task) < sum(per_task) / 3
