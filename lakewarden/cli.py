@@ -7,25 +7,27 @@ import argparse
 import inspect
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakewarden import schemas
 from lakewarden.functions.times import utc
 from lakewarden.operators.alerts import stage_alerts
 from lakewarden.operators.audits import unstored_events
 from lakewarden.operators.parsing import accepted, encode_messages, parse_messages
-from lakewarden.plans import dashboard, event_table, marts, refresh, replay, reputation_list
+from lakewarden.plans import dashboard, event_table, marts, refresh, replay, reputation_list, retention, whole_system
 from lakewarden.queries.catalog import all_queries
 from lakewarden.session import build_session
 from lakewarden.settings import Settings
 from lakewarden.sources import tables
 from lakewarden.sources.lake import Lake
 from lakewarden.sources.messages import open_topic
-from lakewarden.sources.scratch import cached
-from lakewarden.streaming.ingest import run_ingest
+from lakewarden.sources.scratch import cached, releasing
+from lakewarden.streaming.clean_events import SKIPPED_EVENTS
+from lakewarden.streaming.ingest import run_ingest, run_publisher
 from lakewarden.streaming.monitors import MONITORS, run_monitors
 
 _SHOWN_ROWS = 50
@@ -34,7 +36,16 @@ _OUTPUT_HELP = "a new folder for the whole result; otherwise its first rows are
 
 def _publish(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
     """Publish a Parquet table of log records to the topic."""
-    open_topic(settings).publish(encode_messages(lake.spark.read.schema(schemas.RECORD).parquet(args.records)))
+    if args.follow:
+        run_publisher(lake.spark, replace(settings, trigger_interval=None) if args.once else settings, args.records)
+    else:
+        open_topic(settings).publish(encode_messages(lake.spark.read.schema(schemas.RECORD).parquet(args.records)))
+
+
+def _run(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
+    """Publish a Parquet table of log records, ingest them, and build and test the marts."""
+    whole_system.run_whole_system(lake.spark.read.schema(schemas.RECORD).parquet(args.records), settings)
+    _show(whole_system.system_report(lake).where("section <> 'risk'").orderBy("section", "label"))
 
 
 def _ingest(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
@@ -61,7 +72,7 @@ def _refresh(lake: Lake, settings: Settings, args: argparse.Namespace) -> int:
     if outcomes["checks"] == marts.FAILED:
         _show(lake.read(refresh.CHECK_RESULTS).where("NOT passed"))
     if outcomes["report"] == marts.PASSED:
-        _show(lake.read(refresh.CRITICAL_ALERTS).orderBy("detected_at", ascending=False))
+        _list(lake.read(refresh.CRITICAL_ALERTS).orderBy("detected_at", ascending=False))
     return status
 
 
@@ -75,7 +86,7 @@ def _dashboard(lake: Lake, *_: object) -> None:
 
 def _sql(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
     """Run a Spark SQL query on the ingested tables, staging views and marts, by their names."""
-    lake.expose([*tables.INGEST_TABLES, *tables.MARTS])
+    lake.expose([*tables.INGEST_TABLES, SKIPPED_EVENTS, *tables.MARTS])
     marts.expose_views(stage_alerts(marts.stored_alerts(lake)))
     _deliver(lake.spark.sql(args.statement), args.output)
 
@@ -102,7 +113,7 @@ def _reconcile(lake: Lake, *_: object) -> int:
     """List the dates on which the event table lacks events that the raw table has."""
     valid = accepted(parse_messages(lake.require(tables.RAW_EVENTS)))
     with cached(unstored_events(valid, lake.read(tables.EVENTS)).where("missing_ids > 0")) as incomplete:
-        _show(incomplete.orderBy("event_date", "source"))
+        _list(incomplete.orderBy("event_date", "source"))
         return int(not incomplete.isEmpty())
 
 
@@ -123,6 +134,12 @@ def _compact(lake: Lake, *_: object) -> None:
     print(f"slices compacted: {event_table.compact_events(lake)}")
 
 
+def _expire(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
+    """Take old events out of the event table, except those of critical attackers, and keep their daily totals."""
+    alerts = lake.require(tables.BRUTEFORCE_ALERTS)
+    print(f"events expired: {retention.expire_events(lake, alerts, args.as_of, timedelta(days=args.days))}")
+
+
 def _report(results: Sequence[NamedTuple]) -> int:
     for result in results:
         _print(result)
@@ -137,6 +154,12 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=80)
 
 
+def _list(rows: DataFrame) -> None:
+    """Print every row as a line of JSON, fetching one partition at a time."""
+    for (line,) in rows.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(line)
+
+
 def _show_inventory(lake: Lake, listed: Iterable[tables.Table]) -> None:
     _show(replay.inventory(lake, listed).orderBy("table_name", "label"))
 
@@ -157,7 +180,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    job(_publish).add_argument("records", help="path of the records")
+    publish = job(_publish)
+    publish.add_argument("records", help="path of the records")
+    publish.add_argument("--follow", action="store_true", help="keep publishing new files, from a checkpoint")
+    publish.add_argument("--once", action="store_true", help="with --follow, stop after the backlog")
+    job(_run).add_argument("records", help="path of the records")
     job(_ingest).add_argument("--once", action="store_true", help="stop after the backlog")
     monitor = job(_monitor)
     monitor.add_argument("jobs", nargs="+", choices=list(MONITORS))
@@ -175,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     job(_backfill).add_argument("dates", nargs="+", type=date.fromisoformat, help="UTC dates, as YYYY-MM-DD")
     job(_recover)
     job(_compact)
+    expire = job(_expire)
+    expire.add_argument("--days", type=int, default=retention.DEFAULT_RETENTION.days, help="how long events stay")
+    expire.add_argument("--as-of", type=utc, help="an ISO 8601 time to use instead of now")
 
     commands.add_parser("queries", help="List the queries.")
     query = commands.add_parser("query", help="Run one query on a folder of extracts.")
@@ -194,10 +224,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "query":
         query = all_queries().get(args.name) or parser.error(f"no query named {args.name!r}; see `lakewarden queries`")
-        _deliver(query(build_session(f"lakewarden {args.name}"), args.data_dir), args.output)
+        spark = build_session(f"lakewarden {args.name}")
+        with releasing(spark):
+            _deliver(query(spark, args.data_dir), args.output)
         return 0
     try:
         settings = Settings.from_env()
     except ValueError as error:
         parser.error(str(error))
-    return args.run(Lake.of(build_session(f"lakewarden {args.command}"), settings), settings, args) or 0
+    spark = build_session(f"lakewarden {args.command}", table_format=settings.table_format)
+    with releasing(spark):
+        return args.run(Lake.of(spark, settings), settings, args) or 0

@@ -1,12 +1,15 @@
-"""Small helpers for sets, unions, costly columns and constant rows."""
+"""Small helpers for sets, keys, unions, costly columns and constant rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The most 64-bit words that a Bloom filter has. Up to 30 million keys, under 4% of all others pass it.
+_FILTER_WORDS = 1 << 22
+
 
 def sorted_set(values: Column | str) -> Column:
     """Aggregate: the distinct non-null values of a group, in order."""
@@ -33,6 +36,31 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key in the given order.
+
+    Spark applies a limit on a row number before the shuffle too (a partial `WindowGroupLimit`), so
+    a key with very many copies sends one row per input partition.
+    """
+    numbered = rows.withColumn("copy_no", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    return numbered.where(F.col("copy_no") == 1).drop("copy_no")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key is in `wanted`, and a few others, without shuffling `rows`.
+
+    The wanted keys are broadcast as a Bloom filter, whose size is bounded however many they are. This thins
+    a large table before an exact join with a batch.
+    """
+    hashed = F.xxhash64(*key)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == words["_word"]) & (words["_bits"].bitwiseAND(mask) == mask), "semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included."""
     return reduce(DataFrame.unionByName, frames)

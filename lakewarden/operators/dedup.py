@@ -2,20 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden import schemas
-
-
-def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in the given order.
-
-    Spark applies a limit on a row number before the shuffle too (a partial `WindowGroupLimit`), so
-    a key with very many copies sends one row per input partition.
-    """
-    numbered = rows.withColumn("copy_no", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    return numbered.where(F.col("copy_no") == 1).drop("copy_no")
+from lakewarden.functions.rows import first_per_key
+from lakewarden.sources.scratch import stored
 
 
 def first_arrivals(events: DataFrame, needed: Sequence[str] = tuple(schemas.EVENT.names)) -> DataFrame:
@@ -26,22 +18,34 @@ def first_arrivals(events: DataFrame, needed: Sequence[str] = tuple(schemas.EVEN
     """
     names = schemas.EVENT.names
     compared = names[1 : 1 + max(map(names.index, needed))]
-    return first_per_key(events, "event_id", ["kafka_ts", *compared]).select(*needed)
+    return first_per_key(events, ["event_id"], ["kafka_ts", *compared]).select(*needed)
+
+
+def with_tie_breaker(archive: DataFrame) -> DataFrame:
+    """Add `tied_json`: the raw text where different texts share an arrival time and position, else null.
+
+    Such ties are rare, so finding them first spares `first_messages` from shuffling the text of every message.
+    """
+    place, text = F.xxhash64("kafka_ts", *schemas.POSITION_COLUMNS), F.xxhash64("raw_json")
+    places = archive.groupBy(place.alias("tied_place")).agg((F.min(text) != F.max(text)).alias("is_tied"))
+    tied = stored(places.where("is_tied"), "tied-positions")
+    marked = archive.join(tied, place == F.col("tied_place"), "left")
+    return marked.select(*archive.columns, F.when(F.col("is_tied"), F.col("raw_json")).alias("tied_json"))
 
 
-def first_messages(valid: DataFrame) -> DataFrame:
-    """Each event id's first message as an event, with `newest_copy_ts`, the id's greatest event time.
+def first_messages(valid: DataFrame, *also_by: str) -> DataFrame:
+    """Each event id's first message as an event, with its number of `copies` and their greatest `newest_copy_ts`.
 
-    First means by arrival time, then broker position. An archive can hold a position twice; the raw
-    text, if the caller kept it, and the content then decide.
+    First means by arrival time, then broker position. An archive can hold a position twice; the raw text,
+    if the caller kept it or `tied_json`, and the content then decide. Rows that differ in `also_by` are no copies.
     """
-    order = ["kafka_ts", *schemas.POSITION_COLUMNS, "raw_json", "event_ts", *schemas.DETAIL_COLUMNS, "ingested_at"]
-    message = F.struct(*(name for name in order if name in valid.columns))
+    ties = ["tied_json", "raw_json", "event_ts", *schemas.DETAIL_COLUMNS, "ingested_at"]
+    message = F.struct(*(name for name in ["kafka_ts", *schemas.POSITION_COLUMNS, *ties] if name in valid.columns))
     return (
-        valid.groupBy("event_id")
-        .agg(F.min(message).alias("first"), F.max("event_ts").alias("newest_copy_ts"))
-        .select("event_id", "first.*", "newest_copy_ts")
-        .select(*schemas.EVENT.names, "newest_copy_ts")
+        valid.groupBy("event_id", *also_by)
+        .agg(F.min(message).alias("first"), F.count("*").alias("copies"), F.max("event_ts").alias("newest_copy_ts"))
+        .select("*", "first.*")
+        .select(*schemas.EVENT.names, *also_by, "copies", "newest_copy_ts")
     )
 
 

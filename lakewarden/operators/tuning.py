@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions import grading, kinds
 from lakewarden.functions.http import matches_signature
-from lakewarden.functions.rows import constant_rows, each_of
-from lakewarden.operators.detections import per_address_window
+from lakewarden.functions.rows import constant_rows, each_of, possibly_among
+from lakewarden.operators.alerts import alert_feed
+from lakewarden.operators.detections import detect_all, per_address_window
 from lakewarden.settings import DEFAULT_RULES, Rules
 
 BRUTE_FORCE_CANDIDATES = (5, 10, 15, 20, 30, 50)
@@ -63,6 +64,35 @@ def inflated_alerts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+def scorecard(events: DataFrame, verdicts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per detection, and for `any` of them, how its alerts agree with the verdicts on addresses that have events."""
+    seen = possibly_among(events, verdicts, ["src_ip"]).select("src_ip").distinct()
+    judged = verdicts.join(seen, "src_ip").select("src_ip", (F.col("malicious") == 1).alias("positive"))
+    # This row counts nowhere, but gives every rule its line.
+    blank = constant_rows(events.sparkSession, [(None,)], "src_ip string")
+    raised = alert_feed(detect_all(events, rules)).select("src_ip", "alert_type")
+    everything = raised.unionByName(judged, allowMissingColumns=True).unionByName(blank, allowMissingColumns=True)
+
+    counts = [F.count_if(F.col("alert_type") == name).alias(name) for name in grading.ALERT_TYPES]
+    addresses = everything.groupBy("src_ip").agg(F.max("positive").alias("positive"), *counts)
+    addresses = addresses.withColumn("any", sum(map(F.col, grading.ALERT_TYPES)))
+    flagged, positive, hits = F.col("alerts") > 0, F.col("positive"), F.col("true_positives")
+    return (
+        addresses.unpivot("positive", [*grading.ALERT_TYPES, "any"], "rule", "alerts")
+        .groupBy("rule")
+        .agg(
+            F.sum("alerts").alias("alerts"),
+            F.count_if(flagged).alias("flagged"),
+            F.count_if(flagged & positive).alias("true_positives"),
+            F.count_if(flagged & ~positive).alias("false_positives"),
+            F.count_if(flagged & positive.isNull()).alias("unreviewed"),
+            F.count_if(~flagged & positive).alias("missed"),
+        )
+        .withColumn("rule_precision", F.try_divide(hits, hits + F.col("false_positives")))
+        .withColumn("rule_recall", F.try_divide(hits, hits + F.col("missed")))
+    )
+
+
 def signature_hits(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per injection signature, the requests it matches and those that no other signature would catch."""
     path = F.col("http_path")

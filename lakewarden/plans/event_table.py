@@ -1,22 +1,21 @@
 """Upkeep of the event table: merging batches in, and compacting small files."""
 
-from collections import Counter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.functions.rows import possibly_among
 from lakewarden.operators.dedup import first_arrivals, without_ids
 from lakewarden.operators.parsing import with_event_date
+from lakewarden.sources.compaction import TARGET_FILE_BYTES, compact
 from lakewarden.sources.lake import Lake
-from lakewarden.sources.scratch import checkpointed
+from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import EVENTS
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
 
 class MergeResult(NamedTuple):
-    """What one merge did, counted from storage."""
+    """What one merge did. The table's rows are counted from storage."""
 
     input_rows: int
     inserted: int
@@ -25,24 +24,28 @@ class MergeResult(NamedTuple):
     table_rows: int
 
 
+def new_events(events: DataFrame, batch: DataFrame, table: DataFrame) -> DataFrame:
+    """Of the events, one per id of `batch`, those whose id is not in `table`, with their date.
+
+    The stored ids are scanned through a filter made from the batch, so only those that may be in it are shuffled.
+    """
+    return with_event_date(without_ids(events, possibly_among(table.select("event_id"), batch, ["event_id"])))
+
+
 def insert_new_events(lake: Lake, events: DataFrame) -> None:
     """Append those of the events, one per id, whose id is not yet stored under any date or source."""
-    lake.finish_rewrites(EVENTS)
-    lake.append(EVENTS, with_event_date(without_ids(events, lake.read(EVENTS))))
+    lake.append(EVENTS, new_events(events, events, lake.read(EVENTS)))
 
 
 def merge_events(lake: Lake, batch: DataFrame) -> MergeResult:
     """Insert the first arrival of each new id. Stored rows never change, so a retry does nothing."""
-
-    def rows_per_date() -> Counter:
-        return Counter(dict(lake.read(EVENTS).groupBy("event_date").count().collect()))
-
     lake.finish_rewrites(EVENTS)
-    before = rows_per_date()
-    insert_new_events(lake, first_arrivals(batch))
-    after = rows_per_date()
-    input_rows, added = batch.count(), after - before
-    return MergeResult(input_rows, added.total(), input_rows - added.total(), len(added), after.total())
+    with cached(new_events(first_arrivals(batch), batch, lake.read(EVENTS))) as new:
+        inserted, dates = new.agg(F.count("*"), F.size(F.collect_set("event_date"))).first()
+        if inserted:
+            lake.append(EVENTS, new)
+    input_rows = batch.count()
+    return MergeResult(input_rows, inserted, input_rows - inserted, dates, lake.read(EVENTS).count())
 
 
 def slice_files(lake: Lake) -> DataFrame:
@@ -52,32 +55,5 @@ def slice_files(lake: Lake) -> DataFrame:
 
 
 def compact_events(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite each date and source that has more files than its size needs; return how many there were.
-
-    A large slice is dealt out over as many tasks as it needs files. After an interruption the next
-    run first completes the earlier one, so no row is lost or doubled.
-    """
-    lake.finish_rewrites(EVENTS)
-    if not lake.exists(EVENTS):
-        return 0
-    slice_name = F.concat_ws("/", *EVENTS.partition_by)
-    # The plan has one row per date and source, so it can be sorted, collected and broadcast.
-    plan = checkpointed(
-        slice_files(lake)
-        .withColumns({"slice": slice_name, "tasks": F.ceil(F.col("file_bytes") / target_bytes)})
-        .where(F.col("files") > F.col("tasks"))
-        .select("slice", "tasks", (F.sum("tasks").over(Window.orderBy("slice")) - F.col("tasks")).alias("first_task"))
-    )
-    tasks = dict(plan.select("slice", "tasks").collect())
-    if not tasks:
-        return 0
-    turn = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
-    rows = (
-        lake.read(EVENTS)
-        .where(slice_name.isin(*tasks))
-        .withColumns({"slice": slice_name, "turn": turn})
-        .join(F.broadcast(plan), "slice")
-        .select(*EVENTS.schema.names, (F.col("first_task") + F.pmod("turn", "tasks")).cast("int").alias("task"))
-    )
-    lake.rewrite_partitions(EVENTS, rows, lambda saved: saved.repartitionById(sum(tasks.values()), "task"))
-    return len(tasks)
+    """Merge the small files of each date and source that has too many; return how many such slices there were."""
+    return compact(lake, EVENTS, target_bytes)

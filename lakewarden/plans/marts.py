@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.rows import union_all
 from lakewarden.operators.alerts import Alerts, daily_alerts, fact_of, stage_alerts, threat_ranking
 from lakewarden.operators.checks import run_checks
+from lakewarden.session import run_together
 from lakewarden.sources import tables
 from lakewarden.sources.lake import Lake
 
@@ -41,9 +44,20 @@ def build_fact(lake: Lake, staged: Mapping[str, DataFrame]) -> DataFrame:
     return lake.replace(tables.ALERT_FACT, fact_of(staged.values()))
 
 
+@contextmanager
+def rebuilding(lake: Lake, staged: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Write all three marts aside, and replace the old ones when the block ends. If anything fails, those stay."""
+    with lake.replacing() as stage:
+        fact = stage(tables.ALERT_FACT, fact_of(staged.values()))
+        run_together(lake.spark, *(partial(stage, table, rows) for table, rows in _marts_on(fact).items()))
+        yield
+
+
 def build_all(lake: Lake, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Expose the staging views and replace the three marts. Returns all six by name, the marts as stored."""
-    return {name: rows for layer in _layers(lake, staged) for name, rows in layer.items()}
+    with rebuilding(lake, staged):
+        expose_views(staged)
+    return {**staged, **{mart.name: lake.read(mart) for mart in tables.MARTS}}
 
 
 def build_and_test(lake: Lake, alerts: Alerts | None = None, gated: bool = False) -> list[ModelResult]:
@@ -70,7 +84,11 @@ def _layers(lake: Lake, staged: Mapping[str, DataFrame]) -> Iterator[Mapping[str
     yield staged
     fact = build_fact(lake, staged)
     yield {tables.ALERT_FACT.name: fact}
-    yield lake.replace_all({tables.DAILY_ALERTS: daily_alerts(fact), tables.THREAT_ACTORS: threat_ranking(fact)})
+    yield lake.replace_all(_marts_on(fact))
+
+
+def _marts_on(fact: DataFrame) -> dict[tables.Table, DataFrame]:
+    return {tables.DAILY_ALERTS: daily_alerts(fact), tables.THREAT_ACTORS: threat_ranking(fact)}
 
 
 def _examine(models: Mapping[str, DataFrame]) -> list[ModelResult]:

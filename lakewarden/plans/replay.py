@@ -6,15 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.functions.rows import union_all
-from lakewarden.operators.dedup import first_messages, without_ids
+from lakewarden import schemas
+from lakewarden.functions.rows import possibly_among, union_all
+from lakewarden.operators.dedup import first_messages, with_tie_breaker
 from lakewarden.operators.detections import detect_all
 from lakewarden.operators.parsing import accepted, parse_messages, rejected, repair, with_event_date
-from lakewarden.plans.event_table import insert_new_events
+from lakewarden.plans.event_table import insert_new_events, new_events
 from lakewarden.settings import DEFAULT_RULES, Rules
 from lakewarden.sources import tables
 from lakewarden.sources.lake import Lake
-from lakewarden.sources.scratch import cached, stored
+from lakewarden.sources.scratch import stored
 
 # Per table, the column that classes its rows (if any) and the one that dates them.
 _INVENTORY_COLUMNS = {
@@ -31,15 +32,28 @@ def replay_archive(archive: DataFrame, lake: Lake, rules: Rules = DEFAULT_RULES)
     """Replace the lake's quarantine, event and alert tables with what the archive gives.
 
     Nothing is late in a replay, and no window stays open. Use a lake that no stream writes to. The
-    archive is read and parsed once, for the quarantine; the other tables reuse that work.
+    archive is parsed once, into a shared table from which each output reads only its own columns.
     """
     for table in tables.DERIVED_TABLES:
         lake.check_writable(table)
-    with cached(parse_messages(archive).drop("kafka_key", "ts")) as parsed:
-        lake.replace(tables.QUARANTINE, rejected(parsed))
-        valid = accepted(parsed)
-        alerts = dict(zip(tables.ALERT_TABLES, detect_all(valid, rules)))
-        lake.replace_all({tables.EVENTS: with_event_date(first_messages(valid)), **alerts})
+    parsed = parse_messages(with_tie_breaker(archive)).drop("kafka_key", "ts")
+    parsed = stored(parsed.withColumn("raw_json", F.when(F.isnotnull("rejection_reason"), F.col("raw_json"))), "parsed")
+    valid = accepted(parsed).drop("raw_json")
+    events, alerts = with_event_date(first_messages(valid)), dict(zip(tables.ALERT_TABLES, detect_all(valid, rules)))
+    lake.replace_all({tables.QUARANTINE: rejected(parsed), tables.EVENTS: events, **alerts})
+
+
+def events_of_dates(archive: DataFrame, dates: Collection[date]) -> DataFrame:
+    """Those of the archive's first arrivals that are dated on one of the days.
+
+    Of other days' messages only ids and arrivals are kept, and only those that share an id with these days move.
+    """
+    chosen = F.col("event_date").isin(*dates)
+    valid = with_event_date(accepted(parse_messages(with_tie_breaker(archive)))).drop("kafka_key", "raw_json")
+    details = {name: F.when(chosen, F.col(name)) for name in schemas.DETAIL_COLUMNS}
+    valid = stored(valid.withColumns(details), "arrivals")
+    rivals = possibly_among(valid, valid.where(chosen), ["event_id"])
+    return with_event_date(first_messages(rivals)).where(chosen)
 
 
 def backfill_events(archive: DataFrame, lake: Lake, dates: Collection[date]) -> None:
@@ -49,10 +63,10 @@ def backfill_events(archive: DataFrame, lake: Lake, dates: Collection[date]) ->
     dates are not written, and an id that is stored under one of them is not stored again. Events
     that `recover_quarantine` added to these dates are not valid in the archive: run it again afterwards.
     """
-    chosen = F.col("event_date").isin(*dates)
-    events = with_event_date(first_messages(accepted(parse_messages(archive))))
+    events = stored(events_of_dates(archive, dates), "backfill")
     lake.finish_rewrites(tables.EVENTS)
-    rebuilt = stored(without_ids(events.where(chosen), lake.read(tables.EVENTS).where(~chosen)), "backfill")
+    elsewhere = lake.read(tables.EVENTS).where(~F.col("event_date").isin(*dates))
+    rebuilt = stored(new_events(events, events, elsewhere), "backfill")
     for day in dates:
         lake.replace_partition(tables.EVENTS, day, rebuilt)
 

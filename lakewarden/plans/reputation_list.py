@@ -4,23 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden import schemas
-from lakewarden.operators.dedup import first_per_key
-from lakewarden.sources.lake import Lake
-from lakewarden.sources.tables import sharded_table, with_shard
+from lakewarden.sources.compaction import upsert
+from lakewarden.sources.lake import Lake, current_rows
+from lakewarden.sources.tables import Table
 
 # Withdrawn indicators stay in the table, so that an older revision arriving late cannot revive them.
-INDICATORS = sharded_table("silver", "threat_indicators", schemas.FEED_CHANGE)
+INDICATORS = Table(
+    "silver", "threat_indicators", schemas.FEED_CHANGE, key=("indicator_id",), newest_by=("revision", "received_at")
+)
 
 
 def apply_feed_changes(lake: Lake, changes: DataFrame) -> None:
     """Keep each indicator's highest revision. The order and repetition of batches do not matter."""
-
-    def newest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-        return first_per_key(current.unionByName(incoming), "indicator_id", [F.desc("revision"), F.desc("received_at")])
-
-    lake.upsert(INDICATORS, with_shard(changes, "indicator_id"), newest)
+    upsert(lake, INDICATORS, current_rows(INDICATORS, changes))
 
 
 def listed_indicators(lake: Lake) -> DataFrame:
     """The indicators that are on the list now."""
-    return lake.read(INDICATORS).where(~F.col("withdrawn")).drop("withdrawn", *INDICATORS.partition_by)
+    return lake.read(INDICATORS).where(~F.col("withdrawn")).drop("withdrawn")

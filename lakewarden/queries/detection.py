@@ -6,6 +6,7 @@ from lakewarden.operators import detections, tuning
 from lakewarden.operators.alerts import alert_fact, threat_ranking
 from lakewarden.queries import inputs
 from lakewarden.settings import Rules
+from lakewarden.sources.extracts import read_extract
 
 
 def messages_to_threat_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,11 @@ def redelivery_inflated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.inflated_alerts(inputs.events(spark, data_dir))
 
 
+def detection_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detection's precision and recall against the analysts' verdicts on addresses."""
+    return tuning.scorecard(inputs.events(spark, data_dir), read_extract(spark, data_dir, "ip_verdicts"))
+
+
 def sqli_signature_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each injection signature contributes, to find noisy or redundant ones."""
     return tuning.signature_hits(inputs.events(spark, data_dir))

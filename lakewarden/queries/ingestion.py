@@ -12,30 +12,26 @@ from lakewarden.operators import parsing
 from lakewarden.operators.audits import unstored_events
 from lakewarden.operators.dedup import first_arrivals
 from lakewarden.plans.replay import inventory, replay_archive
+from lakewarden.plans.whole_system import run_whole_system, system_report
 from lakewarden.queries import inputs
-from lakewarden.settings import Settings
 from lakewarden.sources import tables
 from lakewarden.sources.extracts import extract_path, read_extract, read_for_json
 from lakewarden.sources.lake import Lake
 from lakewarden.sources.messages import FolderTopic
-from lakewarden.sources.playback import Playback, split_at
-from lakewarden.sources.scratch import new_folder
-from lakewarden.streaming.ingest import run_ingest
+from lakewarden.sources.playback import Playback
+from lakewarden.sources.scratch import new_folder, stored
+from lakewarden.streaming.ingest import run_ingest, run_publisher
+from lakewarden.streaming.outputs import trial_settings
 
 RESTART_AT = utc("2025-03-15 12:00:30")
 
 
-def _trial_settings(spark: SparkSession, message_path: str) -> Settings:
-    folder = new_folder(spark, "ingest")
-    return Settings(f"{folder}/lake", f"{folder}/checkpoints", message_path=message_path, trigger_interval=None)
-
-
 def _in_two_portions(spark: SparkSession, data_dir: str, cut: datetime) -> Playback:
-    return Playback(split_at(read_extract(spark, data_dir, "log_messages"), "kafka_ts", [cut]))
+    return Playback.cut_at(read_extract(spark, data_dir, "log_messages"), "kafka_ts", [cut])
 
 
 def _ingest(spark: SparkSession, data_dir: str, *outputs: tables.Table) -> Lake:
-    settings = _trial_settings(spark, extract_path(data_dir, "log_messages"))
+    settings = trial_settings(spark, extract_path(data_dir, "log_messages"))
     run_ingest(spark, settings, outputs)
     return Lake.of(spark, settings)
 
@@ -52,6 +48,33 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text.select("*", F.json_tuple("msg_value", "event_id", "ts").alias("event_id", "ts"))
 
 
+def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the web records as a stream, then the rest, then nothing new, and count the topic by key each time."""
+    is_other = ~F.col("source").eqNullSafe("web")
+    records = Playback(read_extract(spark, data_dir, "sensor_records"), is_other.cast("int"), 2)
+    settings = trial_settings(spark, new_folder(spark, "topic"))
+    value = F.from_json(F.col("msg_value").cast("string"), "event_id string, bytes long")
+
+    def published(run_no: int) -> DataFrame:
+        records.release()
+        run_publisher(spark, settings, records.path)
+        messages = FolderTopic(settings.message_path).read(spark).withColumn("value", value)
+        totals = messages.groupBy(F.lit(run_no).alias("run_no"), F.col("msg_key").cast("string").alias("msg_key")).agg(
+            F.count("*").alias("messages"),
+            F.count_distinct("value.event_id").alias("event_ids"),
+            F.sum("value.bytes").alias("total_bytes"),
+        )
+        return stored(totals, "published")
+
+    return union_all(map(published, (1, 2, 3)))
+
+
+def sensors_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole system on one lake, from sensor records to tested marts, and report on what it stored."""
+    settings = trial_settings(spark, new_folder(spark, "topic"))
+    return system_report(run_whole_system(read_for_json(spark, data_dir, "sensor_records"), settings))
+
+
 def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main streaming job through the messages, and take stock of its six tables."""
     return inventory(_ingest(spark, data_dir, *tables.INGEST_TABLES))
@@ -60,7 +83,7 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lake_restart(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """Run the streaming job on the early messages, the rest and nothing new, counting its tables each time."""
     topic = _in_two_portions(spark, data_dir, restart_at)
-    settings = _trial_settings(spark, topic.path)
+    settings = trial_settings(spark, topic.path)
     lake = Lake.of(spark, settings)
 
     def size(table: tables.Table) -> DataFrame:
@@ -78,7 +101,7 @@ def stream_lake_restart(spark: SparkSession, data_dir: str, restart_at: datetime
 def stream_loss_audit(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """Stream the events in two runs, then count by date what was dropped as late and needs a backfill."""
     topic = _in_two_portions(spark, data_dir, restart_at)
-    settings = _trial_settings(spark, topic.path)
+    settings = trial_settings(spark, topic.path)
     for _ in range(2):
         topic.release()
         run_ingest(spark, settings, [tables.EVENTS])

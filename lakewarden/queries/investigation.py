@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.operators import profiles, reputation, triage
+from lakewarden.operators import attribution, profiles, reputation, triage
 from lakewarden.operators.alerts import alert_fact, alert_feed
 from lakewarden.operators.dedup import first_arrivals
 from lakewarden.queries import inputs
@@ -14,6 +14,11 @@ def ip_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.activity_profiles(first_arrivals(inputs.events(spark, data_dir)))
 
 
+def account_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account behind each firewall and web event, from the latest successful login at its address."""
+    return attribution.attribute_accounts(first_arrivals(inputs.events(spark, data_dir), attribution.NEEDED_COLUMNS))
+
+
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's alerts grouped into incidents, to triage one attack instead of many alerts."""
     return triage.incidents(alert_fact(inputs.alerts(spark, data_dir)))

@@ -1,42 +1,49 @@
 """The further streaming jobs, fed with stored rows in portions."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.functions import kinds
 from lakewarden.functions.times import utc
 from lakewarden.operators.alerts import Alerts
 from lakewarden.queries import inputs
+from lakewarden.settings import DEFAULT_TRIGGER, Rules
 from lakewarden.sources.extracts import read_extract
-from lakewarden.sources.playback import NO_PAUSE, Playback, lateness_needed, split_at, split_evenly
+from lakewarden.sources.playback import NO_PAUSE, Playback, portion_of
 from lakewarden.sources.tables import Table
 from lakewarden.streaming import live_tables
 from lakewarden.streaming.clean_events import drop_redeliveries
-from lakewarden.streaming.in_order import InOrderJob, SequenceRule
+from lakewarden.streaming.in_order import InOrderJob
 from lakewarden.streaming.latency import measure_alert_latency
 from lakewarden.streaming.outputs import Outputs, await_all
 from lakewarden.streaming.sequence_rules import FailureStreaks, Paging, ProbeThenLogin
+from lakewarden.streaming.timeliness import events_with_status, start_timely_events
 
 VOLUME_RESTART_AT = utc("2025-03-10 12:00:30")
 ACTORS_RESTART_AT = utc("2025-03-01")
+TIMELINESS_RESTARTS_AT = (utc("2025-03-10"), utc("2025-03-14 12:00"))
+TRUSTING_CLOCKS_LITTLE = Rules(max_clock_lead=timedelta(seconds=30))
+# Stored input has an end, so a job can wait for it and no row is ever late. A deployment sets LATENESS=unlimited.
+UNTIL_THE_END = Rules(lateness=None)
 
 
-def play(
-    portions: Sequence[DataFrame], start: Callable[[DataFrame, Outputs], StreamingQuery], table: Table
-) -> DataFrame:
+def play(playback: Playback, start: Callable[[DataFrame, Outputs], StreamingQuery], table: Table) -> DataFrame:
     """Run a streaming job with one micro-batch per portion, and return its table."""
-    playback, outputs = Playback(portions), Outputs.scratch(portions[0].sparkSession, NO_PAUSE)
+    outputs = Outputs.scratch(playback.spark, NO_PAUSE)
     playback.feed(start(playback.stream(), outputs))
     return outputs.lake.read(table)
 
 
-def play_in_order(portions: Sequence[DataFrame], rule: SequenceRule, time: str) -> DataFrame:
-    """Like `play` for a sequence rule, with enough lateness to drop nothing, and settled at the end."""
-    playback, outputs = Playback(portions), Outputs.scratch(portions[0].sparkSession, NO_PAUSE)
-    job = InOrderJob(rule, playback.stream(), outputs, lateness_needed(portions, time))
+def play_to_the_end(
+    playback: Playback, job_of: Callable[[DataFrame, Outputs, Rules], InOrderJob | live_tables.SessionJob], rules: Rules
+) -> DataFrame:
+    """Like `play` for a job that holds rows back, which are settled at the end."""
+    job = job_of(playback.stream(), Outputs.scratch(playback.spark, NO_PAUSE), rules)
     playback.feed(job.start())
     job.finish()
     return job.results()
@@ -45,7 +52,8 @@ def play_in_order(portions: Sequence[DataFrame], rule: SequenceRule, time: str)
 def stream_late_data(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Failed logins per minute on an out-of-order stream, accepting delays under two minutes."""
     events = inputs.events(spark, data_dir).select("event_ts", "source", "outcome", "src_ip", "kafka_ts")
-    return play(split_evenly(events, "kafka_ts", batches), live_tables.start_failed_logins, live_tables.FAILED_LOGINS)
+    playback = Playback.evenly(events, "kafka_ts", batches)
+    return play(playback, live_tables.start_failed_logins, live_tables.FAILED_LOGINS)
 
 
 def stream_dedup_horizon(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -56,52 +64,81 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str, batches: int = 3) -
     def start(stream: DataFrame, outputs: Outputs) -> StreamingQuery:
         return outputs.append(table, drop_redeliveries(stream))
 
-    return play(split_evenly(events, "kafka_ts", batches), start, table)
+    return play(Playback.evenly(events, "kafka_ts", batches), start, table)
 
 
 def stream_volume_upsert(spark: SparkSession, data_dir: str, restart_at: datetime = VOLUME_RESTART_AT) -> DataFrame:
     """Keep a live table of arrivals per minute and source across a restart, revising minutes as late events come."""
     events = inputs.events(spark, data_dir).select("event_ts", "source", "bytes", "kafka_ts")
-    portions = split_at(events, "kafka_ts", [restart_at])
-    playback, outputs = Playback(portions), Outputs.scratch(spark)
-    for _ in portions:
+    playback, outputs = Playback.cut_at(events, "kafka_ts", [restart_at]), Outputs.scratch(spark)
+    for _run in ("before the stop", "after it"):
         playback.release()
         await_all(live_tables.start_live_volume(playback.stream(), outputs))
-    return outputs.lake.read(live_tables.LIVE_VOLUME).drop("event_date")
+    return outputs.lake.read(live_tables.LIVE_VOLUME)
 
 
 def stream_threat_actors(spark: SparkSession, data_dir: str, restart_at: datetime = ACTORS_RESTART_AT) -> DataFrame:
     """Keep the threat actor table current from the three alert streams, across a restart."""
     history = zip(inputs.alerts(spark, data_dir), ("window_start", "window_start", "event_ts"))
-    playbacks = [Playback(split_at(alerts, time, [restart_at])) for alerts, time in history]
+    playbacks = [Playback.cut_at(alerts, time, [restart_at]) for alerts, time in history]
     streams, outputs = Alerts(*(playback.stream() for playback in playbacks)), Outputs.scratch(spark)
     for _run in ("before the stop", "after it"):
         for playback in playbacks:
             playback.release()
         await_all(live_tables.start_live_threat_actors(streams, outputs))
-    return outputs.lake.read(live_tables.LIVE_THREAT_ACTORS).drop("shard")
+    return outputs.lake.read(live_tables.LIVE_THREAT_ACTORS)
 
 
-def stream_failure_streaks(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_failure_streaks(
+    spark: SparkSession, data_dir: str, batches: int = 2, rules: Rules = UNTIL_THE_END
+) -> DataFrame:
     """Alert when a login succeeds after a long run of failures, however slowly they came."""
     logins = inputs.events(spark, data_dir).where(kinds.login())
     logins = logins.select("event_ts", "source", "outcome", "src_ip", "user_name", "kafka_ts")
-    return play_in_order(split_evenly(logins, "kafka_ts", batches), FailureStreaks(), "event_ts")
+    return play_to_the_end(Playback.evenly(logins, "kafka_ts", batches), partial(InOrderJob, FailureStreaks()), rules)
 
 
-def stream_probe_then_login(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_probe_then_login(
+    spark: SparkSession, data_dir: str, batches: int = 2, rules: Rules = UNTIL_THE_END
+) -> DataFrame:
     """Flag successful logins from an address that the firewall has just denied."""
     logs = inputs.events(spark, data_dir).where(kinds.login() | kinds.connection())
     logs = logs.select("event_id", "event_ts", "source", "outcome", "src_ip", "dst_port", "kafka_ts")
-    return play_in_order(split_evenly(logs, "kafka_ts", batches), ProbeThenLogin(), "event_ts")
+    return play_to_the_end(Playback.evenly(logs, "kafka_ts", batches), partial(InOrderJob, ProbeThenLogin()), rules)
 
 
-def stream_alert_paging(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_alert_paging(
+    spark: SparkSession, data_dir: str, batches: int = 2, rules: Rules = UNTIL_THE_END
+) -> DataFrame:
     """Turn the stream of critical alerts into notifications, at most one per address and hour."""
     alerts = inputs.alerts(spark, data_dir).bruteforce.select("window_start", "src_ip", "severity", "failed_attempts")
-    return play_in_order(split_evenly(alerts, "window_start", batches), Paging(), "window_start")
+    return play_to_the_end(Playback.evenly(alerts, "window_start", batches), partial(InOrderJob, Paging()), rules)
+
+
+def stream_ip_sessions(spark: SparkSession, data_dir: str, batches: int = 2, rules: Rules = UNTIL_THE_END) -> DataFrame:
+    """Cut each address's activity into sessions, across the three logs and across batches."""
+    events = inputs.events(spark, data_dir).select("event_ts", "source", "outcome", "src_ip", "kafka_ts")
+    return play_to_the_end(Playback.evenly(events, "kafka_ts", batches), live_tables.SessionJob, rules)
 
 
-def stream_alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after an attack's events arrive each kind of alert becomes readable, under load."""
-    return measure_alert_latency(read_extract(spark, data_dir, "log_messages"))
+def stream_untimely_events(
+    spark: SparkSession,
+    data_dir: str,
+    restarts_at: Sequence[datetime] = TIMELINESS_RESTARTS_AT,
+    rules: Rules = TRUSTING_CLOCKS_LITTLE,
+) -> DataFrame:
+    """Stream the events in several runs, and count by run and host those accepted, late, or dated ahead."""
+    playback, outputs = Playback.cut_at(inputs.events(spark, data_dir), "kafka_ts", restarts_at), Outputs.scratch(spark)
+    for _ in range(len(restarts_at) + 1):
+        playback.release()
+        await_all(start_timely_events(playback.stream(), outputs, rules))
+    run_no = (portion_of("kafka_ts", restarts_at) + 1).alias("run_no")
+    totals = F.count("*").alias("row_count"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
+    return events_with_status(outputs.lake).groupBy(run_no, "host", "status").agg(*totals)
+
+
+def stream_alert_latency(
+    spark: SparkSession, data_dir: str, messages_per_second: float = 5000, trigger_interval: str = DEFAULT_TRIGGER
+) -> DataFrame:
+    """Measure how long after an attack's events arrive each kind of alert becomes readable, under steady load."""
+    return measure_alert_latency(read_extract(spark, data_dir, "log_messages"), messages_per_second, trigger_interval)

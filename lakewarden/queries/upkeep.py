@@ -17,10 +17,12 @@ from lakewarden.plans.daily_alerts import LIVE_DAILY_ALERTS, upsert_daily_alerts
 from lakewarden.plans.event_table import merge_events
 from lakewarden.plans.replay import recover_quarantine
 from lakewarden.plans.reputation_list import apply_feed_changes, listed_indicators
+from lakewarden.plans.retention import expire_events, expired_totals
 from lakewarden.queries import inputs
 from lakewarden.sources.extracts import read_extract
 from lakewarden.sources.lake import Lake
 from lakewarden.sources.playback import split_at
+from lakewarden.sources.scratch import stored
 from lakewarden.sources.tables import EVENTS
 
 LOGIN_DAYS = (date(2025, 3, 8), date(2025, 3, 10))
@@ -46,6 +48,17 @@ def incremental_event_merge(
     return constant_rows(spark, results, columns)
 
 
+def event_retention(spark: SparkSession, data_dir: str, as_of: datetime = inputs.AS_OF) -> DataFrame:
+    """Store the events, expire those over a week old twice, and count by date and source what went and what stays."""
+    lake, by_slice = Lake.scratch(spark), list(EVENTS.partition_by)
+    table = lake.replace(EVENTS, with_event_date(first_arrivals(inputs.events(spark, data_dir))))
+    before = stored(table.groupBy(by_slice).agg(F.count("*").alias("rows_before")), "rows-before")
+    for _run in ("first", "retry"):
+        expire_events(lake, inputs.alerts(spark, data_dir).bruteforce, as_of)
+    after = lake.read(EVENTS).groupBy(by_slice).agg(F.count("*").alias("rows_after"))
+    return before.join(after, by_slice, "left").join(expired_totals(lake), by_slice, "left").fillna(0)
+
+
 def incremental_alerts_daily(
     spark: SparkSession, data_dir: str, cuts: tuple[datetime, datetime] = ALERT_BATCH_CUTS
 ) -> DataFrame:

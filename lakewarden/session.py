@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,6 +15,10 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Opening a file is slow on any shared storage, so many small table partitions must not be left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Compression would double the cost of caching a micro-batch that is read only a few times.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Several streams in one session use more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Stream state spills to disk instead of filling the heap, and a batch uploads only its changes.
@@ -21,31 +26,59 @@ TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Merged before the shuffle, a busy address arrives as a few pieces of session and not as all its rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# What a table format needs in the session, besides its connector on the class path.
+FORMAT_SETTINGS = {
+    "delta": {
+        "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+        "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+    }
+}
+
+# A value for spark.sql.streaming.checkpointFileManagerClass where checkpoints lie on a mounted disk. There,
+# Spark's default starts several processes for each file that it renames.
+MOUNTED_DISK_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
+_CONFIGURING = RLock()
+
+
+def session_settings(table_format: str = "parquet", config: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The tuning and what the table format needs, unless `config` says otherwise."""
+    return {**TUNING, **FORMAT_SETTINGS.get(table_format, {}), **(config or {})}
+
 
 def build_session(
-    app_name: str = "lakewarden", master: str | None = None, config: Mapping[str, str] | None = None
+    app_name: str = "lakewarden",
+    master: str | None = None,
+    config: Mapping[str, str] | None = None,
+    table_format: str = "parquet",
 ) -> SparkSession:
-    """Create the session. Leave `master` out under spark-submit; `config` overrides the tuning."""
-    builder = SparkSession.builder.appName(app_name).config(map={**TUNING, **(config or {})})
+    """Create the session with `session_settings`. Leave `master` out under spark-submit."""
+    builder = SparkSession.builder.appName(app_name).config(map=session_settings(table_format, config))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
-def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Give settings a value for the block, unless they have one. Streams started inside keep the values."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the block, one thread at a time. A stream that is started inside keeps them."""
+    with _CONFIGURING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

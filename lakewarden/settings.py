@@ -1,12 +1,14 @@
 """What can be tuned: the detection rules, and where the jobs read and write."""
 
 import os
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
 LOG_SOURCES = ("auth", "firewall", "web")
 DEFAULT_TOPIC = "security-logs"
+DEFAULT_TRIGGER = "10 seconds"
 
 # SQL injection signatures, by name. They are searched for in request paths, ignoring ASCII case.
 INJECTION_SIGNATURES = {
@@ -34,6 +36,10 @@ class Rules:
     # How long a streaming window waits for late events, and how long event ids are remembered.
     detection_delay: timedelta = timedelta(minutes=2)
     dedup_horizon: timedelta = timedelta(minutes=10)
+    # How long sessions and the rules on sequences of events wait for late ones. None holds all until the input ends.
+    lateness: timedelta | None = timedelta(minutes=10)
+    # If set, events dated further than this after their arrival are set aside, so that they make no others late.
+    max_clock_lead: timedelta | None = None
     freshness_limit: timedelta = timedelta(minutes=15)
     report_lookback: timedelta = timedelta(hours=1)
 
@@ -58,7 +64,9 @@ class Settings:
     kafka_topic: str = DEFAULT_TOPIC
     max_messages_per_batch: int | None = None
     # None processes the backlog and stops.
-    trigger_interval: str | None = "10 seconds"
+    trigger_interval: str | None = DEFAULT_TRIGGER
+    # A stream keeps its first number of state partitions for good. None takes spark.sql.shuffle.partitions.
+    state_partitions: int | None = None
     table_format: str = "parquet"
     rules: Rules = field(default_factory=Rules)
 
@@ -77,6 +85,14 @@ def _flag(text: str) -> bool:
     return text.lower() == "true"
 
 
+def _span(text: str) -> timedelta | None:
+    if text == "unlimited":
+        return None
+    if not (found := re.fullmatch(r"(\d+) *(second|minute|hour|day)s?", text)):
+        raise ValueError("expected a span such as 10 minutes, or unlimited")
+    return timedelta(**{f"{found[2]}s": int(found[1])})
+
+
 _DEPLOYMENT_VARIABLES = {
     "lake_path": str,
     "checkpoint_path": str,
@@ -85,9 +101,16 @@ _DEPLOYMENT_VARIABLES = {
     "kafka_topic": str,
     "max_messages_per_batch": int,
     "trigger_interval": str,
+    "state_partitions": int,
     "table_format": str,
 }
-_RULE_VARIABLES = {"brute_force_threshold": int, "port_scan_threshold": int, "estimate_distinct": _flag}
+_RULE_VARIABLES = {
+    "brute_force_threshold": int,
+    "port_scan_threshold": int,
+    "estimate_distinct": _flag,
+    "lateness": _span,
+    "max_clock_lead": _span,
+}
 
 
 def _read(env: Mapping[str, str], parsers: Mapping[str, Callable[[str], object]]) -> dict[str, object]:

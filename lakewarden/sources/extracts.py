@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden import schemas
-from lakewarden.sources.files import spread_single_file
+
+# A Spark setting: the number of tasks to deal rows out to before costly work on each, such as parsing JSON. It pays
+# for inputs with too few Parquet row groups to occupy the cores. If it is unset, nothing is shuffled.
+SPREAD_TASKS = "spark.lakewarden.spreadTasks"
 
 EXTRACT_SCHEMAS = {
     "sensor_records": schemas.RECORD,
@@ -30,6 +33,12 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(extract_path(data_dir, name))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows out as `SPREAD_TASKS` says."""
+    tasks = rows.sparkSession.conf.get(SPREAD_TASKS, None)
+    return rows.repartition(int(tasks)) if tasks else rows
+
+
 def read_for_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_extract`, for a job that parses or writes JSON for each row and so needs every core."""
-    return spread_single_file(read_extract(spark, data_dir, name), extract_path(data_dir, name))
+    return spread(read_extract(spark, data_dir, name))

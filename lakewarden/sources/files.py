@@ -1,25 +1,31 @@
-"""Folder listings, marker files and file sizes, on whatever file system the cluster uses."""
+"""Folder listings, small files and renames, on whatever file system the cluster uses."""
 
 from contextlib import closing
+from copy import copy
 
-from pyspark.sql import DataFrame, SparkSession
-
-_LEAST_BYTES_PER_TASK = 512 * 1024
+from pyspark.sql import SparkSession
 
 
 class SharedPath:
     """A path on HDFS, an object store or a shared disk, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_class(location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
+        below = copy(self)
+        below._path = self._path_class(f"{self}/{name}")
+        return below
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
 
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
@@ -29,21 +35,6 @@ class SharedPath:
         """Whether there is a file at the path."""
         return self.exists() and self._file_system.getFileStatus(self._path).isFile()
 
-    def is_mounted(self) -> bool:
-        """Whether the path is on a disk that the operating system has mounted."""
-        return self._file_system.getUri().getScheme() == "file"
-
-    def file_bytes(self) -> int:
-        """The size of a file; 0 for anything else."""
-        return self._file_system.getFileStatus(self._path).getLen() if self.is_file() else 0
-
-    def row_groups(self) -> int:
-        """The number of row groups of a Parquet file."""
-        parquet = self._spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path, self._file_system.getConf())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return reader.getRowGroups().size()
-
     def make_folder(self) -> None:
         """Create the folder and any missing parents."""
         self._file_system.mkdirs(self._path)
@@ -53,6 +44,18 @@ class SharedPath:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return [self / entry.getPath().getName() for entry in entries]
 
+    def data_files(self) -> dict[str, int]:
+        """The size of each file that Spark would read below this folder, by its path from here."""
+        sizes = {}
+        for entry in self._file_system.listStatus(self._path) if self.exists() else []:
+            if (name := entry.getPath().getName()).startswith(("_", ".")):
+                continue
+            if entry.isFile():
+                sizes[name] = entry.getLen()
+            else:
+                sizes |= {f"{name}/{below}": size for below, size in (self / name).data_files().items()}
+        return sizes
+
     def read_text(self) -> str:
         """The contents of a small file."""
         with closing(self._file_system.open(self._path)) as stream:
@@ -68,22 +71,11 @@ class SharedPath:
             stream.write(content)
 
     def move_to(self, target: "SharedPath") -> None:
-        """Give the file or folder a new path."""
+        """Give the file or folder a new path, at which there must be nothing yet."""
+        self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
     def remove(self) -> None:
-        """Delete the path and all below it. Only for working folders that the caller just made."""
+        """Delete the path and all below it. Only for working folders that the caller made in this run."""
         self._file_system.delete(self._path, True)
-
-
-def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of one Parquet file whose few row groups would leave half the cores or more idle.
-
-    Spark cannot split a row group. The shuffle pays only where the work per row is costly, as JSON
-    is. Folders, and files with enough row groups, are left as they are.
-    """
-    spark = rows.sparkSession
-    file = SharedPath(spark, path)
-    tasks = min(spark.sparkContext.defaultParallelism, file.file_bytes() // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and 2 * file.row_groups() <= tasks else rows

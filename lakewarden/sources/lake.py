@@ -1,25 +1,32 @@
-"""Batch reads and writes of lake tables. Each table is meant to have one writer at a time."""
+"""Batch reads and writes of lake tables. Each table is meant to have one writer at a time.
 
+Whatever replaces stored data is first written under `<lake>/staging` and moved in only when it is complete.
+What it replaces is kept under `<lake>/retired`, for the storage's own expiry rule to remove.
+"""
+
+import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lakewarden.functions.rows import no_rows
-from lakewarden.session import run_together, unless_configured
+from lakewarden.functions.rows import first_per_key, no_rows
+from lakewarden.session import run_together
 from lakewarden.settings import Settings
 from lakewarden.sources.files import SharedPath
-from lakewarden.sources.scratch import new_folder
+from lakewarden.sources.scratch import cached, new_folder
 from lakewarden.sources.tables import Table
 
-# This format keeps its schema and its list of files in a log of its own. It needs its connector.
-_DELTA = "delta"
-# Opening a file is slow on any shared storage, so many small partitions must not be left to one task.
-_PARALLEL_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# This format commits its schema and its list of files to a log of its own. It needs its connector.
+DELTA = "delta"
+# Written last into staged files, this lists the files that they replace.
+_REPLACES = "_REPLACES"
 
 
 def one_of(column: str, values: Collection) -> Column:
@@ -28,6 +35,18 @@ def one_of(column: str, values: Collection) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
+def current_rows(table: Table, versions: DataFrame) -> DataFrame:
+    """Of stored rows of the table, those that no newer one among them supersedes."""
+    return first_per_key(versions, table.key, [*map(F.desc, table.newest_by)]) if table.key else versions
+
+
+def file_in_table(table: Table) -> Column:
+    """The path of a row's file from the table's folder. Spark reports it with URI escapes, but not for a plus sign."""
+    depth = len(table.partition_by) + 1
+    escaped = F.array_join(F.slice(F.split("_metadata.file_path", "/"), -depth, depth), "/")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 @dataclass(frozen=True)
 class Lake:
     """A folder of tables in one format: `parquet`, `orc` or `delta`."""
@@ -50,17 +69,32 @@ class Lake:
         """The table's folder."""
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def folder(self, table: Table) -> SharedPath:
+        """The table's folder, for listing."""
+        return SharedPath(self.spark, self.path(table))
+
     def exists(self, table: Table) -> bool:
         """Whether anything has written the table yet."""
-        return SharedPath(self.spark, self.path(table)).exists()
+        return self._location(table).exists()
 
     def read(self, table: Table) -> DataFrame:
         """What the table holds now. One that does not exist yet is empty; any other fault is raised."""
-        return self.require(table) if self.exists(table) else no_rows(self.spark, table.schema)
+        return current_rows(table, self.versions(table))
+
+    def versions(self, table: Table) -> DataFrame:
+        """Like `read`, with the superseded rows of a keyed table that are still stored."""
+        return self._load(table, self.spark.read) if self.exists(table) else no_rows(self.spark, table.schema)
 
     def require(self, table: Table) -> DataFrame:
         """Like `read`, for jobs that would do harm if they took a missing table for an empty one."""
-        return self._load(table, self.spark.read)
+        return current_rows(table, self._load(table, self.spark.read))
+
+    def read_files(self, table: Table, names: Iterable[str]) -> DataFrame:
+        """The stored rows in some of the table's files or partitions, named by their paths from its folder."""
+        paths, base = [f"{self.path(table)}/{name}" for name in names], self.path(table)
+        if not paths:
+            return no_rows(self.spark, table.schema)
+        return self.spark.read.load(paths, self.table_format, table.schema, basePath=base).select(*table.schema.names)
 
     def stream(self, table: Table) -> DataFrame:
         """An existing append-only table as a stream: what it holds, then what is added."""
@@ -73,96 +107,144 @@ class Lake:
 
     def check_writable(self, table: Table) -> None:
         """Refuse a streaming file sink's table. Its readers see only the files in the sink's own log."""
-        if (SharedPath(self.spark, self.path(table)) / "_spark_metadata").exists():
+        if (self.folder(table) / "_spark_metadata").exists():
             raise ValueError(f"{self.path(table)} belongs to a stream and cannot be written by a batch job")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
         self._save(table, _balanced(table, rows), "append")
 
+    def append_missing(self, table: Table, rows: DataFrame) -> None:
+        """Add those of the rows, repeats counted, that a partitioned table lacks, so that a retry doubles nothing."""
+        first = table.partition_by[0]
+        with cached(rows.select(*table.schema.names)) as offered:
+            if touched := [row[0] for row in offered.select(first).distinct().collect()]:
+                self.append(table, offered.exceptAll(self.read(table).where(one_of(first, touched))))
+
+    @contextmanager
+    def replacing(self) -> Iterator[Callable[[Table, DataFrame], DataFrame]]:
+        """Gives a function that stages a table's new rows and returns them as written.
+
+        The tables are replaced when the block ends. Until then, and if it fails, readers get the old rows.
+        Delta tables are replaced at once instead, each in a commit of its own.
+        """
+        staged: dict[Table, SharedPath] = {}
+
+        def stage(table: Table, rows: DataFrame) -> DataFrame:
+            if self.table_format == DELTA:
+                self._save(table, _balanced(table, rows), "overwrite", partitionOverwriteMode="static")
+                return self.read(table)
+            staged[table] = self._stage(table, _balanced(table, rows))
+            return self._load(table, self.spark.read, staged[table])
+
+        try:
+            yield stage
+        except Exception:
+            for folder in staged.values():
+                folder.remove()
+            raise
+        for table, folder in staged.items():
+            folder.move_to(self._ready(table))
+            self._finish_replacement(table)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table in full and return it as stored."""
-        self._overwrite(table, _balanced(table, rows), "static")
+        with self.replacing() as stage:
+            stage(table, rows)
         return self.read(table)
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables side by side and return them as stored, by name."""
-        written = run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in contents.items()))
-        return {table.name: rows for table, rows in zip(contents, written)}
+        """Write several tables side by side, replace them if all succeed, and return them as stored, by name."""
+        with self.replacing() as stage:
+            run_together(self.spark, *(partial(stage, table, rows) for table, rows in contents.items()))
+        return {table.name: self.read(table) for table in contents}
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall. The rows must not be read from this table."""
-        self._overwrite(table, _balanced(table, rows), "dynamic")
+        self._save(table, _balanced(table, rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def replace_partition(self, table: Table, value: object, rows: DataFrame) -> None:
-        """Replace all that lies under one value of the first partition column, even with nothing."""
+        """Replace all that lies under one date or number in the first partition column, even with nothing."""
         first = table.partition_by[0]
         rows = _balanced(table, rows.where(F.col(first) == value))
-        if self.table_format == _DELTA:
+        if self.table_format == DELTA:
             self._save(table, rows, "overwrite", replaceWhere=f"{first} = '{value}'")
-        elif self.exists(table.partition(value)):
-            self.check_writable(table)
-            self._overwrite(table.partition(value), rows, "static")
         else:
-            # Unlike an overwrite, this leaves no folder behind when there are no rows.
-            self._save(table, rows, "append")
+            self.finish_rewrites(table)
+            folder = f"{first}={value}"
+            self.replace_files(table, [f"{folder}/{name}" for name in (self.folder(table) / folder).data_files()], rows)
 
-    def rewrite_partitions(
-        self, table: Table, rows: DataFrame, layout: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Replace the partitions in which `rows` fall, with rows that come from the table itself.
+    def replace_files(self, table: Table, names: Collection[str], rows: DataFrame) -> None:
+        """Put `rows`, one file per task and partition, in the place of the named files. All other files stay.
 
-        Spark swaps partitions by deleting and then renaming, so a crash in between would lose the
-        only copy. The new contents are therefore saved first, and `finish_rewrites` can redo the
-        swap. Call that before reading `rows`. `layout` decides which task writes which rows.
+        The rows may come from those files. Call `finish_rewrites` before choosing them.
         """
-        copy = self._rewrites(table) / uuid.uuid4().hex
-        rows.write.parquet(str(copy))
-        (copy / "_COMPLETE").write_text("")
-        self._swap_in(table, self.spark.read.schema(rows.schema).parquet(str(copy)), copy, layout)
-        copy.remove()
+        staged = self._stage(table, rows)
+        (staged / f"{_REPLACES}.partial").write_text(json.dumps(list(names)))
+        (staged / f"{_REPLACES}.partial").move_to(staged / _REPLACES)
+        self._move_files_in(table, staged)
+        staged.remove()
 
     def finish_rewrites(self, table: Table) -> None:
-        """Complete any `rewrite_partitions` that was interrupted after it had saved its rows."""
-        for copy in self._rewrites(table).children():
-            if (copy / "_COMPLETE").exists() and not (copy / "_APPLIED").exists():
-                self._swap_in(table, self.spark.read.schema(table.schema).parquet(str(copy)), copy)
-
-    def upsert(self, table: Table, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that `changes` touch as `merge(stored rows, changes)`.
-
-        The table must have one partition column, whose value follows from the row's key.
-        """
-        (partition_column,) = table.partition_by
-        self.finish_rewrites(table)
-        if not self.exists(table):
-            self.replace_partitions(table, merge(self.read(table), changes))
-        elif touched := [row[0] for row in changes.select(partition_column).distinct().collect()]:
-            self.rewrite_partitions(table, merge(self.read(table).where(one_of(partition_column, touched)), changes))
-
-    def _load(self, table: Table, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        schema = None if self.table_format == _DELTA else table.schema
-        return reader.load(self.path(table), self.table_format, schema).select(*table.schema.names)
-
-    def _rewrites(self, table: Table) -> SharedPath:
-        return SharedPath(self.spark, f"{self.root}/rewrites/{table.layer}/{table.name}")
-
-    def _swap_in(
-        self, table: Table, rows: DataFrame, copy: SharedPath, layout: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        self._overwrite(table, layout(rows) if layout else _balanced(table, rows), "dynamic")
-        (copy / "_APPLIED").write_text("")
-
-    def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
-        self._save(table, rows, "overwrite", partitionOverwriteMode=scope)
-
-    def _save(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
+        """Complete any `replace_files` that was interrupted after it had staged its rows."""
+        for staged in self._aside("staging", table).children():
+            if (staged / _REPLACES).exists():
+                self._move_files_in(table, staged)
+
+    def _load(
+        self, table: Table, reader: DataFrameReader | DataStreamReader, folder: SharedPath | None = None
+    ) -> DataFrame:
+        schema = None if self.table_format == DELTA else table.schema
+        return reader.load(str(folder or self._location(table)), self.table_format, schema).select(*table.schema.names)
+
+    def _aside(self, area: str, table: Table) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/{area}/{table.layer}/{table.name}")
+
+    def _ready(self, table: Table) -> SharedPath:
+        """Where a complete replacement waits for the moment that it takes to move the old table out."""
+        return self._aside("staging", table) / "ready"
+
+    def _location(self, table: Table) -> SharedPath:
+        folder = self.folder(table)
+        return self._ready(table) if not folder.exists() and self._ready(table).exists() else folder
+
+    def _stage(self, table: Table, rows: DataFrame) -> SharedPath:
+        staged = self._aside("staging", table) / _unique_name()
+        try:
+            self._save(table, rows, "error", str(staged))
+        except Exception:
+            staged.remove()
+            raise
+        return staged
+
+    def _finish_replacement(self, table: Table) -> None:
+        ready, folder = self._ready(table), self.folder(table)
+        if ready.exists():
+            if folder.exists():
+                folder.move_to(self._aside("retired", table) / _unique_name())
+            ready.move_to(folder)
+
+    def _move_files_in(self, table: Table, staged: SharedPath) -> None:
+        """Every step can be repeated, and the list of replaced files goes last."""
+        folder, retired = self.folder(table), self._aside("retired", table) / staged.name
+        for name in staged.data_files():
+            (staged / name).move_to(folder / name)
+        for name in json.loads((staged / _REPLACES).read_text()):
+            if (old := folder / name).exists():
+                old.move_to(retired / name)
+        (staged / _REPLACES).move_to(retired / _REPLACES)
+
+    def _save(self, table: Table, rows: DataFrame, mode: str, path: str | None = None, **options: str) -> None:
         self.check_writable(table)
+        self._finish_replacement(table)
         writer = rows.select(*table.schema.names).write.partitionBy(*table.partition_by)
-        with unless_configured(rows.sparkSession, _PARALLEL_SMALL_WRITES if table.partition_by else {}):
-            writer.save(self.path(table), self.table_format, mode, **options)
+        writer.save(path or self.path(table), self.table_format, mode, **options)
+
+
+def _unique_name() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
 
 
 def _balanced(table: Table, rows: DataFrame) -> DataFrame:
     """Gather small table partitions into one file each, and spread large ones over many tasks."""
-    return rows.hint("rebalance", *map(F.col, table.partition_by)) if table.partition_by else rows
+    return rows.hint("rebalance", *map(F.col, table.partition_by)) if table.partition_by or table.key else rows

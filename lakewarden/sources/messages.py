@@ -4,12 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakewarden import schemas
 from lakewarden.settings import DEFAULT_TOPIC, Settings
-from lakewarden.sources.files import SharedPath, spread_single_file
+from lakewarden.sources.extracts import spread
+from lakewarden.sources.files import SharedPath
 
 _KAFKA_FORMAT = "kafka"
+_SINK_LOG = "_spark_metadata"
 # The Kafka connector's column names, and ours.
 _KAFKA_COLUMNS = {
     "key": "msg_key",
@@ -20,6 +23,11 @@ _KAFKA_COLUMNS = {
 }
 
 
+def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
+    """Have a stream run a batch at every interval, or, without one, stop after the backlog."""
+    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector on the class path."""
@@ -59,8 +67,15 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Send keys and values to the broker."""
-        rows = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        rows.write.format(_KAFKA_FORMAT).options(**self.write_options()).mode("append").save()
+        self._records(messages).write.format(_KAFKA_FORMAT).options(**self.write_options()).mode("append").save()
+
+    def publish_stream(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Keep sending a stream's keys and values, each at least once."""
+        writer = self._records(messages).writeStream.format(_KAFKA_FORMAT).options(**self.write_options())
+        return triggered(writer, interval).start(checkpointLocation=checkpoint)
+
+    def _records(self, messages: DataFrame) -> DataFrame:
+        return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
 @dataclass(frozen=True)
@@ -78,12 +93,24 @@ class FolderTopic:
         """The messages as a stream, from the oldest file on."""
         # A file stream takes a folder or a pattern, so a single file is named as a pattern.
         pattern = f"{self.path[:-1]}[{self.path[-1]}]" if SharedPath(spark, self.path).is_file() else self.path
-        return spread_single_file(spark.readStream.schema(schemas.MESSAGE).parquet(pattern), self.path)
+        return spread(spark.readStream.schema(schemas.MESSAGE).parquet(pattern))
 
     def publish(self, messages: DataFrame) -> None:
         """Append keys and values. Without a broker they get an arrival time but no position."""
-        stamped = messages.withColumns({"topic": F.lit(self.name), "kafka_ts": F.current_timestamp()})
-        stamped.to(schemas.MESSAGE).write.mode("append").parquet(self.path)
+        if SharedPath(messages.sparkSession, f"{self.path}/{_SINK_LOG}").exists():
+            raise ValueError(f"a stream publishes to {self.path}, and readers see only that stream's files")
+        self._stamped(messages).write.mode("append").parquet(self.path)
+
+    def publish_stream(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Keep appending a stream's keys and values, each exactly once. The folder is then this stream's alone."""
+        folder = SharedPath(messages.sparkSession, self.path)
+        if not (folder / _SINK_LOG).exists() and folder.data_files():
+            raise ValueError(f"{self.path} holds messages, which a stream that publishes there would hide")
+        writer = self._stamped(messages).writeStream.format("parquet")
+        return triggered(writer, interval).start(self.path, checkpointLocation=checkpoint)
+
+    def _stamped(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumns({"topic": F.lit(self.name), "kafka_ts": F.current_timestamp()}).to(schemas.MESSAGE)
 
 
 def open_topic(settings: Settings) -> KafkaTopic | FolderTopic:

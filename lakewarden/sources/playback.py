@@ -1,19 +1,15 @@
 """Playing stored rows to a job in portions, to try it on history as it would run live."""
 
-import time
 from collections import deque
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewarden.functions.rows import union_all
-from lakewarden.functions.times import SECOND, utc
-from lakewarden.session import run_together
+from lakewarden.functions.times import utc
 from lakewarden.sources.files import SharedPath
 from lakewarden.sources.scratch import new_folder
 
@@ -22,43 +18,47 @@ NO_PAUSE = "0 seconds"
 
 
 class Playback:
-    """Portions of rows that wait in a new shared folder, and appear to a file stream one at a time."""
+    """Rows that wait in a new shared folder, and appear to a file stream by their `portion`, numbered from 0."""
 
-    def __init__(self, portions: Sequence[DataFrame]):
-        self._spark, self._schema = portions[0].sparkSession, portions[0].schema
-        self._folder = SharedPath(self._spark, new_folder(self._spark, "playback"))
-        self._waiting = deque(range(len(portions)))
+    def __init__(self, rows: DataFrame, portion: Column, portions: int):
+        self.spark, self._schema = rows.sparkSession, rows.schema
+        self._folder = SharedPath(self.spark, new_folder(self.spark, "playback"))
+        self._waiting = deque(range(portions))
         self.path = f"{self._folder}/released/*"
         (self._folder / "released").make_folder()
-        writes = (partial(rows.write.parquet, f"{self._folder}/waiting/{no}") for no, rows in enumerate(portions))
-        run_together(self._spark, *writes)
+        rows.withColumn("portion", portion).write.partitionBy("portion").parquet(f"{self._folder}/waiting")
+
+    @classmethod
+    def cut_at(cls, rows: DataFrame, column: str, cuts: Sequence[datetime]) -> "Playback":
+        """In the parts of `split_at`."""
+        return cls(rows, portion_of(column, cuts), len(cuts) + 1)
+
+    @classmethod
+    def evenly(cls, rows: DataFrame, column: str, parts: int) -> "Playback":
+        """In about equal portions, in order of a time column."""
+        return cls.cut_at(rows, column, even_cuts(rows, column, parts))
 
     def stream(self) -> DataFrame:
         """The released portions as a stream."""
-        return self._spark.readStream.schema(self._schema).parquet(self.path)
+        return self.spark.readStream.schema(self._schema).parquet(self.path)
 
     def release(self) -> None:
         """Make the next portion appear, all at once. After the last, nothing more does."""
         if self._waiting:
             number = self._waiting.popleft()
-            (self._folder / f"waiting/{number}").move_to(self._folder / f"released/{number}")
-
-    def feed(self, *queries: StreamingQuery) -> list[float]:
-        """Release each portion as soon as the running queries are done with the last, then stop them.
+            if (portion := self._folder / f"waiting/portion={number}").exists():
+                portion.move_to(self._folder / f"released/{number}")
 
-        Returns the clock time of each release, in epoch seconds.
-        """
-        released_at = []
+    def feed(self, *queries: StreamingQuery) -> None:
+        """Release each portion as soon as the running queries are done with the last, then stop them."""
         try:
             while self._waiting:
-                released_at.append(time.time())
                 self.release()
                 for query in queries:
                     query.processAllAvailable()
         finally:
             for query in queries:
                 query.stop()
-        return released_at
 
 
 def split_at(rows: DataFrame, column: str, cuts: Sequence[datetime]) -> list[DataFrame]:
@@ -70,20 +70,15 @@ def split_at(rows: DataFrame, column: str, cuts: Sequence[datetime]) -> list[Dat
     return [rows.where(part) for part in (at < cuts[0], *between, (at >= cuts[-1]) | at.isNull())]
 
 
-def split_evenly(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """The rows in about equal portions, in order of a time column."""
+def portion_of(column: str, cuts: Sequence[datetime]) -> Column:
+    """The number, from 0, of the part of `split_at` that a row is in."""
+    return F.coalesce(*(F.when(F.col(column) < cut, number) for number, cut in enumerate(cuts)), F.lit(len(cuts)))
+
+
+def even_cuts(rows: DataFrame, column: str, parts: int) -> list[datetime]:
+    """The times that divide the rows into about equal parts."""
     if parts == 1:
-        return [rows]
+        return []
     shares = [part / parts for part in range(1, parts)]
-    quantiles = rows.agg(F.percentile_approx(F.unix_micros(column), shares, 100)).first()[0] or [0] * len(shares)
-    return split_at(rows, column, [utc("1970-01-01") + timedelta(microseconds=cut) for cut in quantiles])
-
-
-def lateness_needed(portions: Sequence[DataFrame], column: str) -> timedelta:
-    """An allowed lateness with which no row is dropped when the portions are played in order."""
-    at = F.unix_micros(column).alias("at")
-    numbered = (rows.select(F.lit(no).alias("no"), at) for no, rows in enumerate(portions))
-    ranges = sorted(union_all(numbered).groupBy("no").agg(F.min("at"), F.max("at")).collect())
-    newest_so_far = accumulate((newest for _, _, newest in ranges), max)
-    overlaps = (newest - oldest for newest, (_, oldest, _) in zip(newest_so_far, ranges[1:]))
-    return timedelta(microseconds=max([0, *overlaps])) + SECOND
+    quantiles = rows.agg(F.percentile_approx(F.unix_micros(column), shares, 1000)).first()[0] or [0] * len(shares)
+    return [utc("1970-01-01") + timedelta(microseconds=cut) for cut in quantiles]

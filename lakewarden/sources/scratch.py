@@ -8,7 +8,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.session import unless_configured
+from lakewarden.sources.files import SharedPath
+
+# For each open `releasing` block, the folders named since it began.
+_to_release: list[list[str]] = []
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,7 +27,21 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if _to_release:
+        _to_release[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `new_folder` names during the block, at its end. For a process that runs one job."""
+    _to_release.append([])
+    try:
+        yield
+    finally:
+        for folder in _to_release.pop():
+            SharedPath(spark, folder).remove()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -47,9 +64,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the several actions of a block. Lost ones are computed again."""
-    # Compression would double the cost of keeping rows that are read only a few times.
-    with unless_configured(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
-        try:
-            yield rows.persist()
-        finally:
-            rows.unpersist()
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

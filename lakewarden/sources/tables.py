@@ -2,40 +2,24 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewarden import schemas
 
-# Part of the stored layout. It does not limit parallelism: a large shard is written by many tasks.
-_SHARDS = 16
-
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `<lake>/<layer>/<name>`."""
+    """A table at `<lake>/<layer>/<name>`.
+
+    One with a `key` is updated by appending: of a key's stored rows, the greatest in `newest_by` counts.
+    """
 
     layer: str
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
-
-    def partition(self, value: object) -> "Table":
-        """The folder of one date or number in the first partition column, as a table of its own."""
-        first, *others = self.partition_by
-        schema = StructType([field for field in self.schema if field.name != first])
-        return Table(self.layer, f"{self.name}/{first}={value}", schema, tuple(others))
-
-
-def sharded_table(layer: str, name: str, schema: StructType) -> Table:
-    """A table of keyed rows, partitioned by `with_shard` so that an upsert rewrites only the shards it touches."""
-    return Table(layer, name, StructType([*schema, *schemas.struct(shard=schemas.INT)]), partition_by=("shard",))
-
-
-def with_shard(rows: DataFrame, key: str) -> DataFrame:
-    """Add the partition of a sharded table that holds each row's key."""
-    return rows.withColumn("shard", F.pmod(F.hash(key), F.lit(_SHARDS)))
+    key: tuple[str, ...] = ()
+    newest_by: tuple[str, ...] = ()
 
 
 RAW_EVENTS = Table("bronze", "raw_events", schemas.RAW_MESSAGE)

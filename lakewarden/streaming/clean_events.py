@@ -7,17 +7,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lakewarden.functions.rows import possibly_among
 from lakewarden.functions.times import interval, micros
 from lakewarden.operators.dedup import first_messages
 from lakewarden.operators.parsing import with_event_date
-from lakewarden.schemas import LONG, STRING, struct
-from lakewarden.settings import DEFAULT_RULES
-from lakewarden.sources.files import SharedPath
+from lakewarden.schemas import EVENT, LONG, STRING, struct
+from lakewarden.session import run_together
+from lakewarden.settings import DEFAULT_RULES, Rules
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import EVENTS
-from lakewarden.streaming.carry import CarryOver
 from lakewarden.streaming.outputs import Outputs
+from lakewarden.streaming.recent import RecentRows, is_ahead, moved_frontier, reason_to_skip, set_aside, skipped_table
+
+SKIPPED_EVENTS = skipped_table(EVENTS, StructType([*EVENT, *struct(copies=LONG)]))
 
 
 def drop_redeliveries(events: DataFrame, horizon: timedelta = DEFAULT_RULES.dedup_horizon) -> DataFrame:
@@ -41,39 +45,45 @@ def drop_redeliveries(events: DataFrame, horizon: timedelta = DEFAULT_RULES.dedu
 class EventTableWriter:
     """Appends each id's first arrival to the event table, one micro-batch at a time.
 
-    A frontier trails the newest event time by the horizon. Rows at or behind it are dropped, and an
-    id is forgotten once the frontier is a horizon past its newest copy.
+    A frontier trails the newest event time by the horizon. An id is forgotten once the frontier is a
+    horizon past its newest copy. Events at or behind the frontier, and those too far ahead of their
+    arrival, are counted in the log and kept in `SKIPPED_EVENTS`, from where a merge can add them.
 
     `drop_redeliveries` cannot serve here, because it keeps whichever copy leaves the shuffle first,
     and the table must hold the same row that a replay would. Plain batch appends also leave the table
     open to merges, backfills and compaction, which a file sink's log would hide.
     """
 
-    def __init__(self, outputs: Outputs, horizon: timedelta):
-        self._lake = outputs.lake
-        self._horizon = micros(horizon)
-        checkpoint = outputs.checkpoint(EVENTS)
-        self._seen_ids = CarryOver(self._lake.spark, checkpoint, struct(event_id=STRING, expires_at=LONG))
-        self._last_attempt = SharedPath(self._lake.spark, f"{checkpoint}/last-attempt")
+    def __init__(self, outputs: Outputs, rules: Rules):
+        self._lake, self._rules = outputs.lake, rules
+        self._seen_ids = RecentRows(outputs.workspace(EVENTS), "ids", struct(event_id=STRING, at=LONG))
+        self._may_be_retry = True
 
     def __call__(self, valid: DataFrame, batch_id: int) -> None:
-        seen, frontier = self._seen_ids.before(batch_id)
-        with cached(first_messages(valid.where(F.unix_micros("event_ts") > frontier))) as firsts:
-            self._append(with_event_date(firsts.join(seen, "event_id", "left_anti")), batch_id)
-
-            # Like a watermark, the frontier moves in whole milliseconds.
-            moved = F.unix_millis(F.max("newest_copy_ts")) * 1000 - self._horizon
-            frontier = firsts.agg(F.greatest(moved, F.lit(frontier))).first()[0]
-            added = firsts.select("event_id", (F.unix_micros("newest_copy_ts") + self._horizon).alias("expires_at"))
-            self._seen_ids.save(batch_id, added.unionByName(seen).where(F.col("expires_at") > frontier), frontier)
-
-    def _append(self, events: DataFrame, batch_id: int) -> None:
-        self._lake.finish_rewrites(EVENTS)
-        if self._last_attempt.exists() and self._last_attempt.read_text() == str(batch_id):
-            # An earlier attempt at this batch may have stored any part of it.
+        horizon = micros(self._rules.dedup_horizon)
+        before = self._seen_ids.frontier_before(batch_id)
+        self._seen_ids.expire(before - horizon)
+        seen = self._seen_ids.after(before - horizon, batch_id)
+
+        timed = valid.withColumns({"at": F.unix_micros("event_ts"), "is_ahead": is_ahead(self._rules.max_clock_lead)})
+        firsts = first_messages(timed.withColumn("skipped_as", reason_to_skip(before)), "skipped_as")
+        with cached(with_event_date(firsts).withColumn("at", F.unix_micros("newest_copy_ts"))) as firsts:
+            newest = set_aside(self._lake, SKIPPED_EVENTS, firsts, batch_id, weight="copies")
+            after = moved_frontier(before, newest, self._rules.dedup_horizon)
+
+            in_time = firsts.where(F.isnull("skipped_as"))
+            new = in_time.join(possibly_among(seen, in_time, ["event_id"]), "event_id", "left_anti")
+            run_together(
+                self._lake.spark,
+                lambda: self._append(new),
+                lambda: self._seen_ids.add(batch_id, in_time.where(F.col("at") > after - horizon), newest, after),
+            )
+
+    def _append(self, events: DataFrame) -> None:
+        if self._may_be_retry and self._lake.exists(EVENTS):
+            # Only the first batch after a start can have been tried before, and may have stored any part of itself.
             dates = [row.event_date for row in events.select("event_date").distinct().collect()]
             written = self._lake.read(EVENTS).where(F.col("event_date").isin(dates))
-            events = events.join(written, ["event_id", "event_ts"], "left_anti")
-        else:
-            self._last_attempt.write_text(str(batch_id))
+            events = events.join(possibly_among(written, events, ["event_id"]), ["event_id", "event_ts"], "left_anti")
         self._lake.append(EVENTS, events)
+        self._may_be_retry = False

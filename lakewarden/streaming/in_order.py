@@ -2,7 +2,8 @@
 
 Per-key state (`applyInPandasWithState`) would send all rows of a busy address through one Python
 task. Here each micro-batch is an ordinary DataFrame job instead, free to aggregate before it
-shuffles and to spread one address over many tasks.
+shuffles and to spread one address over many tasks. It only ever appends: its input to one table,
+and what changed for the keys that it touched to another.
 """
 
 from datetime import timedelta
@@ -11,43 +12,59 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from lakewarden.functions.times import micros
-from lakewarden.session import run_together
+from pyspark.sql.types import ArrayType, StructType
+
+from lakewarden.functions.rows import possibly_among
+from lakewarden.functions.times import micros, utc_date
+from lakewarden.schemas import LONG, struct
+from lakewarden.settings import DEFAULT_RULES, Rules
+from lakewarden.sources.compaction import merge_if_scattered
+from lakewarden.sources.lake import current_rows
+from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import Table
-from lakewarden.streaming.carry import CarryOver
 from lakewarden.streaming.outputs import Outputs
+from lakewarden.streaming.recent import END_OF_TIME, Admission, is_ahead
 
 
 class SequenceRule(Protocol):
-    """A rule over rows in event-time order. Its table is partitioned by `batch_id`."""
+    """A rule over the rows of each `key` in event-time order. Its table is partitioned by `found_on`, a date.
+
+    It knows the past through the rows of the last `lookback`, and through its `memory`.
+    """
 
     table: Table
+    key: tuple[str, ...]
     found_at: str
+    lookback: timedelta
+
+    def relevant(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """The input that the rule looks at, with event time in epoch microseconds as `at`, and the `kept` columns."""
 
-    def relevant(self, rows: DataFrame) -> DataFrame:
-        """The input that the rule looks at, with event time in epoch microseconds as `at`."""
+    def evaluate(self, settled: DataFrame) -> DataFrame:
+        """The work that findings and memory share."""
 
-    def findings(self, settled: DataFrame) -> DataFrame:
+    def findings(self, evaluated: DataFrame) -> DataFrame:
         """The rows for the table, dated by the column that `found_at` names."""
 
-    def memory(self, settled: DataFrame, frontier: int) -> DataFrame:
-        """A few rows, shaped like `relevant`, that stand for all settled ones from now on."""
+    def memory(self, evaluated: DataFrame, frontier: int) -> DataFrame | None:
+        """A few rows per key, shaped like `relevant`, that stand for all settled ones from now on; or None."""
 
 
 class InOrderJob:
-    """Holds rows back until they are older than the newest by `lateness`, then applies a rule to them.
+    """Holds rows back until they are older than the newest by `rules.lateness`, then applies a rule to them.
 
-    A row that arrives after its time was settled is dropped, as behind a watermark. Each batch
-    writes its own partition, so a batch that is run again replaces its findings.
+    Rows that arrive after their time was settled are counted in the log and kept in the table `skipped`.
+    With no limit on lateness none is, and all findings wait for `finish`.
     """
 
-    def __init__(self, rule: SequenceRule, stream: DataFrame, outputs: Outputs, lateness: timedelta):
-        self._rule = rule
-        self._stream = rule.relevant(stream)
-        self._outputs = outputs
-        self._lateness = micros(lateness)
-        self._carry = CarryOver(outputs.lake.spark, outputs.checkpoint(rule.table), self._stream.schema)
+    def __init__(self, rule: SequenceRule, stream: DataFrame, outputs: Outputs, rules: Rules = DEFAULT_RULES):
+        self._rule, self._outputs, self._workspace = rule, outputs, outputs.workspace(rule.table)
+        self._stream = rule.relevant(stream.withColumn("is_ahead", is_ahead(rules.max_clock_lead)), "is_ahead")
+        schema = self._stream.drop("is_ahead").schema
+        self._admission = Admission(rule.table, schema, outputs, rules.lateness)
+        self.skipped = self._admission.skipped
+        remembered = StructType([*map(schema.__getitem__, rule.key), *struct(rows=ArrayType(schema), batch_id=LONG)])
+        self._memory = Table("recent", "memory", remembered, key=rule.key, newest_by=("batch_id",))
 
     def start(self) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint."""
@@ -56,29 +73,51 @@ class InOrderJob:
     def finish(self) -> None:
         """Settle the rows still held back, once the stream has stopped at the end of its input.
 
-        Should the stream be resumed after all, its next batch takes the place of these findings.
+        Should the stream be resumed after all, it does not repeat these findings.
         """
-        batch_id = self._carry.next_batch_id()
-        carried, settled_until = self._carry.before(batch_id)
-        self._publish(carried, settled_until, batch_id)
+        settled_until = self._admission.recent.frontier_before(END_OF_TIME)
+        rows, _ = self._rows_between(settled_until, END_OF_TIME, END_OF_TIME)
+        self._publish(self._rule.evaluate(rows), settled_until)
 
     def results(self) -> DataFrame:
         """All findings so far, as stored."""
-        return self._outputs.lake.read(self._rule.table).drop("batch_id")
+        return self._outputs.lake.read(self._rule.table).drop("found_on")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        carried, settled_until = self._carry.before(batch_id)
-        arrived = self._carry.hold(batch.where(F.col("at") > settled_until))
-        frontier = arrived.agg(F.greatest(F.max("at") - self._lateness, F.lit(settled_until))).first()[0]
-        rows = arrived.unionByName(carried)
-        settled, held_back = rows.where(F.col("at") <= frontier), rows.where(F.col("at") > frontier)
-        for_later = held_back.unionByName(self._rule.memory(settled, frontier))
-        run_together(
-            self._outputs.lake.spark,
-            lambda: self._publish(settled, settled_until, batch_id),
-            lambda: self._carry.save(batch_id, for_later, frontier),
-        )
-
-    def _publish(self, settled: DataFrame, settled_until: int, batch_id: int) -> None:
-        new = self._rule.findings(settled).where(F.unix_micros(self._rule.found_at) > settled_until)
-        self._outputs.lake.replace_partition(self._rule.table, batch_id, new.withColumn("batch_id", F.lit(batch_id)))
+        recent = self._admission.recent
+        before = recent.frontier_before(batch_id)
+        with self._admission.sorting(batch, batch_id):
+            recent.expire(before - micros(self._rule.lookback))
+        if (after := recent.frontier_before(batch_id + 1)) == before:
+            return
+        self._workspace.finish_rewrites(self._memory)
+        # What a failed attempt at this batch left must not supersede the memory that this attempt needs.
+        if self._workspace.versions(self._memory).where(F.col("batch_id") == batch_id).isEmpty():
+            merge_if_scattered(self._workspace, self._memory)
+
+        rows, recalled = self._rows_between(before, after, batch_id)
+        with cached(self._rule.evaluate(rows)) as evaluated:
+            self._publish(evaluated, before)
+            if (memory := self._rule.memory(evaluated, after)) is not None:
+                self._remember(memory, recalled, batch_id)
+
+    def _rows_between(self, before: int, after: int, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """What the rule needs in order to settle a span of time, and the entries of the memory that are part of it."""
+        key = list(self._rule.key)
+        settled = self._admission.recent.after(before - micros(self._rule.lookback), batch_id + 1)
+        settled = settled.where(F.col("at") <= after)
+        earlier = self._workspace.versions(self._memory).where(F.col("batch_id") < batch_id)
+        recalled = current_rows(self._memory, possibly_among(earlier, settled, key)).where(F.size("rows") > 0)
+        return settled.unionByName(recalled.select(F.inline("rows"))), recalled
+
+    def _publish(self, evaluated: DataFrame, settled_until: int) -> None:
+        new = self._rule.findings(evaluated).where(F.unix_micros(self._rule.found_at) > settled_until)
+        self._outputs.lake.append_missing(self._rule.table, new.withColumn("found_on", utc_date(self._rule.found_at)))
+
+    def _remember(self, memory: DataFrame, recalled: DataFrame, batch_id: int) -> None:
+        """Append each key's new memory. A recalled key that has none any more gets an empty one."""
+        key, row_type = self._rule.key, self._memory.schema["rows"].dataType.elementType
+        row = F.struct(*row_type.names).cast(row_type.toNullable()).alias("row")
+        entries = memory.select(*key, row).unionByName(recalled.select(*key), allowMissingColumns=True)
+        changes = entries.groupBy(*key).agg(F.collect_list("row").alias("rows"))
+        self._workspace.append(self._memory, changes.withColumn("batch_id", F.lit(batch_id).cast("long")))

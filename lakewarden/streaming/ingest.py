@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden import schemas
 from lakewarden.operators.detections import bruteforce_in_messages, portscan_in_messages, sqli_in_messages
-from lakewarden.operators.parsing import accepted, parse_messages, raw_messages, rejected
+from lakewarden.operators.parsing import accepted, encode_messages, parse_messages, raw_messages, rejected
 from lakewarden.settings import DEFAULT_RULES, Rules, Settings
+from lakewarden.sources.extracts import spread
 from lakewarden.sources.messages import open_topic
 from lakewarden.sources.tables import (
     BRUTEFORCE_ALERTS,
@@ -44,12 +45,19 @@ def start_ingest(
             return outputs.append(table, rejected(parse_messages(raw)))
         if table == EVENTS:
             valid = accepted(parse_messages(raw)).select(*schemas.EVENT.names, *schemas.POSITION_COLUMNS)
-            return outputs.each_batch(table, valid, EventTableWriter(outputs, rules.dedup_horizon))
+            return outputs.each_batch(table, valid, EventTableWriter(outputs, rules))
         return outputs.append(table, _DETECTIONS[table](raw, rules))
 
     return start_all(partial(start, table) for table in tables)
 
 
+def run_publisher(spark: SparkSession, settings: Settings, records_path: str) -> None:
+    """Publish the Parquet files of log records in a folder as they appear, from a checkpoint."""
+    messages = encode_messages(spread(spark.readStream.schema(schemas.RECORD).parquet(records_path)))
+    checkpoint = f"{settings.checkpoint_path}/publish"
+    await_all(open_topic(settings).publish_stream(messages, checkpoint, settings.trigger_interval))
+
+
 def run_ingest(spark: SparkSession, settings: Settings, tables: Iterable[Table] = INGEST_TABLES) -> None:
     """Run the job from its checkpoints: for good, or through the backlog if there is no trigger interval.
 

@@ -1,76 +1,150 @@
 """A load test of the main streaming job: how long after its events arrive is an alert readable?
 
-The delay has two parts. A windowed alert first waits until later traffic closes its window, which
-follows from the messages' own arrival times. Spark then has to process and commit the batch, which
-is measured on the clock while all six outputs are fed without a pause.
+Messages are released at a steady rate, whether or not the job keeps up, and all six outputs run on their
+real trigger. The delay has two parts. A windowed alert first waits until later traffic closes its window,
+which follows from the messages' own arrival times. From the release of the deciding message to the commit
+of the alert, the delay is measured on the clock: it holds the wait for the trigger, any queue, and the work.
 """
 
 import time
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from lakewarden.functions import grading, kinds
-from lakewarden.functions.rows import union_all
 from lakewarden.functions.times import SECOND, micros, micros_between, period_start, shifted, utc
 from lakewarden.operators.ordered import running_totals
 from lakewarden.operators.parsing import accepted, parse_messages, raw_messages
-from lakewarden.settings import DEFAULT_RULES, Rules
-from lakewarden.sources.playback import NO_PAUSE, Playback, split_evenly
+from lakewarden.session import run_together
+from lakewarden.settings import DEFAULT_RULES, DEFAULT_TRIGGER, Rules
+from lakewarden.sources.playback import Playback, even_cuts, portion_of
 from lakewarden.sources.scratch import stored
-from lakewarden.sources.tables import ALERT_TABLES, INGEST_TABLES
+from lakewarden.sources.tables import BRUTEFORCE_ALERTS, INGEST_TABLES, PORTSCAN_ALERTS, SQLI_ALERTS, Table
 from lakewarden.streaming.ingest import start_ingest
 from lakewarden.streaming.outputs import Outputs
 
+_WINDOW_KEY = ["alert_type", "src_ip", "window_start"]
+_REQUEST_KEY = ["src_ip", "event_ts", "http_path"]
 
-def measure_alert_latency(messages: DataFrame, portions: int = 3, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Play messages through the job in a scratch lake, and summarise the delays per alert type in seconds."""
-    playback = Playback(split_evenly(messages, "kafka_ts", portions))
-    outputs = Outputs.scratch(messages.sparkSession, NO_PAUSE)
-    queries = dict(zip(INGEST_TABLES, start_ingest(playback.stream(), outputs, rules)))
-    handed_over = playback.feed(*queries.values())
-    elapsed = time.time() - handed_over[0]
 
-    lake = outputs.lake
-    alerts = union_all(_processing_times(lake.read(table), queries[table], handed_over) for table in ALERT_TABLES)
-    timed = _with_window_waits(alerts, accepted(parse_messages(raw_messages(messages))), rules)
-    latency = F.col("window_wait") + F.col("processing")
+def measure_alert_latency(
+    messages: DataFrame,
+    messages_per_second: float = 5000,
+    trigger_interval: str = DEFAULT_TRIGGER,
+    portions: int = 24,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Play all messages through the job in a scratch lake, and summarise the delays per alert type in seconds."""
+    spark, cuts, total = messages.sparkSession, even_cuts(messages, "kafka_ts", portions), messages.count()
+    playback, outputs = Playback.cut_at(messages, "kafka_ts", cuts), Outputs.scratch(spark, trigger_interval)
+    with _listening(spark) as commits:
+        queries = dict(zip(INGEST_TABLES, start_ingest(playback.stream(), outputs, rules)))
+        released = _play_steadily(playback, portions, total / messages_per_second, queries.values())
+        committed = {table: commits.of(query) for table, query in queries.items()}
+
+    def readable(table: Table, *columns: str) -> DataFrame:
+        return outputs.lake.read(table).select(*columns, _commit_time(committed[table]).alias("readable_at"))
+
+    events = accepted(parse_messages(raw_messages(messages))).select("source", "outcome", *_REQUEST_KEY, "kafka_ts")
+    events = stored(events, "played-events")
+    windowed = readable(BRUTEFORCE_ALERTS, *_WINDOW_KEY).union(readable(PORTSCAN_ALERTS, *_WINDOW_KEY))
+    timed = _with_window_waits(windowed, events, rules).unionByName(
+        _with_own_arrivals(readable(SQLI_ALERTS, "alert_type", *_REQUEST_KEY), events), allowMissingColumns=True
+    )
+    processing = F.col("readable_at") - F.lit(released)[portion_of("decided", cuts)]
+    latency = F.col("window_wait") + processing
+    elapsed = max([released[-1], *(moment for moments in committed.values() for moment in moments)]) - released[0]
     return timed.groupBy("alert_type").agg(
         F.count("*").alias("alerts"),
         F.percentile_approx("window_wait", 0.5).alias("window_wait_p50_s"),
-        F.percentile_approx("processing", 0.5).alias("processing_p50_s"),
+        F.percentile_approx(processing, 0.5).alias("processing_p50_s"),
+        F.percentile_approx(processing, 0.95).alias("processing_p95_s"),
         F.percentile_approx(latency, 0.5).alias("latency_p50_s"),
         F.percentile_approx(latency, 0.95).alias("latency_p95_s"),
         F.max(latency).alias("latency_max_s"),
-        F.lit(messages.count() / elapsed).alias("messages_per_second"),
+        F.try_divide(F.lit(total), F.lit(elapsed)).alias("messages_per_second"),
     )
 
 
-def _processing_times(alerts: DataFrame, query: StreamingQuery, handed_over: Sequence[float]) -> DataFrame:
-    """Per alert, the time from the last hand-over before its file was written to the next commit."""
-    commits = [utc(batch.timestamp).timestamp() + batch.batchDuration / 1000 for batch in query.recentProgress]
-    written = F.greatest(F.col("_metadata.file_modification_time").cast("double"), F.lit(handed_over[0]))
-    start = F.array_max(F.filter(F.lit(list(handed_over)), lambda moment: moment <= written))
-    end = F.array_min(F.filter(F.lit(commits).cast("array<double>"), lambda moment: moment >= written))
-    window_start = F.col("window_start") if "window_start" in alerts.columns else F.lit(None)
-    processing = F.coalesce(end, written) - start
-    return alerts.select("alert_type", "src_ip", window_start.alias("window_start"), processing.alias("processing"))
+class _Commits(StreamingQueryListener):
+    """Notes when each batch of each query ended, however many batches there are."""
+
+    def __init__(self) -> None:
+        self._times: dict[str, list[float]] = defaultdict(list)
+        self._ended: dict[str, Event] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self._ended[str(event.id)] = Event()
+
+    def onQueryProgress(self, event) -> None:
+        batch = event.progress
+        self._times[str(batch.id)].append(utc(batch.timestamp).timestamp() + batch.batchDuration / 1000)
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended.setdefault(str(event.id), Event()).set()
+
+    def of(self, stopped: StreamingQuery) -> list[float]:
+        """The epoch seconds of a stopped query's commits."""
+        self._ended[stopped.id].wait(timeout=60)
+        return self._times[stopped.id]
+
+
+@contextmanager
+def _listening(spark: SparkSession) -> Iterator[_Commits]:
+    spark.streams.addListener(commits := _Commits())
+    try:
+        yield commits
+    finally:
+        spark.streams.removeListener(commits)
+
+
+def _play_steadily(playback: Playback, portions: int, seconds: float, queries: Iterable[StreamingQuery]) -> list[float]:
+    """Release the portions evenly over `seconds`, let the queries catch up and stop them. Returns the times."""
+    start, released = time.time(), []
+    try:
+        for portion in range(portions):
+            time.sleep(max(start + seconds * portion / portions - time.time(), 0))
+            released.append(time.time())
+            playback.release()
+        run_together(playback.spark, *(query.processAllAvailable for query in queries))
+    finally:
+        for query in queries:
+            query.stop()
+    return released
+
+
+def _commit_time(commits: Sequence[float]) -> Column:
+    """The first commit after a row's file was written."""
+    written = F.col("_metadata.file_modification_time").cast("double")
+    later = F.filter(F.lit(list(commits)).cast("array<double>"), lambda moment: moment >= written)
+    return F.coalesce(F.array_min(later), written)
+
+
+def _with_own_arrivals(alerts: DataFrame, events: DataFrame) -> DataFrame:
+    """An injection alert is `decided` when its request arrives: the n-th alert by the n-th delivery."""
+
+    def numbered(rows: DataFrame, order: str) -> DataFrame:
+        return rows.withColumn("delivery", F.row_number().over(Window.partitionBy(*_REQUEST_KEY).orderBy(order)))
+
+    requests = events.where(kinds.web_request()).select(*_REQUEST_KEY, F.col("kafka_ts").alias("decided"))
+    matched = numbered(alerts, "readable_at").join(numbered(requests, "decided"), [*_REQUEST_KEY, "delivery"])
+    return matched.withColumn("window_wait", F.lit(0.0))
 
 
 def _with_window_waits(alerts: DataFrame, events: DataFrame, rules: Rules) -> DataFrame:
-    """Add the time from the first arrival in an alert's window to the first arrival that could close it."""
+    """A windowed alert is `decided` by the first arrival that can close its window, and waits until then."""
     alert_type = F.when(kinds.failed_login(), grading.BRUTE_FORCE).when(kinds.connection(), grading.PORT_SCAN)
-    typed = events.select(alert_type.alias("alert_type"), "src_ip", "event_ts", "kafka_ts")
-    watched = stored(typed.where(F.isnotnull("alert_type")), "watched-events")
-    key = ["alert_type", "src_ip", "window_start"]
+    watched = events.withColumn("alert_type", alert_type).where(F.isnotnull("alert_type"))
     windows = (
         watched.groupBy("alert_type", "src_ip", period_start("event_ts", rules.window).alias("window_start"))
         .agg(F.min("kafka_ts").alias("opened"))
         .withColumn("at", -F.unix_micros(shifted("window_start", rules.window + rules.detection_delay)))
     )
-    later = watched.select("alert_type", (-F.unix_micros("event_ts")).alias("at"), F.col("kafka_ts").alias("closed"))
-    waits = running_totals(later, windows.join(alerts.select(key), key), ["alert_type"], {"closed": F.min})
-    wait = F.greatest(micros_between("opened", "closed") / micros(SECOND), F.lit(0.0))
-    return alerts.join(waits, key, "left").withColumn("window_wait", wait)
+    later = watched.select("alert_type", (-F.unix_micros("event_ts")).alias("at"), F.col("kafka_ts").alias("decided"))
+    waits = running_totals(later, windows.join(alerts, _WINDOW_KEY), ["alert_type"], {"decided": F.min})
+    return waits.withColumn("window_wait", F.greatest(micros_between("opened", "decided") / micros(SECOND), F.lit(0.0)))

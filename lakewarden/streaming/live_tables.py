@@ -7,33 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.functions import kinds
-from lakewarden.functions.rows import set_size
 from lakewarden.functions.times import MINUTE, interval, period_start, utc_date
 from lakewarden.operators.alerts import Alerts, alert_fact, threat_actors
 from lakewarden.operators.detections import per_address_window
 from lakewarden.schemas import DATE, LONG, STRING, THREAT_ACTOR, TIMESTAMP, struct
-from lakewarden.session import unless_configured
 from lakewarden.settings import DEFAULT_RULES, Rules
-from lakewarden.sources.tables import Table, sharded_table, with_shard
+from lakewarden.sources.files import SharedPath
+from lakewarden.sources.scratch import cached
+from lakewarden.sources.tables import Table
 from lakewarden.streaming.outputs import Outputs
+from lakewarden.streaming.recent import Admission, is_ahead
 
 SESSION_GAP = timedelta(minutes=10)
+# Longer than the span of all timestamps: a watermark with this delay never moves.
+_FOR_EVER = timedelta(days=4_000_000)
 
 FAILED_LOGINS = Table("gold", "failed_logins", struct(window_start=TIMESTAMP, src_ip=STRING, failed_attempts=LONG))
 LIVE_VOLUME = Table(
     "gold",
     "volume_live",
-    struct(
-        minute_start=TIMESTAMP,
-        source=STRING,
-        event_count=LONG,
-        total_bytes=LONG,
-        last_arrival=TIMESTAMP,
-        event_date=DATE,
-    ),
-    partition_by=("event_date",),
+    struct(minute_start=TIMESTAMP, source=STRING, event_count=LONG, total_bytes=LONG, last_arrival=TIMESTAMP),
+    key=("minute_start", "source"),
+    newest_by=("event_count",),
 )
-LIVE_THREAT_ACTORS = sharded_table("gold", "threat_actors_live", THREAT_ACTOR)
+LIVE_THREAT_ACTORS = Table("gold", "threat_actors_live", THREAT_ACTOR, key=("src_ip",), newest_by=("total_alerts",))
 SESSIONS = Table(
     "gold",
     "ip_sessions",
@@ -44,7 +41,9 @@ SESSIONS = Table(
         event_count=LONG,
         source_count=LONG,
         failed_logins=LONG,
+        ended_on=DATE,
     ),
+    partition_by=("ended_on",),
 )
 
 
@@ -62,32 +61,65 @@ def start_live_volume(events: DataFrame, outputs: Outputs) -> StreamingQuery:
     totals = events.groupBy(period_start("event_ts", MINUTE).alias("minute_start"), "source").agg(
         F.count("*").alias("event_count"), F.sum("bytes").alias("total_bytes"), F.max("kafka_ts").alias("last_arrival")
     )
-    dated = totals.withColumn("event_date", utc_date("minute_start"))
-    return outputs.upsert(LIVE_VOLUME, dated, key=["minute_start", "source"])
+    return outputs.upsert(LIVE_VOLUME, totals)
 
 
 def start_live_threat_actors(alerts: Alerts, outputs: Outputs) -> StreamingQuery:
     """Keep one scored row per alerting address, by the same definition as the hourly mart."""
     actors = threat_actors(alert_fact(alerts).where(F.isnotnull("src_ip")))
-    return outputs.upsert(LIVE_THREAT_ACTORS, with_shard(actors, "src_ip"), key=["src_ip"])
-
-
-def start_sessions(
-    events: DataFrame, outputs: Outputs, lateness: timedelta, gap: timedelta = SESSION_GAP
-) -> StreamingQuery:
-    """Append each address's sessions as they close. A pause of more than `gap` ends a session."""
-    sessions = (
-        events.withWatermark("event_ts", interval(lateness))
-        .groupBy("src_ip", F.session_window("event_ts", interval(gap)))
-        .agg(
-            F.min("event_ts").alias("started_at"),
-            F.max("event_ts").alias("ended_at"),
-            F.count("*").alias("event_count"),
-            set_size("source").alias("source_count"),
-            F.count_if(kinds.failed_login()).alias("failed_logins"),
+    return outputs.upsert(LIVE_THREAT_ACTORS, actors)
+
+
+class SessionJob:
+    """Appends each address's sessions once `rules.lateness` has passed. A pause of more than `gap` ends a session.
+
+    Spark's session windows hold the state. They drop late rows without a trace, so the same query also passes
+    its input on, and rows beyond the lateness are counted and kept in the table `skipped`. Some of those may
+    still have made it into a session. With no limit on lateness there are none, and all sessions wait for `finish`.
+    """
+
+    def __init__(self, events: DataFrame, outputs: Outputs, rules: Rules = DEFAULT_RULES, gap: timedelta = SESSION_GAP):
+        self._outputs = outputs
+        events = events.withColumn("is_ahead", is_ahead(rules.max_clock_lead))
+        rows = events.select("src_ip", "source", "outcome", F.unix_micros("event_ts").alias("at"), "is_ahead")
+        self._admission = Admission(SESSIONS, rows.drop("is_ahead").schema, outputs, rules.lateness)
+        self.skipped = self._admission.skipped
+        sessions = (
+            events.where(~F.col("is_ahead"))
+            .withWatermark("event_ts", interval(_FOR_EVER if rules.lateness is None else rules.lateness))
+            .groupBy("src_ip", F.session_window("event_ts", interval(gap)))
+            .agg(
+                F.min("event_ts").alias("started_at"),
+                F.max("event_ts").alias("ended_at"),
+                # To be read back, the state may hold no function twice and no set. The sketch is exact into thousands.
+                F.sum(F.lit(1)).alias("event_count"),
+                F.theta_sketch_agg(F.xxhash64("source")).alias("sources"),
+                F.count_if(kinds.failed_login()).alias("failed_logins"),
+            )
+            .drop("session_window")
         )
-    )
-    # Merged before the shuffle, a busy address arrives as a few pieces of session and not as all its rows.
-    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    with unless_configured(events.sparkSession, merge_early):
-        return outputs.append(SESSIONS, sessions)
+        self._columns = sessions.columns
+        self._stream = sessions.unionByName(rows, allowMissingColumns=True)
+
+    def start(self) -> StreamingQuery:
+        """Start the stream, or resume it from its checkpoint."""
+        return self._outputs.each_batch(SESSIONS, self._stream, self._process)
+
+    def finish(self) -> None:
+        """Close the open sessions, which are read from Spark's state, once the stream has stopped for good."""
+        checkpoint, spark = self._outputs.checkpoint(SESSIONS), self._outputs.lake.spark
+        if SharedPath(spark, f"{checkpoint}/commits").data_files():
+            state = spark.read.format("statestore").load(checkpoint).select("value.*")
+            self._append(state.drop("session_window").toDF(*self._columns))
+
+    def results(self) -> DataFrame:
+        """All closed sessions, as stored."""
+        return self._outputs.lake.read(SESSIONS).drop("ended_on")
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), self._admission.sorting(batch.where(F.isnotnull("at")), batch_id, keep_rows=False):
+            self._append(batch.where(F.isnull("at")))
+
+    def _append(self, sessions: DataFrame) -> None:
+        derived = {"source_count": F.theta_sketch_estimate("sources"), "ended_on": utc_date("ended_at")}
+        self._outputs.lake.append_missing(SESSIONS, sessions.withColumns(derived))

@@ -5,8 +5,10 @@ must have been started before them.
 """
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,46 +22,72 @@ from lakewarden.streaming import live_tables
 from lakewarden.streaming.in_order import InOrderJob
 from lakewarden.streaming.outputs import Outputs, await_all, start_all
 from lakewarden.streaming.sequence_rules import FailureStreaks, Paging, ProbeThenLogin
+from lakewarden.streaming.timeliness import start_timely_events
+
+
+class Monitor(Protocol):
+    """A job that may hold results back until later input, or the end of its input, settles them."""
+
+    def start(self) -> StreamingQuery:
+        """Start the stream, or resume it from its checkpoint."""
+
+    def finish(self) -> None:
+        """Settle what is held back, once the stream has stopped at the end of its input."""
+
+
+@dataclass(frozen=True)
+class _Plain:
+    """A monitor that waits for no end of its input."""
+
+    start: Callable[[], StreamingQuery]
+
+    def finish(self) -> None:
+        """There is nothing to settle."""
 
 
 def _valid_events(outputs: Outputs, settings: Settings) -> DataFrame:
     return accepted(parse_messages(raw_messages(open_topic(settings).stream(outputs.lake.spark))))
 
 
-def _failed_logins(outputs: Outputs, settings: Settings) -> StreamingQuery:
-    return live_tables.start_failed_logins(_valid_events(outputs, settings), outputs, settings.rules)
+def _failed_logins(outputs: Outputs, settings: Settings) -> Monitor:
+    return _Plain(partial(live_tables.start_failed_logins, _valid_events(outputs, settings), outputs, settings.rules))
+
 
+def _volume(outputs: Outputs, settings: Settings) -> Monitor:
+    return _Plain(partial(live_tables.start_live_volume, _valid_events(outputs, settings), outputs))
 
-def _volume(outputs: Outputs, settings: Settings) -> StreamingQuery:
-    return live_tables.start_live_volume(_valid_events(outputs, settings), outputs)
 
+def _timely_events(outputs: Outputs, settings: Settings) -> Monitor:
+    return _Plain(partial(start_timely_events, _valid_events(outputs, settings), outputs, settings.rules))
 
-def _sessions(outputs: Outputs, settings: Settings) -> StreamingQuery:
-    return live_tables.start_sessions(_valid_events(outputs, settings), outputs, settings.rules.detection_delay)
 
+def _sessions(outputs: Outputs, settings: Settings) -> Monitor:
+    return live_tables.SessionJob(_valid_events(outputs, settings), outputs, settings.rules)
 
-def _failure_streaks(outputs: Outputs, settings: Settings) -> StreamingQuery:
-    events = _valid_events(outputs, settings)
-    return InOrderJob(FailureStreaks(), events, outputs, settings.rules.detection_delay).start()
 
+def _failure_streaks(outputs: Outputs, settings: Settings) -> Monitor:
+    return InOrderJob(FailureStreaks(), _valid_events(outputs, settings), outputs, settings.rules)
 
-def _probe_then_login(outputs: Outputs, settings: Settings) -> StreamingQuery:
-    events = _valid_events(outputs, settings)
-    return InOrderJob(ProbeThenLogin(), events, outputs, settings.rules.detection_delay).start()
 
+def _probe_then_login(outputs: Outputs, settings: Settings) -> Monitor:
+    return InOrderJob(ProbeThenLogin(), _valid_events(outputs, settings), outputs, settings.rules)
 
-def _threat_actors(outputs: Outputs, _: Settings) -> StreamingQuery:
-    return live_tables.start_live_threat_actors(Alerts(*map(outputs.lake.stream, ALERT_TABLES)), outputs)
 
+def _threat_actors(outputs: Outputs, _: Settings) -> Monitor:
+    alerts = Alerts(*map(outputs.lake.stream, ALERT_TABLES))
+    return _Plain(partial(live_tables.start_live_threat_actors, alerts, outputs))
 
-def _paging(outputs: Outputs, _: Settings) -> StreamingQuery:
-    # Windows close in order of time, so no alert is late and a page need not wait.
-    return InOrderJob(Paging(), outputs.lake.stream(BRUTEFORCE_ALERTS), outputs, lateness=timedelta(0)).start()
 
+def _paging(outputs: Outputs, settings: Settings) -> Monitor:
+    # Windows close in order of time, so no alert is late and a page need not wait. Alerts have no time of arrival.
+    rules = replace(settings.rules, lateness=timedelta(0), max_clock_lead=None)
+    return InOrderJob(Paging(), outputs.lake.stream(BRUTEFORCE_ALERTS), outputs, rules)
 
-MONITORS: dict[str, Callable[[Outputs, Settings], StreamingQuery]] = {
+
+MONITORS: dict[str, Callable[[Outputs, Settings], Monitor]] = {
     "failed-logins": _failed_logins,
     "volume": _volume,
+    "timely-events": _timely_events,
     "sessions": _sessions,
     "failure-streaks": _failure_streaks,
     "probe-then-login": _probe_then_login,
@@ -69,6 +97,15 @@ MONITORS: dict[str, Callable[[Outputs, Settings], StreamingQuery]] = {
 
 
 def run_monitors(spark: SparkSession, settings: Settings, names: Iterable[str]) -> None:
-    """Run the named jobs from their checkpoints. If one fails, all are stopped and the error is raised."""
+    """Run the named jobs from their checkpoints. If one fails, all are stopped and the error is raised.
+
+    With no limit on lateness the backlog is taken for the whole input, and everything is settled at its end.
+    """
+    if settings.rules.lateness is None and settings.trigger_interval:
+        raise ValueError("unlimited lateness needs an input that ends: run through the backlog only")
     outputs = Outputs.of(spark, settings)
-    await_all(*start_all(partial(MONITORS[name], outputs, settings) for name in names))
+    monitors = [MONITORS[name](outputs, settings) for name in names]
+    await_all(*start_all(monitor.start for monitor in monitors))
+    if settings.rules.lateness is None:
+        for monitor in monitors:
+            monitor.finish()

@@ -8,15 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lakewarden.session import unless_configured
+from lakewarden.session import configured
 from lakewarden.settings import Settings
-from lakewarden.sources.files import SharedPath
+from lakewarden.sources.compaction import upsert
 from lakewarden.sources.lake import Lake
-from lakewarden.sources.scratch import cached, new_folder
+from lakewarden.sources.messages import triggered
+from lakewarden.sources.scratch import new_folder
 from lakewarden.sources.tables import Table
 
 _POLL_SECONDS = 0.05
-_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @dataclass(frozen=True)
@@ -26,21 +26,27 @@ class Outputs:
     lake: Lake
     checkpoint_root: str
     trigger_interval: str | None = None
+    state_partitions: int | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, settings: Settings) -> "Outputs":
         """The outputs of a deployment."""
-        return cls(Lake.of(spark, settings), settings.checkpoint_path, settings.trigger_interval)
+        lake = Lake.of(spark, settings)
+        return cls(lake, settings.checkpoint_path, settings.trigger_interval, settings.state_partitions)
 
     @classmethod
     def scratch(cls, spark: SparkSession, trigger_interval: str | None = None) -> "Outputs":
-        """A new, empty lake and checkpoints in the shared checkpoint folder."""
-        return cls(Lake.scratch(spark), new_folder(spark, "stream-checkpoints"), trigger_interval)
+        """The outputs of `trial_settings`."""
+        return cls.of(spark, trial_settings(spark, trigger_interval=trigger_interval))
 
     def checkpoint(self, table: Table) -> str:
         """Each table's stream has its own checkpoint, so it commits and recovers by itself."""
         return f"{self.checkpoint_root}/{table.layer}/{table.name}"
 
+    def workspace(self, table: Table) -> Lake:
+        """For tables that only this table's stream needs. They lie with its checkpoint, whose batches they follow."""
+        return Lake(self.lake.spark, f"{self.checkpoint(table)}/tables")
+
     def append(self, table: Table, rows: DataFrame) -> StreamingQuery:
         """Append a stream to a table, exactly once."""
         writer = rows.select(*table.schema.names).writeStream.format(self.lake.table_format)
@@ -50,35 +56,32 @@ class Outputs:
         """Hand each micro-batch and its id to `write`, which must cope with getting one twice."""
         return self._start(table, rows.writeStream.foreachBatch(write))
 
-    def upsert(self, table: Table, totals: DataFrame, key: list[str]) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregate by replacing the rows that each batch changes.
+    def upsert(self, table: Table, totals: DataFrame) -> StreamingQuery:
+        """Keep a keyed table equal to a streaming aggregate by adding the rows that each batch changes.
 
         The rows are totals and not increments, so a batch that is delivered again counts once.
         """
-
-        def replaced(current: DataFrame, changed: DataFrame) -> DataFrame:
-            return current.join(changed, key, "left_anti").unionByName(changed)
-
-        def write(changed: DataFrame, _batch_id: int) -> None:
-            with cached(changed):
-                self.lake.upsert(table, changed, replaced)
-
-        return self._start(table, totals.writeStream.outputMode("update").foreachBatch(write))
+        writer = totals.writeStream.outputMode("update")
+        return self._start(table, writer.foreachBatch(lambda changed, _batch_id: upsert(self.lake, table, changed)))
 
     def _start(self, table: Table, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
         name = f"{table.layer}.{table.name}@{zlib.crc32(self.checkpoint_root.encode()):08x}"
-        with unless_configured(self.lake.spark, self._stream_defaults()):
-            return writer.trigger(**trigger).start(queryName=name, checkpointLocation=self.checkpoint(table))
-
-    def _stream_defaults(self) -> dict[str, str]:
-        spark = self.lake.spark
-        # A stream keeps its first number of state partitions for good, so fit it to the cluster.
-        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        if SharedPath(spark, self.checkpoint_root).is_mounted():
-            # On a mounted disk, Spark's default starts several processes for each file that it renames.
-            defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_FILES
-        return defaults
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with configured(self.lake.spark, partitions):
+            writer = triggered(writer, self.trigger_interval)
+            return writer.start(queryName=name, checkpointLocation=self.checkpoint(table))
+
+
+def trial_settings(
+    spark: SparkSession, message_path: str | None = None, trigger_interval: str | None = None
+) -> Settings:
+    """A new, empty lake and checkpoints in the shared checkpoint folder.
+
+    They last no longer than this application, so the state is divided to suit the cores that it has now.
+    """
+    folder, cores = new_folder(spark, "trial"), spark.sparkContext.defaultParallelism
+    paths = f"{folder}/lake", f"{folder}/checkpoints", message_path
+    return Settings(*paths, trigger_interval=trigger_interval, state_partitions=cores)
 
 
 def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:

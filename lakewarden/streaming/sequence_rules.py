@@ -10,14 +10,12 @@ from pyspark.sql.types import DataType
 from lakewarden.functions import kinds
 from lakewarden.functions.times import HOUR, floor_div, micros
 from lakewarden.operators.ordered import running_totals
-from lakewarden.schemas import LONG, STRING, TIMESTAMP, struct
+from lakewarden.schemas import DATE, LONG, STRING, TIMESTAMP, struct
 from lakewarden.sources.tables import Table
 
-_LOGIN_KEY = ["src_ip", "user_name"]
-
 
 def _findings_table(name: str, **columns: DataType) -> Table:
-    return Table("gold", name, struct(**columns, batch_id=LONG), partition_by=("batch_id",))
+    return Table("gold", name, struct(**columns, found_on=DATE), partition_by=("found_on",))
 
 
 @dataclass(frozen=True)
@@ -26,6 +24,8 @@ class FailureStreaks:
 
     min_failures: int = 10
 
+    key = ("src_ip", "user_name")
+    lookback = timedelta(0)
     found_at = "success_at"
     table = _findings_table(
         "failure_streaks",
@@ -36,36 +36,35 @@ class FailureStreaks:
         first_failure_at=TIMESTAMP,
     )
 
-    def relevant(self, rows: DataFrame) -> DataFrame:
+    def relevant(self, rows: DataFrame, *kept: str) -> DataFrame:
         """Login attempts. `failures` is 0 for a success, else the failures that the row stands for."""
         attempts = rows.where((kinds.failed_login() | kinds.successful_login()) & F.isnotnull("user_name"))
         failures = kinds.failed_login().cast("long").alias("failures")
-        return attempts.select("src_ip", "user_name", F.unix_micros("event_ts").alias("at"), failures)
+        return attempts.select("src_ip", "user_name", F.unix_micros("event_ts").alias("at"), failures, *kept)
+
+    def evaluate(self, settled: DataFrame) -> DataFrame:
+        """All streaks. One is the failures that share their next success, which each looks ahead for, or have none.
 
-    def findings(self, settled: DataFrame) -> DataFrame:
-        """A streak is the failures that share their next success, which each looks ahead for."""
+        There is no join: a hammered account is summed before each shuffle and sorted in blocks of time.
+        """
         ahead = settled.withColumns({"time": F.timestamp_micros("at"), "at": -F.col("at")})
         successes = ahead.where(F.col("failures") == 0).withColumnRenamed("time", "success_at")
-        moments = ahead.where(F.col("failures") > 0).groupBy(*_LOGIN_KEY, "at", "time")
+        moments = ahead.where(F.col("failures") > 0).groupBy(*self.key, "at", "time")
         failures = moments.agg(F.sum("failures").alias("failures"))
         return (
-            running_totals(successes, failures, _LOGIN_KEY, {"success_at": F.min})
-            .where(F.isnotnull("success_at"))
-            .groupBy(*_LOGIN_KEY, "success_at")
+            running_totals(successes, failures, self.key, {"success_at": F.min})
+            .groupBy(*self.key, "success_at")
             .agg(F.sum("failures").alias("failed_attempts"), F.min("time").alias("first_failure_at"))
-            .where(F.col("failed_attempts") >= self.min_failures)
         )
 
-    def memory(self, settled: DataFrame, frontier: int) -> DataFrame:
+    def findings(self, evaluated: DataFrame) -> DataFrame:
+        """The long streaks that have ended."""
+        return evaluated.where(F.isnotnull("success_at") & (F.col("failed_attempts") >= self.min_failures))
+
+    def memory(self, evaluated: DataFrame, frontier: int) -> DataFrame:
         """Each open streak as one row, dated at its first failure."""
-        last_successes = settled.where(F.col("failures") == 0).groupBy(*_LOGIN_KEY).agg(F.max("at").alias("ended"))
-        return (
-            settled.where(F.col("failures") > 0)
-            .join(last_successes, _LOGIN_KEY, "left")
-            .where(F.isnull("ended") | (F.col("at") > F.col("ended")))
-            .groupBy(*_LOGIN_KEY)
-            .agg(F.min("at").alias("at"), F.sum("failures").alias("failures"))
-        )
+        at, failures = F.unix_micros("first_failure_at").alias("at"), F.col("failed_attempts").alias("failures")
+        return evaluated.where(F.isnull("success_at")).select(*self.key, at, failures)
 
 
 @dataclass(frozen=True)
@@ -74,6 +73,7 @@ class ProbeThenLogin:
 
     lookback: timedelta = timedelta(minutes=10)
 
+    key = ("src_ip",)
     found_at = "login_at"
     table = _findings_table(
         "probe_then_login",
@@ -85,7 +85,7 @@ class ProbeThenLogin:
         last_denied_at=TIMESTAMP,
     )
 
-    def relevant(self, rows: DataFrame) -> DataFrame:
+    def relevant(self, rows: DataFrame, *kept: str) -> DataFrame:
         """Successful logins and denied connections."""
         return rows.where(kinds.successful_login() | kinds.denied_connection()).select(
             "src_ip",
@@ -93,19 +93,22 @@ class ProbeThenLogin:
             F.unix_micros("event_ts").alias("at"),
             kinds.login().alias("is_login"),
             F.when(kinds.connection(), F.col("dst_port")).alias("port"),
+            *kept,
         )
 
-    def findings(self, settled: DataFrame) -> DataFrame:
+    def evaluate(self, settled: DataFrame) -> DataFrame:
         """Count by running sums, since a join would pair each login of a busy address with each denial."""
         logins = settled.where("is_login").select("event_id", "src_ip", "at").distinct()
         changes = self._count_changes(settled.where(~F.col("is_login")))
         totals = {"denials": F.sum, "denied_ports": F.sum, "last_denied_at": F.max}
-        matched = running_totals(changes, logins, ["src_ip"], totals).where(F.col("denials") > 0)
-        return matched.withColumn("login_at", F.timestamp_micros("at"))
+        return running_totals(changes, logins, self.key, totals).where(F.col("denials") > 0)
+
+    def findings(self, evaluated: DataFrame) -> DataFrame:
+        """Every login with a denial."""
+        return evaluated.withColumn("login_at", F.timestamp_micros("at"))
 
-    def memory(self, settled: DataFrame, frontier: int) -> DataFrame:
-        """The denials that a login after the frontier can still see."""
-        return settled.where(~F.col("is_login") & (F.col("at") > frontier - micros(self.lookback)))
+    def memory(self, evaluated: DataFrame, frontier: int) -> None:
+        """The look-back is all that this rule needs."""
 
     def _count_changes(self, denials: DataFrame) -> DataFrame:
         """A +1 where an event id or port comes into the look-back and a -1 where it leaves.
@@ -139,6 +142,8 @@ class Paging:
 
     quiet_time: timedelta = HOUR
 
+    key = ("src_ip",)
+    lookback = timedelta(0)
     found_at = "paged_at"
     table = _findings_table(
         "page_outbox",
@@ -148,24 +153,24 @@ class Paging:
         suppressed_before=LONG,
     )
 
-    def relevant(self, rows: DataFrame) -> DataFrame:
+    def relevant(self, rows: DataFrame, *kept: str) -> DataFrame:
         """Critical alerts with an address and a time. `alerts` is how many the row stands for."""
         critical = rows.where(F.col("severity") == "critical").dropna(subset=["src_ip", "window_start"])
         one = F.lit(1).cast("long").alias("alerts")
-        return critical.select("src_ip", F.unix_micros("window_start").alias("at"), one, "failed_attempts")
+        return critical.select("src_ip", F.unix_micros("window_start").alias("at"), one, "failed_attempts", *kept)
 
-    def findings(self, settled: DataFrame) -> DataFrame:
+    def findings(self, evaluated: DataFrame) -> DataFrame:
         """One row per page."""
-        return self._pages(settled).select("src_ip", F.inline("pages")).withColumn("paged_at", F.timestamp_micros("at"))
+        return evaluated.select("src_ip", F.inline("pages")).withColumn("paged_at", F.timestamp_micros("at"))
 
-    def memory(self, settled: DataFrame, frontier: int) -> DataFrame:
+    def memory(self, evaluated: DataFrame, frontier: int) -> DataFrame:
         """The last page, while it is quiet or owed a count, and what it suppressed as one alert just after it."""
         paged, suppressed = F.element_at("pages", -1).at, F.col("suppressed")
-        waiting = self._pages(settled).where((suppressed > 0) | (paged > frontier - micros(self.quiet_time)))
+        waiting = evaluated.where((suppressed > 0) | (paged > frontier - micros(self.quiet_time)))
         stand_ins = F.stack(F.lit(2), paged, F.lit(1).cast("long"), paged + 1, suppressed).alias("at", "alerts")
         return waiting.select("src_ip", stand_ins, F.lit(None).alias("failed_attempts")).where(F.col("alerts") > 0)
 
-    def _pages(self, settled: DataFrame) -> DataFrame:
+    def evaluate(self, settled: DataFrame) -> DataFrame:
         """Per address, its `pages` and the alerts `suppressed` since the last one.
 
         Each page depends on the one before, so an address's windows are folded in order. Alerts are

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakewarden import Lake, build_session
+from lakewarden.session import MOUNTED_DISK_CHECKPOINTS
 from lakewarden.sources.extracts import EXTRACT_SCHEMAS
 from tests.awkward import awkward_tables
 from tests.samples import write_extracts
@@ -26,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # These shorten the start of the many tiny jobs.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": MOUNTED_DISK_CHECKPOINTS,
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("lakewarden tests", "local[*]", config)

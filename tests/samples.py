@@ -2,7 +2,9 @@
 
 import json
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from itertools import count
 from operator import itemgetter
 from pathlib import Path
@@ -120,6 +122,18 @@ def keyed(rows: DataFrame | pa.Table, *key: str) -> dict:
     return by_key
 
 
+def crash(*_: object) -> None:
+    """Stands in for a step at which a job dies."""
+    raise OSError("made-up crash")
+
+
+def plan_text(rows: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def data_files(folder: Path | str) -> dict[Path, int]:
     """Each Parquet file below a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

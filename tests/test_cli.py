@@ -3,11 +3,25 @@
 import pytest
 
 from lakewarden import Rules, Settings, cli, schemas
+from lakewarden.functions.times import MINUTE
+from lakewarden.operators.parsing import with_event_date
 from lakewarden.sources import tables
 from lakewarden.streaming.live_tables import FAILED_LOGINS, LIVE_THREAT_ACTORS, LIVE_VOLUME, SESSIONS
 from lakewarden.streaming.monitors import MONITORS
 from lakewarden.streaming.sequence_rules import FailureStreaks, Paging, ProbeThenLogin
-from tests.samples import ATTACKER, START, at, drop_file, event, failure, message, probe, success
+from tests.samples import (
+    ATTACKER,
+    START,
+    at,
+    bruteforce_alert,
+    drop_file,
+    event,
+    failure,
+    frame,
+    message,
+    probe,
+    success,
+)
 
 PATHS = {"LAKE_PATH": "lake", "CHECKPOINT_PATH": "state"}
 
@@ -15,7 +29,7 @@ PATHS = {"LAKE_PATH": "lake", "CHECKPOINT_PATH": "state"}
 @pytest.fixture
 def run(spark, lake, tmp_path, monkeypatch, capsys):
     """Run a command in the tests' session, check its exit status and return what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda _name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda _name, **_options: spark)
     monkeypatch.setenv("LAKE_PATH", lake.root)
     monkeypatch.setenv("CHECKPOINT_PATH", f"{tmp_path}/state")
     monkeypatch.setenv("MESSAGE_PATH", f"{tmp_path}/topic")
@@ -30,7 +44,7 @@ def run(spark, lake, tmp_path, monkeypatch, capsys):
 def test_an_attack_is_followed_from_the_sensor_to_the_report(run, lake, tmp_path):
     injection = event(http_method="GET", http_path="/a--", http_status=403)
     attack = [*map(probe, range(20)), *(failure() for _ in range(30)), success(at(1)), injection]
-    later = [failure(at(20), src_ip="10.0.0.2"), probe(22, at(20), src_ip="10.0.0.2")]
+    later = [failure(at(25), src_ip="10.0.0.2"), probe(22, at(25), src_ip="10.0.0.2")]
     sent = [row | {"ts": row["event_ts"].isoformat()} for row in [*attack, *later, event(source="WEB")]]
 
     run("publish", drop_file(tmp_path / "records", sent, schemas.RECORD))
@@ -71,6 +85,14 @@ def test_a_failed_check_shows_in_the_exit_status(run, lake):
     assert "model=fct_security_alerts status=skipped" in run("transform", "--gated", status=1)
 
 
+def test_the_report_lists_every_critical_alert(run, lake):
+    lake.append(tables.EVENTS, with_event_date(frame(lake.spark, [event()])))
+    alerts = [bruteforce_alert(src_ip=f"10.0.0.{number}") for number in range(120)]
+    drop_file(lake.path(tables.BRUTEFORCE_ALERTS), alerts, schemas.BRUTEFORCE_ALERT)
+    assert run("refresh", "--as-of", at(1).isoformat()).count("failed logins: 30") == 120
+    assert "events expired: 1" in run("expire", "--days", "1", "--as-of", at(3 * 24 * 60).isoformat())
+
+
 def test_a_query_is_listed_run_and_saved(run, spark, tiny_dir, tmp_path):
     assert "latest_alerts" in run("queries")
     run("query", "latest_alerts", tiny_dir, "--output", f"{tmp_path}/result")
@@ -82,6 +104,8 @@ def test_a_query_is_listed_run_and_saved(run, spark, tiny_dir, tmp_path):
 def test_settings_come_from_the_environment():
     tuned = {"BRUTE_FORCE_THRESHOLD": "5", "ESTIMATE_DISTINCT": "true", "TRIGGER_INTERVAL": "1 minute"}
     rules = Rules(brute_force_threshold=5, estimate_distinct=True)
+    waiting = Settings.from_env(PATHS | {"LATENESS": "unlimited", "MAX_CLOCK_LEAD": "2 minutes"}).rules
+    assert waiting == Rules(lateness=None, max_clock_lead=2 * MINUTE)
     assert Settings.from_env(PATHS) == Settings("lake", "state")
     assert Settings.from_env(PATHS | tuned) == Settings("lake", "state", trigger_interval="1 minute", rules=rules)
 
@@ -92,6 +116,7 @@ def test_settings_come_from_the_environment():
         ({"LAKE_PATH": ""}, "LAKE_PATH"),
         ({"PORT_SCAN_THRESHOLD": "many"}, "PORT_SCAN_THRESHOLD"),
         ({"PORT_SCAN_THRESHOLD": "0"}, "at least 1"),
+        ({"LATENESS": "soon"}, "a span such as"),
         ({"ESTIMATE_DISTINCT": "maybe"}, "true or false"),
     ],
 )

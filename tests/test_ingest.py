@@ -7,14 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakewarden import Lake, Rules, Settings, schemas
+from lakewarden.functions.times import DAY, MINUTE
 from lakewarden.operators.drift import schema_drift
 from lakewarden.queries import ingestion
 from lakewarden.queries.sql import statement
+from lakewarden.sources.messages import open_topic
 from lakewarden.sources.tables import BRUTEFORCE_ALERTS, EVENTS, QUARANTINE, RAW_EVENTS, SQLI_ALERTS
-from lakewarden.streaming.carry import CarryOver
-from lakewarden.streaming.ingest import run_ingest
+from lakewarden.streaming.clean_events import SKIPPED_EVENTS, EventTableWriter
+from lakewarden.streaming.ingest import run_ingest, run_publisher
+from lakewarden.streaming.recent import RecentRows
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import at, drop_file, event, failure, message, payload, records
+from tests.samples import at, crash, data_files, drop_file, event, failure, frame, message, payload, records
 
 
 @pytest.fixture
@@ -34,10 +37,6 @@ def ids(rows: list[dict]) -> str:
     return "".join(sorted(row["event_id"] for row in rows))
 
 
-def crash(*_):
-    raise OSError("made-up crash")
-
-
 @pytest.mark.parametrize(
     ("query", "stated_by"),
     [(ingestion.stream_raw_landing, "landed_messages"), (ingestion.stream_quarantine, "quarantined_messages")],
@@ -101,10 +100,11 @@ def test_lateness_is_judged_against_the_newest_whole_millisecond(ingest):
     assert ids(ingest(EVENTS, event(at(0, 0.000001), event_id="b"), event(at(0), event_id="x"))) == "ab"
 
 
-def test_a_batch_that_fails_after_writing_events_does_not_double_them(ingest, monkeypatch):
+@pytest.mark.parametrize("dies_in", [(RecentRows, "add"), (EventTableWriter, "_append")])
+def test_a_batch_that_fails_between_writing_events_and_ids_counts_once(ingest, monkeypatch, dies_in):
     ingest(EVENTS, event(event_id="a"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(CarryOver, "save", crash)
+        patch.setattr(*dies_in, crash)
         ingest(EVENTS, event(event_id="b"), event(event_id="a"))
     assert ids(ingest(EVENTS, event(event_id="c"), event(event_id="b"))) == "abc"
 
@@ -114,3 +114,50 @@ def test_one_failing_output_ends_the_whole_job(spark, ingest, monkeypatch):
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         ingest(RAW_EVENTS, event(), also=[EVENTS], trigger_interval="1 second")
     assert spark.streams.active == []
+
+
+def skipped_events(spark, folder: Path) -> list[tuple]:
+    rows = Lake(spark, f"{folder}/lake").read(SKIPPED_EVENTS).select("batch_id", "event_id", "skipped_as", "copies")
+    return sorted(map(tuple, rows.collect()))
+
+
+def test_events_that_a_wrong_clock_made_late_are_kept_and_reported(spark, tmp_path, ingest, caplog):
+    ingest(EVENTS, event(at() + 365 * DAY, event_id="f", kafka_ts=at()))
+    assert ids(ingest(EVENTS, event(event_id="a"), event(event_id="a"), event(event_id="b"))) == "f"
+    assert skipped_events(spark, tmp_path) == [(1, "a", "late", 2), (1, "b", "late", 1)]
+    assert "batch 1 skipped {'late': 3}" in caplog.text
+
+
+def test_with_a_bound_on_the_lead_a_wrong_clock_makes_nothing_late(spark, tmp_path, ingest):
+    rules = Rules(max_clock_lead=MINUTE)
+    on_the_bound = event(at(1), event_id="a", kafka_ts=at())
+    ingest(EVENTS, event(at() + 365 * DAY, event_id="f", kafka_ts=at()), on_the_bound, rules=rules)
+    assert ids(ingest(EVENTS, event(event_id="b"), rules=rules)) == "ab"
+    assert skipped_events(spark, tmp_path) == [(0, "f", "ahead", 1)]
+
+
+def test_a_small_batch_rewrites_none_of_the_remembered_ids(spark, tmp_path, ingest):
+    ingest(EVENTS, *(event(event_id=f"id{number}") for number in range(100_000)))
+    before = data_files(tmp_path / "state")
+    assert len(ingest(EVENTS, event(at(1), event_id="id7"), event(at(1)))) == 100_001
+    after = data_files(tmp_path / "state")
+    assert before.items() < after.items() and spark.read.parquet(*map(str, after.keys() - before)).count() == 2
+
+
+def test_the_number_of_state_partitions_is_a_setting(tmp_path, ingest):
+    ingest(BRUTEFORCE_ALERTS, failure(), state_partitions=3)
+    assert sorted(path.name for path in tmp_path.glob("state/gold/*/state/0/[0-9]*")) == ["0", "1", "2"]
+
+
+def test_a_publisher_resumes_and_repeats_nothing_even_after_a_lost_commit(spark, tmp_path):
+    settings = Settings(f"{tmp_path}/lake", f"{tmp_path}/state", f"{tmp_path}/topic", trigger_interval=None)
+    for names in ("ab", "c", ""):
+        sent = [event(event_id=name, ts=at().isoformat()) for name in names]
+        run_publisher(spark, settings, drop_file(tmp_path / "records", sent, schemas.RECORD))
+        (tmp_path / "state/publish/commits/1").unlink(missing_ok=True)
+
+    run_ingest(spark, settings, [RAW_EVENTS, EVENTS])
+    lake = Lake.of(spark, settings)
+    assert lake.read(RAW_EVENTS).count() == 3 and ids(records(lake.read(EVENTS))) == "abc"
+    with pytest.raises(ValueError, match="a stream publishes"):
+        open_topic(settings).publish(frame(spark, [], schemas.MESSAGE))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from lakewarden import schemas
 from lakewarden.operators.parsing import with_event_date
-from lakewarden.sources import files
-from lakewarden.sources.extracts import read_extract, read_for_json
-from lakewarden.sources.scratch import shared_root, stored
+from lakewarden.session import configured, session_settings
+from lakewarden.sources.extracts import SPREAD_TASKS, read_extract, read_for_json
+from lakewarden.sources.files import SharedPath
+from lakewarden.sources.scratch import releasing, shared_root, stored
 from lakewarden.sources.tables import EVENTS, QUARANTINE
 from tests.comparison import assert_same_rows
-from tests.samples import START, at, event, failure, frame
+from tests.samples import START, at, crash, data_files, event, failure, frame
 
 
 def test_a_missing_table_is_empty_but_has_its_columns(lake):
@@ -65,8 +66,47 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_root(session)
 
 
-def test_a_single_file_of_messages_is_parsed_by_several_tasks(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(files, "_LEAST_BYTES_PER_TASK", 1)
-    messages = read_for_json(spark, small_dir, "log_messages")
-    assert messages.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+def test_a_single_file_of_messages_can_be_parsed_by_several_tasks(spark, small_dir):
+    with configured(spark, {SPREAD_TASKS: "5"}):
+        messages = read_for_json(spark, small_dir, "log_messages")
+    assert messages.select(F.spark_partition_id()).distinct().count() == 5
     assert_same_rows(messages, read_extract(spark, small_dir, "log_messages"))
+
+
+def test_a_job_releases_its_own_intermediate_results_and_no_others(spark):
+    earlier = stored(spark.range(3), "earlier")
+    with releasing(spark):
+        (path, *_) = stored(spark.range(3), "own").inputFiles()
+    assert not SharedPath(spark, path).exists() and earlier.count() == 3
+
+
+def quarantined(spark, count: int):
+    return frame(spark, [{"raw_json": str(number)} for number in range(count)], schemas.QUARANTINED)
+
+
+def test_readers_get_the_old_rows_during_a_rebuild_and_after_a_failed_one(spark, lake):
+    lake.replace(QUARANTINE, quarantined(spark, 10))
+    with pytest.raises(Exception, match="made-up fault"), lake.replacing() as stage:
+        stage(QUARANTINE, quarantined(spark, 3))
+        assert lake.read(QUARANTINE).count() == 10
+        events = stored(with_event_date(frame(spark, [event()])), "events")
+        stage(EVENTS, events.withColumn("host", F.raise_error("made-up fault").cast("string")))
+    assert lake.read(QUARANTINE).count() == 10 and not data_files(f"{lake.root}/staging")
+    assert lake.replace(QUARANTINE, lake.read(QUARANTINE).limit(4)).count() == 4
+
+
+@pytest.mark.parametrize(("moves", "rows"), [(0, 10), (1, 10), (2, 3)])
+def test_a_rebuild_that_dies_while_swapping_leaves_a_whole_table(spark, lake, monkeypatch, moves, rows):
+    lake.replace(QUARANTINE, quarantined(spark, 10))
+    steps = iter([SharedPath.move_to] * moves)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(SharedPath, "move_to", lambda *paths: next(steps, crash)(*paths))
+        lake.replace(QUARANTINE, quarantined(spark, 3))
+    assert lake.read(QUARANTINE).count() == rows
+    assert lake.replace(QUARANTINE, quarantined(spark, 5)).count() == 5
+
+
+def test_choosing_delta_sets_up_the_session_for_it():
+    assert "Delta" in session_settings("delta")["spark.sql.extensions"]
+    assert "DeltaCatalog" in session_settings("delta")["spark.sql.catalog.spark_catalog"]
+    assert "spark.sql.extensions" not in session_settings("parquet")

@@ -3,22 +3,44 @@
 from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakewarden import schemas
-from lakewarden.functions.times import MINUTE
+from lakewarden import Lake, Rules, Settings, schemas
+from lakewarden.functions.times import HOUR, MINUTE, micros
+from lakewarden.operators.alerts import Alerts
 from lakewarden.queries import live
 from lakewarden.queries.sql import statement
+from lakewarden.sources import compaction
+from lakewarden.sources.tables import ALERT_TABLES
 from lakewarden.streaming import live_tables
-from lakewarden.streaming.carry import CarryOver
 from lakewarden.streaming.in_order import InOrderJob
 from lakewarden.streaming.latency import measure_alert_latency
+from lakewarden.streaming.monitors import run_monitors
 from lakewarden.streaming.outputs import Outputs, await_all
+from lakewarden.streaming.recent import BEGINNING_OF_TIME, RecentRows
 from lakewarden.streaming.sequence_rules import FailureStreaks
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import at, drop_file, event, failure, frame, keyed, message, records, success
+from tests.samples import (
+    at,
+    crash,
+    data_files,
+    drop_file,
+    event,
+    failure,
+    frame,
+    keyed,
+    message,
+    plan_text,
+    probe,
+    records,
+    sqli_alert,
+    success,
+    tuples,
+    write_extracts,
+)
 
 
 def arrivals(data_dir: str, delay: timedelta) -> list[dict]:
@@ -78,8 +100,9 @@ def test_closed_windows_release_their_state_and_refuse_late_rows(outputs, stream
 
 def test_a_late_row_joins_two_sessions(outputs, stream_with):
     for batch in ([event(at(0)), event(at(20))], [failure(at(10)), event(at(30, 0.001)), event(at(200))]):
-        await_all(live_tables.start_sessions(stream_with(*batch), outputs, lateness=60 * MINUTE))
-    sessions = sorted(tuple(row.values())[1:] for row in records(outputs.lake.read(live_tables.SESSIONS)))
+        job = live_tables.SessionJob(stream_with(*batch), outputs, Rules(lateness=HOUR))
+        await_all(job.start())
+    sessions = sorted(tuple(row.values())[1:] for row in records(job.results()))
     assert sessions == [(at(0), at(20), 3, 2, 1), (at(30, 0.001), at(30, 0.001), 1, 1, 0)]
 
 
@@ -94,29 +117,47 @@ def test_an_upsert_that_is_delivered_again_counts_once(outputs, stream_with):
     assert {minute: row["event_count"] for minute, row in volume.items()} == {at(0): 2, at(1): 1}
 
 
-@pytest.mark.parametrize("query", [live.stream_failure_streaks, live.stream_probe_then_login, live.stream_alert_paging])
-def test_batch_boundaries_do_not_change_a_sequence_rule(spark, awkward_dir, query):
-    assert_same_rows(query(spark, awkward_dir, batches=5), run_sql(statement(query.__name__), awkward_dir))
-
-
-def test_a_streak_outlasts_batches_crashes_and_disorder(outputs, stream_with, monkeypatch):
+@pytest.mark.parametrize(
+    "query",
+    [live.stream_failure_streaks, live.stream_probe_then_login, live.stream_alert_paging, live.stream_ip_sessions],
+)
+def test_settling_batch_by_batch_gives_what_settling_at_the_end_gives(spark, awkward_dir, query):
+    delays = [row["newest"] - row["event_ts"] for row in arrivals(awkward_dir, MINUTE)]
+    rules = Rules(lateness=timedelta(0) if query is live.stream_alert_paging else max(delays) + MINUTE)
+    assert_same_rows(query(spark, awkward_dir, batches=5, rules=rules), run_sql(statement(query.__name__), awkward_dir))
+
+
+@pytest.mark.parametrize("query", [live.stream_failure_streaks, live.stream_probe_then_login])
+def test_attacks_that_span_many_short_batches_are_found_whole(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(compaction, "_SPARE_FILES_PER_MERGE", 1)
+    random = Random(8)
+    makers = random.choices([failure, success, lambda time, **fields: probe(22, time, **fields)], [20, 2, 2], k=900)
+    times = [at(seconds=10 * random.randrange(360)) for _ in makers]
+    events = [
+        make(time, src_ip=random.choice("abcdefghijkl"), kafka_ts=time + random.random() * MINUTE)
+        for make, time in zip(makers, times)
+    ]
+    folder = write_extracts(tmp_path, security_events=events)
+    found = query(spark, folder, batches=5, rules=Rules(lateness=MINUTE))
+    assert_same_rows(found, run_sql(statement(query.__name__), folder))
+
+
+@pytest.mark.parametrize("dies_in", ["_publish", "_remember"])
+def test_a_streak_outlasts_batches_crashes_and_disorder(outputs, stream_with, monkeypatch, dies_in):
     def streaks_after(*events) -> list[tuple]:
-        job = InOrderJob(FailureStreaks(min_failures=3), stream_with(*events), outputs, lateness=2 * MINUTE)
+        job = InOrderJob(FailureStreaks(min_failures=3), stream_with(*events), outputs, Rules(lateness=2 * MINUTE))
         await_all(job.start())
         return [(row["first_failure_at"], row["failed_attempts"]) for row in records(job.results())]
 
-    def crash(*_):
-        raise OSError("made-up crash")
-
     assert streaks_after(failure(at(-9000)), failure(at(-5000)), success(at(1))) == []
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(CarryOver, "save", crash)
+        patch.setattr(InOrderJob, dies_in, crash)
         streaks_after(failure(at(0)), success(at(10), user_name="bo"))
     assert streaks_after(failure(at(-1))) == [(at(-9000), 3)]
 
 
 def test_latency_is_measured_for_every_alert_type(spark, small_dir):
-    measured = keyed(live.stream_alert_latency(spark, small_dir), "alert_type")
+    measured = keyed(live.stream_alert_latency(spark, small_dir, trigger_interval="1 second"), "alert_type")
     assert measured["sql_injection"]["alerts"] == run_sql(statement("stream_sqli_alerts"), small_dir).num_rows
     assert measured["sql_injection"]["window_wait_p50_s"] == 0
     assert min(measured[kind]["window_wait_p50_s"] for kind in ("brute_force", "port_scan")) >= 120
@@ -129,5 +170,82 @@ def test_a_window_waits_from_its_first_arrival_to_the_arrival_that_closes_it(spa
     burst = [failure(at(seconds=5), kafka_ts=at(seconds=7 + no)) for no in range(10)]
     cannot_close = [failure(at(2, 59)), event(at(4)), "not a message", None]
     messages = frame(spark, map(message, [*burst, *cannot_close, failure(at(3), kafka_ts=at(5))]), schemas.MESSAGE)
-    (row,) = records(measure_alert_latency(messages, portions=2))
+    (row,) = records(measure_alert_latency(messages, trigger_interval="0 seconds", portions=2))
     assert (row["alert_type"], row["alerts"], row["window_wait_p50_s"]) == ("brute_force", 1, 5 * 60 - 7)
+
+
+def test_latency_rises_with_the_trigger_interval(spark):
+    requests = frame(spark, [message(event(at(number), http_path="/a--")) for number in range(12)], schemas.MESSAGE)
+    quick, slow = (
+        measure_alert_latency(requests, messages_per_second=2, trigger_interval=trigger, portions=12).first()
+        for trigger in ("0 seconds", "8 seconds")
+    )
+    assert quick.alerts == slow.alerts == 12 and quick.latency_p95_s < slow.latency_p95_s
+
+
+@pytest.mark.parametrize(("lateness", "alerts", "kept_aside"), [(10 * MINUTE, 1, 0), (2 * MINUTE, 0, 13), (None, 1, 0)])
+def test_an_attack_that_is_delivered_late_alerts_or_is_kept_aside(spark, tmp_path, lateness, alerts, kept_aside):
+    paths = f"{tmp_path}/lake", f"{tmp_path}/state", f"{tmp_path}/topic"
+    settings = Settings(*paths, trigger_interval=None, rules=Rules(lateness=lateness))
+    attack = [*(failure(at(seconds=second)) for second in range(12)), success(at(seconds=12))]
+    for batch in ([success(at(4), user_name="bo")], attack, [success(at(30), user_name="bo")]):
+        drop_file(settings.message_path, map(message, batch), schemas.MESSAGE)
+        run_monitors(spark, settings, ["failure-streaks"])
+
+    assert Lake.of(spark, settings).read(FailureStreaks.table).count() == alerts
+    assert sum(spark.read.parquet(str(path)).count() for path in data_files(tmp_path / "lake/skipped")) == kept_aside
+
+
+def test_a_row_too_late_for_its_session_is_kept_aside(outputs, stream_with):
+    for batch in ([event(at(100))], [event(at(0))]):
+        job = live_tables.SessionJob(stream_with(*batch), outputs)
+        await_all(job.start())
+    assert [row.skipped_as for row in outputs.lake.read(job.skipped).collect()] == ["late"]
+
+
+def test_a_small_batch_rewrites_none_of_the_open_streaks(spark, outputs, stream_with):
+    def state_after(*events) -> dict:
+        await_all(InOrderJob(FailureStreaks(2), stream_with(*events), outputs, Rules(lateness=timedelta(0))).start())
+        return data_files(outputs.checkpoint_root.removeprefix("file:"))
+
+    before = state_after(*(failure(user_name=f"user{number}") for number in range(100_000)))
+    after = state_after(failure(at(1), user_name="user7"))
+    added = [spark.read.parquet(str(path)).count() for path in after.keys() - before]
+    assert before.items() < after.items() and sum(added) == 2
+
+    state_after(success(at(2), user_name="user7"), success(at(2), user_name="user8"))
+    assert [row.user_name for row in outputs.lake.read(FailureStreaks.table).collect()] == ["user7"]
+
+
+def test_streaks_are_found_and_remembered_without_a_join(spark):
+    rule = FailureStreaks()
+    assert "Join" not in plan_text(rule.memory(rule.evaluate(rule.relevant(frame(spark, [failure()]))), 0))
+
+
+def test_recent_rows_expire_whole_and_only_if_this_run_wrote_them(spark, lake):
+    def add(recent: RecentRows, batch_id: int) -> None:
+        time = batch_id * micros(HOUR)
+        recent.add(batch_id, tuples(spark, [(time,), (time,)], "at long"), time, time - 5)
+
+    add(RecentRows(lake, "rows", schemas.struct(at=schemas.LONG)), 0)
+    restarted = RecentRows(lake, "rows", schemas.struct(at=schemas.LONG))
+    assert [restarted.frontier_before(batch_id) for batch_id in (0, 1)] == [BEGINNING_OF_TIME, -5]
+    for batch_id in (0, 1, 2):
+        add(restarted, batch_id)
+    restarted.expire(2 * micros(HOUR))
+    assert sorted(row.at for row in restarted.after(-1, 3).collect()) == [0, 0, *[2 * micros(HOUR)] * 2]
+
+
+def test_alerts_that_are_delivered_again_count_once_for_their_actor(spark, outputs, tmp_path):
+    def actors_after(*injections) -> list[tuple]:
+        sent = zip(ALERT_TABLES, ([], [], injections))
+        folders = [drop_file(tmp_path / table.name, rows, table.schema) for table, rows in sent]
+        streams = (spark.readStream.schema(table.schema).parquet(path) for table, path in zip(ALERT_TABLES, folders))
+        await_all(live_tables.start_live_threat_actors(Alerts(*streams), outputs))
+        actors = outputs.lake.read(live_tables.LIVE_THREAT_ACTORS)
+        return [(row.total_alerts, row.risk_score) for row in actors.collect()]
+
+    assert actors_after(sqli_alert()) == [(1, 2)]
+    assert actors_after(sqli_alert(), sqli_alert()) == [(3, 6)]
+    (Path(outputs.checkpoint(live_tables.LIVE_THREAT_ACTORS).removeprefix("file:")) / "commits" / "1").unlink()
+    assert actors_after() == [(3, 6)]

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakewarden.operators.ordered import covering_totals, number_rows, running_totals
-from lakewarden.session import unless_configured
+from lakewarden.session import configured
 from tests.comparison import assert_same_rows
 from tests.samples import tuples
 
@@ -16,7 +16,7 @@ from tests.samples import tuples
 def test_rows_are_numbered_across_partitions_as_one_window_would(spark, per):
     rows = spark.range(500).select("id", (F.col("id") % 3).alias("day"), (F.col("id") * 7 % 11).alias("score"))
     order = [F.desc("score"), F.asc("id")]
-    with unless_configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(rows, "position", order, per)
     position = F.row_number().over(Window.partitionBy(per or F.lit(0)).orderBy(*order))
 

@@ -1,23 +1,41 @@
 """Jobs that change stored tables must be safe to repeat, and leave alone what is not theirs."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from lakewarden import Lake, schemas
+from lakewarden.functions.rows import possibly_among
+from lakewarden.functions.times import DAY
 from lakewarden.operators.alerts import FEED_COLUMNS
 from lakewarden.operators.parsing import parse_messages, with_event_date
 from lakewarden.plans.daily_alerts import LIVE_DAILY_ALERTS, upsert_daily_alerts
-from lakewarden.plans.event_table import compact_events, insert_new_events, merge_events, slice_files
+from lakewarden.plans.event_table import compact_events, insert_new_events, merge_events, new_events, slice_files
 from lakewarden.plans.replay import backfill_events, inventory, recover_quarantine, replay_archive
-from lakewarden.plans.reputation_list import apply_feed_changes, listed_indicators
+from lakewarden.plans.reputation_list import INDICATORS, apply_feed_changes, listed_indicators
+from lakewarden.plans.retention import expire_events, expired_totals
 from lakewarden.queries import inputs
 from lakewarden.queries.sql import statement
-from lakewarden.sources.playback import split_evenly
+from lakewarden.sources import compaction
+from lakewarden.sources.files import SharedPath
+from lakewarden.sources.playback import even_cuts, split_at
 from lakewarden.sources.tables import DERIVED_TABLES, EVENTS, REMAINING_QUARANTINE
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import START, at, data_files, event, failure, frame, message, payload
+from tests.samples import (
+    START,
+    at,
+    bruteforce_alert,
+    crash,
+    data_files,
+    event,
+    failure,
+    frame,
+    message,
+    payload,
+    plan_text,
+)
 
 NEXT_DAY = at(24 * 60)
 
@@ -31,7 +49,8 @@ def archive_of(spark, *contents):
 
 
 def test_merged_batches_end_as_the_first_arrivals(spark, lake, awkward_dir):
-    for batch in split_evenly(inputs.events(spark, awkward_dir), "kafka_ts", 2):
+    events = inputs.events(spark, awkward_dir)
+    for batch in split_at(events, "kafka_ts", even_cuts(events, "kafka_ts", 2)):
         merge_events(lake, batch)
     assert_same_rows(lake.read(EVENTS), run_sql(statement("dedup_events"), awkward_dir))
 
@@ -56,7 +75,7 @@ def test_compaction_keeps_every_row_and_rewrites_only_what_is_scattered(lake, sc
     tidy = f"{lake.path(EVENTS)}/event_date=2025-03-16/source=auth"
     untouched = data_files(tidy)
     assert [compact_events(lake), compact_events(lake)] == [1, 0]
-    assert len(data_files(lake.root)) == 2 and data_files(tidy) == untouched
+    assert len(data_files(lake.path(EVENTS))) == 2 and data_files(tidy) == untouched
     assert_same_rows(lake.read(EVENTS), scattered)
 
 
@@ -69,14 +88,38 @@ def test_a_large_slice_is_compacted_into_as_many_files_as_it_needs(lake, scatter
     assert_same_rows(lake.read(EVENTS), scattered)
 
 
-def test_a_compaction_that_dies_between_deleting_and_renaming_loses_nothing(lake, scattered, monkeypatch):
-    def die_halfway(*_):
-        for path in data_files(f"{lake.path(EVENTS)}/event_date=2025-03-16/source=web"):
-            path.unlink()
-        raise OSError("made-up crash")
+def die_after(monkeypatch, moves: int) -> None:
+    steps = iter([SharedPath.move_to] * moves)
+    monkeypatch.setattr(SharedPath, "move_to", lambda *paths: next(steps, crash)(*paths))
 
+
+def test_full_size_files_and_rows_appended_meanwhile_are_left_alone(spark, lake, scattered, monkeypatch):
+    lake.append(EVENTS, with_event_date(frame(spark, [event() for _ in range(20_000)])))
+    large = max(data_files(lake.path(EVENTS)), key=lambda path: path.stat().st_size)
+    move_in = Lake._move_files_in
+
+    def append_first(*arguments):
+        lake.append(EVENTS, with_event_date(frame(spark, [event(event_id="meanwhile")])))
+        move_in(*arguments)
+
+    monkeypatch.setattr(Lake, "_move_files_in", append_first)
+    assert compact_events(lake, target_bytes=large.stat().st_size) == 1
+    assert large.exists() and "meanwhile" in stored_ids(lake) and len(stored_ids(lake)) == scattered.count() + 20_001
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_slices_with_odd_names_are_compacted_to_one_file_each(spark, lake, table_format):
+    lake = replace(lake, table_format=table_format)
+    for _ in range(3):
+        lake.append(EVENTS, with_event_date(frame(spark, [event(source=name) for name in ("a b+c", "é/%=", None)])))
+    assert compact_events(lake) == 3
+    assert [row.files for row in slice_files(lake).collect()] == [1, 1, 1] and len(stored_ids(lake)) == 9
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2, 5])
+def test_a_compaction_that_dies_at_any_step_loses_and_doubles_nothing(lake, scattered, monkeypatch, moves):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        patch.setattr(Lake, "_overwrite", die_halfway)
+        die_after(patch, moves)
         compact_events(lake)
     compact_events(lake)
     assert_same_rows(lake.read(EVENTS), scattered)
@@ -138,3 +181,56 @@ def test_only_a_higher_revision_revives_a_withdrawn_indicator(spark, lake):
     assert listed_after(1) == [1]
     assert listed_after(3, withdrawn=True) == listed_after(2) == []
     assert listed_after(4) == listed_after(4) == [4]
+
+
+def test_an_upsert_leaves_earlier_files_alone_until_many_have_gathered(spark, lake, monkeypatch):
+    def apply(indicators: int, revision: int) -> dict:
+        change = {"revision": revision, "received_at": START, "withdrawn": False}
+        changes = [change | {"indicator_id": number} for number in range(indicators)]
+        apply_feed_changes(lake, frame(spark, changes, schemas.FEED_CHANGE))
+        return data_files(lake.path(INDICATORS))
+
+    monkeypatch.setattr(compaction, "_SPARE_FILES_PER_MERGE", 2)
+    assert apply(1000, 1).items() < apply(100, 3).items()
+    assert len(apply(200, 2)) == 1 and lake.versions(INDICATORS).count() == 1000
+    assert dict(listed_indicators(lake).groupBy("revision").count().collect()) == {1: 800, 2: 100, 3: 100}
+
+
+def test_stored_ids_are_thinned_by_the_batch_before_they_are_shuffled(spark):
+    table = spark.range(200_000).selectExpr("string(id) AS event_id")
+    batch = frame(spark, [event(event_id=str(number)) for number in range(199_000, 201_000)])
+    assert 1000 <= possibly_among(table, batch, ["event_id"]).count() <= 1010
+    assert new_events(batch, batch, table).count() == 1000
+    assert "BroadcastHashJoin LeftSemi" in plan_text(new_events(batch, batch, table))
+
+
+def test_raw_text_decides_a_tie_but_is_neither_cached_nor_shuffled_for_other_messages(spark, lake, monkeypatch):
+    first = message(event(event_id="a", host="b"))
+    tied = first | {"raw_json": " " + first["raw_json"].replace('"b"', '"c"')}
+    plans, replace_all = [], Lake.replace_all
+
+    def note_plan(self, contents):
+        plans.append(plan_text(contents[EVENTS]))
+        return replace_all(self, contents)
+
+    monkeypatch.setattr(Lake, "replace_all", note_plan)
+    replay_archive(frame(spark, [first, tied], schemas.RAW_MESSAGE), lake)
+    assert lake.read(EVENTS).first().host == "c"
+    assert "raw_json" not in plans[0] and "InMemoryRelation" not in plans[0]
+
+
+@pytest.mark.parametrize("moves", [0, 2])
+def test_an_interrupted_expiry_keeps_the_evidence_and_counts_nothing_twice(spark, lake, monkeypatch, moves):
+    held, recent = event(event_id="held"), event(NEXT_DAY, event_id="recent", src_ip="b")
+    insert_new_events(lake, frame(spark, [held, recent, event(src_ip="b", bytes=5), event(src_ip="b")]))
+    untouched = data_files(f"{lake.path(EVENTS)}/event_date=2025-03-17")
+    raised = [bruteforce_alert(None), bruteforce_alert(), bruteforce_alert(src_ip="b", severity="high")]
+    alerts = frame(spark, raised, schemas.BRUTEFORCE_ALERT)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        die_after(patch, moves)
+        expire_events(lake, alerts, NEXT_DAY + 7 * DAY)
+    for _ in range(2):
+        expire_events(lake, alerts, NEXT_DAY + 7 * DAY)
+    assert stored_ids(lake) == ["held", "recent"] and untouched.items() < data_files(lake.path(EVENTS)).items()
+    assert list(map(tuple, expired_totals(lake).collect())) == [(START.date(), "web", 2, 5)]
