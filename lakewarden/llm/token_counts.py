@@ -40,11 +40,10 @@ def count_tokens(documents: DataFrame, model_path: str, compare_encoder: bool =
     model = share_vocabulary(documents.sparkSession, model_path)
 
     def describe(texts: pa.Array) -> list[np.ndarray]:
-        counter = _text_counter(model.value)
+        counter = _text_counter(model.value, compare_encoder)
         words = counter.split(texts)
-        distinct = as_list(words.distinct)
-        memos = [counter.by_viterbi, counter.by_encoder] if compare_encoder else [counter.by_viterbi]
-        return [sums(np.array(memo(distinct), np.int64)[words.codes], words.lengths) for memo in memos]
+        per_word = counter.memo(words.distinct).flatten()
+        return [sums(counts.to_numpy()[words.codes], words.lengths) for counts in per_word]
 
     columns = "n_tokens long, n_encoder_tokens long" if compare_encoder else "n_tokens long"
     return describe_texts(documents.select("doc_id", whole_text()), describe, columns)
@@ -88,7 +87,7 @@ class PieceCounter:
 class _TextCounter:
     """Cuts texts where no piece can reach across, and remembers the counts of the words between the cuts."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, compare_encoder: bool):
         self._normaliser = sentencepiece.SentencePieceProcessor(model_proto=model)
         encoder = sentencepiece.SentencePieceProcessor(model_proto=model + _LEAVE_SPACES_ALONE)
         ids = range(len(encoder))
@@ -99,8 +98,14 @@ class _TextCounter:
 
         self._cut_at_spaces = _SPACE in scores and not any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in scores)
         self._cut_at_lines = byte_fallback and not any("\n" in piece for piece in scores)
-        self.by_viterbi = WordMemo(lambda words: map(counter.count, words))
-        self.by_encoder = WordMemo(lambda words: map(len, encoder.encode(words, num_threads=1)))
+
+        def count(words: list[str]) -> pa.Array:
+            counts = {"viterbi": list(map(counter.count, words))}
+            if compare_encoder:
+                counts["encoder"] = list(map(len, encoder.encode(words, num_threads=1)))
+            return pa.StructArray.from_arrays([pa.array(found, pa.int32()) for found in counts.values()], list(counts))
+
+        self.memo = WordMemo(count)
 
     def split(self, texts: pa.Array) -> Words:
         normalised = [self._normaliser.normalize(text).encode() for text in as_list(texts)]
@@ -122,6 +127,6 @@ class _TextCounter:
 
 
 @lru_cache(maxsize=1)
-def _text_counter(model: bytes) -> _TextCounter:
+def _text_counter(model: bytes, compare_encoder: bool) -> _TextCounter:
     """One per worker process, so that its memory of words serves many tasks."""
-    return _TextCounter(model)
+    return _TextCounter(model, compare_encoder)

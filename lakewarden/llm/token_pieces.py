@@ -1,7 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from array import array
-from collections.abc import Iterator
+import os
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from lakewarden.llm.corpus import whole_text
-from lakewarden.llm.ragged import Ragged, offsets, owners, ranges, sums
+from lakewarden.llm.ragged import Ragged, arrow_lists, offsets, owners, ranges, sums
 from lakewarden.llm.tasks import map_slices, share_vocabulary
 from lakewarden.llm.words import WordMemo, as_list, split_words
 
 _ID = np.dtype("<u4")
-_TEXTS_PER_CALL = 1000
+_WORDS_PER_CALL = 100
 
 
 def token_pieces(
@@ -32,8 +32,7 @@ def token_pieces(
     definition = share_vocabulary(documents.sparkSession, tokenizer_path)
 
     def cut(batch: pa.RecordBatch) -> list:
-        encoder = _encoder(definition.value)
-        encoded = encoder.by_word(batch["text"]) if word_by_word else encoder.whole(batch["text"])
+        encoded = _encoder(definition.value, word_by_word)(batch["text"])
         ids = np.insert(encoded.values, offsets(encoded.lengths)[1:], end_id).astype(_ID, copy=False)
         totals = encoded.lengths + 1
         pieces = -(-totals // capacity)
@@ -48,32 +47,36 @@ def token_pieces(
 
 
 class _Encoder:
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, word_by_word: bool):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode)
-
-    def whole(self, texts: pa.Array) -> Ragged:
-        return _unpacked(list(self._encode(as_list(texts))))
-
-    def by_word(self, texts: pa.Array) -> Ragged:
+        self._memo = None
+        if word_by_word:
+            # No word has a line feed. As a token of its own, it lets one call encode many words and keep them apart.
+            self._tokenizer.add_special_tokens(["\n"])
+            self._memo = WordMemo(self._encode_words)
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        if self._memo is None:
+            return Ragged.from_arrow(pa.array(self._encode(as_list(texts)), pa.list_(pa.uint32())))
         words = split_words(texts)
-        ids = _unpacked(self._memo(as_list(words.distinct))).take(words.codes)
+        ids = Ragged.from_arrow(self._memo(words.distinct)).take(words.codes)
         return Ragged(ids.values, sums(ids.lengths, words.lengths))
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), _TEXTS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False)
-            yield from (array("I", encoding.ids).tobytes() for encoding in encodings)
-
+    def _encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
-def _unpacked(packed: list[bytes]) -> Ragged:
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID.itemsize
-    return Ragged(np.frombuffer(b"".join(packed), np.uint32), lengths)
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        lines = ("\n".join([*words[at : at + _WORDS_PER_CALL], ""]) for at in range(0, len(words) + 1, _WORDS_PER_CALL))
+        ids = np.concatenate(self._encode(lines))
+        is_end = ids == self._tokenizer.token_to_id("\n")
+        return arrow_lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> _Encoder:
-    """One per worker process, so that its memory of words serves many tasks."""
-    return _Encoder(definition)
+def _encoder(definition: bytes, word_by_word: bool) -> _Encoder:
+    """One per worker process, so that its memory of words serves many tasks. A task has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return _Encoder(definition, word_by_word)

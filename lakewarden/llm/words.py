@@ -62,25 +62,32 @@ def in_categories(points: np.ndarray, *categories: str) -> np.ndarray:
 
 
 class WordMemo:
-    """Remembers a costly function of words, in bounded memory.
+    """Remembers a costly function of words in Arrow arrays, which hold several times as many as a dictionary would.
 
-    When it is full, the half learned last is forgotten. Frequent words are met early, so they stay.
+    When it outgrows `capacity` bytes, the half that was used least often is forgotten.
     """
 
-    _LONGEST_WORD = 64
-
-    def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int = 600_000):
-        self._compute, self._capacity, self._known = compute, capacity, {}
-
-    def __call__(self, words: list[str]) -> list:
-        known = self._known
-        results = list(map(known.get, words))
-        missing = [at for at, result in enumerate(results) if result is None]
-        for at, result in zip(missing, self._compute([words[at] for at in missing]), strict=True):
-            results[at] = result
-            if len(words[at]) <= self._LONGEST_WORD:
-                known[words[at]] = result
-        if len(known) > self._capacity:
-            for _ in range(len(known) - self._capacity // 2):
-                known.popitem()
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 64 << 20):
+        self._compute, self._capacity = compute, capacity
+        self._words, self._results, self._uses = pa.array([], pa.string()), compute([]), np.zeros(0, np.int32)
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        """The function's value for each of some distinct words."""
+        distinct = distinct.cast(pa.string())
+        asked_at = pc.index_in(self._words, distinct)
+        asked = pc.indices_nonzero(asked_at.is_valid()).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[asked_at.drop_null().to_numpy()] = asked
+        self._uses[asked] += 1
+
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, self._compute(as_list(new))])
+        self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.append(self._uses, np.ones(len(new), np.int32))
+        results = self._results.take(entries)
+
+        while self._words.nbytes + self._results.nbytes > self._capacity:
+            kept = np.sort(np.argsort(self._uses, kind="stable")[(len(self._uses) + 1) // 2 :])
+            self._words, self._results, self._uses = self._words.take(kept), self._results.take(kept), self._uses[kept]
         return results

@@ -5,6 +5,7 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -76,11 +77,12 @@ def test_an_item_goes_into_the_fullest_bin_that_takes_it():
         best_fit([11], 10)
 
 
-def test_a_full_memo_keeps_its_first_words_and_stays_right():
-    asked = []
-    memo = WordMemo(lambda words: asked.extend(words) or map(len, words), capacity=4)
-    assert memo(["a", "bb", "c", "d", "e"]) == [1, 2, 1, 1, 1]
-    assert memo(["e", "bb"]) == [1, 2] and asked[5:] == ["e"]
+def test_a_full_memo_keeps_its_most_used_words_and_stays_right():
+    computed = []
+    memo = WordMemo(lambda words: computed.extend(words) or pa.array(map(len, words), pa.int32()), capacity=40)
+    for words in (["bb", "a"], ["a", "bb", "c", "d", "eee"], ["c", "bb"]):
+        assert memo(pa.array(words)).to_pylist() == list(map(len, words))
+    assert computed == ["bb", "a", "c", "d", "eee", "c"]
 
 
 def test_no_rows_give_no_rows(spark):
