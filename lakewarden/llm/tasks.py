@@ -5,6 +5,7 @@ import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +23,22 @@ from lakewarden.sources.scratch import shared_root
 _SLICE_BYTES = 3 << 20
 _SUMS_PER_ROW = 32
 _ARCHIVE = "lakewarden-modules.zip"
+_SHIPPING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = SharedPath(spark, shared_root(spark)) / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    context.addPyFile(str(target))
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        target = SharedPath(spark, shared_root(spark)) / _ARCHIVE
+        target.write_bytes(content.getvalue())
+        context.addPyFile(str(target))
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
