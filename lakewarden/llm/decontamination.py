@@ -21,6 +21,7 @@ from lakewarden.sources.scratch import stored
 
 # Window sizes in words, odd so that no vote ties, each with its stride through the documents.
 _STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 21: 6, 29: 8, 41: 11, 63: 16}
+_SHORT_WORD_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -98,20 +99,27 @@ def _shingles(words: Column, width: Column) -> Column:
 
 def _items(benchmark: DataFrame) -> DataFrame:
     """Each numbered `item` with its `words` and the largest window `size` that a stride cannot step over."""
-    fitting = [F.when(F.size("words") >= size + stride - 1, size) for size, stride in _STRIDES.items()]
+    fitting = [F.when(F.size("words") >= size + stride, size) for size, stride in _STRIDES.items()]
+    size = F.greatest(F.lit(1), *fitting)
     items = benchmark.select("item_id", _words()).where(F.size("words") > 0).distinct()
-    return stored(items.withColumns({"size": F.greatest(*fitting), "item": F.monotonically_increasing_id()}), "items")
+    return stored(items.withColumns({"size": size, "item": F.monotonically_increasing_id()}), "items")
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    """Add a hash per word. A short one is hashed with the word before, or "the" and "of" would outvote the rest."""
+
+    def feature(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", at - 1)))
+
+    return rows.withColumn("hashes", F.transform("words", feature))
 
 
 def _fingerprinted(rows: DataFrame, longest: int) -> DataFrame:
     """One row per window of `size` of the `hashes`, every `stride` words, with its `start` and `fingerprint`."""
     last = F.size("hashes") - F.col("size")
     starts = rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, "stride"))))
-    windows = starts.withColumn("window", F.slice("hashes", F.col("start") + 1, F.col("size")))
+    lone_word = F.when(F.col("size") == 1, F.array(F.xxhash64(F.get("words", "start"))))
+    windows = starts.withColumn("window", lone_word.otherwise(F.slice("hashes", F.col("start") + 1, F.col("size"))))
     return with_fingerprint(windows.drop("hashes", "stride"), longest)
 
 
@@ -122,9 +130,10 @@ def _document_windows(documents: DataFrame, sizes: list[int]) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, longest: int) -> DataFrame:
-    every_offset = _hashed(items).select("item", F.size("words").alias("length"), "hashes", "size")
-    windows = _fingerprinted(every_offset.withColumn("stride", F.lit(1)), longest)
-    return stored(windows.withColumnRenamed("start", "offset"), "item-windows")
+    """The windows at every `offset`, except that the hash of an item's first word may depend on what precedes it."""
+    every_offset = _hashed(items).withColumns({"length": F.size("words"), "stride": F.lit(1)})
+    windows = _fingerprinted(every_offset, longest).where((F.col("start") > 0) | (F.col("length") == 1))
+    return stored(windows.select("item", "length", "size", F.col("start").alias("offset"), "fingerprint"), "windows")
 
 
 def _candidate_passages(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
