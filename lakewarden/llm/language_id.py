@@ -15,6 +15,7 @@ from lakewarden.sources.scratch import stored
 
 UNDETERMINED = "und"
 _MOST_LANGUAGES = 256
+_SHARDS = 200
 # Training phrases have at most twelve words of at most 40 characters.
 _PHRASE = r"\S{1,40}(?:\s\S{1,40}){0,11}"
 
@@ -32,8 +33,8 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the `text` and `lang` of a sample; rows without either, or without letters, teach nothing.
 
-    The sample is drawn by hash from all rows: `sample_documents` distinct texts per language, and from anywhere
-    in those, `sample_phrases` short phrases in all, an equal number per language. Repeated rows count once.
+    The sample is drawn by hash from all rows: up to `sample_documents` distinct texts per language, and from anywhere
+    in those, up to `sample_phrases` short phrases, in equal parts per language. Repeated rows count once.
     """
     labelled = documents.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), whole_text())
     labelled = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("text_hash", text_hash())
@@ -67,11 +68,10 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
 
 
 def _least(rows: DataFrame, count: int) -> DataFrame:
-    """The `count` rows of each language with the least hash. A first cut within 64 shards splits a hot language."""
-    for keys in (["lang", F.pmod("text_hash", F.lit(64))], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("text_hash"))
-        rows = rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
-    return rows
+    """At most `count` rows of each language: those with the least hash in each of its shards, which split a hot one."""
+    shards = min(count, _SHARDS)
+    rank = F.row_number().over(Window.partitionBy("lang", F.pmod("text_hash", F.lit(shards))).orderBy("text_hash"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count // shards).drop("rank")
 
 
 def _label(texts: pa.Array, identifier: LanguageIdentifier) -> list:
