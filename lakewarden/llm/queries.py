@@ -14,14 +14,14 @@ from lakewarden.llm.secret_scan import RULE_KINDS, scan_secrets
 from lakewarden.llm.tasks import vocabulary_file
 from lakewarden.llm.token_counts import count_tokens
 from lakewarden.llm.token_pieces import token_pieces
-from lakewarden.sources.extracts import extract_path
+from lakewarden.sources.extracts import extract_path, spread
 
 SEQUENCE_TOKENS = 2048
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, with the columns that it has."""
-    return spark.read.parquet(extract_path(data_dir, name))
+    return spread(spark.read.parquet(extract_path(data_dir, name)))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lakewarden.llm.decontamination import Search, benchmark_matches, contaminat
 from lakewarden.llm.queries import benchmark_contamination
 from lakewarden.llm.simhash import hamming_join, with_fingerprint
 from tests.llm.corpus import ODD_TEXTS, documents, ids, prose, stored_table
-from tests.samples import keyed, tuples
+from tests.samples import tuples
 
 
 def benchmark(spark, items):
@@ -54,7 +54,7 @@ def test_the_stored_leaks_are_those_that_a_text_search_finds(spark, small_dir):
 
     items = [plain(text) for text in stored_table(small_dir, "benchmark")["text"].to_pylist()]
     texts = {row["doc_id"]: plain(row["text"]) for row in stored_table(small_dir, "documents").to_pylist()}
-    found = {key: row["contaminated"] for key, row in keyed(benchmark_contamination(spark, small_dir), "doc_id").items()}
+    found = dict(benchmark_contamination(spark, small_dir).select("doc_id", "contaminated").collect())
     assert any(found.values()) and found == {key: any(item in text for item in items) for key, text in texts.items()}
 
 

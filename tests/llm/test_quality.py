@@ -57,7 +57,7 @@ def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
 
 def test_odd_rows_and_labels_have_defined_scores(spark):
     good, junk = " ".join(prose(0, 200_000)), "SPAM!! " * 50
-    taught = [(100 + number, " ".join(prose(number, 50)) if number % 2 else junk * (number + 1)) for number in range(20)]
+    taught = [(100 + n, " ".join(prose(n, 50)) if n % 2 else junk * (n + 1)) for n in range(20)]
     rows = documents(spark, [*ODD_TEXTS, *taught, (50, good), (50, good), (None, junk)])
     verdicts = [(doc_id, doc_id % 2) for doc_id, _ in taught] * 2 + [(50, 1), (None, 1), (100, None), (999, 0)]
     model = fit_quality(rows, labels(spark, verdicts))
