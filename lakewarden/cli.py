@@ -130,7 +130,7 @@ def _recover(lake: Lake, *_: object) -> None:
 
 
 def _compact(lake: Lake, *_: object) -> None:
-    """Rewrite the event table's small files into fewer."""
+    """Merge the event table's small files into fewer."""
     print(f"slices compacted: {event_table.compact_events(lake)}")
 
 

@@ -65,6 +65,13 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def is_ahead(max_clock_lead: timedelta | None) -> Column:
+    """Whether an event is dated further after its own arrival than allowed."""
+    if max_clock_lead is None:
+        return F.lit(False)
+    return F.coalesce(micros_between("kafka_ts", "event_ts") > micros(max_clock_lead), F.lit(False))
+
+
 def utc_date(time: Column | str) -> Column:
     """The calendar date of `time` in UTC."""
     return F.date_from_unix_date(period_index(time, DAY).cast("int"))

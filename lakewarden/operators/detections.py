@@ -7,7 +7,7 @@ from lakewarden import schemas
 from lakewarden.functions import grading, kinds
 from lakewarden.functions.http import matches_signature
 from lakewarden.functions.rows import set_size, sorted_set
-from lakewarden.functions.times import interval
+from lakewarden.functions.times import interval, is_ahead
 from lakewarden.operators.alerts import Alerts
 from lakewarden.operators.parsing import accepted, may_hold_word, parse_messages
 from lakewarden.settings import DEFAULT_RULES, Rules
@@ -18,9 +18,11 @@ def per_address_window(events: DataFrame, rules: Rules, **measures: Column) -> D
     """Aggregate per address and tumbling window of event time.
 
     On a stream, a window closes once these events' own times have passed its end by the detection
-    delay. Aggregation starts before the shuffle, so a busy address sends one row per task and window.
+    delay; events beyond the allowed clock lead close none. Aggregation starts before the shuffle, so
+    a busy address sends one row per task and window.
     """
     if events.isStreaming:
+        events = events.where(~is_ahead(rules.max_clock_lead))
         events = events.withWatermark("event_ts", interval(rules.detection_delay))
     windows = events.groupBy(F.window("event_ts", interval(rules.window)), "src_ip")
     return windows.agg(*(measure.alias(name) for name, measure in measures.items())).select(

@@ -45,9 +45,14 @@ def upsert(lake: Lake, table: Table, changes: DataFrame) -> None:
 
 
 def merge_if_scattered(lake: Lake, table: Table) -> None:
-    """Compact only where many small files have gathered, so that the cost is shared among many appends."""
-    if lake.table_format != DELTA:
-        compact(lake, table, spare_files=_SPARE_FILES_PER_MERGE)
+    """Compact a keyed table once many small files have gathered, so that the cost is shared among many appends.
+
+    If most of its rows are superseded even then, it is rebuilt from the current ones.
+    """
+    if lake.table_format != DELTA and compact(lake, table, TARGET_FILE_BYTES, _SPARE_FILES_PER_MERGE):
+        rows, keys = lake.stored_rows(table).agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*table.key))).first()
+        if rows > 2 * keys:
+            lake.replace(table, lake.read(table))
 
 
 def _dealt_out(table: Table, rows: DataFrame, tasks: dict[str, int]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Batch reads and writes of lake tables. Each table is meant to have one writer at a time.
 
-Whatever replaces stored data is first written under `<lake>/staging` and moved in only when it is complete.
-What it replaces is kept under `<lake>/retired`, for the storage's own expiry rule to remove.
+A rebuilt table is written as a new version, a subfolder that readers turn to once it is marked complete. The version
+before stays in place for readers that are under way. Files that replace others are first written under
+`<lake>/staging`. What is no longer needed goes to `<lake>/retired`, for the storage's own expiry rule to remove.
 """
 
 import json
@@ -25,6 +26,7 @@ from lakewarden.sources.tables import Table
 
 # This format commits its schema and its list of files to a log of its own. It needs its connector.
 DELTA = "delta"
+_VERSIONS, _COMPLETE = "_versions", "_COMPLETE"
 # Written last into staged files, this lists the files that they replace.
 _REPLACES = "_REPLACES"
 
@@ -66,22 +68,22 @@ class Lake:
         return cls(spark, new_folder(spark, "lake"))
 
     def path(self, table: Table) -> str:
-        """The table's folder."""
-        return f"{self.root}/{table.layer}/{table.name}"
+        """The folder that holds the table's rows now."""
+        return str(self.folder(table))
 
     def folder(self, table: Table) -> SharedPath:
-        """The table's folder, for listing."""
-        return SharedPath(self.spark, self.path(table))
+        """The table's newest complete version or, if it was never rebuilt, its own folder."""
+        return [self._home(table), *self._complete_versions(table)][-1]
 
     def exists(self, table: Table) -> bool:
-        """Whether anything has written the table yet."""
-        return self._location(table).exists()
+        """Whether anything has begun to write the table yet."""
+        return self._home(table).exists()
 
     def read(self, table: Table) -> DataFrame:
         """What the table holds now. One that does not exist yet is empty; any other fault is raised."""
-        return current_rows(table, self.versions(table))
+        return current_rows(table, self.stored_rows(table))
 
-    def versions(self, table: Table) -> DataFrame:
+    def stored_rows(self, table: Table) -> DataFrame:
         """Like `read`, with the superseded rows of a keyed table that are still stored."""
         return self._load(table, self.spark.read) if self.exists(table) else no_rows(self.spark, table.schema)
 
@@ -91,8 +93,8 @@ class Lake:
 
     def read_files(self, table: Table, names: Iterable[str]) -> DataFrame:
         """The stored rows in some of the table's files or partitions, named by their paths from its folder."""
-        paths, base = [f"{self.path(table)}/{name}" for name in names], self.path(table)
-        if not paths:
+        base = self.path(table)
+        if not (paths := [f"{base}/{name}" for name in names]):
             return no_rows(self.spark, table.schema)
         return self.spark.read.load(paths, self.table_format, table.schema, basePath=base).select(*table.schema.names)
 
@@ -134,6 +136,7 @@ class Lake:
             if self.table_format == DELTA:
                 self._save(table, _balanced(table, rows), "overwrite", partitionOverwriteMode="static")
                 return self.read(table)
+            self.finish_rewrites(table)
             staged[table] = self._stage(table, _balanced(table, rows))
             return self._load(table, self.spark.read, staged[table])
 
@@ -144,8 +147,7 @@ class Lake:
                 folder.remove()
             raise
         for table, folder in staged.items():
-            folder.move_to(self._ready(table))
-            self._finish_replacement(table)
+            self._add_version(table, folder)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table in full and return it as stored."""
@@ -195,18 +197,18 @@ class Lake:
         self, table: Table, reader: DataFrameReader | DataStreamReader, folder: SharedPath | None = None
     ) -> DataFrame:
         schema = None if self.table_format == DELTA else table.schema
-        return reader.load(str(folder or self._location(table)), self.table_format, schema).select(*table.schema.names)
+        return reader.load(str(folder or self.folder(table)), self.table_format, schema).select(*table.schema.names)
 
     def _aside(self, area: str, table: Table) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/{area}/{table.layer}/{table.name}")
 
-    def _ready(self, table: Table) -> SharedPath:
-        """Where a complete replacement waits for the moment that it takes to move the old table out."""
-        return self._aside("staging", table) / "ready"
+    def _home(self, table: Table) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/{table.layer}/{table.name}")
 
-    def _location(self, table: Table) -> SharedPath:
-        folder = self.folder(table)
-        return self._ready(table) if not folder.exists() and self._ready(table).exists() else folder
+    def _complete_versions(self, table: Table) -> list[SharedPath]:
+        """Oldest first."""
+        versions = sorted((self._home(table) / _VERSIONS).children(), key=str)
+        return [version for version in versions if (version / _COMPLETE).exists()]
 
     def _stage(self, table: Table, rows: DataFrame) -> SharedPath:
         staged = self._aside("staging", table) / _unique_name()
@@ -217,12 +219,16 @@ class Lake:
             raise
         return staged
 
-    def _finish_replacement(self, table: Table) -> None:
-        ready, folder = self._ready(table), self.folder(table)
-        if ready.exists():
-            if folder.exists():
-                folder.move_to(self._aside("retired", table) / _unique_name())
-            ready.move_to(folder)
+    def _add_version(self, table: Table, staged: SharedPath) -> None:
+        """Make staged rows the table, then retire everything older than the version that they follow."""
+        home, previous = self._home(table), self._complete_versions(table)[-1:]
+        number = int(previous[0].name.split("-")[0]) + 1 if previous else 1
+        version = home / f"{_VERSIONS}/{number:09d}-{staged.name}"
+        staged.move_to(version)
+        (version / _COMPLETE).write_text("")
+        for entry in home.children() + (home / _VERSIONS).children() if previous else []:
+            if entry.name not in (_VERSIONS, version.name, previous[0].name):
+                entry.move_to(self._aside("retired", table) / entry.name)
 
     def _move_files_in(self, table: Table, staged: SharedPath) -> None:
         """Every step can be repeated, and the list of replaced files goes last."""
@@ -236,7 +242,6 @@ class Lake:
 
     def _save(self, table: Table, rows: DataFrame, mode: str, path: str | None = None, **options: str) -> None:
         self.check_writable(table)
-        self._finish_replacement(table)
         writer = rows.select(*table.schema.names).write.partitionBy(*table.partition_by)
         writer.save(path or self.path(table), self.table_format, mode, **options)
 

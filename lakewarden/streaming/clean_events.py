@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewarden.functions.rows import possibly_among
-from lakewarden.functions.times import interval, micros
+from lakewarden.functions.times import interval, is_ahead, micros
 from lakewarden.operators.dedup import first_messages
 from lakewarden.operators.parsing import with_event_date
 from lakewarden.schemas import EVENT, LONG, STRING, struct
@@ -19,7 +19,7 @@ from lakewarden.settings import DEFAULT_RULES, Rules
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import EVENTS
 from lakewarden.streaming.outputs import Outputs
-from lakewarden.streaming.recent import RecentRows, is_ahead, moved_frontier, reason_to_skip, set_aside, skipped_table
+from lakewarden.streaming.recent import RecentRows, moved_frontier, reason_to_skip, set_aside, skipped_table
 
 SKIPPED_EVENTS = skipped_table(EVENTS, StructType([*EVENT, *struct(copies=LONG)]))
 

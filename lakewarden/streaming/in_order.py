@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
 from lakewarden.functions.rows import possibly_among
-from lakewarden.functions.times import micros, utc_date
+from lakewarden.functions.times import is_ahead, micros, utc_date
 from lakewarden.schemas import LONG, struct
 from lakewarden.settings import DEFAULT_RULES, Rules
 from lakewarden.sources.compaction import merge_if_scattered
@@ -23,7 +23,7 @@ from lakewarden.sources.lake import current_rows
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import Table
 from lakewarden.streaming.outputs import Outputs
-from lakewarden.streaming.recent import END_OF_TIME, Admission, is_ahead
+from lakewarden.streaming.recent import END_OF_TIME, Admission
 
 
 class SequenceRule(Protocol):
@@ -92,7 +92,7 @@ class InOrderJob:
             return
         self._workspace.finish_rewrites(self._memory)
         # What a failed attempt at this batch left must not supersede the memory that this attempt needs.
-        if self._workspace.versions(self._memory).where(F.col("batch_id") == batch_id).isEmpty():
+        if self._workspace.stored_rows(self._memory).where(F.col("batch_id") == batch_id).isEmpty():
             merge_if_scattered(self._workspace, self._memory)
 
         rows, recalled = self._rows_between(before, after, batch_id)
@@ -106,7 +106,7 @@ class InOrderJob:
         key = list(self._rule.key)
         settled = self._admission.recent.after(before - micros(self._rule.lookback), batch_id + 1)
         settled = settled.where(F.col("at") <= after)
-        earlier = self._workspace.versions(self._memory).where(F.col("batch_id") < batch_id)
+        earlier = self._workspace.stored_rows(self._memory).where(F.col("batch_id") < batch_id)
         recalled = current_rows(self._memory, possibly_among(earlier, settled, key)).where(F.size("rows") > 0)
         return settled.unionByName(recalled.select(F.inline("rows"))), recalled
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.functions import kinds
-from lakewarden.functions.times import MINUTE, interval, period_start, utc_date
+from lakewarden.functions.times import MINUTE, interval, is_ahead, period_start, utc_date
 from lakewarden.operators.alerts import Alerts, alert_fact, threat_actors
 from lakewarden.operators.detections import per_address_window
 from lakewarden.schemas import DATE, LONG, STRING, THREAT_ACTOR, TIMESTAMP, struct
@@ -16,7 +16,7 @@ from lakewarden.sources.files import SharedPath
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import Table
 from lakewarden.streaming.outputs import Outputs
-from lakewarden.streaming.recent import Admission, is_ahead
+from lakewarden.streaming.recent import Admission
 
 SESSION_GAP = timedelta(minutes=10)
 # Longer than the span of all timestamps: a watermark with this delay never moves.

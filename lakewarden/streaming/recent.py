@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewarden.functions.times import MINUTE, micros, micros_between, utc_date
+from lakewarden.functions.times import MINUTE, micros, utc_date
 from lakewarden.schemas import DATE, LONG, STRING, struct
 from lakewarden.sources.lake import Lake
 from lakewarden.sources.scratch import cached
@@ -118,13 +118,6 @@ def moved_frontier(frontier: int, newest: int | None, lateness: timedelta | None
     return frontier if newest is None or lateness is None else max(frontier, newest // 1000 * 1000 - micros(lateness))
 
 
-def is_ahead(max_clock_lead: timedelta | None) -> Column:
-    """Whether an event is dated further after its own arrival than allowed."""
-    if max_clock_lead is None:
-        return F.lit(False)
-    return F.coalesce(micros_between("kafka_ts", "event_ts") > micros(max_clock_lead), F.lit(False))
-
-
 def reason_to_skip(frontier: int) -> Column:
     """For a row with `at` and `is_ahead`: `LATE`, `AHEAD`, or null if the job can use it."""
     return F.when(F.col("is_ahead"), AHEAD).when(F.col("at") <= frontier, LATE)

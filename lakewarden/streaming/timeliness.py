@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lakewarden.functions.times import is_ahead
 from lakewarden.schemas import DATE, EVENT, LONG, struct
 from lakewarden.settings import DEFAULT_RULES, Rules
 from lakewarden.sources.lake import Lake
 from lakewarden.sources.tables import Table
 from lakewarden.streaming.outputs import Outputs
-from lakewarden.streaming.recent import Admission, is_ahead, skipped_table
+from lakewarden.streaming.recent import Admission, skipped_table
 
 _TIMED_EVENT = StructType([*EVENT, *struct(at=LONG)])
 

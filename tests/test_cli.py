@@ -1,11 +1,15 @@
 """The commands and their settings, from publishing records to querying the marts."""
 
+from dataclasses import replace
+
 import pytest
 
 from lakewarden import Rules, Settings, cli, schemas
 from lakewarden.functions.times import MINUTE
 from lakewarden.operators.parsing import with_event_date
 from lakewarden.sources import tables
+from lakewarden.streaming.clean_events import SKIPPED_EVENTS
+from lakewarden.streaming.ingest import run_ingest
 from lakewarden.streaming.live_tables import FAILED_LOGINS, LIVE_THREAT_ACTORS, LIVE_VOLUME, SESSIONS
 from lakewarden.streaming.monitors import MONITORS
 from lakewarden.streaming.sequence_rules import FailureStreaks, Paging, ProbeThenLogin
@@ -73,6 +77,14 @@ def test_events_that_the_stream_left_out_are_found_and_restored(run, lake, tmp_p
     assert "events" in run("replay", f"{tmp_path}/rebuilt")
 
 
+def test_events_skipped_as_late_can_be_merged_as_they_are(spark, run, lake, tmp_path):
+    for time in (at(60), START):
+        drop_file(tmp_path / "topic", [message(event(time))], schemas.MESSAGE)
+        run_ingest(spark, replace(Settings.from_env(), trigger_interval=None), [tables.EVENTS])
+    assert "late 1" in run("sql", "SELECT skipped_as || ' ' || copies FROM skipped_events")
+    assert "inserted=1 skipped=0 dates_touched=1 table_rows=2" in run("merge", lake.path(SKIPPED_EVENTS))
+
+
 def test_batches_of_events_and_reputation_changes_are_applied(run, tmp_path):
     assert "inserted=1 skipped=1" in run("merge", drop_file(tmp_path / "events", [event()] * 2, schemas.EVENT))
     change = {"indicator_id": 1, "revision": 1, "received_at": START, "withdrawn": False}

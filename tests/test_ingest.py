@@ -136,6 +136,12 @@ def test_with_a_bound_on_the_lead_a_wrong_clock_makes_nothing_late(spark, tmp_pa
     assert skipped_events(spark, tmp_path) == [(0, "f", "ahead", 1)]
 
 
+def test_with_a_bound_on_the_lead_a_wrong_clock_closes_no_window(ingest):
+    rules = Rules(brute_force_threshold=2, max_clock_lead=MINUTE)
+    ingest(BRUTEFORCE_ALERTS, failure(at() + 365 * DAY, kafka_ts=at()), failure(), rules=rules)
+    assert len(ingest(BRUTEFORCE_ALERTS, failure(), failure(at(3)), rules=rules)) == 1
+
+
 def test_a_small_batch_rewrites_none_of_the_remembered_ids(spark, tmp_path, ingest):
     ingest(EVENTS, *(event(event_id=f"id{number}") for number in range(100_000)))
     before = data_files(tmp_path / "state")

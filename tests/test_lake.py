@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from lakewarden import schemas
+from lakewarden import Lake, schemas
 from lakewarden.operators.parsing import with_event_date
 from lakewarden.session import configured, session_settings
 from lakewarden.sources.extracts import SPREAD_TASKS, read_extract, read_for_json
@@ -95,15 +95,28 @@ def test_readers_get_the_old_rows_during_a_rebuild_and_after_a_failed_one(spark,
     assert lake.replace(QUARANTINE, lake.read(QUARANTINE).limit(4)).count() == 4
 
 
-@pytest.mark.parametrize(("moves", "rows"), [(0, 10), (1, 10), (2, 3)])
-def test_a_rebuild_that_dies_while_swapping_leaves_a_whole_table(spark, lake, monkeypatch, moves, rows):
-    lake.replace(QUARANTINE, quarantined(spark, 10))
-    steps = iter([SharedPath.move_to] * moves)
+def test_a_reader_that_is_under_way_outlasts_a_rebuild_and_older_versions_are_retired(spark, lake):
+    lake.append(QUARANTINE, quarantined(spark, 1))
+    for count in (2, 3, 4):
+        under_way = lake.read(QUARANTINE)
+        assert lake.replace(QUARANTINE, quarantined(spark, count)).count() == count
+        assert under_way.count() == count - 1
+    assert len(list(Path(lake.root, "silver/quarantine").glob("*/*"))) == 2 and data_files(f"{lake.root}/retired")
+
+
+@pytest.mark.parametrize("first_write", [None, Lake.append, Lake.replace])
+@pytest.mark.parametrize("dies_in", ["move_to", "write_text"])
+def test_a_rebuild_that_dies_before_its_last_step_changes_nothing(spark, lake, monkeypatch, first_write, dies_in):
+    def events(count: int):
+        return with_event_date(frame(spark, [event()] * count))
+
+    if first_write:
+        first_write(lake, EVENTS, events(10))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        patch.setattr(SharedPath, "move_to", lambda *paths: next(steps, crash)(*paths))
-        lake.replace(QUARANTINE, quarantined(spark, 3))
-    assert lake.read(QUARANTINE).count() == rows
-    assert lake.replace(QUARANTINE, quarantined(spark, 5)).count() == 5
+        patch.setattr(SharedPath, dies_in, crash)
+        lake.replace(EVENTS, events(3))
+    assert lake.read(EVENTS).count() == (10 if first_write else 0)
+    assert lake.replace(EVENTS, events(5)).count() == 5
 
 
 def test_choosing_delta_sets_up_the_session_for_it():

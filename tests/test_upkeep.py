@@ -192,10 +192,19 @@ def test_an_upsert_leaves_earlier_files_alone_until_many_have_gathered(spark, la
 
     monkeypatch.setattr(compaction, "_SPARE_FILES_PER_MERGE", 2)
     assert apply(1000, 1).items() < apply(100, 3).items()
-    assert len(apply(200, 2)) == 1 and lake.versions(INDICATORS).count() == 1000
+    assert len(apply(200, 2)) == 1 and lake.stored_rows(INDICATORS).count() == 1000
     assert dict(listed_indicators(lake).groupBy("revision").count().collect()) == {1: 800, 2: 100, 3: 100}
 
 
+def test_a_keyed_table_whose_large_files_are_mostly_superseded_is_rebuilt(spark, lake, monkeypatch):
+    monkeypatch.setattr(compaction, "_SPARE_FILES_PER_MERGE", 1)
+    monkeypatch.setattr(compaction, "TARGET_FILE_BYTES", 20_000)
+    for revision, indicators in enumerate([5000, 5000, 5000, 1, 1]):
+        changes = [{"indicator_id": number, "revision": revision} for number in range(indicators)]
+        apply_feed_changes(lake, frame(spark, changes, schemas.FEED_CHANGE))
+    assert dict(lake.stored_rows(INDICATORS).groupBy("revision").count().collect()) == {2: 4999, 4: 1}
+
+
 def test_stored_ids_are_thinned_by_the_batch_before_they_are_shuffled(spark):
     table = spark.range(200_000).selectExpr("string(id) AS event_id")
     batch = frame(spark, [event(event_id=str(number)) for number in range(199_000, 201_000)])
