@@ -2,7 +2,7 @@
 
 Each partition packs its items by best fit, longest first, and closes the bins that are nearly full. The
 underfull bins of several partitions are the items of one partition on the next level, and so on up a tree,
-until a single partition has packed the last of them. Only lengths are packed; the tokens stay where they are.
+until a single partition has packed the last of them. Only lengths go up the tree, never tokens.
 """
 
 from bisect import bisect_left, insort
@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.llm.corpus import broadcast_if_small
 from lakewarden.llm.tasks import ship_library
 from lakewarden.sources.scratch import stored
 
@@ -43,7 +42,7 @@ def pack(
         items = levels[-1].where(F.isnotnull("passed_on")).select("item", F.col("passed_on").alias("length"))
         tasks = -(-tasks // fan_in)
 
-    placed = numbered.join(broadcast_if_small(_final_places(levels)), "item")
+    placed = numbered.join(_final_places(levels), "item")
     return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
@@ -107,7 +106,7 @@ def _final_places(levels: list[DataFrame]) -> DataFrame:
     places = levels[-1].select("item", "bin", "offset")
     for level in reversed(levels[:-1]):
         moves = places.where(F.col("item") != F.col("bin")).toDF("bin", "target", "shift")
-        moved = level.join(broadcast_if_small(moves), "bin", "left")
+        moved = level.join(moves, "bin", "left")
         where = F.coalesce("target", "bin").alias("bin"), (F.col("offset") + F.zeroifnull("shift")).alias("offset")
         places = stored(moved.select("item", *where), "places")
     return places
