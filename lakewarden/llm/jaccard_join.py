@@ -45,7 +45,7 @@ def jaccard_join(
     forests = link_forests(members, _member_texts(texts, members), Traversal(likeness, count_links), tree_load)
 
     classes = stored(_classes(sets, forests), "classes")
-    joined = profiles.join(broadcast_if_small(classes), "digest", "left").select(
+    joined = profiles.join(classes, "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -99,4 +99,4 @@ def _classes(sets: DataFrame, forests: DataFrame) -> DataFrame:
     group = F.coalesce("group", "set").alias("group")
     grouped = stored(counted.where(F.col("n_links") > 0).select("digest", "doc_id", "n_links", group), "grouped-sets")
     least_ids = stored(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")), "least-ids")
-    return grouped.drop("doc_id").join(broadcast_if_small(least_ids), "group")
+    return grouped.drop("doc_id").join(least_ids, "group")

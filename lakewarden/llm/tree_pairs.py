@@ -2,7 +2,8 @@
 
 A block's sets form one tree or, if they are too many for a task, several trees of bounded size. Spark pairs the roots
 whose size ranges allow a link, and a task continues the traversal below each pair. It returns a spanning forest and a
-count of its links, never the links themselves.
+count of its links, never the links themselves. Wherever a block can be a hot join key, both sides are stored tables
+and the result is written at once, which lets adaptive execution split it.
 """
 
 import math
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.rows import union_all
-from lakewarden.llm.corpus import broadcast_if_small
 from lakewarden.llm.ragged import Ragged
 from lakewarden.llm.shingles import Likeness, shingle_sets
 from lakewarden.llm.signature_tree import SetJoin, overlaps
@@ -104,7 +104,7 @@ def _trees(placed: DataFrame, tree_load: int, seed: int = 0) -> DataFrame:
     )
     bands = stored(bands.where(F.col("sets") > 1), "bands")
     tree = F.zeroifnull(F.shiftleft("band", _PART_BITS) + F.pmod(F.xxhash64("set", F.lit(seed)), "parts")).alias("tree")
-    return stored(placed.join(broadcast_if_small(bands), ["block", "band"]).select(*placed.columns, tree), "trees")
+    return stored(placed.join(bands, ["block", "band"]).select(*placed.columns, tree), "trees")
 
 
 def _largest_components(placed: DataFrame, forests: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def _largest_components(placed: DataFrame, forests: DataFrame) -> DataFrame:
     labelled = stored(placed.select("block", "set").join(components, "set"), "labelled-sets")
     sizes = labelled.groupBy("block", "component").count()
     largest = stored(sizes.groupBy("block").agg(F.max_by("component", "count").alias("component")), "largest")
-    inside = labelled.join(broadcast_if_small(largest), ["block", "component"])
+    inside = labelled.join(largest, ["block", "component"])
     return stored(inside.select("block", "set", F.lit(True).alias("is_connected")), "connected-sets")
 
 
@@ -121,7 +121,7 @@ def _seats(trees: DataFrame, likeness: Likeness) -> DataFrame:
     """Each `set` with the pairs of trees (`block`, `left`, `right`) that it takes part in, and if it `is_right`."""
     roots = stored(trees.groupBy("block", "tree").agg(F.min("n_shingles"), F.max("n_shingles")), "roots")
     unconnected = roots.where(F.col("tree") < _CONNECTED << _PART_BITS).toDF("block", "left", "left_least", "left_most")
-    pairs = unconnected.join(broadcast_if_small(roots).toDF("block", "right", "right_least", "right_most"), "block")
+    pairs = unconnected.join(roots.toDF("block", "right", "right_least", "right_most"), "block")
     sizes_fit = 100 * F.least("left_most", "right_most") >= likeness.percent * F.greatest("left_least", "right_least")
     pairs = pairs.where((F.col("left") <= F.col("right")) & sizes_fit).select("block", "left", "right")
     visits = pairs.withColumn("tree", F.explode(F.array_distinct(F.array("left", "right"))))
