@@ -91,10 +91,13 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
 
 
-def _shingles(words: Column, width: Column) -> Column:
-    """The runs of `width` words. There must be that many."""
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+def _shingles(widest: int) -> Column:
+    """The runs of `width` of the `words`, where that is at most `widest`. There must be that many."""
+
+    def shingle(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.when(F.col("width") > at, F.get("words", start + at)) for at in range(widest)))
+
+    return F.transform(F.sequence(F.lit(0), F.size("words") - F.col("width")), shingle)
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
@@ -152,7 +155,7 @@ def _candidate_passages(probes: DataFrame, indexed: DataFrame, radius: int) -> D
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """Per `item`, the `width` of its shingles and their `tiers`: the `shingles` of each `weight`."""
     sized = items.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
-    shingle = F.explode(F.array_distinct(_shingles(F.col("words"), F.col("width")))).alias("shingle")
+    shingle = F.explode(F.array_distinct(_shingles(shingle_words))).alias("shingle")
     held = sized.select("item", "item_id", "width", shingle)
     weights = held.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     tiers = held.join(weights, "shingle").groupBy("item", "item_id", "width", "weight")
@@ -170,6 +173,6 @@ def _with_similarity(passages: DataFrame, items: DataFrame, shingle_words: int)
     mean_bytes = items.agg(F.zeroifnull(F.avg(shingle_bytes))).first()[0]
     paired = passages.join(broadcast_if_small(_weighted_shingles(items, shingle_words), mean_bytes), "item")
     paired = paired.withColumn("words", F.split("passage", " ")).where(F.size("words") >= F.col("width"))
-    paired = paired.withColumn("present", _shingles(F.col("words"), F.col("width")))
+    paired = paired.withColumn("present", _shingles(shingle_words))
     shared = weight(lambda shingles: F.size(F.array_intersect(shingles, "present")))
     return paired.withColumn("similarity", shared / weight(F.size))

@@ -97,6 +97,12 @@ def test_edits_are_measured_by_weight_and_odd_rows_are_defined(spark):
     assert kept.columns == rows.columns and ids(kept) == [None, *range(len(ODD_TEXTS)), 100, 101]
 
 
+def test_a_very_long_item_is_found(spark):
+    item = " ".join(prose(1, 5000))
+    rows = documents(spark, [item[: len(item) // 2], item])
+    assert ids(drop_contaminated(rows, benchmark(spark, [(None, item)]))) == [0]
+
+
 def test_with_either_table_empty_nothing_is_found(spark):
     assert contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).isEmpty()
     assert not contamination(documents(spark, ["a b"]), benchmark(spark, [])).first().contaminated
