@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lakewarden.functions.rows import first_per_key, no_rows
+from lakewarden.functions.rows import first_per_key, no_rows, possibly_among
 from lakewarden.session import run_together
 from lakewarden.settings import Settings
 from lakewarden.sources.files import SharedPath
@@ -37,9 +37,9 @@ def one_of(column: str, values: Collection) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
-def current_rows(table: Table, versions: DataFrame) -> DataFrame:
+def current_rows(table: Table, rows: DataFrame) -> DataFrame:
     """Of stored rows of the table, those that no newer one among them supersedes."""
-    return first_per_key(versions, table.key, [*map(F.desc, table.newest_by)]) if table.key else versions
+    return first_per_key(rows, table.key, [*map(F.desc, table.newest_by)]) if table.key else rows
 
 
 def file_in_table(table: Table) -> Column:
@@ -121,7 +121,8 @@ class Lake:
         first = table.partition_by[0]
         with cached(rows.select(*table.schema.names)) as offered:
             if touched := [row[0] for row in offered.select(first).distinct().collect()]:
-                self.append(table, offered.exceptAll(self.read(table).where(one_of(first, touched))))
+                present = possibly_among(self.read(table).where(one_of(first, touched)), offered, table.schema.names)
+                self.append(table, offered.exceptAll(present))
 
     @contextmanager
     def replacing(self) -> Iterator[Callable[[Table, DataFrame], DataFrame]]:

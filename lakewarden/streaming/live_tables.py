@@ -110,7 +110,7 @@ class SessionJob:
         checkpoint, spark = self._outputs.checkpoint(SESSIONS), self._outputs.lake.spark
         if SharedPath(spark, f"{checkpoint}/commits").data_files():
             state = spark.read.format("statestore").load(checkpoint).select("value.*")
-            self._append(state.drop("session_window").toDF(*self._columns))
+            self._append(state.drop("session_window").toDF(*self._columns), may_be_retry=True)
 
     def results(self) -> DataFrame:
         """All closed sessions, as stored."""
@@ -118,8 +118,9 @@ class SessionJob:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch), self._admission.sorting(batch.where(F.isnotnull("at")), batch_id, keep_rows=False):
-            self._append(batch.where(F.isnull("at")))
+            self._append(batch.where(F.isnull("at")), self._admission.recent.may_be_retry)
 
-    def _append(self, sessions: DataFrame) -> None:
+    def _append(self, sessions: DataFrame, may_be_retry: bool) -> None:
         derived = {"source_count": F.theta_sketch_estimate("sources"), "ended_on": utc_date("ended_at")}
-        self._outputs.lake.append_missing(SESSIONS, sessions.withColumns(derived))
+        append = self._outputs.lake.append_missing if may_be_retry else self._outputs.lake.append
+        append(SESSIONS, sessions.withColumns(derived))
