@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakewarden.llm.chat_layouts import LAYOUTS, Layout, read_records
-from lakewarden.llm.tasks import ship_library
+from lakewarden.llm.tasks import prepare_workers
 
 _OPEN, _SEPARATOR, _CLOSE = "### ", ": ", "</turn>\n"
 _ESCAPED_IN_TEXT = r"[\\#]|(?<=<)/"
@@ -81,7 +81,7 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
         while rows := list(islice(summaries, 10_000)):
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    ship_library(formatted.sparkSession)
+    prepare_workers(formatted.sparkSession)
     return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(audit, schema)
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.llm.tasks import ship_library
+from lakewarden.llm.tasks import prepare_workers
 from lakewarden.sources.scratch import stored
 
 
@@ -97,7 +97,7 @@ def _pack_level(items: DataFrame, capacity: int, full: float, most_passed_on: in
             {"item": item, "bin": item[bins], "offset": starts, "passed_on": pa.array(fill, mask=closed)}
         )
 
-    ship_library(items.sparkSession)
+    prepare_workers(items.sparkSession)
     return stored(items.mapInArrow(pack_partition, "item long, bin long, offset long, passed_on long"), "bins")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.llm.corpus import whole_text
 from lakewarden.llm.ragged import arrow_lists, cuts
-from lakewarden.llm.tasks import describe_texts, ship_library, sum_over_partitions
+from lakewarden.llm.tasks import describe_texts, prepare_workers, sum_over_partitions
 from lakewarden.llm.text_statistics import STATISTICS, text_statistics
 from lakewarden.sources.scratch import stored
 
@@ -154,5 +154,5 @@ def _score(documents: DataFrame, model: QualityModel) -> Column:
         runs = cuts(pc.binary_length(texts).to_numpy(), _SCORED_BYTES)
         return pa.array(np.concatenate([[], *(model.score(texts[run]) for run in runs)]))
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return quality(whole_text())

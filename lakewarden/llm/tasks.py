@@ -21,12 +21,23 @@ from lakewarden.sources.files import SharedPath
 from lakewarden.sources.scratch import shared_root
 
 _SLICE_BYTES = 3 << 20
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _SUMS_PER_ROW = 32
 _ARCHIVE = "lakewarden-modules.zip"
 _SHIPPING = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, keep the batches that Python gets small.
+
+    A batch is held several times over, outside the heap, and Spark's default lets long texts fill 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _SHIPPING:
@@ -58,6 +69,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = _SLICE_B
         order = np.argsort(sizes, kind="stable")
         for run in cuts(sizes[order], limit):
             yield batch.take(order[run])
+        pa.default_memory_pool().release_unused()
 
 
 def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str) -> DataFrame:
@@ -69,7 +81,7 @@ def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], c
         for batch in slices(batches, "text"):
             yield pa.record_batch(list(compute(batch)), schema=arrow_schema)
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -101,7 +113,7 @@ def sum_over_partitions(
         values = arrow_lists(total[used].reshape(-1), np.full(len(used), _SUMS_PER_ROW))
         yield pa.record_batch({"piece": used, "values": values})
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     added = F.expr(f"array({', '.join(f'sum(values[{at}])' for at in range(_SUMS_PER_ROW))})").alias("values")
     found = rows.mapInArrow(partition_total, "piece long, values array<double>").groupBy("piece").agg(added).toArrow()
     result = np.zeros((pieces, _SUMS_PER_ROW))
