@@ -28,7 +28,7 @@ def normalised_text() -> Column:
 
 
 def exact_duplicates(documents: DataFrame, carry: Sequence[Column] = (), first_digit_bytes: int = 128) -> DataFrame:
-    """Per input row: `doc_id`, `keep_id`, `group_size`, `kept`, a `group` number (null if alone), and `carry`.
+    """Per input row: `doc_id`, `keep_id`, `group_size`, `kept`, a `group` label (null if alone), and `carry`.
 
     Rows are in one group when their normalised texts are equal, at any length; null and empty texts
     form one group. `keep_id` is the group's least id, and `kept` tells whether the row has it. A null id
@@ -40,7 +40,9 @@ def exact_duplicates(documents: DataFrame, carry: Sequence[Column] = (), first_d
     settled, width = [], first_digit_bytes
     while True:
         split = stored(_split_groups(unsettled, width), "radix-pass")
-        settled.append(split.where(~F.col("open")).drop("rest"))
+        # Each pass numbers its groups anew.
+        label = F.when(F.isnotnull("group"), F.struct(F.lit(len(settled)).alias("depth"), F.col("group")))
+        settled.append(split.where(~F.col("open")).drop("rest").withColumn("group", label))
         unsettled = split.where("open").select("row", "rest", "group")
         if unsettled.isEmpty():
             break

@@ -112,6 +112,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Per input row: `doc_id` and the `score` of its whole text, from 0 to 1.
 
     Null scores as the empty text, whose statistics are all 0. Equal texts score alike, whatever their ids.
+    A text unlike all labelled ones falls back to the prior, so only kinds of junk that have labels are caught.
     """
     return documents.select("doc_id", _score(documents, model).alias("score"))
 

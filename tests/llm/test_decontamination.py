@@ -6,11 +6,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from lakewarden.llm import decontamination
 from lakewarden.llm.decontamination import Search, benchmark_matches, contamination, drop_contaminated
 from lakewarden.llm.queries import benchmark_contamination
 from lakewarden.llm.simhash import hamming_join, with_fingerprint
+from lakewarden.sources.scratch import stored
 from tests.llm.corpus import ODD_TEXTS, documents, ids, prose, stored_table
-from tests.samples import tuples
+from tests.samples import plan_text, tuples
 
 
 def benchmark(spark, items):
@@ -103,6 +105,19 @@ def test_a_very_long_item_is_found(spark):
     assert ids(drop_contaminated(rows, benchmark(spark, [(None, item)]))) == [0]
 
 
+def test_the_search_uses_no_python_and_no_cross_join_and_shuffles_no_document(spark, tiny_dir, monkeypatch):
+    def noting_plan(rows, purpose):
+        plans.append(plan_text(rows))
+        return stored(rows, purpose)
+
+    plans = []
+    monkeypatch.setattr(decontamination, "stored", noting_plan)
+    plans.append(plan_text(benchmark_contamination(spark, tiny_dir)))
+    (scan,) = [plan for plan in plans[:-1] if "documents.parquet" in plan]
+    assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoopJoin", "".join(plans))
+    assert not re.search(r"\) Exchange\nInput .*\b(text|words)#", scan)
+
+
 def test_with_either_table_empty_nothing_is_found(spark):
     assert contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).isEmpty()
     assert not contamination(documents(spark, ["a b"]), benchmark(spark, [])).first().contaminated

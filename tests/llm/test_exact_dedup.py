@@ -1,10 +1,13 @@
 """Radix partitioning must group exactly the equal texts."""
 
+from pyspark.sql import functions as F
+
 from lakewarden.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from lakewarden.llm.queries import exact_duplicate_groups
 from lakewarden.llm.statements import EXACT_DUPLICATE_GROUPS_SQL
+from lakewarden.session import configured
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, query, stored_table
+from tests.llm.corpus import ODD_TEXTS, documents, ids, query, stored_table
 
 
 def test_the_stored_documents_are_grouped_as_sql_groups_them(spark, small_dir):
@@ -22,6 +25,20 @@ def test_texts_that_differ_in_any_one_byte_are_told_apart(spark, no_broadcasts):
     assert_same_rows(exact_duplicates(rows, first_digit_bytes=2).drop("group"), expected)
 
 
+def test_a_text_that_holds_half_of_all_rows_is_spread_over_tasks(spark, no_broadcasts):
+    text = F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string"))
+    rows = spark.range(40_000, numPartitions=16).select(F.col("id").alias("doc_id"), text.alias("text"))
+    as_if_large = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with configured(spark, as_if_large):
+        copies = exact_duplicates(rows).where("group_size > 1")
+    per_task = dict(copies.groupBy(F.input_file_name()).count().collect()).values()
+    assert sum(per_task) == 20_000 and max(per_task) < 5000
+
+
 def test_one_row_of_each_text_stays_whatever_the_ids(spark):
     repeats = [(5, "a"), (5, "a"), (6, "a"), (None, "a"), (6, "b"), (None, "c"), (None, "c"), (7, None), (7, "")]
     rows = documents(spark, repeats)
@@ -30,5 +47,10 @@ def test_one_row_of_each_text_stays_whatever_the_ids(spark):
     assert sorted((row.text or "", row.doc_id) for row in kept.collect()) == [("", 7), ("a", 5), ("b", 6), ("c", None)]
 
 
+def test_groups_that_end_in_different_passes_each_keep_a_row(spark):
+    texts = [letter * length for letter in "abcdefgh" for length in (10, 1000, 10_000)]
+    assert ids(drop_exact_duplicates(documents(spark, texts * 2))) == list(range(len(texts)))
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()

@@ -5,8 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from lakewarden.llm.queries import read_table
+from lakewarden.llm.statements import EXACT_DUPLICATE_GROUPS_SQL, NEAR_DUPLICATE_COMPONENTS_SQL
 from lakewarden.sources.scratch import stored
-from tests.llm.corpus import documents, ids, prose
+from tests.llm.corpus import documents, ids, prose, query
 
 LEAK = prose(99, 30)
 
@@ -39,6 +41,17 @@ def test_each_stage_drops_its_own_cases(spark, tables):
     assert ids(packed.where("piece = 0")) == expected and packed.where("length(ids) <> 4 * length").isEmpty()
 
 
+def test_on_the_stored_documents_both_dedup_stages_keep_what_sql_keeps(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    for stage, staying in [
+        (corpus_pipeline.remove_exact_copies, f"FROM ({EXACT_DUPLICATE_GROUPS_SQL}) WHERE kept"),
+        (corpus_pipeline.remove_near_copies, f"FROM ({NEAR_DUPLICATE_COMPONENTS_SQL}) WHERE doc_id = component_id"),
+    ]:
+        expected = sorted(query(staying, documents=docs.toArrow())["doc_id"].to_pylist())
+        docs = stored(stage(spark, docs, small_dir), "stage")
+        assert ids(docs) == expected
+
+
 def test_no_documents_give_no_sequences(spark, tables):
     documents(spark, []).write.parquet(f"{tables}/documents.parquet")
     assert corpus_pipeline.run(spark, tables).isEmpty()
