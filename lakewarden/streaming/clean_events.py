@@ -57,11 +57,10 @@ class EventTableWriter:
     def __init__(self, outputs: Outputs, rules: Rules):
         self._lake, self._rules = outputs.lake, rules
         self._seen_ids = RecentRows(outputs.workspace(EVENTS), "ids", struct(event_id=STRING, at=LONG))
-        self._may_be_retry = True
 
     def __call__(self, valid: DataFrame, batch_id: int) -> None:
         horizon = micros(self._rules.dedup_horizon)
-        before = self._seen_ids.frontier_before(batch_id)
+        before = self._seen_ids.begin(batch_id)
         self._seen_ids.expire(before - horizon)
         seen = self._seen_ids.after(before - horizon, batch_id)
 
@@ -80,10 +79,8 @@ class EventTableWriter:
             )
 
     def _append(self, events: DataFrame) -> None:
-        if self._may_be_retry and self._lake.exists(EVENTS):
-            # Only the first batch after a start can have been tried before, and may have stored any part of itself.
+        if self._seen_ids.may_be_retry and self._lake.exists(EVENTS):
             dates = [row.event_date for row in events.select("event_date").distinct().collect()]
             written = self._lake.read(EVENTS).where(F.col("event_date").isin(dates))
             events = events.join(possibly_among(written, events, ["event_id"]), ["event_id", "event_ts"], "left_anti")
         self._lake.append(EVENTS, events)
-        self._may_be_retry = False

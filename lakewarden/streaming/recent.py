@@ -36,8 +36,17 @@ class RecentRows:
         self._lake, self._columns = lake, schema.names
         self._table = Table("recent", name, StructType([*schema, *noted]), partition_by=("period",))
         self._frontiers = {0: BEGINNING_OF_TIME}
-        self.may_be_retry = True
         self._own_periods: set[int] = set()
+        self._last_begun: int | None = None
+        self.may_be_retry = True
+
+    def begin(self, batch_id: int) -> int:
+        """Start on a batch and return the frontier before it.
+
+        Unless it follows on the batch that this object saw last, it `may_be_retry` and have stored part of itself.
+        """
+        self.may_be_retry, self._last_begun = self._last_begun != batch_id - 1, batch_id
+        return self.frontier_before(batch_id)
 
     def frontier_before(self, batch_id: int) -> int:
         """The frontier that the earlier batches left. It is read from the table only after a restart."""
@@ -67,8 +76,7 @@ class RecentRows:
             elif self.may_be_retry:
                 rows = rows.exceptAll(self._read([period], batch_id + 1).where(F.col("batch_id") == batch_id))
             self._lake.append(self._table, rows)
-        # Spark runs a batch again only as the first after a start.
-        self._frontiers, self.may_be_retry = {batch_id + 1: frontier}, False
+        self._frontiers = {batch_id + 1: frontier}
 
     def expire(self, time: int) -> None:
         """Remove the partitions, of those begun since this start, that hold nothing later than `time`."""
@@ -102,7 +110,7 @@ class Admission:
 
         Without `keep_rows` only the newest is added, which is enough to remember the frontier.
         """
-        before = self.recent.frontier_before(batch_id)
+        before = self.recent.begin(batch_id)
         judged = {"skipped_as": reason_to_skip(before), "event_date": utc_date(F.timestamp_micros("at"))}
         with cached(batch.withColumns(judged)) as rows:
             newest = set_aside(self._lake, self.skipped, rows, batch_id)

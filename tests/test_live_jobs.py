@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from functools import cache, partial
 from pathlib import Path
 from random import Random
 
@@ -142,11 +143,14 @@ def test_attacks_that_span_many_short_batches_are_found_whole(spark, tmp_path, m
     assert_same_rows(found, run_sql(statement(query.__name__), folder))
 
 
-@pytest.mark.parametrize("dies_in", ["_publish", "_remember"])
-def test_a_streak_outlasts_batches_crashes_and_disorder(outputs, stream_with, monkeypatch, dies_in):
+@pytest.mark.parametrize(("dies_in", "same_process"), [("_publish", False), ("_remember", False), ("_publish", True)])
+def test_a_streak_outlasts_batches_crashes_and_disorder(outputs, stream_with, monkeypatch, dies_in, same_process):
+    new_job = partial(InOrderJob, FailureStreaks(min_failures=3), stream_with(), outputs, Rules(lateness=2 * MINUTE))
+    next_job = cache(new_job) if same_process else new_job
+
     def streaks_after(*events) -> list[tuple]:
-        job = InOrderJob(FailureStreaks(min_failures=3), stream_with(*events), outputs, Rules(lateness=2 * MINUTE))
-        await_all(job.start())
+        stream_with(*events)
+        await_all((job := next_job()).start())
         return [(row["first_failure_at"], row["failed_attempts"]) for row in records(job.results())]
 
     assert streaks_after(failure(at(-9000)), failure(at(-5000)), success(at(1))) == []
