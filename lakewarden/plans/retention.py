@@ -43,6 +43,7 @@ def expire_events(
     attackers = stored(critical.distinct(), "held-addresses")
 
     old = lake.read_files(EVENTS, old_files).withColumn("file", file_in_table(EVENTS))
+    old = old.where(F.col("event_date") < first_kept)
     expires = F.isnull("is_held")
     totals = old.join(attackers, "src_ip", "left").groupBy(*EXPIRED_BY_FILE.key).agg(
         F.count_if(expires).alias("rows_expired"),

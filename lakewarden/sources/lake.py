@@ -37,6 +37,12 @@ def one_of(column: str, values: Collection) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
+def same_partitions(table: Table, rows: DataFrame) -> Column:
+    """Selects the values of the first partition column that `rows` have. As text, since a date may lie in year 0."""
+    value = F.col(table.partition_by[0]).cast("string")
+    return value.isin([row[0] for row in rows.select(value).distinct().collect()]) | value.isNull()
+
+
 def current_rows(table: Table, rows: DataFrame) -> DataFrame:
     """Of stored rows of the table, those that no newer one among them supersedes."""
     return first_per_key(rows, table.key, [*map(F.desc, table.newest_by)]) if table.key else rows
@@ -118,11 +124,10 @@ class Lake:
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of the rows, repeats counted, that a partitioned table lacks, so that a retry doubles nothing."""
-        first = table.partition_by[0]
         with cached(rows.select(*table.schema.names)) as offered:
-            if touched := [row[0] for row in offered.select(first).distinct().collect()]:
-                present = possibly_among(self.read(table).where(one_of(first, touched)), offered, table.schema.names)
-                self.append(table, offered.exceptAll(present))
+            if not offered.isEmpty():
+                present = self.read(table).where(same_partitions(table, offered))
+                self.append(table, offered.exceptAll(possibly_among(present, offered, table.schema.names)))
 
     @contextmanager
     def replacing(self) -> Iterator[Callable[[Table, DataFrame], DataFrame]]:

@@ -16,6 +16,7 @@ from lakewarden.operators.parsing import with_event_date
 from lakewarden.schemas import EVENT, LONG, STRING, struct
 from lakewarden.session import run_together
 from lakewarden.settings import DEFAULT_RULES, Rules
+from lakewarden.sources.lake import same_partitions
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import EVENTS
 from lakewarden.streaming.outputs import Outputs
@@ -80,7 +81,6 @@ class EventTableWriter:
 
     def _append(self, events: DataFrame) -> None:
         if self._seen_ids.may_be_retry and self._lake.exists(EVENTS):
-            dates = [row.event_date for row in events.select("event_date").distinct().collect()]
-            written = self._lake.read(EVENTS).where(F.col("event_date").isin(dates))
+            written = self._lake.read(EVENTS).where(same_partitions(EVENTS, events))
             events = events.join(possibly_among(written, events, ["event_id"]), ["event_id", "event_ts"], "left_anti")
         self._lake.append(EVENTS, events)

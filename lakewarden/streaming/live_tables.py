@@ -11,6 +11,7 @@ from lakewarden.functions.times import MINUTE, interval, is_ahead, period_start,
 from lakewarden.operators.alerts import Alerts, alert_fact, threat_actors
 from lakewarden.operators.detections import per_address_window
 from lakewarden.schemas import DATE, LONG, STRING, THREAT_ACTOR, TIMESTAMP, struct
+from lakewarden.session import configured
 from lakewarden.settings import DEFAULT_RULES, Rules
 from lakewarden.sources.files import SharedPath
 from lakewarden.sources.scratch import cached
@@ -21,6 +22,8 @@ from lakewarden.streaming.recent import Admission
 SESSION_GAP = timedelta(minutes=10)
 # Longer than the span of all timestamps: a watermark with this delay never moves.
 _FOR_EVER = timedelta(days=4_000_000)
+# Merged before the shuffle, a busy address arrives as a few pieces of session and not as all its rows.
+_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 FAILED_LOGINS = Table("gold", "failed_logins", struct(window_start=TIMESTAMP, src_ip=STRING, failed_attempts=LONG))
 LIVE_VOLUME = Table(
@@ -103,7 +106,8 @@ class SessionJob:
 
     def start(self) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint."""
-        return self._outputs.each_batch(SESSIONS, self._stream, self._process)
+        with configured(self._outputs.lake.spark, _MERGE_EARLY):
+            return self._outputs.each_batch(SESSIONS, self._stream, self._process)
 
     def finish(self) -> None:
         """Close the open sessions, which are read from Spark's state, once the stream has stopped for good."""

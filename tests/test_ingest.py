@@ -76,6 +76,15 @@ def test_no_hostile_message_stops_the_job(spark, tmp_path):
     assert schema_drift(lake.read(RAW_EVENTS)).where("json_key = 'ts'").first().messages == 5
 
 
+def test_extreme_dates_do_not_stop_a_restarted_job(spark, tmp_path):
+    settings = Settings(f"{tmp_path}/lake", f"{tmp_path}/state", f"{tmp_path}/topic", trigger_interval=None)
+    for times in (["2025-03-16"], ["0000-01-01", "9999-12-31T23:59:59-18:00"], ["0000-01-01"]):
+        texts = [json.dumps(payload(event()) | {"ts": time}) for time in times]
+        drop_file(settings.message_path, map(message, texts), schemas.MESSAGE)
+        run_ingest(spark, settings, [EVENTS])
+    assert [Lake.of(spark, settings).read(table).count() for table in (EVENTS, SKIPPED_EVENTS)] == [2, 2]
+
+
 def test_injections_are_reported_however_late(ingest):
     assert len(ingest(SQLI_ALERTS, event(http_path="/a--"))) == 1
     assert len(ingest(SQLI_ALERTS, event(at(-10_000), http_path="/a--"))) == 2
