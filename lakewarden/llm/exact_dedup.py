@@ -18,6 +18,7 @@ from lakewarden.llm.corpus import broadcast_if_small, one_per_group, text_hash,
 from lakewarden.sources.scratch import stored
 
 # Digits widen from pass to pass, because texts that agree so far are likely to be copies.
+_FIRST_DIGIT = 128
 _DIGIT_GROWTH = 16
 _WIDEST_DIGIT = 1 << 20
 
@@ -27,7 +28,9 @@ def normalised_text() -> Column:
     return F.regexp_replace(whole_text(), r"\s{2,}|[\x09-\x0D]", " ")
 
 
-def exact_duplicates(documents: DataFrame, carry: Sequence[Column] = (), first_digit_bytes: int = 128) -> DataFrame:
+def exact_duplicates(
+    documents: DataFrame, carry: Sequence[Column] = (), first_digit_bytes: int = _FIRST_DIGIT
+) -> DataFrame:
     """Per input row: `doc_id`, `keep_id`, `group_size`, `kept`, a `group` label (null if alone), and `carry`.
 
     Rows are in one group when their normalised texts are equal, at any length; null and empty texts
@@ -65,7 +68,9 @@ def _split_groups(rows: DataFrame, width: int) -> DataFrame:
     shared = digits.groupBy("group", "digit").agg(*members).where(F.col("members") > 1)
     subgroups = stored(shared.withColumn("subgroup", F.monotonically_increasing_id()), "radix-groups")
     still_open = F.isnotnull("subgroup") & (F.octet_length("rest") > width)
-    return digits.join(broadcast_if_small(subgroups, 2 * width), ["group", "digit"], "left").select(
+    # A broadcast pays while digits are a small part of the texts that it keeps from being shuffled.
+    lookup = broadcast_if_small(subgroups, 2 * width) if width <= _FIRST_DIGIT else subgroups
+    return digits.join(lookup, ["group", "digit"], "left").select(
         "row",
         F.col("subgroup").alias("group"),
         F.coalesce("least_id", "row.doc_id").alias("keep_id"),

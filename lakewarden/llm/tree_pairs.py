@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.rows import union_all
+from lakewarden.llm.corpus import broadcast_if_small
 from lakewarden.llm.ragged import Ragged
 from lakewarden.llm.shingles import Likeness, shingle_sets
 from lakewarden.llm.signature_tree import SetJoin, overlaps
@@ -43,7 +44,7 @@ class Traversal:
         def traverse(seated: pa.Table) -> pa.Table:
             return self._forest({name: seated[name].combine_chunks() for name in seated.column_names})
 
-        pairs = seats.join(texts, "set").groupBy("block", "left", "right")
+        pairs = texts.join(broadcast_if_small(stored(seats, "seats")), "set").groupBy("block", "left", "right")
         return stored(pairs.applyInArrow(traverse, "set long, root long, links long"), "forests")
 
     def _forest(self, seated: dict[str, pa.Array]) -> pa.Table:
