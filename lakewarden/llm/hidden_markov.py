@@ -14,6 +14,8 @@ from lakewarden.llm.tasks import slices, sum_over_partitions
 SYMBOL = np.dtype("<u2")
 # Every state is taken to have seen this many more symbols, in the corpus's proportions, so none is impossible.
 _PRIOR_SYMBOLS = 100.0
+# What a task trains on at once. Each of its arrays of probabilities takes four times as many bytes.
+_BYTES_TIMES_STATES = 12 << 20
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarr
     shared = sequences.sparkSession.sparkContext.broadcast(model)
 
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in slices(batches, "symbols", (16 << 20) // len(shared.value.start)):
+        for batch in slices(batches, "symbols", _BYTES_TIMES_STATES // len(shared.value.start)):
             packed = batch["symbols"].to_pylist()
             lengths = np.array(list(map(len, packed))) // SYMBOL.itemsize
             yield shared.value.expected_counts(Ragged(np.frombuffer(b"".join(packed), SYMBOL), lengths))

@@ -16,6 +16,8 @@ from lakewarden.sources.scratch import stored
 UNDETERMINED = "und"
 _MOST_LANGUAGES = 256
 _SHARDS = 200
+# What a task labels at once.
+_BYTES_TIMES_LANGUAGES = 12 << 20
 # Training phrases have at most twelve words of at most 40 characters.
 _PHRASE = r"\S{1,40}(?:\s\S{1,40}){0,11}"
 
@@ -64,7 +66,8 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     """
     shared = documents.sparkSession.sparkContext.broadcast(identifier)
     columns = "lang_pred string, score double, spans array<struct<lang: string, start: long, end: long>>"
-    return describe_texts(documents.select("doc_id", whole_text()), lambda texts: _label(texts, shared.value), columns)
+    rows, limit = documents.select("doc_id", whole_text()), _BYTES_TIMES_LANGUAGES // max(len(identifier.languages), 1)
+    return describe_texts(rows, lambda texts: _label(texts, shared.value), columns, limit)
 
 
 def _least(rows: DataFrame, count: int) -> DataFrame:

@@ -28,6 +28,8 @@ from lakewarden.sources.scratch import stored
 _ENDINGS = 512
 _END = _ENDINGS
 _FIRST_WORD = _END + 1
+# What a task scores at once.
+_BYTES_TIMES_STATES = 24 << 20
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.lexicon, model.chain))
     columns = "n_tokens long, n_known long, log_counts double, score double, unlisted array<string>"
-    partial = describe_texts(documents.select("doc_id", whole_text()), lambda t: _score(t, *shared.value), columns)
+    rows, limit = documents.select("doc_id", whole_text()), _BYTES_TIMES_STATES // len(model.chain.start)
+    partial = describe_texts(rows, lambda texts: _score(texts, *shared.value), columns, limit)
     partial = stored(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 
     tail = partial.select("row", F.explode("unlisted").alias("word")).join(model.word_counts, "word")

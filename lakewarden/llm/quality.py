@@ -23,7 +23,7 @@ from lakewarden.sources.scratch import stored
 THRESHOLD = 0.3
 # Ridge scores are pooled in these steps for calibration, so that all rows count but only the totals are fetched.
 _SCORE_STEPS = np.linspace(-0.5, 1.5, 1001)
-_SCORED_BYTES = 3 << 20
+_SCORED_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

@@ -20,8 +20,8 @@ from lakewarden.llm.ragged import arrow_lists, cuts
 from lakewarden.sources.files import SharedPath
 from lakewarden.sources.scratch import shared_root
 
-_SLICE_BYTES = 3 << 20
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 _SUMS_PER_ROW = 32
 _ARCHIVE = "lakewarden-modules.zip"
 _SHIPPING = Lock()
@@ -72,27 +72,34 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = _SLICE_B
         pa.default_memory_pool().release_unused()
 
 
-def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str, limit: int = _SLICE_BYTES
+) -> DataFrame:
     """Replace each slice of rows, whose `text` is never null, by the `columns` that `compute` makes of it."""
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", min(limit, _SLICE_BYTES)):
             yield pa.record_batch(list(compute(batch)), schema=arrow_schema)
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
-def describe_texts(rows: DataFrame, describe: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
-    """Replace the `text` of each row by the `columns` that `describe` gives for it, and keep the other columns."""
+def describe_texts(
+    rows: DataFrame, describe: Callable[[pa.Array], Sequence], columns: str, limit: int = _SLICE_BYTES
+) -> DataFrame:
+    """Replace the `text` of each row by the `columns` that `describe` gives for it, and keep the other columns.
+
+    A model that keeps many numbers per word lowers the `limit` on the bytes of text that it gets at once.
+    """
     others = rows.drop("text").schema
 
     def compute(batch: pa.RecordBatch) -> list:
         return [*batch.drop_columns("text").columns, *describe(batch["text"])]
 
-    return map_slices(rows, compute, f"{others.toDDL()}, {columns}" if others else columns)
+    return map_slices(rows, compute, f"{others.toDDL()}, {columns}" if others else columns, limit)
 
 
 def sum_over_partitions(

@@ -16,6 +16,8 @@ from lakewarden.llm.words import WordMemo, as_list, split_words
 
 _ID = np.dtype("<u4")
 _WORDS_PER_CALL = 100
+# Gathering the ids of a text takes some twenty times its size.
+_BYTES_AT_ONCE = 1 << 20
 
 
 def token_pieces(
@@ -43,7 +45,7 @@ def token_pieces(
         return [batch["doc_id"].take(row), piece, piece * capacity, length, content]
 
     columns = f"{documents.select('doc_id').schema.toDDL()}, piece int, start long, length long, ids binary"
-    return map_slices(documents.select("doc_id", whole_text()), cut, columns)
+    return map_slices(documents.select("doc_id", whole_text()), cut, columns, _BYTES_AT_ONCE)
 
 
 class _Encoder:

@@ -67,7 +67,7 @@ class WordMemo:
     When it outgrows `capacity` bytes, the half that was used least often is forgotten.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 40 << 20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 16 << 20):
         self._compute, self._capacity = compute, capacity
         self._words, self._results, self._uses = pa.array([], pa.string()), compute([]), np.zeros(0, np.int32)
 
