@@ -19,7 +19,7 @@ from lakewarden.sources.tables import Table
 from lakewarden.streaming import live_tables
 from lakewarden.streaming.clean_events import drop_redeliveries
 from lakewarden.streaming.in_order import InOrderJob
-from lakewarden.streaming.latency import measure_alert_latency
+from lakewarden.streaming.latency import DEFAULT_RATE, measure_alert_latency
 from lakewarden.streaming.outputs import Outputs, await_all
 from lakewarden.streaming.sequence_rules import FailureStreaks, Paging, ProbeThenLogin
 from lakewarden.streaming.timeliness import events_with_status, start_timely_events
@@ -138,7 +138,10 @@ def stream_untimely_events(
 
 
 def stream_alert_latency(
-    spark: SparkSession, data_dir: str, messages_per_second: float = 5000, trigger_interval: str = DEFAULT_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    messages_per_second: float = DEFAULT_RATE,
+    trigger_interval: str = DEFAULT_TRIGGER,
 ) -> DataFrame:
     """Measure how long after an attack's events arrive each kind of alert becomes readable, under steady load."""
     return measure_alert_latency(read_extract(spark, data_dir, "log_messages"), messages_per_second, trigger_interval)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from lakewarden.functions import grading, kinds
+from lakewarden.functions.rows import possibly_among
 from lakewarden.functions.times import SECOND, micros, micros_between, period_start, shifted, utc
 from lakewarden.operators.ordered import running_totals
 from lakewarden.operators.parsing import accepted, parse_messages, raw_messages
@@ -28,13 +29,15 @@ from lakewarden.sources.tables import BRUTEFORCE_ALERTS, INGEST_TABLES, PORTSCAN
 from lakewarden.streaming.ingest import start_ingest
 from lakewarden.streaming.outputs import Outputs
 
+DEFAULT_RATE = 1500
+
 _WINDOW_KEY = ["alert_type", "src_ip", "window_start"]
 _REQUEST_KEY = ["src_ip", "event_ts", "http_path"]
 
 
 def measure_alert_latency(
     messages: DataFrame,
-    messages_per_second: float = 5000,
+    messages_per_second: float = DEFAULT_RATE,
     trigger_interval: str = DEFAULT_TRIGGER,
     portions: int = 24,
     rules: Rules = DEFAULT_RULES,
@@ -132,6 +135,7 @@ def _with_own_arrivals(alerts: DataFrame, events: DataFrame) -> DataFrame:
         return rows.withColumn("delivery", F.row_number().over(Window.partitionBy(*_REQUEST_KEY).orderBy(order)))
 
     requests = events.where(kinds.web_request()).select(*_REQUEST_KEY, F.col("kafka_ts").alias("decided"))
+    requests = possibly_among(requests, alerts, _REQUEST_KEY)
     matched = numbered(alerts, "readable_at").join(numbered(requests, "decided"), [*_REQUEST_KEY, "delivery"])
     return matched.withColumn("window_wait", F.lit(0.0))
 
