@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 # The most 64-bit words that a Bloom filter has. Up to 30 million keys, under 4% of all others pass it.
 _FILTER_WORDS = 1 << 22
+# With more keys than this, about half of all others pass, and the filter is not worth a scan of its own.
+MOST_FILTER_KEYS = 32 * _FILTER_WORDS
 
 
 def sorted_set(values: Column | str) -> Column:
@@ -52,13 +54,30 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Da
     The wanted keys are broadcast as a Bloom filter, whose size is bounded however many they are. This thins
     a large table before an exact join with a batch.
     """
+    return rows.join(*_bloom_filter(wanted, key), "semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows that `possibly_among` leaves out."""
+    return rows.join(*_bloom_filter(wanted, key), "anti")
+
+
+def blank_unless_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """All rows, with null in the `columns` of those that `possibly_among` leaves out, so that they shuffle lighter."""
+    words, passes = _bloom_filter(wanted, key)
+    blanked = {name: F.when(F.isnotnull(words["_bits"]), F.col(name)) for name in columns}
+    return rows.join(words, passes, "left").withColumns(blanked).drop(words["_word"], words["_bits"])
+
+
+def _bloom_filter(wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The filter's words, and the condition on which a row that passes joins one of them."""
     hashed = F.xxhash64(*key)
     word = F.pmod(hashed, F.lit(_FILTER_WORDS))
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == words["_word"]) & (words["_bits"].bitwiseAND(mask) == mask), "semi")
+    return F.broadcast(words), (word == words["_word"]) & (words["_bits"].bitwiseAND(mask) == mask)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from lakewarden import Lake, schemas
-from lakewarden.functions.rows import possibly_among
+from lakewarden.functions.rows import blank_unless_among, possibly_among, surely_not_among
 from lakewarden.functions.times import DAY
 from lakewarden.operators.alerts import FEED_COLUMNS
 from lakewarden.operators.parsing import parse_messages, with_event_date
@@ -213,6 +213,19 @@ def test_stored_ids_are_thinned_by_the_batch_before_they_are_shuffled(spark):
     assert "BroadcastHashJoin LeftSemi" in plan_text(new_events(batch, batch, table))
 
 
+def test_a_crowded_bloom_filter_errs_only_by_passing_rows_and_all_its_uses_agree(spark, monkeypatch):
+    monkeypatch.setattr("lakewarden.functions.rows._FILTER_WORDS", 4)
+    rows = spark.range(1000).selectExpr("id", "nullif(id, 0) AS key", "'payload' AS value")
+    wanted = spark.range(50).selectExpr("nullif(id, 0) AS key")
+    passed = {row.id for row in possibly_among(rows, wanted, ["key"]).collect()}
+    assert set(range(50)) < passed < set(range(1000))
+    assert {row.id for row in surely_not_among(rows, wanted, ["key"]).collect()} == set(range(1000)) - passed
+
+    blanked = blank_unless_among(rows, wanted, ["key"], ["value"])
+    assert blanked.columns == rows.columns and blanked.count() == 1000
+    assert {row.id for row in blanked.collect() if row.value} == passed
+
+
 def test_raw_text_decides_a_tie_but_is_neither_cached_nor_shuffled_for_other_messages(spark, lake, monkeypatch):
     first = message(event(event_id="a", host="b"))
     tied = first | {"raw_json": " " + first["raw_json"].replace('"b"', '"c"')}
