@@ -18,7 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakewarden.llm.chat_layouts import LAYOUTS, Layout, read_records
+from lakewarden.llm.corpus import broadcast_if_small
 from lakewarden.llm.tasks import prepare_workers
+from lakewarden.sources.scratch import stored
 
 _OPEN, _SEPARATOR, _CLOSE = "### ", ": ", "</turn>\n"
 _ESCAPED_IN_TEXT = r"[\\#]|(?<=<)/"
@@ -31,8 +33,8 @@ def format_chats(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, turns_
     """Per `conv_id` and `part`: the formatted `text`, and the `loss_spans` (`start`, `end`) of its assistant texts.
 
     `records` has `conv_id`, `position` and `record`, as for `read_records`. Spans count code points and exclude
-    their end. A conversation is one row unless its positions or turns go beyond `turns_per_part`; its parts are then
-    made in different tasks, and joined in the order of `part` they are the whole, so none is ever too long for a task.
+    their end. A conversation is one row, marked `is_whole`, unless its positions or turns go beyond `turns_per_part`.
+    Its parts are then made in different tasks, so that none is too long for one, and follow each other by `part`.
 
     Turns are ordered by position, nulls last; ties by their place in the record, then role and text. Repeated rows
     are repeated turns. All null ids are one conversation. Texts are kept whole. No turns give no rows.
@@ -40,15 +42,19 @@ def format_chats(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, turns_
     turns = read_records(records, layouts).select("conv_id", "position", F.posexplode("turns").alias("place", "turn"))
     stretch = F.coalesce(F.floor(F.col("position") / turns_per_part), F.lit(2**63 - 1))
     order = Window.partitionBy("conv_id", "stretch").orderBy("position", "place", "turn")
-    numbered = turns.withColumn("stretch", stretch).withColumn("number", F.row_number().over(order) - 1)
+    places = {"number": F.row_number().over(order) - 1, "is_last": F.isnull(F.lead("place").over(order))}
+    numbered = turns.withColumn("stretch", stretch).withColumns(places)
 
     head = F.concat(F.lit(_OPEN), _escaped("turn.role", f"{_ESCAPED_IN_TEXT}|:"), F.lit(_SEPARATOR))
     written = numbered.withColumns({"head": head, "body": _escaped("turn.text", _ESCAPED_IN_TEXT)})
     turn = F.struct("number", "head", "body", (F.col("turn.role") == "assistant").alias("learned"))
     parts = written.groupBy("conv_id", "stretch", F.floor(F.col("number") / turns_per_part).alias("overflow"))
-    return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
+    parts = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.bool_or("is_last").alias("is_last"))
+    long_ones = _long_conversations(records.select("conv_id", stretch.alias("stretch")))
+    return parts.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").select(
         "conv_id",
         F.struct("stretch", "overflow").alias("part"),
+        (F.isnull("is_long") & (F.col("overflow") == 0) & F.col("is_last")).alias("is_whole"),
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(_CLOSE))), "").alias("text"),
         _loss_spans(F.col("turns")).alias("loss_spans"),
     )
@@ -68,8 +74,8 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     """Read formatted chats back, to check against their source what a model will see and learn from.
 
     Per `conv_id`: `n_turns`; `turns_sha256` over role, line feed, text, line feed of each turn; the `loss_chars` and
-    `loss_sha256` of the unescaped text under the mask; and `formatted_chars`. SHA-256 cannot be split, so the parts of
-    a conversation stream through one task in order, without being held.
+    `loss_sha256` of the unescaped text under the mask; and `formatted_chars`. Whole conversations are read where they
+    lie. SHA-256 cannot be split, so the parts of a longer one stream through one task in order, without being held.
     """
     schema = StructType.fromDDL(f"{formatted.select('conv_id').schema.toDDL()}, {_SUMMARY}")
     arrow_schema = to_arrow_schema(schema)
@@ -82,7 +88,16 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     prepare_workers(formatted.sparkSession)
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(audit, schema)
+    gathered = formatted.where(~F.col("is_whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return formatted.where("is_whole").mapInArrow(audit, schema).union(gathered.mapInArrow(audit, schema))
+
+
+def _long_conversations(stretches: DataFrame) -> DataFrame:
+    """The `long_id` of each conversation that has more than one `stretch`, found without reading any text."""
+    spans = stretches.groupBy(F.col("conv_id").alias("long_id")).agg(
+        (F.min("stretch") < F.max("stretch")).alias("is_long")
+    )
+    return broadcast_if_small(stored(spans.where("is_long"), "long-conversations"))
 
 
 def _escaped(column: str, pattern: str) -> Column:

@@ -74,5 +74,16 @@ def test_a_long_conversation_with_nulls_and_ties_is_split_and_read_back_in_order
     ]
 
 
+def test_only_conversations_of_one_part_are_whole_and_each_is_read_back_once(spark):
+    positions = {1: [0, 1, 2, 3], 2: [0, 1, 2, 3, 4], 3: [0] * 5, 4: [8, 9], 5: [0, None], None: [None]}
+    turns = [(conv_id, position, "user", "hi") for conv_id, its in positions.items() for position in its]
+    formatted = format_chats(as_records(tuples(spark, turns, TURN_COLUMNS), "conv_id", "turn"), turns_per_part=4)
+    assert {row.conv_id for row in formatted.where("is_whole").collect()} == {1, 4, None}
+
+    audited = audit_chats(formatted).collect()
+    assert len(audited) == len(positions)
+    assert {row.conv_id: row.n_turns for row in audited} == {conv_id: len(its) for conv_id, its in positions.items()}
+
+
 def test_no_rows_give_no_rows(spark):
     assert audit_chats(format_chats(as_records(tuples(spark, [], TURN_COLUMNS), "conv_id", "turn"))).isEmpty()
