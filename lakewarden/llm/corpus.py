@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.functions.rows import MOST_FILTER_KEYS, possibly_among, surely_not_among
 from lakewarden.sources.scratch import stored
 
 BROADCAST_BYTES = 32 << 20
@@ -21,12 +22,14 @@ def text_hash(text: Column | str = "text") -> Column:
     return F.xxhash64(text).alias("text_hash")
 
 
-def broadcast_if_small(rows: DataFrame, payload_bytes: float = 0) -> DataFrame:
-    """Mark stored rows for broadcast if their count proves that they fit; beyond that, a join shuffles them.
+def fits_broadcast(rows: int, payload_bytes: float = 0) -> bool:
+    """Whether so many rows may be broadcast, if each holds a few numbers and `payload_bytes` more."""
+    return rows * (_NARROW_ROW_BYTES + payload_bytes) <= BROADCAST_BYTES
 
-    A row may hold a few numbers and `payload_bytes` more.
-    """
-    return F.broadcast(rows) if rows.count() * (_NARROW_ROW_BYTES + payload_bytes) <= BROADCAST_BYTES else rows
+
+def broadcast_if_small(rows: DataFrame, payload_bytes: float = 0) -> DataFrame:
+    """Mark stored rows for broadcast if their count proves that they fit; beyond that, a join shuffles them."""
+    return F.broadcast(rows) if fits_broadcast(rows.count(), payload_bytes) else rows
 
 
 def most_frequent(counted: DataFrame, limit: int) -> pa.Table:
@@ -38,7 +41,7 @@ def most_frequent(counted: DataFrame, limit: int) -> pa.Table:
 
 def without(documents: DataFrame, leaving: DataFrame) -> DataFrame:
     """The documents other than those that `leaving` names by `doc_id` and `text_hash`."""
-    return _join_named(documents, stored(leaving.select("doc_id", "text_hash").distinct(), "leaving"), "left_anti")
+    return join_named(documents, stored(leaving.select("doc_id", "text_hash").distinct(), "leaving"), "left_anti")
 
 
 def one_per_group(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -54,10 +57,24 @@ def one_per_group(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     if tied.isEmpty():
         return without(documents, losers)
     undisputed = without(documents, losers.unionByName(grouped.join(tied, "group", "left_semi")))
-    return undisputed.union(_join_named(documents, tied, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return undisputed.union(join_named(documents, tied, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
-def _join_named(documents: DataFrame, named: DataFrame, how: str) -> DataFrame:
-    keys = broadcast_if_small(named).select("doc_id", "text_hash")
-    same = documents["doc_id"].eqNullSafe(keys["doc_id"]) & (text_hash(documents["text"]) == keys["text_hash"])
-    return documents.join(keys, same, how)
+def join_named(documents: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """Join documents (`inner`, `left_semi` or `left_anti`) with stored rows that name some by `doc_id` and `text_hash`.
+
+    Few names are broadcast, and no text moves. Of more, a Bloom filter is, so that only the texts that may be
+    named are shuffled. All texts are shuffled only when there are too many names for that filter.
+    """
+
+    def join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        same = rows["doc_id"].eqNullSafe(keys["doc_id"]) & (text_hash(rows["text"]) == keys["text_hash"])
+        return rows.join(keys, same, how)
+
+    names = named.count()
+    if fits_broadcast(names):
+        return join(documents, F.broadcast(named))
+    if names > MOST_FILTER_KEYS:
+        return join(documents, named)
+    joined = join(possibly_among(documents, named, ["doc_id"]), named)
+    return joined.union(surely_not_among(documents, named, ["doc_id"])) if how == "left_anti" else joined

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.llm.corpus import broadcast_if_small, one_per_group, text_hash, whole_text
+from lakewarden.llm.corpus import join_named, one_per_group, text_hash, whole_text
 from lakewarden.llm.prefix_blocks import SIGHTINGS, common_shingles, prefix_blocks, sight_common_shingles
 from lakewarden.llm.shingles import Likeness, shingle_sets
 from lakewarden.llm.tasks import map_slices
@@ -42,7 +42,7 @@ def jaccard_join(
     sets = stored(_distinct_sets(profiles), "sets")
     blocks = prefix_blocks(texts.drop("doc_id"), common_shingles(profiles, most_common), likeness)
     members = stored(sets.join(blocks, "text_hash"), "block-members")
-    forests = link_forests(members, _member_texts(texts, members), Traversal(likeness, count_links), tree_load)
+    forests = link_forests(members, _member_texts(documents, members), Traversal(likeness, count_links), tree_load)
 
     classes = stored(_classes(sets, forests), "classes")
     joined = profiles.join(classes, "digest", "left").select(
@@ -84,11 +84,11 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     return sets.select(number, "digest", "n_shingles", "copies", "first.doc_id", "first.text_hash")
 
 
-def _member_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+def _member_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
     """One text for each set that is in a block, with the set's `copies` and `blocks`."""
-    row = F.struct("doc_id", "text_hash").alias("row")
-    fetched = texts.select(row, "text").join(broadcast_if_small(members.select(row, "set")), "row")
-    return fetched.select("set", "text").dropDuplicates(["set"]).join(members.select("set", "copies", "blocks"), "set")
+    fetched = join_named(documents.select("doc_id", "text"), members.select("doc_id", "text_hash", "set"), "inner")
+    texts = fetched.select("set", whole_text()).dropDuplicates(["set"])
+    return texts.join(members.select("set", "copies", "blocks"), "set")
 
 
 def _classes(sets: DataFrame, forests: DataFrame) -> DataFrame:
