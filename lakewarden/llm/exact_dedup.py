@@ -5,7 +5,8 @@ run of bytes, and a document leaves as soon as it is alone or its bytes have end
 decided on the bytes themselves, never on a digest, and most documents leave after their first few bytes.
 
 A group is never gathered: its size comes from an aggregation that is combined before the shuffle, and its
-rows learn the outcome from a join, which is a broadcast or else is split by adaptive execution.
+rows learn the outcome from a join, which is a broadcast or else is split by adaptive execution. Before such a
+shuffle, the documents that a Bloom filter shows to be alone shed their bytes.
 """
 
 from collections.abc import Sequence
@@ -13,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.functions.rows import union_all
-from lakewarden.llm.corpus import broadcast_if_small, one_per_group, text_hash, whole_text
+from lakewarden.functions.rows import blank_unless_among, union_all
+from lakewarden.llm.corpus import fits_broadcast, one_per_group, text_hash, whole_text
 from lakewarden.sources.scratch import stored
 
 # Digits widen from pass to pass, because texts that agree so far are likely to be copies.
@@ -68,9 +69,13 @@ def _split_groups(rows: DataFrame, width: int) -> DataFrame:
     shared = digits.groupBy("group", "digit").agg(*members).where(F.col("members") > 1)
     subgroups = stored(shared.withColumn("subgroup", F.monotonically_increasing_id()), "radix-groups")
     still_open = F.isnotnull("subgroup") & (F.octet_length("rest") > width)
-    # A broadcast pays while digits are a small part of the texts that it keeps from being shuffled.
-    lookup = broadcast_if_small(subgroups, 2 * width) if width <= _FIRST_DIGIT else subgroups
-    return digits.join(lookup, ["group", "digit"], "left").select(
+    # Keeping texts out of the shuffle pays while digits are short and most rows turn out to be alone.
+    if width <= _FIRST_DIGIT:
+        if fits_broadcast(subgroups.count(), 2 * width):
+            subgroups = F.broadcast(subgroups)
+        else:
+            digits = blank_unless_among(digits, subgroups, ["group", "digit"], ["digit", "rest"])
+    return digits.join(subgroups, ["group", "digit"], "left").select(
         "row",
         F.col("subgroup").alias("group"),
         F.coalesce("least_id", "row.doc_id").alias("keep_id"),
