@@ -23,6 +23,7 @@ from lakewarden.sources.tables import (
     Table,
 )
 from lakewarden.streaming.clean_events import EventTableWriter
+from lakewarden.streaming.late_rows import late_rows_logged
 from lakewarden.streaming.outputs import Outputs, await_all, start_all
 
 _DETECTIONS = {
@@ -61,6 +62,8 @@ def run_publisher(spark: SparkSession, settings: Settings, records_path: str) ->
 def run_ingest(spark: SparkSession, settings: Settings, tables: Iterable[Table] = INGEST_TABLES) -> None:
     """Run the job from its checkpoints: for good, or through the backlog if there is no trigger interval.
 
-    If any output fails, all are stopped and the error is raised.
+    If any output fails, all are stopped and the error is raised. Input that is too late for its alert window is logged.
     """
-    await_all(*start_ingest(open_topic(settings).stream(spark), Outputs.of(spark, settings), settings.rules, tables))
+    messages = open_topic(settings).stream(spark)
+    with late_rows_logged(spark):
+        await_all(*start_ingest(messages, Outputs.of(spark, settings), settings.rules, tables))

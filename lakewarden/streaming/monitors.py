@@ -20,6 +20,7 @@ from lakewarden.sources.messages import open_topic
 from lakewarden.sources.tables import ALERT_TABLES, BRUTEFORCE_ALERTS
 from lakewarden.streaming import live_tables
 from lakewarden.streaming.in_order import InOrderJob
+from lakewarden.streaming.late_rows import late_rows_logged
 from lakewarden.streaming.outputs import Outputs, await_all, start_all
 from lakewarden.streaming.sequence_rules import FailureStreaks, Paging, ProbeThenLogin
 from lakewarden.streaming.timeliness import start_timely_events
@@ -105,7 +106,8 @@ def run_monitors(spark: SparkSession, settings: Settings, names: Iterable[str])
         raise ValueError("unlimited lateness needs an input that ends: run through the backlog only")
     outputs = Outputs.of(spark, settings)
     monitors = [MONITORS[name](outputs, settings) for name in names]
-    await_all(*start_all(monitor.start for monitor in monitors))
+    with late_rows_logged(spark):
+        await_all(*start_all(monitor.start for monitor in monitors))
     if settings.rules.lateness is None:
         for monitor in monitors:
             monitor.finish()

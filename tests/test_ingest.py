@@ -58,6 +58,18 @@ def test_a_window_counts_on_across_restarts_and_is_written_once_when_it_closes(i
     assert alerts_after(*[failure()] * 4) == [5]
 
 
+def test_events_too_late_for_their_alert_windows_are_logged(ingest, caplog):
+    def warnings() -> list[str]:
+        return [text for text in caplog.messages if "watermark" in text]
+
+    ingest(BRUTEFORCE_ALERTS, failure(at(30)))
+    ingest(BRUTEFORCE_ALERTS, failure(at(31)))
+    assert warnings() == []
+    ingest(BRUTEFORCE_ALERTS, failure(at(0)), failure(at(0)), failure(at(5)), failure(at(31)))
+    (warning,) = warnings()
+    assert BRUTEFORCE_ALERTS.name in warning and ": 2 rows" in warning
+
+
 def test_no_hostile_message_stops_the_job(spark, tmp_path):
     # Made up for the test: extreme times, sizes and nesting, and bytes that are no text.
     good = payload(failure())
