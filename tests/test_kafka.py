@@ -3,18 +3,24 @@
 import json
 from pathlib import Path
 
-from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceStreamWriter,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from lakewarden import Lake, Settings, schemas
 from lakewarden.operators.parsing import encode_messages
 from lakewarden.sources.messages import FolderTopic, KafkaTopic, open_topic
 from lakewarden.sources.tables import RAW_EVENTS
-from lakewarden.streaming.ingest import run_ingest
-from tests.samples import START, frame, records
+from lakewarden.streaming.ingest import run_ingest, run_publisher
+from tests.samples import START, drop_file, frame, records
 
 
 def stand_in_connector(folder: Path) -> type[DataSource]:
-    """A format that keeps a single message, and the options that it was given, in `folder`."""
+    """A format that keeps a single message, the values that streams send, and its options, in `folder`."""
 
     class Writer(DataSourceWriter):
         def write(self, rows):
@@ -23,6 +29,12 @@ def stand_in_connector(folder: Path) -> type[DataSource]:
                 (folder / "value").write_bytes(row.value)
             return WriterCommitMessage()
 
+    class StreamWriter(DataSourceStreamWriter):
+        def write(self, rows):
+            with (folder / "streamed").open("ab") as streamed:
+                streamed.writelines(row.value + b"\n" for row in rows)
+            return WriterCommitMessage()
+
     class Reader(SimpleDataSourceStreamReader):
         def initialOffset(self):
             return {"next": 7}
@@ -47,6 +59,10 @@ def stand_in_connector(folder: Path) -> type[DataSource]:
             (folder / "write-options").write_text(json.dumps(dict(self.options)))
             return Writer()
 
+        def streamWriter(self, schema, overwrite):
+            (folder / "write-options").write_text(json.dumps(dict(self.options)))
+            return StreamWriter()
+
         def simpleStreamReader(self, schema):
             (folder / "read-options").write_text(json.dumps(dict(self.options)))
             return Reader()
@@ -75,6 +91,18 @@ def test_a_published_record_lands_with_its_broker_position(spark, tmp_path, monk
     assert (writing["kafka.acks"], writing["kafka.enable.idempotence"]) == ("all", "true")
 
 
+def test_a_restarted_publisher_sends_only_the_new_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakewarden.sources.messages._KAFKA_FORMAT", "stand_in")
+    spark.dataSource.register(stand_in_connector(tmp_path))
+    settings = Settings(f"{tmp_path}/lake", f"{tmp_path}/state", trigger_interval=None, kafka_topic="logs")
+    for event_id in "ab":
+        run_publisher(spark, settings, drop_file(tmp_path / "records", [{"event_id": event_id}], schemas.RECORD))
+
+    assert [json.loads(line)["event_id"] for line in (tmp_path / "streamed").read_text().splitlines()] == ["a", "b"]
+    writing = json.loads((tmp_path / "write-options").read_text())
+    assert (writing["topic"], writing["kafka.acks"]) == ("logs", "all")
+
+
 def test_the_broker_is_used_unless_a_folder_is_named():
     assert open_topic(Settings("lake", "state")) == KafkaTopic("kafka:9092", "security-logs")
     assert open_topic(Settings("lake", "state", message_path="folder")) == FolderTopic("folder")
