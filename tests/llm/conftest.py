@@ -1,8 +1,21 @@
 """Fixtures for the corpus operators."""
 
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.models import Unigram
 
 from lakewarden.llm import corpus
+from lakewarden.llm.tasks import vocabulary_file
+
+
+@pytest.fixture(scope="module")
+def counts_of():
+    """A text's tokens under a unigram tokenizer with the model's pieces, and under the model's own encoder."""
+    encoder = SentencePieceProcessor(model_file=vocabulary_file("piece_bpe_32k.model"))
+    pieces = [(encoder.id_to_piece(number), encoder.get_score(number)) for number in range(len(encoder))]
+    unigram = Tokenizer(Unigram([piece for piece in pieces if piece[0] not in ("<s>", "</s>")], 0, True))
+    return lambda text: (len(unigram.encode(encoder.normalize(text or "")).ids), len(encoder.encode(text or "")))
 
 
 @pytest.fixture

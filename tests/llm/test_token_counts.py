@@ -1,9 +1,7 @@
 """The count-only search must agree with a unigram tokenizer that produces the tokens."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
@@ -15,15 +13,6 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_table
 MODEL = "piece_bpe_32k.model"
 
 
-@pytest.fixture(scope="module")
-def counts_of():
-    """A text's tokens under a unigram tokenizer with the model's pieces, and under the model's own encoder."""
-    encoder = SentencePieceProcessor(model_file=vocabulary_file(MODEL))
-    pieces = [(encoder.id_to_piece(number), encoder.get_score(number)) for number in range(len(encoder))]
-    unigram = Tokenizer(Unigram([piece for piece in pieces if piece[0] not in ("<s>", "</s>")], 0, True))
-    return lambda text: (len(unigram.encode(encoder.normalize(text or "")).ids), len(encoder.encode(text or "")))
-
-
 def test_the_stored_documents_are_counted_exactly(spark, small_dir, counts_of):
     expected = [(row["doc_id"], *counts_of(row["text"])) for row in stored_table(small_dir, "documents").to_pylist()]
     assert sorted(map(tuple, token_counts(spark, small_dir).collect())) == sorted(expected)
