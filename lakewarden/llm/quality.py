@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.llm.corpus import whole_text
 from lakewarden.llm.ragged import arrow_lists, cuts
-from lakewarden.llm.tasks import describe_texts, prepare_workers, sum_over_partitions
+from lakewarden.llm.tasks import describe_texts, prepare_workers, release_memory, sum_over_partitions
 from lakewarden.llm.text_statistics import STATISTICS, text_statistics
 from lakewarden.sources.scratch import stored
 
@@ -153,7 +153,9 @@ def _score(documents: DataFrame, model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
         runs = cuts(pc.binary_length(texts).to_numpy(), _SCORED_BYTES)
-        return pa.array(np.concatenate([[], *(model.score(texts[run]) for run in runs)]))
+        scores = np.concatenate([[], *(model.score(texts[run]) for run in runs)])
+        release_memory()
+        return pa.array(scores)
 
     prepare_workers(documents.sparkSession)
     return quality(whole_text())

@@ -1,5 +1,6 @@
 """Running vectorised Python over the partitions of a corpus, a few megabytes of text at a time."""
 
+import ctypes
 import io
 import os
 import zipfile
@@ -62,6 +63,14 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks, and would keep the most that any needed."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that each slice holds about `limit` bytes of `column`, in whole values of similar length."""
     for batch in batches:
@@ -69,7 +78,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = _SLICE_B
         order = np.argsort(sizes, kind="stable")
         for run in cuts(sizes[order], limit):
             yield batch.take(order[run])
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def map_slices(

@@ -20,6 +20,7 @@ from lakewarden.llm.corpus import broadcast_if_small
 from lakewarden.llm.ragged import Ragged
 from lakewarden.llm.shingles import Likeness, shingle_sets
 from lakewarden.llm.signature_tree import SetJoin, overlaps
+from lakewarden.llm.tasks import release_memory
 from lakewarden.operators.graphs import connected_components
 from lakewarden.sources.scratch import stored
 
@@ -29,6 +30,8 @@ _LOAD_PER_SET = 400
 _PART_BITS = 32
 # Added to the bands of the sets that are known to be connected, so that they get trees of their own.
 _CONNECTED = 1 << 20
+# Pairs of trees with less text than this free too little memory to be worth handing back.
+_RELEASE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,10 @@ class Traversal:
         """For each linked `set` of each pair of trees: the `root` of its component there, and the rows it `links`."""
 
         def traverse(seated: pa.Table) -> pa.Table:
-            return self._forest({name: seated[name].combine_chunks() for name in seated.column_names})
+            forest = self._forest({name: seated[name].combine_chunks() for name in seated.column_names})
+            if seated.nbytes >= _RELEASE_BYTES:
+                release_memory()
+            return forest
 
         pairs = texts.join(broadcast_if_small(stored(seats, "seats")), "set").groupBy("block", "left", "right")
         return stored(pairs.applyInArrow(traverse, "set long, root long, links long"), "forests")
