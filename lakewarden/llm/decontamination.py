@@ -2,7 +2,9 @@
 
 1. Windows sized to the items slide over every document, and each gets a SimHash of its words.
 2. A multi-index over the items' own windows returns every fingerprint within the Hamming radius.
-3. The passage around such a hit is compared exactly with the item, on weighted word shingles.
+3. An edit can move a fingerprint any distance, so every shingle of a document is also looked up among the
+   items' anchors: shingles that weigh so much together that no match can lack them all.
+4. The passages around either kind of hit are compared exactly with the item, on weighted word shingles.
 
 Items of similar length share a window size, so the work per word does not grow with the number of
 lengths. An item is indexed at every offset, which lets documents be read in strides: wherever a copy of
@@ -11,7 +13,7 @@ the item lies, a whole window falls inside it. The corpus is read in place; only
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.rows import union_all
@@ -22,14 +24,15 @@ from lakewarden.sources.scratch import stored
 # Window sizes in words, odd so that no vote ties, each with its stride through the documents.
 _STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 21: 6, 29: 8, 41: 11, 63: 16}
 _SHORT_WORD_BYTES = 3
+_ROUNDING_ERROR = 1e-9
 
 
 @dataclass(frozen=True)
 class Search:
     """How alike a passage and an item must be.
 
-    Candidates lie within `radius` of 64 bits. A match holds `threshold` of the weight of the item's shingles
-    of `shingle_words` words. A larger index than `index_rows` is searched in shards, with one scan for each.
+    Candidates lie within `radius` of 64 bits or hold an anchor. A match holds `threshold` of the weight of the item's
+    shingles of `shingle_words` words. A larger index than `index_rows` is searched in shards, with two scans for each.
     """
 
     radius: int = 7
@@ -43,21 +46,29 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, search: Search
 
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits in lower case. A shingle that
     n items share weighs 1/n, so that common wording such as instructions counts for little. An item shorter
-    than a shingle must occur whole. A verbatim copy is always found, in a text of any length; an edited one
-    if one of its windows stays within the radius. Null and wordless texts match nothing. Null ids are ids like
-    any other, and repeated rows of either table count once.
+    than a shingle must occur whole. Every passage that reaches the threshold is found, in a text of any length,
+    and any stretch up to a quarter longer than the item lies within a passage. Null and wordless texts match
+    nothing. Null ids are ids like any other, and repeated rows of either table count once.
     """
     items = _items(benchmark)
+    weighted = _weighted_shingles(items, search.shingle_words)
+    anchors = _anchors(items, weighted, search)
     windows = F.sum(F.size("words") - F.col("size") + 1).alias("windows")
     sizes = dict(items.groupBy("size").agg(windows).collect()) or {1: 1}
-    shards = -(-sum(sizes.values()) * entries_per_fingerprint(search.radius) // search.index_rows)
+    entries = sum(sizes.values()) * entries_per_fingerprint(search.radius) + anchors.count()
+    shards = -(-entries // search.index_rows)
     probes, indexed = _document_windows(documents, sorted(sizes)), _item_windows(items, max(sizes))
-    shard_of = F.pmod(F.xxhash64("item", "offset"), F.lit(shards))
-    found = [
-        stored(_candidate_passages(probes, indexed.where(shard_of == shard), search.radius), "passages")
-        for shard in range(shards)
-    ]
-    scored = _with_similarity(union_all(found), items, search.shingle_words)
+
+    def candidates(shard: int) -> DataFrame:
+        def part(index: DataFrame) -> DataFrame:
+            return index.where(F.pmod(F.xxhash64(*index.columns), F.lit(shards)) == shard)
+
+        near = _near_passages(probes, part(indexed), search.radius)
+        anchored = _anchored_passages(documents, part(anchors), search.shingle_words)
+        return stored(near.union(anchored).distinct(), "passages")
+
+    found = union_all([candidates(shard) for shard in range(shards)])
+    scored = _with_similarity(found, items, weighted, search.shingle_words)
     best = scored.groupBy("doc_id", "text_hash", "item_id").agg(F.max(F.struct("similarity", "passage")).alias("best"))
     return best.select("doc_id", "text_hash", "item_id", "best.*").where(F.col("similarity") >= search.threshold)
 
@@ -139,17 +150,55 @@ def _item_windows(items: DataFrame, longest: int) -> DataFrame:
     return stored(windows.select("item", "length", "size", F.col("start").alias("offset"), "fingerprint"), "windows")
 
 
-def _candidate_passages(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """The stretch of each document where a hit says that an item lies, with a margin for inserted words.
+def _margin() -> Column:
+    return F.expr("length div 8 + 2")
+
 
-    Its start is rounded to the margin, so that the many hits on one copy give the same passage.
+def _passages(hits: DataFrame, first: Column) -> DataFrame:
+    """The words from `first` on: the item's `length`, and three margins for inserted words.
+
+    Passages start at multiples of the margin, so that the many hits on one copy give the same few.
     """
-    margin = F.expr("length div 8 + 2")
-    estimate = F.col("start") - F.col("offset")
+    passage = F.slice("words", (F.col("first") + 1).cast("int"), (F.col("length") + 3 * _margin()).cast("int"))
+    placed = hits.withColumn("first", first)
+    return placed.select("doc_id", "text_hash", "item", F.array_join(passage, " ").alias("passage"))
+
+
+def _near_passages(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+    """The passage where a fingerprint within the radius says that an item lies."""
+    margin, estimate = _margin(), F.col("start") - F.col("offset")
     first = F.greatest(estimate - F.pmod(estimate, margin) - margin, F.lit(0))
-    passage = F.slice("words", (first + 1).cast("int"), (F.col("length") + 3 * margin).cast("int"))
-    hits = hamming_join(probes, indexed, radius)
-    return hits.select("doc_id", "text_hash", "item", F.array_join(passage, " ").alias("passage")).distinct()
+    return _passages(hamming_join(probes, indexed, radius), first)
+
+
+def _anchors(items: DataFrame, weighted: DataFrame, search: Search) -> DataFrame:
+    """The `key`s of each item's shingles, heaviest first, until the rest cannot reach the threshold on their own.
+
+    Of equal weights the longest go first, being the least likely to occur by chance. An item shorter than a
+    shingle needs no anchor: only a verbatim copy matches it, and its windows find that.
+    """
+    tiers = weighted.where(F.col("width") == search.shingle_words).select("item", F.inline("tiers"))
+    held = tiers.select("item", "weight", F.explode("shingles").alias("shingle"))
+    of_item = Window.partitionBy("item")
+    from_lightest = of_item.orderBy("weight", F.octet_length("shingle"), "shingle")
+    ranked = held.withColumn("reach", F.sum("weight").over(from_lightest) / F.sum("weight").over(of_item))
+    needed = ranked.where(F.col("reach") >= search.threshold - _ROUNDING_ERROR)
+    keys = needed.select("item", _shingle_key(F.split("shingle", " "), F.lit(0), search.shingle_words))
+    return stored(keys.join(items.select("item", F.size("words").alias("length")), "item"), "anchors")
+
+
+def _shingle_key(words: Column, start: Column, width: int) -> Column:
+    return F.xxhash64(*(F.get(words, start + at) for at in range(width))).alias("key")
+
+
+def _anchored_passages(documents: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
+    """Every passage that holds an anchor of an item. The anchors are broadcast: the caller bounds them."""
+    last, start, margin = F.size("words") - width, F.col("start"), _margin()
+    texts = documents.select("doc_id", text_hash(), _words())
+    starts = texts.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    hits = starts.select("*", _shingle_key(F.col("words"), start, width)).join(F.broadcast(anchors), "key")
+    earliest = F.greatest(start + width - F.col("length") - 3 * margin, F.lit(0))
+    return _passages(hits, F.explode(F.sequence(start - start % margin, earliest, -margin)))
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
@@ -163,7 +212,7 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     return stored(tiers.agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("tiers")), "shingles")
 
 
-def _with_similarity(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+def _with_similarity(passages: DataFrame, items: DataFrame, weighted: DataFrame, shingle_words: int) -> DataFrame:
     """Add the share of the item's shingle weight that occurs in the passage."""
 
     def weight(count_of) -> Column:
@@ -171,7 +220,7 @@ def _with_similarity(passages: DataFrame, items: DataFrame, shingle_words: int)
 
     shingle_bytes = shingle_words * F.octet_length(F.array_join("words", " ")) + 16 * F.size("words")
     mean_bytes = items.agg(F.zeroifnull(F.avg(shingle_bytes))).first()[0]
-    paired = passages.join(broadcast_if_small(_weighted_shingles(items, shingle_words), mean_bytes), "item")
+    paired = passages.join(broadcast_if_small(weighted, mean_bytes), "item")
     paired = paired.withColumn("words", F.split("passage", " ")).where(F.size("words") >= F.col("width"))
     paired = paired.withColumn("present", _shingles(shingle_words))
     shared = weight(lambda shingles: F.size(F.array_intersect(shingles, "present")))

@@ -1,6 +1,7 @@
 """Benchmark items must be found wherever they lie, and nothing else."""
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -74,6 +75,50 @@ def test_a_copy_is_found_at_every_offset_for_every_length_across_shards(spark, n
     assert {(row.doc_id, row.item_id) for row in found.collect()} == expected
 
 
+def altered_copies(words: list[str]) -> list[list[str]]:
+    # The damage to these texts is made up for the test.
+    half, third, fifth = len(words) // 2, len(words) // 3, len(words) // 5
+    replaced = [{half}, {half - 1, half, half + 1}, {1, third}, {third, 2 * third}]
+    return [
+        *(["changed" if at in places else word for at, word in enumerate(words)] for places in replaced),
+        words[:half] + words[half + 1 :],
+        words[:half] + ["added"] * fifth + words[half:],
+        words[half:] + words[:half],
+        words[:-fifth],
+        words[fifth:],
+        words[:-third],
+    ]
+
+
+def plain_similarities(texts: list[list[str]], items: list[list[str]]) -> dict[tuple[int, int], float]:
+    """Compares every passage of every text with every item."""
+
+    def shingles(words: list[str]) -> set[tuple[str, ...]]:
+        return set(zip(*(words[at:] for at in range(5))))
+
+    holders, best = Counter(shingle for item in items for shingle in shingles(item)), {}
+    for item_id, item in enumerate(items):
+        weights, margin = {shingle: 1 / holders[shingle] for shingle in shingles(item)}, len(item) // 8 + 2
+        for doc_id, text in enumerate(texts):
+            passages = (text[first : first + len(item) + 3 * margin] for first in range(0, len(text), margin))
+            shared = max(sum(weights.get(shingle, 0) for shingle in shingles(passage)) for passage in passages)
+            best[doc_id, item_id] = shared / sum(weights.values())
+    return best
+
+
+@pytest.mark.parametrize("search", [Search(), Search(radius=3, threshold=0.5, index_rows=400)])
+def test_edited_and_shortened_copies_are_those_that_brute_force_finds_at_every_offset(spark, search):
+    items = [prose(length, length, "zy xo qu wa je fi gu ho") for length in (8, 12, 19, 27, 37, 52, 79)]
+    items += [prose(100, 20) + prose(101 + number, 16) for number in range(2)]
+    copies = [copy for item in items for copy in altered_copies(item)]
+    texts = [prose(offset, offset) + copy + prose(0, offset % 3 * 9) for copy in copies for offset in range(17)]
+    rows = documents(spark, [" ".join(text) for text in texts])
+    found = benchmark_matches(rows, benchmark(spark, list(enumerate(map(" ".join, items)))), search).collect()
+    expected = {pair: share for pair, share in plain_similarities(texts, items).items() if share >= search.threshold}
+    assert len(found) == len(expected) and search.threshold in expected.values()
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
+
+
 def test_edits_are_measured_by_weight_and_odd_rows_are_defined(spark):
     wording, question = prose(1, 40), prose(2, 60)
     asked = [" ".join(wording + prose(10 + number, 8)) for number in range(30)]
