@@ -2,7 +2,8 @@
 
 A BPE vocabulary has learned the letter sequences of language and code, so those take few tokens. A random
 string has no such sequences and falls apart into tokens of one or two characters. Digests and identifiers
-are just as inefficient but are no secrets, so their known forms are set aside before the test.
+are just as inefficient but are no secrets, so their known forms are set aside before the test. Any run of
+letters in one case has the form of a word, so it is set aside only up to the length of one.
 """
 
 import base64
@@ -41,6 +42,8 @@ _NAME_PART = re.compile(
     r"[0-9]*+(?:[A-Z]++|[a-z]*+(?:[0-9]{0,4}+[A-Z]{1,5}+[a-z]{2,}+|[A-Z][aeiouydfnst](?![a-z]))*+[A-Z]{0,4}+)"
     r"[0-9]*+Z?"
 )
+# Letters in one case that are too many to be taken for a word without counting their tokens.
+_LONG_RUN = re.compile(r"[a-z]{16,}|[A-Z]{16,}")
 # How the byte-level vocabularies split text before merging.
 _TOKEN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPANS = "spans array<struct<kind: string, start: long, end: long>>"
@@ -60,7 +63,9 @@ def scan_secrets(
     Spans count code points, exclude their end, and are ordered by start, then by kind as in `RULES`, with
     `random` last. Each rule gives its leftmost matches that do not overlap; kinds may overlap each other. A string
     of `min_length` key characters or more is `random` if it has at most `max_chars_per_token` under the tiktoken
-    ranks at `ranks_path`. With a `mask`, the column `redacted` holds the text with that in place of each secret.
+    ranks at `ranks_path`, as a whole or in a run of 16 letters or more in one case. Digests are not, nor are strings
+    in the form of an identifier without such a run, so a key made only of shorter groups of letters is not found.
+    With a `mask`, the column `redacted` holds the text with that in place of each secret.
 
     Texts are searched whole. Null and empty ones have no spans. Each row is judged alone, whatever its id.
     """
@@ -104,9 +109,15 @@ def _rule_spans(text: str) -> list[Span]:
 
 
 def _is_random(string: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> bool:
-    parts = re.split(r"[+/_-]", _HEX_DIGEST.sub("", string))
-    if _WHOLE_DIGEST.fullmatch(string) or all(map(_NAME_PART.fullmatch, parts)):
+    rest = _HEX_DIGEST.sub("", string)
+    runs = _LONG_RUN.findall(rest)
+    if _WHOLE_DIGEST.fullmatch(string) or (not runs and all(map(_NAME_PART.fullmatch, re.split(r"[+/_-]", rest)))):
         return False
+    # A run is also judged alone, or a readable prefix would hide it.
+    return any(_is_inefficient(stretch, encoding, max_chars_per_token) for stretch in {string, *runs})
+
+
+def _is_inefficient(string: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> bool:
     # Merging is quadratic in the length of an unbroken run, so a long blob is counted in stretches.
     tokens = sum(len(encoding.encode_ordinary(string[at : at + 1024])) for at in range(0, len(string), 1024))
     return len(string) <= max_chars_per_token * tokens

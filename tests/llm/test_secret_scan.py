@@ -67,6 +67,15 @@ def test_random_strings_are_exposed(scan):
     assert sum(exposed) >= 490
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+def test_keys_of_letters_in_one_case_are_exposed_also_after_a_prefix(scan, alphabet):
+    # These keys are made up for the test.
+    random = Random(3)
+    keys = [prefix + "".join(random.choices(alphabet, k=32)) for prefix in ("", "prefix-123456-") for _ in range(500)]
+    exposed = [("random", 4, 4 + len(key)) in row.spans for key, row in zip(keys, scan(f"use {key}." for key in keys))]
+    assert sum(exposed[:500]) >= 475 and sum(exposed[500:]) >= 475
+
+
 def test_digests_and_identifiers_are_not_called_random(scan):
     harmless = [
         hashlib.sha1(b"a").hexdigest().upper(),
@@ -76,6 +85,7 @@ def test_digests_and_identifiers_are_not_called_random(scan):
         "getHTTPResponseCodeFromUrl utf8ToBase64StringEncoderV2 MAX_RETRY_COUNT_PER_HOST_2",
         "usr/lib/x86_64-linux-gnu/libssl3 backup_2025-03-16_120000 12345678901234567890123",
         "Donaudampfschifffahrtsgesellschaft",
+        "antidisestablishmentarianism docs/internationalization/index ENABLE_INTERNATIONALIZATION",
     ]
     assert [text for text, row in zip(harmless, scan(harmless)) if any(s.kind == "random" for s in row.spans)] == []
 
