@@ -48,7 +48,7 @@ _LONG_RUN = re.compile(r"[a-z]{16,}|[A-Z]{16,}")
 _TOKEN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPANS = "spans array<struct<kind: string, start: long, end: long>>"
 
-Span = tuple[str, int, int]
+Hit = tuple[str, re.Match[str]]
 
 
 def scan_secrets(
@@ -65,7 +65,8 @@ def scan_secrets(
     of `min_length` key characters or more is `random` if it has at most `max_chars_per_token` under the tiktoken
     ranks at `ranks_path`, as a whole or in a run of 16 letters or more in one case. Digests are not, nor are strings
     in the form of an identifier without such a run, so a key made only of shorter groups of letters is not found.
-    With a `mask`, the column `redacted` holds the text with that in place of each secret.
+    A span covers the whole match, so that of an assignment runs from its name to the end of its value.
+    With a `mask`, the column `redacted` holds the text with that in place of each secret; assignments keep their names.
 
     Texts are searched whole. Null and empty ones have no spans. Each row is judged alone, whatever its id.
     """
@@ -75,18 +76,19 @@ def scan_secrets(
 
     def describe(texts: pa.Array) -> list:
         encoding = _encoding(ranks.value)
-        spans: list[list[Span]] = [[] for _ in range(len(texts))]
+        hits: list[list[Hit]] = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(pc.match_substring_regex(texts, anything)).tolist():
             text = texts[row].as_py()
-            found = _rule_spans(text) + [
-                (RANDOM, *match.span())
+            found = _rule_hits(text) + [
+                (RANDOM, match)
                 for match in re.finditer(candidate, text)
                 if _is_random(match[0].rstrip("="), encoding, max_chars_per_token)
             ]
-            spans[row] = sorted(found, key=lambda span: span[1])
+            hits[row] = sorted(found, key=lambda hit: hit[1].start())
+        spans = [[(kind, *match.span()) for kind, match in found] for found in hits]
         if mask is None:
             return [spans]
-        return [spans, [_redact(text, found, mask) for text, found in zip(texts.to_pylist(), spans)]]
+        return [spans, [_redact(text, found, mask) for text, found in zip(texts.to_pylist(), hits)]]
 
     columns = _SPANS if mask is None else f"{_SPANS}, redacted string"
     return describe_texts(documents.select("doc_id", whole_text()), describe, columns)
@@ -99,9 +101,9 @@ def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("secret-scan", pat_str=_TOKEN_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def _rule_spans(text: str) -> list[Span]:
+def _rule_hits(text: str) -> list[Hit]:
     return [
-        (kind, *match.span(1))
+        (kind, match)
         for kind, pattern, least in RULES
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
@@ -123,10 +125,10 @@ def _is_inefficient(string: str, encoding: tiktoken.Encoding, max_chars_per_toke
     return len(string) <= max_chars_per_token * tokens
 
 
-def _redact(text: str, spans: list[Span], mask: str) -> str:
-    """Spans that overlap share one mask."""
+def _redact(text: str, hits: list[Hit], mask: str) -> str:
+    """Mask the group of each match, or all of a match without one. Secrets that overlap share one mask."""
     parts, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted(match.span(match.lastindex or 0) for _, match in hits):
         if start >= done:
             parts += [text[done:start], mask]
         done = max(done, end)

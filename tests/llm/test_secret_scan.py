@@ -22,7 +22,7 @@ PLAIN_RULES = [
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
-    spans = [(kind, *m.span(g)) for kind, rule, g, n in PLAIN_RULES for m in re.finditer(rule, text) if len(m[g]) >= n]
+    spans = [(kind, *m.span()) for kind, rule, g, n in PLAIN_RULES for m in re.finditer(rule, text) if len(m[g]) >= n]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -58,6 +58,22 @@ def test_rules_hold_at_their_edges_and_count_code_points(scan):
     assert [list(map(tuple, row.spans)) for row in scan(texts)] == [plain_spans(text or "") for text in texts]
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["😀 Password: 'hunter22' token=short", f'token = "{"a" * 32}"', f"api_key=AKIA{'A' * 12}.", None]
+    expected = ["assign:2:21", "assign:0:41,hex:9:41", "assign:0:25,access:8:24", ""]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == expected
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
+
+
+def test_the_name_of_an_assignment_is_masked_only_as_part_of_another_secret(scan):
+    # This key and password are made up for the test.
+    (row,) = scan(["q7Zk1Xw9Lp3Rt5Vb8Nc2_token: hunter22 passwd=hunter22"], mask="***")
+    assert row.redacted == "***: *** passwd=***"
+
+
 def test_random_strings_are_exposed(scan):
     random = Random(2)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "_-")]
