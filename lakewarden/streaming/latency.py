@@ -4,13 +4,18 @@ Messages are released at a steady rate, whether or not the job keeps up, and all
 real trigger. The delay has two parts. A windowed alert first waits until later traffic closes its window,
 which follows from the messages' own arrival times. From the release of the deciding message to the commit
 of the alert, the delay is measured on the clock: it holds the wait for the trigger, any queue, and the work.
+
+Once every output has committed all that was released, the whole trigger intervals until the next release are
+skipped. That release keeps its place within its interval, so it waits as long for the trigger and forms the
+same batch. Nothing is skipped while any output is behind. A long history thus takes the time of its work, in
+whole trigger intervals, and not that of its schedule.
 """
 
 import time
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from threading import Event
+from threading import Condition, Event
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +28,7 @@ from lakewarden.operators.ordered import running_totals
 from lakewarden.operators.parsing import accepted, parse_messages, raw_messages
 from lakewarden.session import run_together
 from lakewarden.settings import DEFAULT_RULES, DEFAULT_TRIGGER, Rules
-from lakewarden.sources.playback import Playback, even_cuts, portion_of
+from lakewarden.sources.playback import NO_PAUSE, Playback, even_cuts, portion_of
 from lakewarden.sources.scratch import stored
 from lakewarden.sources.tables import BRUTEFORCE_ALERTS, INGEST_TABLES, PORTSCAN_ALERTS, SQLI_ALERTS, Table
 from lakewarden.streaming.ingest import start_ingest
@@ -31,6 +36,8 @@ from lakewarden.streaming.outputs import Outputs
 
 DEFAULT_RATE = 1500
 
+# The time allowed for a portion to become visible before a trigger.
+_RELEASE_SECONDS = 0.1
 _WINDOW_KEY = ["alert_type", "src_ip", "window_start"]
 _REQUEST_KEY = ["src_ip", "event_ts", "http_path"]
 
@@ -42,12 +49,16 @@ def measure_alert_latency(
     portions: int = 24,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Play all messages through the job in a scratch lake, and summarise the delays per alert type in seconds."""
+    """Play all messages through the job in a scratch lake, and summarise the delays per alert type in seconds.
+
+    The column `messages_per_second` is the rate that the job kept up over the schedule, skipped idle time included.
+    """
     spark, cuts, total = messages.sparkSession, even_cuts(messages, "kafka_ts", portions), messages.count()
     playback, outputs = Playback.cut_at(messages, "kafka_ts", cuts), Outputs.scratch(spark, trigger_interval)
+    seconds, interval = total / messages_per_second, _in_seconds(spark, trigger_interval)
     with _listening(spark) as commits:
         queries = dict(zip(INGEST_TABLES, start_ingest(playback.stream(), outputs, rules)))
-        released = _play_steadily(playback, portions, total / messages_per_second, queries.values())
+        released, skipped = _play_steadily(playback, portions, seconds, interval, queries.values(), commits)
         committed = {table: commits.of(query) for table, query in queries.items()}
 
     def readable(table: Table, *columns: str) -> DataFrame:
@@ -70,16 +81,18 @@ def measure_alert_latency(
         F.percentile_approx(latency, 0.5).alias("latency_p50_s"),
         F.percentile_approx(latency, 0.95).alias("latency_p95_s"),
         F.max(latency).alias("latency_max_s"),
-        F.try_divide(F.lit(total), F.lit(elapsed)).alias("messages_per_second"),
+        F.try_divide(F.lit(total), F.lit(elapsed + skipped)).alias("messages_per_second"),
     )
 
 
 class _Commits(StreamingQueryListener):
-    """Notes when each batch of each query ended, however many batches there are."""
+    """Notes when each batch of each query ended, however many batches there are, and how far each query has got."""
 
     def __init__(self) -> None:
         self._times: dict[str, list[float]] = defaultdict(list)
         self._ended: dict[str, Event] = {}
+        self._done_up_to: dict[str, float] = defaultdict(float)
+        self._advanced = Condition()
 
     def onQueryStarted(self, event) -> None:
         self._ended[str(event.id)] = Event()
@@ -87,6 +100,10 @@ class _Commits(StreamingQueryListener):
     def onQueryProgress(self, event) -> None:
         batch = event.progress
         self._times[str(batch.id)].append(utc(batch.timestamp).timestamp() + batch.batchDuration / 1000)
+        self._advance(str(batch.id), batch.timestamp)
+
+    def onQueryIdle(self, event) -> None:
+        self._advance(str(event.id), event.timestamp)
 
     def onQueryTerminated(self, event) -> None:
         self._ended.setdefault(str(event.id), Event()).set()
@@ -96,6 +113,17 @@ class _Commits(StreamingQueryListener):
         self._ended[stopped.id].wait(timeout=60)
         return self._times[stopped.id]
 
+    def caught_up(self, queries: Collection[StreamingQuery], moment: float, timeout: float) -> bool:
+        """Whether, within `timeout` seconds, all queries have committed the input that was visible at `moment`."""
+        ids = [query.id for query in queries]
+        with self._advanced:
+            return self._advanced.wait_for(lambda: all(self._done_up_to[each] > moment for each in ids), timeout)
+
+    def _advance(self, query_id: str, trigger_start: str) -> None:
+        with self._advanced:
+            self._done_up_to[query_id] = utc(trigger_start).timestamp()
+            self._advanced.notify_all()
+
 
 @contextmanager
 def _listening(spark: SparkSession) -> Iterator[_Commits]:
@@ -106,19 +134,49 @@ def _listening(spark: SparkSession) -> Iterator[_Commits]:
         spark.streams.removeListener(commits)
 
 
-def _play_steadily(playback: Playback, portions: int, seconds: float, queries: Iterable[StreamingQuery]) -> list[float]:
-    """Release the portions evenly over `seconds`, let the queries catch up and stop them. Returns the times."""
-    start, released = time.time(), []
+def _in_seconds(spark: SparkSession, interval: str | None) -> float:
+    """The length of a trigger interval; 0 without one."""
+    start = F.lit("1970-01-01").cast("timestamp_ntz")
+    length = F.timestamp_diff("MILLISECOND", start, start + F.lit(interval or NO_PAUSE).cast("interval"))
+    return spark.range(1, numPartitions=1).select(length).first()[0] / 1000
+
+
+def _play_steadily(
+    playback: Playback,
+    portions: int,
+    seconds: float,
+    interval: float,
+    queries: Collection[StreamingQuery],
+    commits: _Commits,
+) -> tuple[list[float], float]:
+    """Release the portions evenly over a schedule of `seconds`, let the queries catch up and stop them.
+
+    Returns the times at which the portions were due, and the idle seconds that were skipped.
+    """
+    start, released, skipped = time.time(), [], 0.0
     try:
         for portion in range(portions):
-            time.sleep(max(start + seconds * portion / portions - time.time(), 0))
-            released.append(time.time())
+            now, due = time.time(), start + seconds * portion / portions - skipped
+            if commits.caught_up(queries, now, timeout=due - now):
+                idle = _idle_seconds(time.time(), due, interval)
+                due, skipped = due - idle, skipped + idle
+            time.sleep(max(due - time.time(), 0))
+            released.append(due)
             playback.release()
         run_together(playback.spark, *(query.processAllAvailable for query in queries))
     finally:
         for query in queries:
             query.stop()
-    return released
+    return released, skipped
+
+
+def _idle_seconds(now: float, due: float, interval: float) -> float:
+    """By how much a release can be brought forward without changing its wait for the next trigger.
+
+    Triggers fire at multiples of the interval, and no query looks for input between two of them. So the release
+    can move into the current interval even if its place there has just passed.
+    """
+    return max((due // interval - (now + _RELEASE_SECONDS) // interval) * interval if interval else due - now, 0)
 
 
 def _commit_time(commits: Sequence[float]) -> Column:

@@ -1,5 +1,6 @@
 """The further streaming jobs: what they must keep, what they may drop, and batches that come twice."""
 
+import time
 from collections import defaultdict
 from datetime import timedelta
 from functools import cache, partial
@@ -17,8 +18,9 @@ from lakewarden.queries.sql import statement
 from lakewarden.sources import compaction
 from lakewarden.sources.tables import ALERT_TABLES
 from lakewarden.streaming import live_tables
+from lakewarden.streaming.clean_events import EventTableWriter
 from lakewarden.streaming.in_order import InOrderJob
-from lakewarden.streaming.latency import measure_alert_latency
+from lakewarden.streaming.latency import _idle_seconds, measure_alert_latency
 from lakewarden.streaming.monitors import run_monitors
 from lakewarden.streaming.outputs import Outputs, await_all
 from lakewarden.streaming.recent import BEGINNING_OF_TIME, RecentRows
@@ -187,6 +189,32 @@ def test_latency_rises_with_the_trigger_interval(spark):
     assert quick.alerts == slow.alerts == 12 and quick.latency_p95_s < slow.latency_p95_s
 
 
+def test_idle_time_is_skipped_only_once_the_slowest_output_has_caught_up(spark, monkeypatch):
+    write, batch_sizes = EventTableWriter.__call__, []
+
+    def write_slowly(writer, batch, batch_id):
+        batch_sizes.append(batch.count())
+        time.sleep(3)
+        write(writer, batch, batch_id)
+
+    monkeypatch.setattr(EventTableWriter, "__call__", write_slowly)
+    requests = frame(spark, [message(event(at(number), http_path="/a--")) for number in range(12)], schemas.MESSAGE)
+    start = time.monotonic()
+    row = measure_alert_latency(requests, messages_per_second=0.05, trigger_interval="1 second", portions=3).first()
+    last_release = 160
+    assert time.monotonic() - start < last_release
+    assert len(batch_sizes) == 3 and row.alerts == sum(batch_sizes) == 12
+    assert row.processing_p50_s > 0 and row.messages_per_second < 12 / last_release
+
+
+@pytest.mark.parametrize(
+    ("now", "due", "interval", "idle"),
+    [(15, 127, 10, 110), (15, 122, 10, 110), (19.99, 127, 10, 100), (15, 17, 10, 0), (25, 17, 10, 0), (15, 17, 0, 2)],
+)
+def test_skipping_idle_time_keeps_the_wait_for_the_trigger(now, due, interval, idle):
+    assert _idle_seconds(now, due, interval) == idle
+
+
 @pytest.mark.parametrize(("lateness", "alerts", "kept_aside"), [(10 * MINUTE, 1, 0), (2 * MINUTE, 0, 13), (None, 1, 0)])
 def test_an_attack_that_is_delivered_late_alerts_or_is_kept_aside(spark, tmp_path, lateness, alerts, kept_aside):
     paths = f"{tmp_path}/lake", f"{tmp_path}/state", f"{tmp_path}/topic"
