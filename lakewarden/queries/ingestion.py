@@ -86,15 +86,21 @@ def stream_lake_restart(spark: SparkSession, data_dir: str, restart_at: datetime
     settings = trial_settings(spark, topic.path)
     lake = Lake.of(spark, settings)
 
-    def size(table: tables.Table) -> DataFrame:
+    def size(table: tables.Table, content: DataFrame) -> DataFrame:
         rows = F.count_distinct("event_id") if table == tables.EVENTS else F.count("*")
-        return lake.read(table).agg(F.lit(table.name).alias("table_name"), rows.alias("row_count"))
+        return content.agg(F.lit(table.name).alias("table_name"), rows.alias("row_count"))
 
-    counts = []
+    counts, sizes, counted_files = [], {}, {}
     for run_no in (1, 2, 3):
         topic.release()
         run_ingest(spark, settings)
-        counts += [(run_no, *row) for row in union_all(map(size, tables.INGEST_TABLES)).collect()]
+        contents = {table: lake.read(table) for table in tables.INGEST_TABLES}
+        # Stored files never change, so a table that lists the same files as before need not be scanned again.
+        files = {table: set(rows.inputFiles()) for table, rows in contents.items()}
+        if changed := [table for table in contents if files[table] != counted_files.get(table)]:
+            sizes.update(union_all(size(table, contents[table]) for table in changed).collect())
+        counted_files = files
+        counts += [(run_no, *row) for row in sizes.items()]
     return constant_rows(spark, counts, "run_no int, table_name string, row_count long")
 
 

@@ -72,15 +72,19 @@ class EventTableWriter:
             after = moved_frontier(before, newest, self._rules.dedup_horizon)
 
             in_time = firsts.where(F.isnull("skipped_as"))
-            new = in_time.join(possibly_among(seen, in_time, ["event_id"]), "event_id", "left_anti")
             run_together(
                 self._lake.spark,
-                lambda: self._append(new),
+                lambda: self._append(in_time, seen, before),
                 lambda: self._seen_ids.add(batch_id, in_time.where(F.col("at") > after - horizon), newest, after),
             )
 
-    def _append(self, events: DataFrame) -> None:
+    def _append(self, in_time: DataFrame, seen: DataFrame, frontier: int) -> None:
+        """Append the events whose id was not `seen` and that, after a restart, the table does not hold yet."""
+        new = in_time.join(possibly_among(seen, in_time, ["event_id"]), "event_id", "left_anti")
         if self._seen_ids.may_be_retry and self._lake.exists(EVENTS):
-            written = self._lake.read(EVENTS).where(same_partitions(EVENTS, events))
-            events = events.join(possibly_among(written, events, ["event_id"]), ["event_id", "event_ts"], "left_anti")
-        self._lake.append(EVENTS, events)
+            past_frontier = F.unix_micros("event_ts") > frontier
+            written = self._lake.read(EVENTS).where(same_partitions(EVENTS, in_time) & past_frontier)
+            # What earlier batches wrote past the frontier was all seen. Only a failed attempt or other job adds more.
+            if not written.join(seen, "event_id", "left_anti").isEmpty():
+                new = new.join(possibly_among(written, in_time, ["event_id"]), ["event_id", "event_ts"], "left_anti")
+        self._lake.append(EVENTS, new)

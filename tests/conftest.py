@@ -1,6 +1,7 @@
 """One local Spark session for all tests, and the folders of extracts that they run on."""
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from lakewarden import Lake, build_session
 from lakewarden.session import MOUNTED_DISK_CHECKPOINTS
 from lakewarden.sources.extracts import EXTRACT_SCHEMAS
 from tests.awkward import awkward_tables
-from tests.samples import write_extracts
+from tests.samples import plan_text, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -74,3 +75,16 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def append_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, list[str]]:
+    """The plans of the rows that are appended to each table during the test, by its name."""
+    plans, append = defaultdict(list), Lake.append
+
+    def noting_the_plan(lake, table, rows) -> None:
+        plans[table.name].append(plan_text(rows))
+        append(lake, table, rows)
+
+    monkeypatch.setattr(Lake, "append", noting_the_plan)
+    return plans

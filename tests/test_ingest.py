@@ -1,6 +1,7 @@
 """The main streaming job: late rows, open windows, restarts and failures."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from lakewarden import Lake, Rules, Settings, schemas
 from lakewarden.functions.times import DAY, MINUTE
 from lakewarden.operators.drift import schema_drift
+from lakewarden.operators.parsing import with_event_date
 from lakewarden.queries import ingestion
 from lakewarden.queries.sql import statement
 from lakewarden.sources.messages import open_topic
@@ -17,7 +19,19 @@ from lakewarden.streaming.clean_events import SKIPPED_EVENTS, EventTableWriter
 from lakewarden.streaming.ingest import run_ingest, run_publisher
 from lakewarden.streaming.recent import RecentRows
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import at, crash, data_files, drop_file, event, failure, frame, message, payload, records
+from tests.samples import (
+    at,
+    crash,
+    data_files,
+    drop_file,
+    event,
+    failure,
+    frame,
+    message,
+    payload,
+    records,
+    write_extracts,
+)
 
 
 @pytest.fixture
@@ -130,6 +144,37 @@ def test_a_batch_that_fails_between_writing_events_and_ids_counts_once(ingest, m
     assert ids(ingest(EVENTS, event(event_id="c"), event(event_id="b"))) == "abc"
 
 
+def test_after_a_clean_stop_a_batch_is_joined_only_with_the_seen_ids(ingest, append_plans):
+    ingest(EVENTS, event(event_id="a"))
+    assert ids(ingest(EVENTS, event(event_id="a"), event(event_id="b"))) == "ab"
+    assert re.findall(r"(\w+) LeftAnti", append_plans[EVENTS.name][-1]) == ["BroadcastHashJoin"]
+
+
+def test_events_stored_during_a_stop_hold_back_only_those_of_the_same_id_and_time(spark, lake, ingest):
+    ingest(EVENTS, event(event_id="a"))
+    stored = [*[event(event_id="b")] * 2, event(event_id="c"), event(event_id="d", event_ts=None), event(event_id=None)]
+    lake.append(EVENTS, with_event_date(frame(spark, stored)))
+    sent = [event(at(1), event_id="a"), event(event_id="b"), event(at(1), event_id="c"), event(event_id="d")]
+    rows = ingest(EVENTS, *sent, *sent, event(event_id=None))
+    assert "".join(sorted(row["event_id"] or "-" for row in rows)) == "-abbccdd"
+
+
+def test_tables_that_a_run_left_alone_are_not_scanned_again(spark, tmp_path, monkeypatch):
+    collect, tables_counted = type(spark.range(0)).collect, []
+
+    def noting_counts(rows) -> list:
+        collected = collect(rows)
+        if rows.columns == ["table_name", "row_count"]:
+            tables_counted.append(len(collected))
+        return collected
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", noting_counts)
+    sent = [event(at() - 2 * DAY), *[event()] * 2, None]
+    folder = write_extracts(tmp_path, log_messages=map(message, sent))
+    assert_same_rows(ingestion.stream_lake_restart(spark, folder), run_sql(statement("stream_lake_restart"), folder))
+    assert tables_counted == [6, 6]
+
+
 def test_one_failing_output_ends_the_whole_job(spark, ingest, monkeypatch):
     monkeypatch.setattr(Lake, "append", crash)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
