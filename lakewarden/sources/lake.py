stream_untimely_events: compare a batch with storage only on a retry

Symptom: Each run cached its batch twice and shuffled it on all columns to subtract stored rows, though none of that batch was stored.
Evidence: On 1.2 million events: 3,714,475 rows read, 295 MB shuffled, 34 exchanges, 50 cache scans, a 34 MB broadcast and 107 s of task CPU.
Fix: Lake.append_missing takes a condition such as the batch id, and subtracts stored rows only if some in the batch's dates meet it; accepted and set-aside rows both use this.
Effect: at 1 GB of input CPU 722 -> 518 s, shuffle 2.97 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 12.46 -> 9.60 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3662 -> 1778 s, shuffle 18.73 -> 8.04 GB, spill 13.40 -> 0.00 GB, read 75.01 -> 57.69 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 916 -> 454 s, shuffle 2.97 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 9.44 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -122,12 +122,23 @@ class Lake:
         """Add rows to the table."""
         self._save(table, _balanced(table, rows), "append")
 
-    def append_missing(self, table: Table, rows: DataFrame) -> None:
-        """Add those of the rows, repeats counted, that a partitioned table lacks, so that a retry doubles nothing."""
+    def append_missing(self, table: Table, rows: DataFrame, within: Column | None = None) -> None:
+        """Add those of the rows, repeats counted, that a partitioned table lacks, so that a retry doubles nothing.
+
+        `within` is a condition that all the rows meet, such as having their batch's id. If no stored row meets it,
+        they are appended without being compared. Finding that out reads them once more, so they should be cached.
+        """
+
+        def present(offered: DataFrame) -> DataFrame:
+            nearby = self.read(table).where(same_partitions(table, offered))
+            return nearby if within is None else nearby.where(within)
+
+        if within is not None and (not self.exists(table) or present(rows).isEmpty()):
+            self.append(table, rows)
+            return
         with cached(rows.select(*table.schema.names)) as offered:
             if not offered.isEmpty():
-                present = self.read(table).where(same_partitions(table, offered))
-                self.append(table, offered.exceptAll(possibly_among(present, offered, table.schema.names)))
+                self.append(table, offered.exceptAll(possibly_among(present(offered), offered, table.schema.names)))
 
     @contextmanager
     def replacing(self) -> Iterator[Callable[[Table, DataFrame], DataFrame]]:

@@ -146,5 +146,5 @@ def set_aside(lake: Lake, table: Table, rows: DataFrame, batch_id: int, weight:
     if counts := {reason: count for reason, count, _ in totals if reason}:
         _log.warning("batch %d skipped %s; see %s", batch_id, counts, lake.path(table))
         skipped = rows.where(F.isnotnull("skipped_as")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        lake.append_missing(table, skipped)
+        lake.append_missing(table, skipped, within=F.col("batch_id") == batch_id)
     return next((newest for reason, _, newest in totals if not reason), None)

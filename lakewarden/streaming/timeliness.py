@@ -1,5 +1,7 @@
 """Sorting a stream of events into those that are in time and those that are late or dated ahead."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,8 @@ def start_timely_events(events: DataFrame, outputs: Outputs, rules: Rules = DEFA
     admission = Admission(TIMELY_EVENTS, _TIMED_EVENT, outputs, rules.lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append = outputs.lake.append_missing if admission.recent.may_be_retry else outputs.lake.append
+        append_missing = partial(outputs.lake.append_missing, within=F.col("batch_id") == batch_id)
+        append = append_missing if admission.recent.may_be_retry else outputs.lake.append
         with admission.sorting(batch, batch_id, keep_rows=False) as in_time:
             append(TIMELY_EVENTS, in_time.withColumn("batch_id", F.lit(batch_id).cast("long")))
 

@@ -9,10 +9,12 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lakewarden import Lake, Rules, Settings, schemas
 from lakewarden.functions.times import HOUR, MINUTE, micros
 from lakewarden.operators.alerts import Alerts
+from lakewarden.operators.parsing import with_event_date
 from lakewarden.queries import live
 from lakewarden.queries.sql import statement
 from lakewarden.sources import compaction
@@ -25,6 +27,7 @@ from lakewarden.streaming.monitors import run_monitors
 from lakewarden.streaming.outputs import Outputs, await_all
 from lakewarden.streaming.recent import BEGINNING_OF_TIME, RecentRows
 from lakewarden.streaming.sequence_rules import FailureStreaks
+from lakewarden.streaming.timeliness import TIMELY_EVENTS, UNTIMELY_EVENTS, events_with_status, start_timely_events
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import (
     at,
@@ -235,6 +238,46 @@ def test_a_row_too_late_for_its_session_is_kept_aside(outputs, stream_with):
     assert [row.skipped_as for row in outputs.lake.read(job.skipped).collect()] == ["late"]
 
 
+@pytest.fixture
+def statuses_after(outputs, stream_with):
+    """Run the timeliness job through more events, and count all stored rows by batch and status."""
+
+    def run(*events) -> dict:
+        await_all(start_timely_events(stream_with(*events), outputs, Rules(max_clock_lead=MINUTE)))
+        counts = events_with_status(outputs.lake).groupBy("batch_id", "status").count().collect()
+        return {(batch_id, status): count for batch_id, status, count in counts}
+
+    return run
+
+
+def test_a_batch_that_comes_for_the_first_time_is_not_compared_with_stored_rows(statuses_after, append_plans):
+    statuses_after(event(at(30)), event(at(90), kafka_ts=at(30)))
+    counts = statuses_after(event(at(31)), event(at(0)))
+    assert counts == {(0, "accepted"): 1, (0, "ahead"): 1, (1, "accepted"): 1, (1, "late"): 1}
+    plans = append_plans[TIMELY_EVENTS.name] + append_plans[UNTIMELY_EVENTS.name]
+    assert [plan.count("hashpartitioning") for plan in plans] == [0] * 4
+
+
+def test_repeats_and_nulls_in_a_batch_that_is_delivered_again_count_once(outputs, statuses_after):
+    batch = [event(at(30)), event(at(0)), event(event_id=None, event_ts=None, kafka_ts=None)] * 2
+    statuses_after(*batch)
+    expected = {(0, "accepted"): 6, (1, "accepted"): 4, (1, "late"): 2}
+    assert statuses_after(*batch) == expected
+    (Path(outputs.checkpoint(TIMELY_EVENTS).removeprefix("file:")) / "commits" / "1").unlink()
+    assert statuses_after() == expected
+
+
+@pytest.mark.parametrize("event_ts", [at(), None])
+def test_a_batch_that_was_stored_in_part_is_completed(spark, lake, event_ts):
+    def batch_of(*events):
+        return with_event_date(frame(spark, events)).withColumn("batch_id", F.lit(7).cast("long"))
+
+    repeated = event(event_id="a", event_ts=event_ts)
+    lake.append(TIMELY_EVENTS, batch_of(repeated))
+    lake.append_missing(TIMELY_EVENTS, batch_of(repeated, repeated, event(event_id="b")), F.col("batch_id") == 7)
+    assert sorted(row.event_id for row in lake.read(TIMELY_EVENTS).collect()) == ["a", "a", "b"]
+
+
 def test_a_small_batch_rewrites_none_of_the_open_streaks(spark, outputs, stream_with):
     def state_after(*events) -> dict:
         await_all(InOrderJob(FailureStreaks(2), stream_with(*events), outputs, Rules(lateness=timedelta(0))).start())
