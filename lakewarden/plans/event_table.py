incremental_event_merge: take counts from scans the merge needs anyway

Symptom: A merge scanned its batch three times, and cached all new rows in full only to count them before writing.
Evidence: On 1.2 million events: 13,086,121 rows read, 50 stages, 32 exchanges and 0.26 GB of disk.
Fix: One scan of the batch's ids gives the input count and the Bloom filter, and the count of the stored table also gives the inserted rows and their dates; the notes record the figures of this and the two stream changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 772 -> 584 s, shuffle 3.85 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 3.74 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 252 MB; at 6 GB of input CPU 2402 -> 2011 s, shuffle 23.26 -> 23.24 GB, spill 0.00 -> 0.00 GB, read 36.98 -> 22.43 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 673 -> 550 s, shuffle 3.83 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 3.74 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,7 +9,7 @@ from lakewarden.functions.rows import possibly_among
 from lakewarden.operators.dedup import first_arrivals, without_ids
 from lakewarden.operators.parsing import with_event_date
 from lakewarden.sources.compaction import TARGET_FILE_BYTES, compact
-from lakewarden.sources.lake import Lake
+from lakewarden.sources.lake import DELTA, Lake
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import EVENTS
 
@@ -40,12 +40,34 @@ def insert_new_events(lake: Lake, events: DataFrame) -> None:
 def merge_events(lake: Lake, batch: DataFrame) -> MergeResult:
     """Insert the first arrival of each new id. Stored rows never change, so a retry does nothing."""
     lake.finish_rewrites(EVENTS)
-    with cached(new_events(first_arrivals(batch), batch, lake.read(EVENTS))) as new:
-        inserted, dates = new.agg(F.count("*"), F.size(F.collect_set("event_date"))).first()
-        if inserted:
-            lake.append(EVENTS, new)
-    input_rows = batch.count()
-    return MergeResult(input_rows, inserted, input_rows - inserted, dates, lake.read(EVENTS).count())
+    old = lake.read(EVENTS)
+    old_files = _file_names(old)
+    with cached(batch.select("event_id")) as ids:
+        if input_rows := ids.count():
+            lake.append(EVENTS, new_events(first_arrivals(batch), ids, old))
+
+    table = lake.read(EVENTS)
+    if not (new_files := _file_names(table) - old_files):
+        return MergeResult(input_rows, 0, input_rows, 0, table.count())
+    is_new = F.col("_metadata.file_name").isin(new_files)
+    # A frame keeps the files that it listed, so old rows need no test of their file. Only Delta's follows its table.
+    if lake.table_format == DELTA:
+        old = table.where(~is_new)
+    inserted, dates, table_rows = _stored_counts(old, table.where(is_new))
+    return MergeResult(input_rows, inserted, input_rows - inserted, dates, table_rows)
+
+
+def _file_names(table: DataFrame) -> set[str]:
+    """Each name holds the id of the write that made the file, so no two writes share one."""
+    return {path.rpartition("/")[2] for path in table.inputFiles()}
+
+
+def _stored_counts(old: DataFrame, new: DataFrame) -> tuple[int, int, int]:
+    """From one pass over both parts of the table: the number of new rows, of their dates, and of all rows."""
+    rows = new.select(F.lit(True), F.unix_date("event_date")).union(old.select(F.lit(False), F.lit(0)))
+    counts = rows.toDF("is_new", "day").groupBy("is_new", "day").count().collect()
+    added = {day: count for is_new, day, count in counts if is_new}
+    return sum(added.values()), len(added.keys() - {None}), sum(count for _, _, count in counts)
 
 
 def slice_files(lake: Lake) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewarden import Lake, schemas
 from lakewarden.functions.rows import blank_unless_among, possibly_among, surely_not_among
@@ -62,6 +63,34 @@ def test_an_id_stored_under_another_date_is_not_merged_again(spark, lake):
     assert data_files(lake.path(EVENTS)) == before
 
 
+def test_a_merge_reads_its_batch_once_for_the_ids_and_once_for_the_rows(spark, lake):
+    merge_events(lake, frame(spark, [event(event_id="a")]))
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noting_the_read(event_id):
+        reads.add(1)
+        return event_id
+
+    batch = frame(spark, [event(event_id=name) for name in "abb"]).withColumn("event_id", noting_the_read("event_id"))
+    assert merge_events(lake, batch) == (3, 1, 2, 1, 2)
+    assert reads.value == 2 * 3
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_a_merge_counts_null_keys_repeats_odd_slices_and_empty_batches(spark, lake, table_format):
+    lake = replace(lake, table_format=table_format)
+    assert merge_events(lake, frame(spark, [])) == (0, 0, 0, 0, 0) and not lake.exists(EVENTS)
+    # Made up for the test: missing keys, a source that its folder's name must escape, and a date in year 0.
+    odd = frame(spark, [event(event_id=None), event(event_ts=None), event(NEXT_DAY, source="a/b %+")] * 2)
+    ancient = frame(spark, [event(source=None)]).withColumn("event_ts", F.lit("0000-06-01").cast("timestamp"))
+    assert merge_events(lake, odd) == (6, 3, 3, 2, 3)
+    assert merge_events(lake, ancient) == (1, 1, 0, 1, 4)
+    assert merge_events(lake, frame(spark, [])) == (0, 0, 0, 0, 4)
+    # A null id equals no stored one.
+    assert merge_events(lake, odd) == (6, 1, 5, 1, 5)
+
+
 @pytest.fixture
 def scattered(spark, lake):
     """The rows of an event table with six files in one slice and one in another."""
